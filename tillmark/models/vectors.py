@@ -1,0 +1,164 @@
+"""Tables of ``(id, vector)`` rows that may be too large for any one machine.
+
+Work is cut into *shards* of bounded size. A join brings each shard the vectors it needs, once
+however often it uses them, and NumPy does the arithmetic within the shard.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from tillmark.operators.joins import lookup_join
+from tillmark.operators.staging import pin, stage
+from tillmark.session import slice_rows
+
+
+def word_id(word: Column) -> Column:
+    """The id of a word's vector. It is negative, which leaves the other numbers to hash buckets."""
+    return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(word), 1))
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+    """An Arrow column of vectors as a matrix with one row each."""
+    return np.array(pc.list_flatten(vectors), np.float32).reshape(-1, dim)
+
+
+def to_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel())
+
+
+def sum_by_code(codes: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
+    """Row ``i`` of the result is the sum of the rows of ``matrix`` whose code is ``i``."""
+    dim = matrix.shape[1]
+    sums = np.zeros(count * dim, matrix.dtype)
+    np.add.at(sums, (codes[:, None].astype(np.intp) * dim + np.arange(dim)).ravel(), matrix.ravel())
+    return sums.reshape(count, dim)
+
+
+def random_vector(key: Column, dim: int, seed: int, reach: float = 1.0) -> Column:
+    """A vector with entries between ``-reach`` and ``reach`` that depends on key and seed alone."""
+
+    @F.arrow_udf("array<float>")
+    def expand(hashes: pa.Array) -> pa.Array:
+        # The SplitMix64 generator, started at each hash.
+        steps = np.arange(1, dim + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bits = hashes.to_numpy().view(np.uint64)[:, None] + steps
+        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+        return to_column(((bits >> 40).astype(np.float32) / (1 << 23) - 1) * reach)
+
+    return expand(F.xxhash64(F.lit(seed), key))
+
+
+def count_shards(spark: SparkSession, entries: int) -> int:
+    """Enough shards that none exceeds a slice, and one per core unless that makes them tiny."""
+    largest = slice_rows(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, entries * 8 // largest)
+    return max(math.ceil(entries / largest), busy_cores, 1)
+
+
+def shard_of(shards: int, *key: Column | str) -> Column:
+    """The shard that a key falls into."""
+    return F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int")
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group rows by their ``shard``, with each shard in a task of its own."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
+def _weighted_means(ids: pa.ChunkedArray, weights: np.ndarray, matrix: np.ndarray) -> pa.Table:
+    encoded = ids.combine_chunks().dictionary_encode()
+    codes, count = encoded.indices.to_numpy(), len(encoded.dictionary)
+    totals = np.bincount(codes, weights, count).astype(np.float64)
+    matrix *= (weights / totals[codes]).astype(np.float32)[:, None]
+    means = sum_by_code(codes, matrix, count)
+    return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})
+
+
+def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:
+    """Merge the ``(id, weight, vector)`` rows of each id into their weighted mean."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _weighted_means(rows["id"], rows["weight"].to_numpy(), to_matrix(rows["vector"], dim))
+
+    homes = by_shard(parts.withColumn("shard", shard_of(shards, "id")), shards)
+    return homes.applyInArrow(merge, parts.schema)
+
+
+class Mixtures:
+    """A sparse matrix of ``(id, member, weight)`` entries, laid out to be applied many times.
+
+    An id with more members than a shard should hold is dealt over several shards.
+    """
+
+    def __init__(self, entries: DataFrame) -> None:
+        spark = entries.sparkSession
+        staged = stage(entries)
+        self.shards = count_shards(spark, staged.rows)
+        pieces = F.ceil(F.count("*") * 4 / slice_rows(spark)).alias("pieces")
+        wide = stage(staged.frame.groupBy("id").agg(pieces).where(F.col("pieces") > 1))
+        self._divided = wide.rows > 0
+
+        placed, piece = staged.frame, F.lit(0)
+        if self._divided:
+            placed = lookup_join(placed, wide, "id", "left")
+            piece = F.pmod("member", F.coalesce("pieces", F.lit(1)))
+        self._entries = placed.select(
+            shard_of(self.shards, "id", piece).alias("shard"), "id", "member", "weight"
+        )
+        self._needs = pin(self._entries.select("shard", F.col("member").alias("id")).distinct())
+
+    def means(self, vectors: DataFrame, dim: int, rotation: np.ndarray | None = None) -> DataFrame:
+        """Per id: the weighted mean ``vector`` of its members, times ``rotation``, and their ``weight``.
+
+        Members without a vector are left out, and so are ids that have only such members.
+        """
+
+        def mix(entries: pa.Table, members: pa.Table) -> pa.Table:
+            rows = pc.index_in(entries["member"], members["id"])
+            found = entries.filter(rows.is_valid())
+            matrix = to_matrix(members["vector"], dim)
+            if rotation is not None:
+                matrix = matrix @ rotation
+            chosen = matrix[rows.drop_null().to_numpy()]
+            return _weighted_means(found["id"], found["weight"].to_numpy(), chosen)
+
+        id_type = self._entries.schema["id"].dataType.simpleString()
+        needed = self._needs.join(vectors.select("id", "vector").hint("merge"), "id")
+        parts = (
+            by_shard(self._entries, self.shards)
+            .cogroup(by_shard(needed, self.shards))
+            .applyInArrow(mix, f"id {id_type}, weight double, vector array<float>")
+        )
+        return merge_means(parts, dim, self.shards) if self._divided else parts
+
+
+def mean_vectors(rows: DataFrame, key: str, ids: Column, vectors: DataFrame, dim: int) -> DataFrame:
+    """Per ``key``, the mean ``vector`` of those of its ``ids`` that have one, if any has."""
+    entries = rows.select(
+        F.col(key).alias("id"), F.explode(F.sort_array(ids)).alias("member"), F.lit(1.0).alias("weight")
+    )
+    return Mixtures(entries).means(vectors, dim).select(F.col("id").alias(key), "vector")
+
+
+def gram_matrix(means: DataFrame, dim: int) -> np.ndarray:
+    """The ``dim`` by ``dim`` sum of each ``vector`` times itself and its ``weight``."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dim, dim))
+        for batch in batches:
+            matrix = to_matrix(batch["vector"], dim).astype(np.float64)
+            total += matrix.T @ (matrix * batch["weight"].to_numpy()[:, None])
+        yield pa.record_batch({"cell": np.arange(dim * dim), "value": total.ravel()})
+
+    cells = means.select("weight", "vector").mapInArrow(partial, "cell bigint, value double")
+    summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return np.resize(summed["value"].to_numpy(), (dim, dim))

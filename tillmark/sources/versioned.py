@@ -1,0 +1,126 @@
+"""Change a Parquet table in steps that happen entirely or not at all.
+
+Overwriting a folder first deletes it, so a stop in between loses rows. Here each change writes
+the partitions it touches to a new folder and then publishes a small numbered list of the folder
+that holds each partition. Readers follow the newest list. A change that was already published
+under its number is skipped, which makes a replayed micro-batch harmless.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillmark.operators.joins import lookup_join
+from tillmark.operators.staging import Staged, stage
+from tillmark.sources import files
+
+
+class VersionedTable:
+    """A table with one writer at a time, optionally partitioned by a column of few values."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
+        self._written: dict[str, files.OwnFolder] = {}
+
+    def version(self) -> int:
+        """The number of the newest change; -1 before the first."""
+        published = files.list_names(self.spark, f"{self.path}/versions")
+        return max(map(int, published), default=-1)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the named ones."""
+        folders = [
+            f"{self.path}/data/{folder}"
+            for partition, folder in self._folders().items()
+            if partitions is None or partition in partitions
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace the partitions that ``rows`` fall into."""
+        current = self.version()
+        version = current + 1 if version is None else version
+        if version <= current:
+            return
+        name = uuid.uuid4().hex
+        folder = self._written[name] = files.OwnFolder(self.spark, f"{self.path}/data/{name}")
+        placed = rows.select(*self.schema.names, self._partition().alias("part"))
+        if self.partition_by:
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{folder.path}/rows")
+
+        before = self._folders()
+        after = before | {
+            unquote(part.removeprefix("part=")): f"{name}/rows/{part}"
+            for part in files.list_names(self.spark, f"{folder.path}/rows")
+        }
+        files.write_note(self.spark, f"{folder.path}/draft", json.dumps(after))
+        files.publish(self.spark, f"{folder.path}/draft", f"{self.path}/versions/{version}")
+        self._remove_superseded([*before.values(), *after.values()])
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], version: int | None = None
+    ) -> list[str]:
+        """Put ``changes`` in the place of the rows with their keys; return the partitions touched.
+
+        A key has to stay in its partition.
+        """
+
+        def merge(stored: DataFrame, staged: Staged) -> DataFrame:
+            untouched = lookup_join(stored, staged, keys, "left_anti", null_safe=True)
+            return untouched.unionByName(staged.frame)
+
+        return self._change(changes, merge, version)
+
+    def add(self, counts: DataFrame, keys: Sequence[str], version: int | None = None) -> list[str]:
+        """Add ``counts`` to those stored under the same keys; return the partitions touched."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
+
+        def merge(stored: DataFrame, staged: Staged) -> DataFrame:
+            return stored.unionByName(staged.frame).groupBy(*keys).agg(*sums)
+
+        return self._change(counts, merge, version)
+
+    def _change(
+        self, rows: DataFrame, merge: Callable[[DataFrame, Staged], DataFrame], version: int | None
+    ) -> list[str]:
+        """The rows are computed even for a replay: a stateful stream saves its state only then."""
+        staged = stage(rows.select(*self.schema.names), touched=F.collect_set(self._partition()))
+        touched = staged.metrics["touched"]
+        if touched:
+            self.replace(merge(self.read(touched), staged), version)
+        return touched
+
+    def _partition(self) -> Column:
+        if self.partition_by is None:
+            return F.lit("all")
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit("none"))
+
+    def _folders(self) -> dict[str, str]:
+        version = self.version()
+        if version < 0:
+            return {}
+        return json.loads(files.read_note(self.spark, f"{self.path}/versions/{version}"))
+
+    def _remove_superseded(self, in_use: list[str]) -> None:
+        """Remove what this object wrote and neither this version nor the one before it needs."""
+        needed = {folder.partition("/")[0] for folder in in_use}
+        for name in self._written.keys() - needed:
+            self._written.pop(name).remove()
