@@ -2,19 +2,19 @@
 
 Training mixes parameters (McDonald, Hall and Mann, 2010). Lines are dealt into shards. In each
 pass a shard receives the vectors of its own features and of the labels, improves them by gradient
-descent, and the versions of each vector are averaged. All vectors stay in a distributed table.
+descent, and the versions of each vector are averaged. All vectors stay in one distributed table,
+where words have negative ids, hash buckets come next, and labels lie above the buckets.
 """
 
 import math
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.tokens import char_ngrams, hash_bucket
+from tillmark.models.descent import Shard, best_of_block
 from tillmark.models.store import Run
 from tillmark.models.texts import TEXT, score_each_text
 from tillmark.models.vectors import (
@@ -24,10 +24,9 @@ from tillmark.models.vectors import (
     merge_means,
     random_vector,
     shard_of,
-    sum_by_code,
     to_column,
-    to_matrix,
     word_id,
+    zero_vector,
 )
 from tillmark.models.word_vectors import WordVectors
 from tillmark.operators.corpus import keep_frequent_labels, prune_rare
@@ -37,7 +36,10 @@ from tillmark.settings import TrainerSettings
 
 # Feature vectors start far from zero, so that the labels learn from the very first step.
 _START_REACH = 3.0
-_BATCH_LINES = 64
+
+# The say of a shard in the vector of a label that none of its lines has.
+_UNUSED_WEIGHT = 0.01
+
 _FEWEST_LABELS_PER_TASK = 100
 
 
@@ -59,83 +61,28 @@ class SoftmaxClassifier:
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        key: str,
-        settings: TrainerSettings = TrainerSettings(),
-        word_vectors: WordVectors | None = None,
+        cls, examples: DataFrame, key: str, settings: TrainerSettings = TrainerSettings()
     ) -> "SoftmaxClassifier":
-        """Learn from rows with a unique ``key``, a ``label`` and ``words``.
+        """Learn all vectors together from rows with a unique ``key``, a ``label`` and ``words``.
 
-        Given ``word_vectors``, those are the only features and stay as they are. If there are more
-        label vectors than may be sent to every task, each shard's softmax, and so the reported
-        loss, runs over just the labels that the shard has.
+        If there are more label vectors than may be sent to every task, each shard's softmax, and
+        so the reported loss, runs over just the labels that the shard has.
         """
-        spark = examples.sparkSession
-        if word_vectors:
-            settings = replace(settings, dim=word_vectors.dim, word_ngrams=1, max_char_ngram=0)
         if settings.min_count > 1:
-            examples = prune_rare(examples, key, settings.min_count, settings.min_label_count)
-        else:
-            examples = keep_frequent_labels(examples, settings.min_label_count)
+            examples = prune_rare(examples, key, settings.min_count, min_label_count=1)
+        return _Trainer(examples, key, settings).train(given_features=None)
 
-        # Label ids lie above the buckets, so one table holds all vectors.
-        label_id = settings.buckets + F.shiftrightunsigned(F.xxhash64("label"), 2)
-        staged = stage(
-            examples.select(
-                F.xxhash64(F.lit(settings.seed), key).alias("draw"),
-                "label",
-                _feature_ids(F.col("words"), settings).alias("features"),
-            ),
-            entries=F.sum(F.size("features") + 1),
-        )
-        shards = count_shards(spark, staged.metrics["entries"] or 0)
-        lines = staged.frame.select(
-            shard_of(shards, "draw").alias("shard"), "draw", label_id.alias("target"), "features"
-        )
-        used = lines.select("shard", F.explode(F.array_append("features", F.col("target"))).alias("id"))
-        labels, needs = run_together(
-            spark, stage, [staged.frame.groupBy("label").agg(F.count("*").alias("lines")), used.distinct()]
-        )
-        is_label = F.col("id") >= settings.buckets
-        feature_needs, label_needs = needs.frame.where(~is_label), needs.frame.where(is_label)
-        if labels.rows <= _labels_per_task(spark, settings.dim):
-            every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-            label_needs = labels.frame.select(every_shard.alias("shard"), label_id.alias("id"))
-
-        zero = F.array_repeat(F.lit(0.0).cast("float"), settings.dim)
-        sent = label_needs.withColumn("vector", zero)
-        if word_vectors:
-            fixed = pin(feature_needs.join(word_vectors.by_id(), "id"))
-            learned_needs = label_needs
-        else:
-            start = random_vector(F.col("id"), settings.dim, settings.seed, _START_REACH)
-            fixed = sent.limit(0)
-            sent = sent.unionByName(feature_needs.withColumn("vector", start))
-            learned_needs = label_needs.unionByName(feature_needs)
-
-        losses = []
-        for epoch in range(settings.epochs + 1):
-            descent = _Descent(settings, epoch, learn_features=word_vectors is None)
-            outcome = stage(
-                by_shard(lines, shards)
-                .cogroup(by_shard(sent.unionByName(fixed), shards))
-                .applyInArrow(lambda mine, received: descent.run(mine, received), _OUTCOME),
-                loss=F.sum(F.when(F.col("id").isNull(), F.col("weight"))),
-            )
-            losses.append((outcome.metrics["loss"] or 0.0) / max(staged.rows, 1))
-            if epoch < settings.epochs:
-                learned = merge_means(outcome.frame.dropna(subset="id"), settings.dim, shards)
-                sent = learned_needs.join(learned.drop("weight").hint("merge"), "id")
-
-        return cls(
-            settings,
-            word_vectors.by_id() if word_vectors else learned.where(~is_label).drop("weight"),
-            labels.frame.join(learned, label_id == F.col("id")).select("label", "lines", "vector"),
-            staged.rows,
-            labels.rows,
-            losses,
-        )
+    @classmethod
+    def fit_on_vectors(
+        cls,
+        examples: DataFrame,
+        key: str,
+        word_vectors: WordVectors,
+        settings: TrainerSettings = TrainerSettings(),
+    ) -> "SoftmaxClassifier":
+        """Like ``fit``, but words are the only features and their vectors stay as they are."""
+        settings = replace(settings, dim=word_vectors.dim, word_ngrams=1, max_char_ngram=0)
+        return _Trainer(examples, key, settings).train(pin(word_vectors.by_id()))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and its ``probability`` to rows with ``words``.
@@ -164,43 +111,127 @@ class SoftmaxClassifier:
     def _score(self, texts: DataFrame) -> DataFrame:
         """Multiply shards of texts with blocks of labels; one block unless labels are very many."""
         spark, dim = texts.sparkSession, self.settings.dim
-        texts = stage(texts)
         ids = _feature_ids(F.col("words"), self.settings)
-        zero = F.array_repeat(F.lit(0.0).cast("float"), dim)
-        hidden = texts.frame.join(
-            mean_vectors(texts.frame, TEXT, ids, self.features, dim), TEXT, "left"
-        ).select(TEXT, F.coalesce("vector", zero).alias("vector"))
+        hidden, shards = mean_vectors(texts, TEXT, ids, self.features, dim)
 
         blocks = max(math.ceil(self.label_count / _labels_per_task(spark, dim)), 1)
-        tiles = blocks * count_shards(spark, texts.rows * 10)
-        first_tile = shard_of(tiles // blocks, TEXT) * blocks
+        tiles = shards * blocks
+        first_tile = shard_of(shards, "id") * blocks
         text_tiles = F.sequence(first_tile, first_tile + blocks - 1)
         label_tiles = F.sequence(shard_of(blocks, "label"), F.lit(tiles - 1), F.lit(blocks))
         bests = (
             by_shard(hidden.withColumn("shard", F.explode(text_tiles)), tiles)
             .cogroup(by_shard(self.labels.withColumn("shard", F.explode(label_tiles)), tiles))
             .applyInArrow(
-                lambda some_texts, some_labels: _best_of_block(some_texts, some_labels, dim),
-                f"{TEXT} binary, label string, lines bigint, logit double, mass double",
+                lambda some_texts, some_labels: best_of_block(some_texts, some_labels, dim),
+                "id binary, label string, lines bigint, logit double, mass double",
             )
         )
-        best = F.max(F.struct("logit", "lines", "label"))
+        ranked = F.sort_array(F.collect_list(F.struct("logit", "lines", "label", "mass")), False)
+        best = F.col("blocks")[0]
         mass = F.aggregate(
             "blocks",
             F.lit(0.0),
-            lambda total, block: total + block["mass"] * F.exp(block["logit"] - F.col("best.logit")),
+            lambda total, block: total + block["mass"] * F.exp(block["logit"] - best["logit"]),
         )
         return (
-            bests.groupBy(TEXT)
-            .agg(best.alias("best"), F.collect_list(F.struct("logit", "mass")).alias("blocks"))
-            .select(TEXT, F.col("best.label").alias("predicted_label"), (1 / mass).alias("probability"))
+            bests.groupBy(F.col("id").alias(TEXT))
+            .agg(ranked.alias("blocks"))
+            .select(TEXT, best["label"].alias("predicted_label"), (1 / mass).alias("probability"))
         )
 
 
-_OUTCOME = "id bigint, weight double, vector array<float>"
+class _Trainer:
+    """The lines dealt into shards, and the list of the vectors that each shard needs."""
 
+    def __init__(self, examples: DataFrame, key: str, settings: TrainerSettings) -> None:
+        spark = examples.sparkSession
+        self.settings = settings
+        self.label_id = settings.buckets + F.shiftrightunsigned(F.xxhash64("label"), 2)
+        self.is_label = F.col("id") >= settings.buckets
+
+        staged = stage(
+            keep_frequent_labels(examples, settings.min_label_count).select(
+                F.xxhash64(F.lit(settings.seed), key).alias("draw"),
+                "label",
+                _feature_ids(F.col("words"), settings).alias("features"),
+            ),
+            entries=F.sum(F.size("features") + 1),
+        )
+        self.line_count = staged.rows
+        self.shards = count_shards(spark, staged.metrics["entries"] or 0)
+        self.lines = staged.frame.withColumns(
+            {"shard": shard_of(self.shards, "draw"), "target": self.label_id}
+        ).drop("label")
+
+        labels = staged.frame.groupBy("label").agg(F.count("*").alias("lines"))
+        ids = F.explode(F.array_append("features", F.col("target")))
+        needs = self.lines.select("shard", ids.alias("id")).distinct()
+        self.labels, needs = run_together(spark, stage, [labels, needs])
+        self.feature_needs = needs.frame.where(~self.is_label)
+        self.label_needs = needs.frame.where(self.is_label)
+        if self.labels.rows <= _labels_per_task(spark, settings.dim):
+            every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard")
+            self.label_needs = self.labels.frame.select(every_shard, self.label_id.alias("id"))
+
+    def train(self, given_features: DataFrame | None) -> SoftmaxClassifier:
+        """Run all passes. A pass first measures the loss that the pass before left."""
+        settings = self.settings
+        sent = self.label_needs.withColumn("vector", zero_vector(settings.dim))
+        if given_features is None:
+            start = random_vector(F.col("id"), settings.dim, settings.seed, _START_REACH)
+            sent = sent.unionByName(self.feature_needs.withColumn("vector", start))
+            needs, fixed = self.label_needs.unionByName(self.feature_needs), sent.limit(0)
+        else:
+            needs, fixed = self.label_needs, pin(self.feature_needs.join(given_features, "id"))
+
+        losses = []
+        for epoch in range(settings.epochs):
+            loss, versions = self._pass(sent.unionByName(fixed), epoch, given_features is None)
+            losses.append(loss)
+            learned = merge_means(versions, settings.dim, self.shards).drop("weight")
+            sent = needs.join(learned.hint("merge"), "id")
+        losses.append(self._pass(sent.unionByName(fixed), None, False)[0])
+
+        labels = self.labels.frame.join(learned, self.label_id == F.col("id")).drop("id")
+        features = learned.where(~self.is_label) if given_features is None else given_features
+        return SoftmaxClassifier(
+            settings, features, labels, self.line_count, self.labels.rows, losses
+        )
 
-def _labels_per_task(spark, dim: int) -> int:
+    def _pass(
+        self, sent: DataFrame, epoch: int | None, learn_features: bool
+    ) -> tuple[float, DataFrame]:
+        """The mean loss under the vectors sent and, given an epoch, each shard's improved ones."""
+        settings = self.settings
+        # Given vectors have unit length; labels then step as if they were as long as random ones.
+        gains = (1.0, 1.0) if learn_features else (0.0, _START_REACH**2 * settings.dim / 3)
+
+        def improve(lines: pa.Table, received: pa.Table) -> pa.Table:
+            shard = Shard(lines, received, settings)
+            parts = [pa.table({"weight": [shard.loss()]})]
+            changed = slice(0, 0)
+            if epoch is not None:
+                shard.descend(epoch, *gains)
+                changed = slice(0 if learn_features else shard.first_label, None)
+            versions = {
+                "id": shard.ids[changed],
+                "weight": shard.uses()[changed] + _UNUSED_WEIGHT,
+                "vector": to_column(shard.vectors[changed]),
+            }
+            return pa.concat_tables([pa.table(versions), *parts], promote_options="default")
+
+        outcome = stage(
+            by_shard(self.lines, self.shards)
+            .cogroup(by_shard(sent, self.shards))
+            .applyInArrow(improve, "id bigint, weight double, vector array<float>"),
+            loss=F.sum(F.when(F.col("id").isNull(), F.col("weight"))),
+        )
+        loss = outcome.metrics["loss"] / self.line_count if self.line_count else 0.0
+        return loss, outcome.frame.dropna(subset="id")
+
+
+def _labels_per_task(spark: SparkSession, dim: int) -> int:
     return max(broadcast_bytes(spark) // (4 * dim), _FEWEST_LABELS_PER_TASK)
 
 
@@ -215,90 +246,10 @@ def _feature_ids(words: Column, settings: TrainerSettings) -> Column:
         return F.transform(starts, lambda _, i: bucket(F.array_join(F.slice(words, i + 1, n), " ")))
 
     def subwords(word: Column) -> Column:
-        return F.transform(char_ngrams(word, settings.min_char_ngram, settings.max_char_ngram), bucket)
+        pieces = char_ngrams(word, settings.min_char_ngram, settings.max_char_ngram)
+        return F.transform(pieces, bucket)
 
     ids = [F.transform(words, word_id), *map(runs, range(2, settings.word_ngrams + 1))]
     if settings.max_char_ngram:
         ids.append(F.flatten(F.transform(words, subwords)))
     return F.concat(*ids)
-
-
-def _best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
-    """Per text: the block's best label, its logit, and the sum of exp(logit - that) in the block."""
-    texts = texts if len(labels) else texts.slice(0, 0)
-    labels = labels.sort_by([("lines", "descending"), ("label", "descending")])
-    hidden, weights = to_matrix(texts["vector"], dim), to_matrix(labels["vector"], dim)
-    best, logit, mass = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
-    for start in range(0, len(texts), _BATCH_LINES):
-        batch = slice(start, start + _BATCH_LINES)
-        logits = hidden[batch] @ weights.T
-        highest = logits.max(axis=1)
-        best[batch], logit[batch] = logits.argmax(axis=1), highest
-        mass[batch] = np.exp(logits - highest[:, None]).sum(axis=1)
-    winners = labels.select(["label", "lines"]).take(best)
-    return pa.table([texts[TEXT], *winners.columns, logit, mass], [TEXT, "label", "lines", "logit", "mass"])
-
-
-@dataclass(frozen=True)
-class _Descent:
-    """One pass over one shard."""
-
-    settings: TrainerSettings
-    epoch: int
-    learn_features: bool
-
-    def run(self, lines: pa.Table, received: pa.Table) -> pa.Table:
-        """A row without id whose weight is the loss before the pass, then the improved vectors."""
-        settings = self.settings
-        lines, received = lines.sort_by("draw"), received.sort_by("id")
-        ids = received["id"].to_numpy()
-        vectors = to_matrix(received["vector"], settings.dim)
-        first_label = np.searchsorted(ids, settings.buckets)
-        inputs, outputs = vectors[:first_label], vectors[first_label:]
-        targets = np.searchsorted(ids, lines["target"].to_numpy()) - first_label
-
-        rows = pc.index_in(pc.list_flatten(lines["features"]), received["id"])
-        owners = pc.list_parent_indices(lines["features"].combine_chunks()).filter(rows.is_valid())
-        sizes = np.bincount(owners.to_numpy(), minlength=len(lines))
-        features = np.split(rows.drop_null().to_numpy(), sizes.cumsum())
-
-        def forward(batch):
-            used, place = np.unique(np.concatenate([features[i] for i in batch]), return_inverse=True)
-            line = np.repeat(np.arange(len(batch)), sizes[batch])
-            mixing = np.zeros((len(batch), len(used)), np.float32)
-            np.add.at(mixing, (line, place), 1 / sizes[batch][line])
-            hidden = mixing @ inputs[used]
-            logits = hidden @ outputs.T
-            logits -= logits.max(axis=1, keepdims=True)
-            return used, mixing, hidden, logits
-
-        order = np.random.default_rng([settings.seed, self.epoch]).permutation(len(lines))
-        batches = [order[i : i + _BATCH_LINES] for i in range(0, len(order), _BATCH_LINES)]
-        loss = 0.0
-        for batch in batches:
-            logits = forward(batch)[3]
-            loss += np.log(np.exp(logits).sum(axis=1, dtype=float)).sum()
-            loss -= logits[np.arange(len(batch)), targets[batch]].sum(dtype=float)
-        report = pa.table(
-            {"id": pa.nulls(1, pa.int64()), "weight": [loss], "vector": to_column(np.zeros((1, 0)))}
-        )
-        if self.epoch == settings.epochs or not len(lines):
-            return report
-
-        gain = 1 if self.learn_features else _START_REACH**2 * settings.dim / 3
-        for step, batch in enumerate(batches):
-            rate = settings.lr * (1 - (self.epoch + step / len(batches)) / settings.epochs)
-            used, mixing, hidden, logits = forward(batch)
-            errors = np.exp(logits)
-            errors /= errors.sum(axis=1, keepdims=True)
-            errors[np.arange(len(batch)), targets[batch]] -= 1
-            size = np.abs(errors)
-            if self.learn_features:
-                pull = mixing.T @ (errors @ outputs)
-                inputs[used] -= rate * pull / (mixing.T @ size.max(axis=1)).clip(1)[:, None]
-            outputs -= rate * gain * (errors / size.sum(axis=0).clip(1)).T @ hidden
-
-        uses = np.bincount(np.concatenate([*features, targets + first_label]), minlength=len(ids))
-        keep = slice(0 if self.learn_features else first_label, None)
-        improved = {"id": ids[keep], "weight": uses[keep] + 0.01, "vector": to_column(vectors[keep])}
-        return pa.concat_tables([report, pa.table(improved)])

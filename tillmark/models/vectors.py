@@ -24,8 +24,8 @@ def word_id(word: Column) -> Column:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
-    """An Arrow column of vectors as a matrix with one row each."""
-    return np.array(pc.list_flatten(vectors), np.float32).reshape(-1, dim)
+    """An Arrow column of vectors as a read-only matrix with one row each."""
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, dim)
 
 
 def to_column(matrix: np.ndarray) -> pa.Array:
@@ -34,12 +34,9 @@ def to_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel())
 
 
-def sum_by_code(codes: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
-    """Row ``i`` of the result is the sum of the rows of ``matrix`` whose code is ``i``."""
-    dim = matrix.shape[1]
-    sums = np.zeros(count * dim, matrix.dtype)
-    np.add.at(sums, (codes[:, None].astype(np.intp) * dim + np.arange(dim)).ravel(), matrix.ravel())
-    return sums.reshape(count, dim)
+def zero_vector(dim: int) -> Column:
+    """The vector of ``dim`` zeros."""
+    return F.array_repeat(F.lit(0.0).cast("float"), dim)
 
 
 def random_vector(key: Column, dim: int, seed: int, reach: float = 1.0) -> Column:
@@ -74,20 +71,12 @@ def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     return rows.repartitionById(shards, "shard").groupBy("shard")
 
 
-def _weighted_means(ids: pa.ChunkedArray, weights: np.ndarray, matrix: np.ndarray) -> pa.Table:
-    encoded = ids.combine_chunks().dictionary_encode()
-    codes, count = encoded.indices.to_numpy(), len(encoded.dictionary)
-    totals = np.bincount(codes, weights, count).astype(np.float64)
-    matrix *= (weights / totals[codes]).astype(np.float32)[:, None]
-    means = sum_by_code(codes, matrix, count)
-    return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})
-
-
 def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:
     """Merge the ``(id, weight, vector)`` rows of each id into their weighted mean."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        return _weighted_means(rows["id"], rows["weight"].to_numpy(), to_matrix(rows["vector"], dim))
+        matrix = to_matrix(rows["vector"], dim)
+        return _weighted_means(rows["id"], rows["weight"].to_numpy(), matrix, np.arange(len(rows)))
 
     homes = by_shard(parts.withColumn("shard", shard_of(shards, "id")), shards)
     return homes.applyInArrow(merge, parts.schema)
@@ -96,40 +85,40 @@ def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:
 class Mixtures:
     """A sparse matrix of ``(id, member, weight)`` entries, laid out to be applied many times.
 
-    An id with more members than a shard should hold is dealt over several shards.
+    An id with more members than a shard should hold is dealt over several shards. A caller that
+    knows there is no such id saves looking for them with ``narrow``.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, narrow: bool = False) -> None:
         spark = entries.sparkSession
         staged = stage(entries)
         self.shards = count_shards(spark, staged.rows)
-        pieces = F.ceil(F.count("*") * 4 / slice_rows(spark)).alias("pieces")
-        wide = stage(staged.frame.groupBy("id").agg(pieces).where(F.col("pieces") > 1))
-        self._divided = wide.rows > 0
-
-        placed, piece = staged.frame, F.lit(0)
-        if self._divided:
-            placed = lookup_join(placed, wide, "id", "left")
-            piece = F.pmod("member", F.coalesce("pieces", F.lit(1)))
+        placed, piece, self._divided = staged.frame, F.lit(0), False
+        if not narrow and staged.rows > slice_rows(spark):
+            pieces = F.ceil(F.count("*") * 4 / slice_rows(spark)).alias("pieces")
+            wide = stage(placed.groupBy("id").agg(pieces).where(F.col("pieces") > 1))
+            if wide.rows:
+                placed, self._divided = lookup_join(placed, wide, "id", "left"), True
+                piece = F.pmod("member", F.coalesce("pieces", F.lit(1)))
         self._entries = placed.select(
             shard_of(self.shards, "id", piece).alias("shard"), "id", "member", "weight"
         )
-        self._needs = pin(self._entries.select("shard", F.col("member").alias("id")).distinct())
+        self._needs = self._entries.select("shard", F.col("member").alias("id")).distinct()
+        if not narrow:
+            self._needs = pin(self._needs)
 
     def means(self, vectors: DataFrame, dim: int, rotation: np.ndarray | None = None) -> DataFrame:
-        """Per id: the weighted mean ``vector`` of its members, times ``rotation``, and their ``weight``.
+        """Per id: its members' weighted mean ``vector``, times ``rotation``, and their ``weight``.
 
-        Members without a vector are left out, and so are ids that have only such members.
+        Members without a vector don't count, and an id with only such members gets zeros.
         """
 
         def mix(entries: pa.Table, members: pa.Table) -> pa.Table:
-            rows = pc.index_in(entries["member"], members["id"])
-            found = entries.filter(rows.is_valid())
             matrix = to_matrix(members["vector"], dim)
-            if rotation is not None:
-                matrix = matrix @ rotation
-            chosen = matrix[rows.drop_null().to_numpy()]
-            return _weighted_means(found["id"], found["weight"].to_numpy(), chosen)
+            matrix = matrix if rotation is None else matrix @ rotation
+            rows = pc.index_in(entries["member"], members["id"]).fill_null(-1).to_numpy()
+            weights = entries["weight"].to_numpy() * (rows >= 0)
+            return _weighted_means(entries["id"], weights, matrix, rows)
 
         id_type = self._entries.schema["id"].dataType.simpleString()
         needed = self._needs.join(vectors.select("id", "vector").hint("merge"), "id")
@@ -141,12 +130,15 @@ class Mixtures:
         return merge_means(parts, dim, self.shards) if self._divided else parts
 
 
-def mean_vectors(rows: DataFrame, key: str, ids: Column, vectors: DataFrame, dim: int) -> DataFrame:
-    """Per ``key``, the mean ``vector`` of those of its ``ids`` that have one, if any has."""
+def mean_vectors(
+    rows: DataFrame, key: str, ids: Column, vectors: DataFrame, dim: int
+) -> tuple[DataFrame, int]:
+    """Per ``key``, as ``id``: the mean ``vector`` of its known ``ids``. Also the shards used."""
     entries = rows.select(
-        F.col(key).alias("id"), F.explode(F.sort_array(ids)).alias("member"), F.lit(1.0).alias("weight")
+        F.col(key).alias("id"), F.explode_outer(ids).alias("member"), F.lit(1.0).alias("weight")
     )
-    return Mixtures(entries).means(vectors, dim).select(F.col("id").alias(key), "vector")
+    mixtures = Mixtures(entries, narrow=True)
+    return mixtures.means(vectors, dim).drop("weight"), mixtures.shards
 
 
 def gram_matrix(means: DataFrame, dim: int) -> np.ndarray:
@@ -162,3 +154,26 @@ def gram_matrix(means: DataFrame, dim: int) -> np.ndarray:
     cells = means.select("weight", "vector").mapInArrow(partial, "cell bigint, value double")
     summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     return np.resize(summed["value"].to_numpy(), (dim, dim))
+
+
+def _weighted_means(
+    ids: pa.ChunkedArray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
+) -> pa.Table:
+    """Entry ``i`` gives row ``rows[i]`` of the matrix to ``ids[i]``; average them per id.
+
+    Ids with equally many entries are multiplied out together, a block at a time.
+    """
+    encoded = ids.combine_chunks().dictionary_encode()
+    codes, count = encoded.indices.to_numpy(), len(encoded.dictionary)
+    totals = np.bincount(codes, weights, count).astype(np.float64)
+    counted = np.flatnonzero(weights)
+    sizes = np.bincount(codes[counted], minlength=count)
+    by_id, starts = counted[np.argsort(codes[counted], kind="stable")], sizes.cumsum() - sizes
+
+    means = np.zeros((count, matrix.shape[1]), np.float32)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        entries = by_id[starts[alike, None] + np.arange(size)]
+        shares = (weights[entries] / totals[alike, None]).astype(np.float32)
+        means[alike] = (shares[:, None, :] @ matrix[rows[entries]])[:, 0]
+    return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})

@@ -84,15 +84,12 @@ class WordVectors:
         """Add ``embedding``, the mean vector of a row's known ``words``; zero if it has none."""
 
         def average(texts: DataFrame) -> DataFrame:
-            return mean_vectors(texts, TEXT, F.transform("words", word_id), self.by_id(), self.dim)
-
-        bags = rows.withColumn("_in_order", F.col("words")).withColumn("words", F.sort_array("words"))
-        zero = F.array_repeat(F.lit(0.0).cast("float"), self.dim)
-        return (
-            score_each_text(bags, average)
-            .withColumn("words", F.col("_in_order"))
-            .select(*rows.columns, F.coalesce("vector", zero).alias("embedding"))
-        )
+            ids = F.transform("words", word_id)
+            return mean_vectors(texts, TEXT, ids, self.by_id(), self.dim)[0].toDF(TEXT, "embedding")
+
+        bags = rows.withColumns({"_in_order": F.col("words"), "words": F.sort_array("words")})
+        embedded = score_each_text(bags, average)
+        return embedded.withColumn("words", F.col("_in_order")).drop("_in_order")
 
     def save(self, run: Run) -> None:
         """Store the vectors under a run."""

@@ -8,7 +8,7 @@ _SPACE = r"\t\n\x0b\f\r "
 
 # DuckDB's patterns cannot look ahead to a last line feed. Line feeds within the text are swapped
 # for this private-use character during the match, so that `$` in multi-line mode sees only a last.
-_INNER_BREAK = ""
+_INNER_BREAK = chr(0xE000)
 _ANY_SPACE = rf"{_SPACE}\x1c-\x1f\x85\pZ{_INNER_BREAK}"
 
 
