@@ -1,34 +1,95 @@
-"""Compare Spark results with SQL and with statistical bounds."""
+"""Build small tables, and compare Spark results with SQL and with statistical bounds."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillmark.session import BROADCAST_BYTES, SLICE_ROWS
 from tillmark.sources.schemas import TABLES
 from tillmark.sources.tables import table_path
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the input tables of a folder as views."""
-    connection = duckdb.connect()
+class Tables:
+    """A folder of input tables, which are also views in DuckDB."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+        self._connection = duckdb.connect()
+        for table in TABLES:
+            path = Path(table_path(folder, table))
+            source = path / "*.parquet" if path.is_dir() else path
+            self._connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
+
+    def fetch(self, statement: str) -> list[tuple]:
+        return self._connection.execute(statement).fetchall()
+
+    def assert_states(self, statement: str, result: DataFrame) -> None:
+        """The statement gives the same column names, types and rows, in any order of rows."""
+        found, wanted = result.toArrow(), self._connection.sql(statement).to_arrow_table()
+        assert found.column_names == wanted.column_names
+        assert list(map(_kind, found.schema)) == list(map(_kind, wanted.schema))
+        assert len(found) == len(wanted)
+        for row, wanted_row in zip(_ordered(found), _ordered(wanted)):
+            assert row == wanted_row or list(row) == list(map(_close_to, wanted_row))
+
+
+def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def write_file(path: Path | str, table: str, rows: Iterable[tuple]) -> None:
+    """One Parquet file with rows of an input table."""
+    pq.write_table(_arrow_table(rows, TABLES[table]), path)
+
+
+def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Tables:
+    """All input tables; those without given rows are empty."""
     for table in TABLES:
-        path = Path(table_path(data_dir, table))
-        source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
-    return connection
+        write_file(table_path(str(folder), table), table, rows.get(table, []))
+    return Tables(str(folder))
 
 
-def fetch(connection: duckdb.DuckDBPyConnection, statement: str) -> list[tuple]:
-    return connection.execute(statement).fetchall()
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
+def tuples(result: DataFrame) -> list[tuple]:
     """The rows of a DataFrame in a fixed order."""
-    return _ordered(frame.toArrow())
+    return _ordered(result.toArrow())
+
+
+@contextmanager
+def limits(spark: SparkSession, broadcast_bytes: int, slice_rows: int) -> Iterator[None]:
+    """Lower the sizes from which tables are shuffled and groups are split."""
+    lowered = {
+        BROADCAST_BYTES: broadcast_bytes,
+        SLICE_ROWS: slice_rows,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in lowered.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in lowered:
+            spark.conf.unset(key)
+
+
+def assert_plausible(count: int, chances: list[float]) -> None:
+    """The count is within six standard deviations of independent draws with these chances."""
+    deviation = math.sqrt(sum(chance * (1 - chance) for chance in chances))
+    assert abs(count - sum(chances)) <= 6 * deviation + (6 if deviation else 1e-6)
 
 
 def _ordered(table: pa.Table) -> list[tuple]:
@@ -43,24 +104,7 @@ def _kind(field: pa.Field) -> str:
     return f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str):
-    """The same column names, types and rows, in any order of rows."""
-    found, wanted = frame.toArrow(), connection.execute(statement).to_arrow_table()
-    assert found.column_names == wanted.column_names
-    assert list(map(_kind, found.schema)) == list(map(_kind, wanted.schema))
-    assert len(found) == len(wanted)
-    for row, wanted_row in zip(_ordered(found), _ordered(wanted)):
-        if row != wanted_row:
-            close = [
-                pytest.approx(value, rel=1e-9, abs=1e-12, nan_ok=True)
-                if isinstance(value, float)
-                else value
-                for value in wanted_row
-            ]
-            assert list(row) == close
-
-
-def assert_plausible(count: int, chances: list[float]):
-    """The count is within six standard deviations of independent draws with these chances."""
-    deviation = math.sqrt(sum(chance * (1 - chance) for chance in chances))
-    assert abs(count - sum(chances)) <= 6 * deviation + (6 if deviation else 1e-6)
+def _close_to(value: object) -> object:
+    if isinstance(value, float):
+        return pytest.approx(value, rel=1e-9, abs=1e-12, nan_ok=True)
+    return value

@@ -67,8 +67,11 @@ def shard_of(shards: int, *key: Column | str) -> Column:
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by their ``shard``, with each shard in a task of its own."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+    """Group rows by their ``shard``, with each shard in a task of its own.
+
+    The columns are named afresh, so that two groupings of one source can be cogrouped.
+    """
+    return rows.toDF(*rows.columns).repartitionById(shards, "shard").groupBy("shard")
 
 
 def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:

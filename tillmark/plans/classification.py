@@ -242,7 +242,7 @@ def train_embedding_softmax(
     run = model_run(spark, workspace, run_id)
     split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
     vectors = WordVectors.fit(train_part(split), settings)
-    SoftmaxClassifier.fit(train_part(split), "line_id", settings, vectors).save(run)
+    SoftmaxClassifier.fit_on_vectors(train_part(split), "line_id", vectors, settings).save(run)
     scored = load_classifier(run).predict(split)
     return scored.select("line_id", "label", "split", "predicted_label", "probability")
 

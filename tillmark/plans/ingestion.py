@@ -20,7 +20,7 @@ def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "card_transactions")
 
 
-RAW_FEED_SQL = "SELECT * FROM card_transactions"
+SCAN_TRANSACTIONS_SQL = "SELECT * FROM card_transactions"
 
 
 def register_raw_feed(
@@ -33,6 +33,9 @@ def register_raw_feed(
     return workspace.table("raw_transactions")
 
 
+REGISTER_RAW_FEED_SQL = SCAN_TRANSACTIONS_SQL
+
+
 def copy_payments(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, fmt: str = "orc"
 ) -> DataFrame:
