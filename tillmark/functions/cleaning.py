@@ -1,4 +1,4 @@
-"""Reduce a narrative to plain words. Every step is a native expression, so no Python runs per row."""
+"""Reduce a narrative to plain words. Every step is a native expression: no Python runs per row."""
 
 from collections.abc import Callable
 
@@ -56,7 +56,7 @@ def expand_ampersand(text: Column) -> Column:
 
 def non_alnum_to_space(text: Column) -> Column:
     """Turn each run of anything but ASCII letters and digits into one space."""
-    return F.regexp_replace(text, "[^a-zA-Z0-9]+", " ")
+    return F.regexp_replace(text, patterns.NON_ALNUM, " ")
 
 
 def collapse_spaces(text: Column) -> Column:
@@ -66,7 +66,7 @@ def collapse_spaces(text: Column) -> Column:
 
 def strip_mask_runs(text: Column) -> Column:
     """Drop masked card digits: two or more lower-case ``x`` with white space on both sides."""
-    return F.regexp_replace(text, r"\s+x{2,}\s+", " ")
+    return F.regexp_replace(text, r"\s(?<!\s\s)\s*+xx++\s+", " ")
 
 
 def trim_text(text: Column) -> Column:
@@ -89,9 +89,11 @@ CLEANING_STEPS: tuple[Callable[[Column], Column], ...] = (
 def normalize(text: Column) -> Column:
     """Keep ASCII words and drop card masks, but leave the digits of dates and prices in.
 
-    ``collapse_spaces`` is left out: after ``non_alnum_to_space`` it has nothing to change.
+    One pattern does the work of ``non_alnum_to_space``, ``collapse_spaces`` and
+    ``strip_mask_runs``: a gap between words takes along the mask that follows it.
     """
-    return trim_text(strip_mask_runs(non_alnum_to_space(expand_ampersand(strip_parentheses(text)))))
+    gap = f"{patterns.NON_ALNUM}(?:xx++{patterns.NON_ALNUM})?"
+    return trim_text(F.regexp_replace(expand_ampersand(strip_parentheses(text)), gap, " "))
 
 
 def clean_narrative(text: Column, null_text: str = MISSING_NARRATIVE) -> Column:

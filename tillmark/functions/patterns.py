@@ -6,6 +6,8 @@ part of the result. Look-aheads and possessive repeats never change what matches
 hopeless positions fail early, and keep long runs of digits or spaces from being retried.
 """
 
+from string import ascii_letters
+
 # Words that spell a month or a day of the month. "nineth" is the spelling that is recognised.
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
@@ -59,8 +61,9 @@ _WORDED_FORMS = (
 _WORDED_OPENING = rf"(?=\d|xx|{_opening_letters(MONTH_NAMES + ORDINAL_WORDS)})"
 _WORDED_DATE = rf"(?:^|{_NON_WORD}){_WORDED_OPENING}(?:{'|'.join(_WORDED_FORMS)})(?:$|{_NON_WORD})"
 
-# Past the start of the text, nothing begins at a letter unless a digit follows it.
-_NOT_WITHIN_WORD = r"(?![a-zA-Z][a-zA-Z ](?<!^..))"
+# Past the start of the text, nothing begins at a letter unless a digit follows it. The letters
+# are listed because Java tests a list by one lookup, and ranges one after another.
+_NOT_WITHIN_WORD = rf"(?![{ascii_letters}][{ascii_letters} ](?<!^..))"
 
 TIME = _NOT_WITHIN_WORD + _FLAGS + _TIME
 NUMERIC_DATE = _NOT_WITHIN_WORD + _FLAGS + _NUMERIC_DATE
@@ -72,4 +75,8 @@ DATE_OR_TIME = (
 )
 
 # An amount with decimals, then "gbp" or "%". Case matters; digits and white space are ASCII.
-PRICE = r"(?<!\d)(?:(?:\d++\.)*+\d++,\d++|\d++\.\d++)[/\s]*+(?:gbp|%)"
+PRICE = r"\d(?<!\d\d)\d*+(?:(?:\.\d++)*+,\d++|\.\d++)[/\s]*+(?:gbp|%)"
+
+# A run of anything but ASCII letters and digits. On Java 17 the same class written as
+# [^a-zA-Z0-9] is about ten times slower once several tasks of an executor use it.
+NON_ALNUM = r"\P{Alnum}+"

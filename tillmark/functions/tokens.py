@@ -6,42 +6,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillmark.functions.cleaning import expand_ampersand, non_alnum_to_space
+from tillmark.functions.patterns import NON_ALNUM
 from tillmark.settings import LABEL_PREFIX
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), group)
+def _or_empty(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def _label_pattern(prefix: str) -> str:
+    escaped = re.escape(prefix)
+    return rf"{escaped}(?<!\S{escaped})\S*"
 
 
 def tokens(text: Column) -> Column:
     """The pieces of text between ASCII white space; none for null."""
-    return _matches(text, r"\S+")
+    return F.array_remove(F.split(_or_empty(text), r"\s"), "")
 
 
 def label_tokens(line: Column, prefix: str = LABEL_PREFIX) -> Column:
     """The tokens that start with the label prefix, wherever they stand."""
-    escaped = re.escape(prefix)
-    return _matches(line, rf"{escaped}(?<!\S{escaped})\S*")
+    return F.regexp_extract_all(_or_empty(line), F.lit(_label_pattern(prefix)), 0)
 
 
 def word_tokens(line: Column, prefix: str = LABEL_PREFIX) -> Column:
     """The tokens that are not labels, in order."""
-    return _matches(line, rf"(?:^|\s)(?!{re.escape(prefix)})(\S+)", 1)
+    return tokens(F.regexp_replace(line, _label_pattern(prefix), ""))
 
 
 def plain_words(text: Column) -> Column:
     """The runs of ASCII letters and digits in lower case, with ``&`` read as ``and``."""
-    return tokens(F.lower(non_alnum_to_space(expand_ampersand(text))))
+    spaced = F.lower(non_alnum_to_space(expand_ampersand(_or_empty(text))))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def squash(text: Column) -> Column:
     """Only the ASCII letters and digits, in lower case; empty for null."""
-    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[^a-zA-Z0-9]+", ""))
+    return F.lower(F.regexp_replace(_or_empty(text), NON_ALNUM, ""))
 
 
 def substrings(text: Column, length: int) -> Column:
     """Every substring of ``length`` code points, overlapping ones and repeats included."""
-    return _matches(text, rf"(?s)(?=(.{{{length}}})).", 1)
+    return F.regexp_extract_all(_or_empty(text), F.lit(rf"(?s)(?=(.{{{length}}}))."), 1)
 
 
 def trigrams(squashed: Column) -> Column:

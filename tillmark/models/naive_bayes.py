@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.models.store import Run
-from tillmark.models.texts import TEXT, partition_by_text, score_each_text
+from tillmark.models.texts import TEXT, score_each_text
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import Staged, pin, stage
+from tillmark.operators.staging import Staged, partition_for_fan_out, pin, stage
 from tillmark.session import run_together
 
 COUNTS_SCHEMA = "label string, word string, count bigint"
@@ -167,7 +167,7 @@ class _Scorer:
 
     def _winners(self, bags: DataFrame, contenders: Staged, best_bases: Staged) -> DataFrame:
         """Score in full the labels that ``contenders`` lists for a text's words, and pick one."""
-        bags = partition_by_text(bags)
+        bags = partition_for_fan_out(bags, TEXT)
         terms = bags.select(TEXT, "length", "unlisted_boost", F.explode_outer("words").alias("word"))
         candidates = (
             lookup_join(terms, contenders, "word")

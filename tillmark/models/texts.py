@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.tokens import words_digest
 from tillmark.operators.joins import lookup_join
-from tillmark.session import shuffle_partitions
+from tillmark.operators.staging import partition_for_fan_out
 
 TEXT = "_text"
 
 
-def partition_by_text(texts: DataFrame) -> DataFrame:
-    """Partition by ``TEXT`` before texts fan out, so that gathering them again needs no shuffle.
-
-    The number of partitions is fixed because Spark would choose it by the size before the fan-out.
-    """
-    return texts.repartition(shuffle_partitions(texts.sparkSession), TEXT)
-
-
 def score_each_text(rows: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add to ``rows`` the columns that ``score`` gives for their ``words``.
 
@@ -28,5 +20,5 @@ def score_each_text(rows: DataFrame, score: Callable[[DataFrame], DataFrame]) ->
     work than any other. ``rows`` are read twice.
     """
     key = words_digest(F.col("words"))
-    texts = partition_by_text(rows.select("words").distinct().withColumn(TEXT, key))
+    texts = partition_for_fan_out(rows.select("words").distinct().withColumn(TEXT, key), TEXT)
     return lookup_join(rows.withColumn(TEXT, key), score(texts), TEXT, "left").drop(TEXT)

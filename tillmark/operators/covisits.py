@@ -4,19 +4,23 @@ A card's history is cut into *cells* of a few weeks. A cell owns the pairs whose
 lies in it, and borrows the payments of the days that follow as later partners. A quiet cell holds
 a bounded number of payments, and a join on time lists its pairs. The pairs of a busy cell are
 never listed: it is cut into tiles of bounded size, which count them by running sums.
+
+Two payments at the same moment are each the other's later partner. So pairs are counted in
+``halves``: such a pair is found twice for one half, any other pair once for two.
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import number_rows
-from tillmark.operators.staging import stage
+from tillmark.operators.staging import partition_for_fan_out, pin, stage
 from tillmark.session import slice_rows
 
+_CELL = ("card_id", "cell")
 _SPANS_PER_CELL = 16
 _TILE_MERCHANTS = 1000
 
@@ -40,30 +44,25 @@ def graph_nodes(feed: DataFrame) -> DataFrame:
 def graph_edges(feed: DataFrame, days: int) -> DataFrame:
     """Per pair of merchants: ``weight``, its pairs of payments, and the ``cards`` behind them."""
     span = days * MICROS_PER_DAY
-    cell = ["card_id", "cell"]
-    most_quiet_rows = 2 * int(slice_rows(feed.sparkSession) ** 0.5)
-    busy = stage(
-        _in_cells(feed.select("tr_merchant", "card_id", "tr_date").dropna(), span)
-        .groupBy(*cell)
-        .count()
-        .where(F.col("count") > most_quiet_rows)
-    )
-    visits = _in_cells(card_visits(feed), span)
+    visits = pin(_in_cells(card_visits(feed), span))
+    most_quiet_rows = int(slice_rows(feed.sparkSession) ** 0.5)
+    busy = stage(visits.groupBy(*_CELL).count().where(F.col("count") > most_quiet_rows))
     if busy.rows:
-        quiet_pairs = _list_pairs(lookup_join(visits, busy, cell, "left_anti"), span)
-        busy_pairs = _count_pairs(lookup_join(visits, busy, cell, "left_semi"), span)
+        quiet_pairs = _list_pairs(lookup_join(visits, busy, _CELL, "left_anti"), span)
+        busy_pairs = _count_pairs(lookup_join(visits, busy, _CELL, "left_semi"), span)
         pairs = quiet_pairs.unionByName(busy_pairs)
     else:
         pairs = _list_pairs(visits, span)
     return (
-        pairs.groupBy(
-            "card_id",
+        pairs.where(F.col("earlier") != F.col("later"))
+        .groupBy(
             F.least("earlier", "later").alias("merchant_a"),
             F.greatest("earlier", "later").alias("merchant_b"),
         )
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("merchant_a", "merchant_b")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("cards"))
+        .agg(
+            F.shiftright(F.sum("halves"), 1).alias("weight"),
+            F.count_distinct("card_id").alias("cards"),
+        )
     )
 
 
@@ -87,21 +86,18 @@ def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
     """Join each payment to the later ones in its own span of time and in the next."""
     start = _start_of(F.col("at"), span)
     earlier = visits.where("own").select(
-        "card_id",
-        "cell",
+        *_CELL,
         F.explode(F.array(start, start + span)).alias("start"),
         F.col("tr_merchant").alias("earlier"),
         F.col("at").alias("earlier_at"),
     )
-    later = visits.select(
-        "card_id", "cell", start.alias("start"), F.col("tr_merchant").alias("later"), "at"
-    )
+    later = visits.select(*_CELL, start.alias("start"), F.col("tr_merchant").alias("later"), "at")
     gap = F.col("at") - F.col("earlier_at")
-    in_order = (gap > 0) | (F.col("earlier") < F.col("later"))
+    halves = F.when(gap == 0, 1).otherwise(2).cast("bigint")
     return (
-        earlier.join(later, ["card_id", "cell", "start"])
-        .where(gap.between(0, span) & in_order & (F.col("earlier") != F.col("later")))
-        .select("card_id", "earlier", "later", F.lit(1).cast("bigint").alias("weight"))
+        earlier.join(later.hint("merge"), [*_CELL, "start"])
+        .where(gap.between(0, span))
+        .select("card_id", "earlier", "later", halves.alias("halves"))
     )
 
 
@@ -111,49 +107,59 @@ def _count_pairs(visits: DataFrame, span: int) -> DataFrame:
     A merchant's payments stay in one block unless they differ within the minute, which bounds a
     block's rows and merchants however busy the card is.
     """
-    cell = ["card_id", "cell"]
-    moments = stage(visits.groupBy(*cell, "tr_merchant", "at", "own").count()).frame
+    moments = pin(visits.groupBy(*_CELL, "tr_merchant", "at", "own").count())
     strand = F.xxhash64("tr_merchant", F.pmod("at", F.lit(MICROS_PER_MINUTE)))
     blocks = F.greatest(
         F.count("*") / slice_rows(visits.sparkSession), F.count_distinct(strand) / _TILE_MERCHANTS
     )
-    sizes = moments.groupBy(*cell).agg(F.ceil(blocks).alias("blocks"))
-    dealt = (
-        lookup_join(moments, sizes, cell)
-        .withColumn("block", F.pmod(strand, "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    dealt = lookup_join(moments, moments.groupBy(*_CELL).agg(F.ceil(blocks).alias("blocks")), _CELL)
+    tile = (*_CELL, "earlier_block", "later_block")
 
-    def count_tile(rows: pd.DataFrame) -> pd.DataFrame:
-        sides = [side for _, side in rows.sort_values("at").groupby("block")]
-        counted = [_count_between(a[a["own"]], b, span) for a, b in zip(sides, reversed(sides))]
-        return pd.concat(counted).assign(card_id=rows["card_id"].iloc[0])
+    def by_tile(rows: DataFrame, own_block: str, other_block: str) -> GroupedData:
+        copies = rows.withColumn(own_block, F.pmod(strand, "blocks")).withColumn(
+            other_block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        )
+        return partition_for_fan_out(copies.toDF(*copies.columns), *tile).groupBy(*tile)
 
-    return dealt.groupBy(*cell, *tile).applyInPandas(
-        count_tile, "earlier string, later string, weight bigint, card_id bigint"
+    return (
+        by_tile(dealt.where("own"), "earlier_block", "later_block")
+        .cogroup(by_tile(dealt, "later_block", "earlier_block"))
+        .applyInArrow(
+            lambda key, earlier, later: _count_tile(key[0], earlier, later, span),
+            "card_id bigint, earlier string, later string, halves bigint",
+        )
     )
 
 
-def _count_between(earlier: pd.DataFrame, later: pd.DataFrame, span: int) -> pd.DataFrame:
-    """Pairs per two merchants, from two tables of payments that are sorted by time."""
-    codes, names = pd.factorize(earlier["tr_merchant"], sort=True)
+def _count_tile(card_id: pa.Scalar, earlier: pa.Table, later: pa.Table, span: int) -> pa.Table:
+    """The ``halves`` between each merchant of ``earlier`` and each merchant of ``later``.
+
+    A later payment reaches back over a range of the earlier ones. For one merchant at a time, the
+    ends of its ranges are marked, and a running sum tells how often each payment is reached.
+    """
+    earlier = earlier.sort_by("at")
+    names = earlier["tr_merchant"].combine_chunks().dictionary_encode()
+    codes = names.indices.to_numpy()
     at, copies = earlier["at"].to_numpy(), earlier["count"].to_numpy()
-    later_at, later_copies = later["at"].to_numpy(), later["count"].to_numpy()
-    partners = later.groupby("tr_merchant").indices
-    weights = np.zeros((len(partners), len(names)), np.int64)
-    for row, (name, own_rows) in zip(weights, partners.items()):
-        times, running = later_at[own_rows], np.append(0, later_copies[own_rows].cumsum())
-        smaller = names.searchsorted(name)
-        first = np.searchsorted(times, at + (codes >= smaller))
-        last = np.searchsorted(times, at + span, side="right")
-        np.add.at(row, codes, copies * (running[last] - running[first]))
-        row[smaller : names.searchsorted(name, side="right")] = 0
-    partner, code = np.nonzero(weights)
-    return pd.DataFrame(
+    partners = later.group_by("tr_merchant", use_threads=False).aggregate(
+        [("at", "list"), ("count", "list")]
+    )
+    halves = np.zeros((len(partners), len(names.dictionary)), np.int64)
+    for row, moments, counts in zip(halves, partners["at_list"], partners["count_list"]):
+        moments, counts = moments.values.to_numpy(), counts.values.to_numpy()
+        first, last = at.searchsorted(moments - span), at.searchsorted(moments, "right")
+        low, high = first.min(), last.max()
+        marks = np.zeros(high - low + 1, np.int64)
+        np.add.at(marks, first - low, 2 * counts)
+        np.add.at(marks, at.searchsorted(moments) - low, -counts)
+        np.add.at(marks, last - low, -counts)
+        np.add.at(row, codes[low:high], copies[low:high] * marks[:-1].cumsum())
+    partner, code = np.nonzero(halves)
+    return pa.table(
         {
-            "earlier": names.to_numpy()[code],
-            "later": np.array(list(partners), object)[partner],
-            "weight": weights[partner, code],
+            "card_id": pa.repeat(card_id, len(code)),
+            "earlier": names.dictionary.take(code),
+            "later": partners["tr_merchant"].take(partner),
+            "halves": halves[partner, code],
         }
     )

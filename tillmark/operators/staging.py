@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tillmark.session import shared_folder
+from tillmark.session import shared_folder, shuffle_partitions
 
 _SLOT_BYTES = 8
 _ROW_BYTES = 32
@@ -51,6 +51,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def partition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that makes many rows out of each.
+
+    Gathering them again by the same keys then needs no shuffle. The number of partitions is fixed
+    because Spark would choose it by the small size before the fan-out.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         payload = F.octet_length(value)
