@@ -1,17 +1,17 @@
 """Build small tables, and compare Spark results with SQL and with statistical bounds."""
 
-import math
+import io
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillmark.session import BROADCAST_BYTES, SLICE_ROWS
 from tillmark.sources.schemas import TABLES
@@ -42,13 +42,10 @@ class Tables:
             assert row == wanted_row or list(row) == list(map(_close_to, wanted_row))
 
 
-def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-
-
 def write_file(path: Path | str, table: str, rows: Iterable[tuple]) -> None:
     """One Parquet file with rows of an input table."""
-    pq.write_table(_arrow_table(rows, TABLES[table]), path)
+    named = [dict(zip(TABLES[table].names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(TABLES[table])), path)
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Tables:
@@ -58,16 +55,23 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Tables:
     return Tables(str(folder))
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(_arrow_table(rows, schema), schema)
-
-
 def tuples(result: DataFrame) -> list[tuple]:
     """The rows of a DataFrame in a fixed order."""
     return _ordered(result.toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def local(path: str) -> Path:
+    """A path that the library reported, on this machine's file system."""
+    return Path(path.removeprefix("file:"))
+
+
 @contextmanager
 def limits(spark: SparkSession, broadcast_bytes: int, slice_rows: int) -> Iterator[None]:
     """Lower the sizes from which tables are shuffled and groups are split."""
@@ -86,10 +90,11 @@ def limits(spark: SparkSession, broadcast_bytes: int, slice_rows: int) -> Iterat
             spark.conf.unset(key)
 
 
-def assert_plausible(count: int, chances: list[float]) -> None:
+def assert_plausible(count: int, chances: list[float] | np.ndarray) -> None:
     """The count is within six standard deviations of independent draws with these chances."""
-    deviation = math.sqrt(sum(chance * (1 - chance) for chance in chances))
-    assert abs(count - sum(chances)) <= 6 * deviation + (6 if deviation else 1e-6)
+    chances = np.asarray(chances, float)
+    deviation = np.sqrt(chances @ (1 - chances))
+    assert abs(count - chances.sum()) <= 6 * deviation + (6 if deviation else 1e-6)
 
 
 def _ordered(table: pa.Table) -> list[tuple]:

@@ -152,9 +152,8 @@ def _predictions(chance: random.Random) -> list[tuple]:
     for log_id in range(400):
         target = _merchant(chance)
         right = _label(target or "")
-        label = chance.choice(
-            [right] * 5 + [_label(chance.choice(FREQUENT)), None, "", right.lower(), right * 2, target]
-        )
+        others = [_label(chance.choice(FREQUENT)), None, "", right.lower(), right * 2, target]
+        label = chance.choice([right] * 5 + others)
         row = (log_id, chance.choice(["a", "a", "b", "unlisted"]), _moment(chance), target, label)
         rows += [row] * chance.choice([1] * 9 + [2])
     return [*rows, (400, "no targets", START, None, "__label__ab")]

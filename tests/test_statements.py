@@ -1,39 +1,26 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+import inspect
+
 import pytest
 
 from tests.helpers import limits
-from tillmark.plans import (
-    classification,
-    cleaning,
-    corpus,
-    evaluation,
-    graph,
-    ingestion,
-    labels,
-    matching,
-    sampling,
-    streams,
-)
-
-MODULES = (
-    ingestion,
-    cleaning,
-    labels,
-    sampling,
-    corpus,
-    classification,
-    evaluation,
-    matching,
-    graph,
-    streams,
-)
+from tillmark.jobs import JOBS
 
 STATED = {
-    name: (job, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, job in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    name: (job, statement)
+    for name, job in JOBS.items()
+    if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
+
+# The jobs without a statement that return a fixed number of rows.
+REPORT_ROWS = {
+    "evaluate_classifier": 1,
+    "compare_classifiers": 3,
+    "learning_curve": 4,
+    "tune_classifier": 6,
+    "train_ngram_softmax": 6,
+    "approx_ngram_cardinality": 5,
 }
 
 # The jobs whose plan changes when tables are too large to broadcast or groups too large to sort.
@@ -66,6 +53,11 @@ def test_job_matches_its_statement_without_rows(spark, empty_tables, name):
     empty_tables.assert_states(statement, job(spark, empty_tables.folder))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_job_without_a_statement_runs_without_rows(spark, empty_tables, name):
+    assert len(JOBS[name](spark, empty_tables.folder).collect()) == REPORT_ROWS.get(name, 0)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_large_tables_matches_the_statement(spark, odd_tables, name):
     job, statement = STATED[name]

@@ -4,42 +4,46 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillmark.models.vectors import to_column, to_matrix
+from tillmark.functions.vectors import to_column, to_matrix
 from tillmark.settings import TrainerSettings
 
 _BATCH_LINES = 64
 
+# The say of a shard in the vector of a label that none of its lines has.
+_UNUSED_WEIGHT = 0.01
+
 
 class Shard:
     """Some lines, with a working copy of the vectors of their features and of the labels."""
 
     def __init__(self, lines: pa.Table, received: pa.Table, settings: TrainerSettings) -> None:
-        lines, received = lines.sort_by("draw"), received.sort_by("id")
+        lines, by_id = lines.sort_by("draw"), pc.sort_indices(received["id"]).to_numpy()
         self.settings = settings
-        self.ids = received["id"].to_numpy()
-        self.vectors = to_matrix(received["vector"], settings.dim).copy()
+        self.ids = received["id"].to_numpy()[by_id]
+        self.vectors = to_matrix(received["vector"], settings.dim)[by_id]
         self.first_label = np.searchsorted(self.ids, settings.buckets)
         self.inputs, self.outputs = np.split(self.vectors, [self.first_label])
         self.targets = np.searchsorted(self.ids, lines["target"].to_numpy()) - self.first_label
+        self.copies = lines["copies"].to_numpy()
 
         listed = lines["features"].combine_chunks()
-        rows = pc.index_in(listed.flatten(), received["id"])
+        rows = pc.index_in(listed.flatten(), pa.array(self.ids))
         owners = listed.value_parent_indices().filter(rows.is_valid())
         self.features = rows.drop_null().to_numpy()
         self.sizes = np.bincount(owners.to_numpy(), minlength=len(lines))
         self.ends = self.sizes.cumsum()
 
     def loss(self) -> float:
-        """The sum over the lines of -ln(probability of the line's label)."""
+        """The sum over the lines and their copies of -ln(probability of the line's label)."""
         total = 0.0
         for batch in _batches(np.arange(len(self.targets))):
             logits = self._logits(self._hidden(batch)[0])
-            total += np.log(np.exp(logits).sum(axis=1).astype(float)).sum()
-            total -= logits[np.arange(len(batch)), self.targets[batch]].sum(dtype=float)
+            own = logits[np.arange(len(batch)), self.targets[batch]]
+            total += (np.log(np.exp(logits).sum(axis=1).astype(float)) - own) @ self.copies[batch]
         return total
 
     def descend(self, epoch: int, feature_gain: float, label_gain: float) -> None:
-        """One pass of gradient descent in small batches.
+        """One pass of gradient descent in small batches, each line together with its copies.
 
         The steps of a batch add up, but never to more than one wholly wrong line would cause.
         Without that, a batch full of one frequent text would overshoot.
@@ -53,16 +57,20 @@ class Shard:
             errors /= errors.sum(axis=1, keepdims=True)
             own = np.arange(len(batch)), self.targets[batch]
             errors[own] -= 1
+            errors *= self.copies[batch, None].astype(np.float32)
+            errors /= np.maximum(-errors[own], 1)[:, None]
             if feature_gain:
                 shares = mixing * (rate * feature_gain / np.maximum(-errors[own] @ mixing, 1))
                 self.inputs[used] -= shares.T @ (errors @ self.outputs)
             errors *= rate * label_gain / np.maximum(np.abs(errors).sum(axis=0), 1)
             self.outputs -= errors.T @ hidden
 
-    def uses(self) -> np.ndarray:
-        """How often the lines use each vector."""
+    def versions(self, with_features: bool) -> pa.Table:
+        """The ``id`` and ``vector`` of each label, and feature, and its uses as ``weight``."""
         used = np.concatenate([self.features, self.targets + self.first_label])
-        return np.bincount(used, minlength=len(self.ids))
+        weights = np.bincount(used, minlength=len(self.ids)) + _UNUSED_WEIGHT
+        table = pa.table({"id": self.ids, "weight": weights, "vector": to_column(self.vectors)})
+        return table if with_features else table.slice(self.first_label)
 
     def _hidden(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lines' mean vectors, the features used, and each feature's share in each line."""
@@ -70,8 +78,9 @@ class Shard:
         line = np.repeat(np.arange(len(batch)), sizes)
         entries = np.arange(len(line)) + (self.ends[batch] - sizes.cumsum())[line]
         used, column = np.unique(self.features[entries], return_inverse=True)
-        shares = np.bincount(line * len(used) + column, 1 / sizes[line], len(batch) * len(used))
-        mixing = shares.astype(np.float32).reshape(len(batch), len(used))
+        mixing = np.zeros(len(batch) * len(used), np.float32)
+        np.add.at(mixing, line * len(used) + column, 1 / sizes[line].astype(np.float32))
+        mixing = mixing.reshape(len(batch), len(used))
         return mixing @ self.inputs[used], used, mixing
 
     def _logits(self, hidden: np.ndarray) -> np.ndarray:
@@ -81,7 +90,7 @@ class Shard:
 
 
 def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
-    """Per text: the best of some labels, its ``logit``, and ``mass``, the sum of exp(logit - best)."""
+    """Per text: the best of some labels, its ``logit``, and the ``mass`` of all relative to it."""
     texts = texts if len(labels) else texts.slice(0, 0)
     labels = labels.sort_by([("lines", "descending"), ("label", "descending")])
     hidden, outputs = to_matrix(texts["vector"], dim), to_matrix(labels["vector"], dim)

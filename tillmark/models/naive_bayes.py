@@ -3,23 +3,18 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.models.bayes_scoring import BroadcastScorer, JoinScorer, scorer_for
 from tillmark.models.store import Run
-from tillmark.models.texts import TEXT, score_each_text
+from tillmark.operators.corpus import keep_frequent_labels, word_counts
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import Staged, partition_for_fan_out, pin, stage
-from tillmark.session import run_together
+from tillmark.operators.staging import Staged, pin, stage
+from tillmark.settings import TrainerSettings
 
 COUNTS_SCHEMA = "label string, word string, count bigint"
 
-# Scores this close to the highest are tied, and the smallest label wins.
-TIE_MARGIN = 1e-9
-
-_LABEL_COLUMNS = ("label", "log_prior", "log_unseen")
-
 
 def count_words(examples: DataFrame) -> DataFrame:
     """All that the model needs to know: the ``count`` of each word under each label.
@@ -57,12 +52,18 @@ class NaiveBayes:
     words: DataFrame
     """``label``, ``word``, ``word_count`` and ``log_likelihood``, with the label's columns."""
     shortlist: int = 16
-    """Labels tried first for each word. This changes how long scoring takes, never its result."""
+    """Labels per word that a large model tries first. It changes scoring time, never results."""
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "NaiveBayes":
-        """Learn from rows with ``label`` and ``words``."""
-        return cls.from_counts(pin(count_words(examples)))
+    def fit(
+        cls, examples: DataFrame, settings: TrainerSettings = TrainerSettings()
+    ) -> "NaiveBayes":
+        """Learn from rows with ``label`` and ``words``, dropping what is too rare."""
+        counts = count_words(keep_frequent_labels(examples, settings.min_label_count))
+        if settings.min_count > 1:
+            rare = word_counts(examples).where(F.col("occurrences") < settings.min_count)
+            counts = lookup_join(counts, rare, "word", "left_anti")
+        return cls.from_counts(pin(counts))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "NaiveBayes":
@@ -86,7 +87,7 @@ class NaiveBayes:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``score`` to rows with ``words``. Every label competes."""
-        return score_each_text(rows, self._scorer.score)
+        return self._scorer.predict(rows)
 
     def save(self, run: Run) -> None:
         """Store the model under a run."""
@@ -98,100 +99,5 @@ class NaiveBayes:
         return cls(**run.load_model(cls.FAMILY)[1])
 
     @cached_property
-    def _scorer(self) -> "_Scorer":
-        return _Scorer(self)
-
-
-class _Scorer:
-    """Finds each text's best label exactly, without scoring every label.
-
-    A label's score is its *base*, what it would get for as many words it never saw, plus a
-    *boost* of ln(count + 1) for each word it did see. The shortlist of a text holds the labels
-    with the best base and those with the highest boosts for each of its words. Any other label
-    gets at most the best base plus each word's highest remaining boost. Where the best of the
-    shortlist beats that, it has won. The few other texts are scored again, against all labels
-    that share a word with them.
-    """
-
-    def __init__(self, model: NaiveBayes) -> None:
-        boosts = model.words.select(
-            "word", *_LABEL_COLUMNS, F.log1p("word_count").alias("boost")
-        )
-        ranked = top_per_group(boosts, ["word"], [F.desc("boost"), "label"], model.shortlist + 1)
-        listed = F.col("place") <= model.shortlist
-        vocabulary = ranked.groupBy("word").agg(
-            F.max(F.when(listed, 0.0).otherwise(F.col("boost"))).alias("unlisted_boost")
-        )
-        self.labels = model.labels
-        self.boosts, self.shortlists, self.vocabulary = run_together(
-            model.labels.sparkSession, stage, [boosts, ranked.where(listed), vocabulary]
-        )
-
-    def score(self, texts: DataFrame) -> DataFrame:
-        """The ``predicted_label`` and ``score`` of each text."""
-        known = F.when(F.col("unlisted_boost").isNotNull(), F.col("word"))
-        appearances = texts.select(TEXT, F.explode_outer("words").alias("word"))
-        bags = stage(
-            lookup_join(appearances, self.vocabulary, "word", "left")
-            .groupBy(TEXT)
-            .agg(
-                F.collect_list(known).alias("words"),
-                F.count(known).alias("length"),
-                F.sum("unlisted_boost").alias("unlisted_boost"),
-            ),
-            lengths=F.collect_set("length"),
-        )
-        best_bases = self._best_bases(bags.metrics["lengths"])
-        in_doubt = F.col("in_doubt")
-        first = stage(
-            self._winners(bags.frame, self.shortlists, best_bases), doubts=F.count_if(in_doubt)
-        )
-        winners = first.frame
-        if first.metrics["doubts"]:
-            doubtful = bags.frame.join(winners.where(in_doubt), TEXT, "left_semi")
-            second = self._winners(doubtful, self.boosts, best_bases)
-            winners = winners.where(~in_doubt).unionByName(second)
-        return winners.drop("in_doubt")
-
-    def _best_bases(self, lengths: list[int]) -> Staged:
-        """For each number of known words, the labels that win or tie without any boost."""
-        bases = (
-            self.labels.groupBy("log_prior", "log_unseen")
-            .agg(F.min("label").alias("label"))
-            .withColumn("length", F.explode(F.lit(lengths).cast("array<bigint>")))
-        )
-        highest = bases.groupBy("length").agg(F.max(_base()).alias("highest"))
-        return stage(
-            lookup_join(bases, highest, "length").where(_base() >= F.col("highest") - TIE_MARGIN)
-        )
-
-    def _winners(self, bags: DataFrame, contenders: Staged, best_bases: Staged) -> DataFrame:
-        """Score in full the labels that ``contenders`` lists for a text's words, and pick one."""
-        bags = partition_for_fan_out(bags, TEXT)
-        terms = bags.select(TEXT, "length", "unlisted_boost", F.explode_outer("words").alias("word"))
-        candidates = (
-            lookup_join(terms, contenders, "word")
-            .select(TEXT, *_LABEL_COLUMNS)
-            .unionByName(lookup_join(bags, best_bases, "length").select(TEXT, *_LABEL_COLUMNS))
-            .distinct()
-        )
-        probes = candidates.join(terms.hint("merge"), TEXT).select(
-            TEXT, "unlisted_boost", "label", "word", _base().alias("base")
-        )
-        text = Window.partitionBy(TEXT)
-        tied = F.max("score").over(text) - TIE_MARGIN
-        unlisted = F.coalesce("unlisted_boost", F.lit(0.0))
-        within_reach = F.max("base").over(text) + unlisted >= tied - TIE_MARGIN
-        scores = (
-            lookup_join(probes, self.boosts, ["word", "label"], "left")
-            .groupBy(TEXT, "unlisted_boost", "label", "base")
-            .agg((F.col("base") + F.coalesce(F.sum("boost"), F.lit(0.0))).alias("score"))
-            .withColumns({"tied": F.col("score") >= tied, "in_doubt": (unlisted > 0) & within_reach})
-        )
-        return top_per_group(scores.where("tied"), [TEXT], ["label"], 1).select(
-            TEXT, F.col("label").alias("predicted_label"), "score", "in_doubt"
-        )
-
-
-def _base() -> Column:
-    return F.col("log_prior") + F.col("length") * F.col("log_unseen")
+    def _scorer(self) -> BroadcastScorer | JoinScorer:
+        return scorer_for(self.labels, self.words, self.shortlist)

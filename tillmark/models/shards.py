@@ -1,7 +1,7 @@
-"""Tables of ``(id, vector)`` rows that may be too large for any one machine.
+"""Arithmetic on tables of ``(id, vector)`` rows that may be too large for any one machine.
 
-Work is cut into *shards* of bounded size. A join brings each shard the vectors it needs, once
-however often it uses them, and NumPy does the arithmetic within the shard.
+Work is cut into *shards* of bounded size. A join brings each shard the packed vectors it needs,
+once however often it uses them, and NumPy does the arithmetic within the shard.
 """
 
 import math
@@ -13,52 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.vectors import to_column, to_matrix
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.staging import pin, stage
-from tillmark.session import slice_rows
+from tillmark.operators.staging import stage
+from tillmark.session import shuffle_partitions, slice_rows
 
-
-def word_id(word: Column) -> Column:
-    """The id of a word's vector. It is negative, which leaves the other numbers to hash buckets."""
-    return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(word), 1))
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
-    """An Arrow column of vectors as a read-only matrix with one row each."""
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dim)
-
-
-def to_column(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow column of vectors."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel())
-
-
-def zero_vector(dim: int) -> Column:
-    """The vector of ``dim`` zeros."""
-    return F.array_repeat(F.lit(0.0).cast("float"), dim)
-
-
-def random_vector(key: Column, dim: int, seed: int, reach: float = 1.0) -> Column:
-    """A vector with entries between ``-reach`` and ``reach`` that depends on key and seed alone."""
-
-    @F.arrow_udf("array<float>")
-    def expand(hashes: pa.Array) -> pa.Array:
-        # The SplitMix64 generator, started at each hash.
-        steps = np.arange(1, dim + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        bits = hashes.to_numpy().view(np.uint64)[:, None] + steps
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        return to_column(((bits >> 40).astype(np.float32) / (1 << 23) - 1) * reach)
-
-    return expand(F.xxhash64(F.lit(seed), key))
+# A shard holds from a quarter of a slice to four slices of entries.
+_SHARD_RANGE = 4
 
 
 def count_shards(spark: SparkSession, entries: int) -> int:
-    """Enough shards that none exceeds a slice, and one per core unless that makes them tiny."""
-    largest = slice_rows(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, entries * 8 // largest)
-    return max(math.ceil(entries / largest), busy_cores, 1)
+    """Enough shards that none is too large, and equally many per core unless they get tiny."""
+    cores, slices = spark.sparkContext.defaultParallelism, entries / slice_rows(spark)
+    waves = math.ceil(slices / _SHARD_RANGE / cores)
+    return max(min(waves * cores, int(slices * _SHARD_RANGE)), 1)
 
 
 def shard_of(shards: int, *key: Column | str) -> Column:
@@ -66,23 +34,30 @@ def shard_of(shards: int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int")
 
 
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by their ``shard``, with each shard in a task of its own.
+def by_shard(rows: DataFrame, shards: int, column: str = "shard") -> GroupedData:
+    """Group rows by their shard, with the shards dealt evenly to tasks.
 
     The columns are named afresh, so that two groupings of one source can be cogrouped.
     """
-    return rows.toDF(*rows.columns).repartitionById(shards, "shard").groupBy("shard")
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    return rows.toDF(*rows.columns).repartitionById(tasks, column).groupBy(column)
 
 
 def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:
-    """Merge the ``(id, weight, vector)`` rows of each id into their weighted mean."""
+    """Merge the ``(id, weight, vector)`` rows of each id into one, with their weighted mean."""
+    parts = parts.select("id", "weight", "vector")
+    return _by_id(parts, shards).applyInArrow(lambda rows: _merged(rows, dim), parts.schema)
+
+
+def share_means(versions: DataFrame, dim: int, shards: int) -> DataFrame:
+    """Answer each ``(shard, id, weight, vector)`` row with the weighted mean vector of its id."""
 
-    def merge(rows: pa.Table) -> pa.Table:
-        matrix = to_matrix(rows["vector"], dim)
-        return _weighted_means(rows["id"], rows["weight"].to_numpy(), matrix, np.arange(len(rows)))
+    def answer(rows: pa.Table) -> pa.Table:
+        means = _merged(rows, dim)
+        vectors = means["vector"].take(pc.index_in(rows["id"], means["id"]))
+        return rows.select(["shard", "id"]).append_column("vector", vectors)
 
-    homes = by_shard(parts.withColumn("shard", shard_of(shards, "id")), shards)
-    return homes.applyInArrow(merge, parts.schema)
+    return _by_id(versions, shards).applyInArrow(answer, "shard int, id bigint, vector binary")
 
 
 class Mixtures:
@@ -98,7 +73,7 @@ class Mixtures:
         self.shards = count_shards(spark, staged.rows)
         placed, piece, self._divided = staged.frame, F.lit(0), False
         if not narrow and staged.rows > slice_rows(spark):
-            pieces = F.ceil(F.count("*") * 4 / slice_rows(spark)).alias("pieces")
+            pieces = F.ceil(F.count("*") * _SHARD_RANGE / slice_rows(spark)).alias("pieces")
             wide = stage(placed.groupBy("id").agg(pieces).where(F.col("pieces") > 1))
             if wide.rows:
                 placed, self._divided = lookup_join(placed, wide, "id", "left"), True
@@ -107,41 +82,34 @@ class Mixtures:
             shard_of(self.shards, "id", piece).alias("shard"), "id", "member", "weight"
         )
         self._needs = self._entries.select("shard", F.col("member").alias("id")).distinct()
-        if not narrow:
-            self._needs = pin(self._needs)
 
-    def means(self, vectors: DataFrame, dim: int, rotation: np.ndarray | None = None) -> DataFrame:
-        """Per id: its members' weighted mean ``vector``, times ``rotation``, and their ``weight``.
+    def means(self, vectors: DataFrame, dim: int) -> DataFrame:
+        """Per id: the weighted mean ``vector`` of its members, and their total ``weight``.
 
         Members without a vector don't count, and an id with only such members gets zeros.
         """
 
         def mix(entries: pa.Table, members: pa.Table) -> pa.Table:
-            matrix = to_matrix(members["vector"], dim)
-            matrix = matrix if rotation is None else matrix @ rotation
             rows = pc.index_in(entries["member"], members["id"]).fill_null(-1).to_numpy()
             weights = entries["weight"].to_numpy() * (rows >= 0)
-            return _weighted_means(entries["id"], weights, matrix, rows)
+            return _weighted_means(entries["id"], weights, to_matrix(members["vector"], dim), rows)
 
         id_type = self._entries.schema["id"].dataType.simpleString()
         needed = self._needs.join(vectors.select("id", "vector").hint("merge"), "id")
         parts = (
             by_shard(self._entries, self.shards)
             .cogroup(by_shard(needed, self.shards))
-            .applyInArrow(mix, f"id {id_type}, weight double, vector array<float>")
+            .applyInArrow(mix, f"id {id_type}, weight double, vector binary")
         )
         return merge_means(parts, dim, self.shards) if self._divided else parts
 
 
-def mean_vectors(
-    rows: DataFrame, key: str, ids: Column, vectors: DataFrame, dim: int
-) -> tuple[DataFrame, int]:
-    """Per ``key``, as ``id``: the mean ``vector`` of its known ``ids``. Also the shards used."""
+def bags_of(rows: DataFrame, key: str, members: Column) -> Mixtures:
+    """Each ``key`` as an even mixture of the ids in an array."""
     entries = rows.select(
-        F.col(key).alias("id"), F.explode_outer(ids).alias("member"), F.lit(1.0).alias("weight")
+        F.col(key).alias("id"), F.explode_outer(members).alias("member"), F.lit(1.0).alias("weight")
     )
-    mixtures = Mixtures(entries, narrow=True)
-    return mixtures.means(vectors, dim).drop("weight"), mixtures.shards
+    return Mixtures(entries, narrow=True)
 
 
 def gram_matrix(means: DataFrame, dim: int) -> np.ndarray:
@@ -159,6 +127,15 @@ def gram_matrix(means: DataFrame, dim: int) -> np.ndarray:
     return np.resize(summed["value"].to_numpy(), (dim, dim))
 
 
+def _by_id(rows: DataFrame, shards: int) -> GroupedData:
+    return by_shard(rows.withColumn("home", shard_of(shards, "id")), shards, "home")
+
+
+def _merged(rows: pa.Table, dim: int) -> pa.Table:
+    matrix = to_matrix(rows["vector"], dim)
+    return _weighted_means(rows["id"], rows["weight"].to_numpy(), matrix, np.arange(len(rows)))
+
+
 def _weighted_means(
     ids: pa.ChunkedArray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
 ) -> pa.Table:
@@ -178,5 +155,5 @@ def _weighted_means(
         alike = np.flatnonzero(sizes == size)
         entries = by_id[starts[alike, None] + np.arange(size)]
         shares = (weights[entries] / totals[alike, None]).astype(np.float32)
-        means[alike] = (shares[:, None, :] @ matrix[rows[entries]])[:, 0]
+        means[alike] = np.einsum("ie,ied->id", shares, matrix[rows[entries]])
     return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})

@@ -1,9 +1,9 @@
 """A softmax over the mean vector of a text's features (Joulin et al., 2017, "Bag of Tricks").
 
-Training mixes parameters (McDonald, Hall and Mann, 2010). Lines are dealt into shards. In each
-pass a shard receives the vectors of its own features and of the labels, improves them by gradient
-descent, and the versions of each vector are averaged. All vectors stay in one distributed table,
-where words have negative ids, hash buckets come next, and labels lie above the buckets.
+Training mixes parameters (McDonald, Hall and Mann, 2010). Distinct lines are dealt into shards.
+In each pass a shard receives the vectors of its own features and of the labels, improves them by
+gradient descent, and the versions of each vector are averaged. All vectors stay in one distributed
+table, where words have negative ids, hash buckets come next, and labels lie above the buckets.
 """
 
 import math
@@ -13,39 +13,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.tokens import char_ngrams, hash_bucket
+from tillmark.functions.tokens import char_ngrams, hash_bucket, word_id
+from tillmark.functions.vectors import FLOAT_BYTES, random_vector, zero_vector
 from tillmark.models.descent import Shard, best_of_block
-from tillmark.models.store import Run
-from tillmark.models.texts import TEXT, score_each_text
-from tillmark.models.vectors import (
+from tillmark.models.shards import (
+    bags_of,
     by_shard,
     count_shards,
-    mean_vectors,
     merge_means,
-    random_vector,
     shard_of,
-    to_column,
-    word_id,
-    zero_vector,
+    share_means,
 )
+from tillmark.models.store import Run
+from tillmark.models.texts import TEXT, score_each_text
 from tillmark.models.word_vectors import WordVectors
-from tillmark.operators.corpus import keep_frequent_labels, prune_rare
+from tillmark.operators.corpus import distinct_examples, keep_frequent_labels, word_counts
 from tillmark.operators.staging import pin, stage
-from tillmark.session import broadcast_bytes, run_together
+from tillmark.session import broadcast_bytes
 from tillmark.settings import TrainerSettings
 
 # Feature vectors start far from zero, so that the labels learn from the very first step.
 _START_REACH = 3.0
 
-# The say of a shard in the vector of a label that none of its lines has.
-_UNUSED_WEIGHT = 0.01
-
 _FEWEST_LABELS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
 class SoftmaxClassifier:
-    """Feature vectors, label vectors, and the record of their training."""
+    """Packed feature and label vectors, and the record of their training."""
 
     FAMILY = "softmax"
 
@@ -61,28 +56,25 @@ class SoftmaxClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, key: str, settings: TrainerSettings = TrainerSettings()
+        cls, examples: DataFrame, settings: TrainerSettings = TrainerSettings()
     ) -> "SoftmaxClassifier":
-        """Learn all vectors together from rows with a unique ``key``, a ``label`` and ``words``.
+        """Learn all vectors together from rows with a ``label`` and ``words``.
 
         If there are more label vectors than may be sent to every task, each shard's softmax, and
         so the reported loss, runs over just the labels that the shard has.
         """
-        if settings.min_count > 1:
-            examples = prune_rare(examples, key, settings.min_count, min_label_count=1)
-        return _Trainer(examples, key, settings).train(given_features=None)
+        return _Trainer(examples, settings).train()
 
     @classmethod
     def fit_on_vectors(
         cls,
         examples: DataFrame,
-        key: str,
         word_vectors: WordVectors,
         settings: TrainerSettings = TrainerSettings(),
     ) -> "SoftmaxClassifier":
         """Like ``fit``, but words are the only features and their vectors stay as they are."""
         settings = replace(settings, dim=word_vectors.dim, word_ngrams=1, max_char_ngram=0)
-        return _Trainer(examples, key, settings).train(pin(word_vectors.by_id()))
+        return _Trainer(examples, settings, pin(word_vectors.by_id())).train()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and its ``probability`` to rows with ``words``.
@@ -111,12 +103,12 @@ class SoftmaxClassifier:
     def _score(self, texts: DataFrame) -> DataFrame:
         """Multiply shards of texts with blocks of labels; one block unless labels are very many."""
         spark, dim = texts.sparkSession, self.settings.dim
-        ids = _feature_ids(F.col("words"), self.settings)
-        hidden, shards = mean_vectors(texts, TEXT, ids, self.features, dim)
+        bags = bags_of(texts, TEXT, feature_ids(F.col("words"), self.settings))
+        hidden = bags.means(self.features, dim)
 
         blocks = max(math.ceil(self.label_count / _labels_per_task(spark, dim)), 1)
-        tiles = shards * blocks
-        first_tile = shard_of(shards, "id") * blocks
+        tiles = bags.shards * blocks
+        first_tile = shard_of(bags.shards, "id") * blocks
         text_tiles = F.sequence(first_tile, first_tile + blocks - 1)
         label_tiles = F.sequence(shard_of(blocks, "label"), F.lit(tiles - 1), F.lit(blocks))
         bests = (
@@ -141,115 +133,121 @@ class SoftmaxClassifier:
         )
 
 
+def feature_ids(words: Column, settings: TrainerSettings) -> Column:
+    """A word has a vector of its own; runs of words and sub-words share those of the buckets."""
+
+    def bucket(feature: Column) -> Column:
+        return hash_bucket(feature, settings.buckets).cast("bigint")
+
+    def runs(n: int) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(0)))
+        return F.transform(starts, lambda _, i: bucket(F.array_join(F.slice(words, i + 1, n), " ")))
+
+    def subwords(word: Column) -> Column:
+        pieces = char_ngrams(word, settings.min_char_ngram, settings.max_char_ngram)
+        return F.transform(pieces, bucket)
+
+    ids = [F.transform(words, word_id), *map(runs, range(2, settings.word_ngrams + 1))]
+    if settings.max_char_ngram:
+        ids.append(F.flatten(F.transform(words, subwords)))
+    return F.concat(*ids)
+
+
 class _Trainer:
-    """The lines dealt into shards, and the list of the vectors that each shard needs."""
+    """The lines dealt into shards. With ``given`` feature vectors, only the labels are learned."""
 
-    def __init__(self, examples: DataFrame, key: str, settings: TrainerSettings) -> None:
-        spark = examples.sparkSession
-        self.settings = settings
+    def __init__(
+        self, examples: DataFrame, settings: TrainerSettings, given: DataFrame | None = None
+    ) -> None:
+        self.examples, self.settings, self.given = examples, settings, given
         self.label_id = settings.buckets + F.shiftrightunsigned(F.xxhash64("label"), 2)
-        self.is_label = F.col("id") >= settings.buckets
-
         staged = stage(
-            keep_frequent_labels(examples, settings.min_label_count).select(
-                F.xxhash64(F.lit(settings.seed), key).alias("draw"),
+            distinct_examples(keep_frequent_labels(examples, settings.min_label_count)).select(
+                F.xxhash64(F.lit(settings.seed), "label", "words").alias("draw"),
                 "label",
-                _feature_ids(F.col("words"), settings).alias("features"),
+                "copies",
+                feature_ids(F.col("words"), settings).alias("features"),
             ),
             entries=F.sum(F.size("features") + 1),
+            lines=F.sum("copies"),
         )
-        self.line_count = staged.rows
-        self.shards = count_shards(spark, staged.metrics["entries"] or 0)
+        self.line_count = staged.metrics["lines"] or 0
+        self.shards = count_shards(examples.sparkSession, staged.metrics["entries"] or 0)
+        self.labels = stage(staged.frame.groupBy("label").agg(F.sum("copies").alias("lines")))
         self.lines = staged.frame.withColumns(
             {"shard": shard_of(self.shards, "draw"), "target": self.label_id}
         ).drop("label")
 
-        labels = staged.frame.groupBy("label").agg(F.count("*").alias("lines"))
-        ids = F.explode(F.array_append("features", F.col("target")))
-        needs = self.lines.select("shard", ids.alias("id")).distinct()
-        self.labels, needs = run_together(spark, stage, [labels, needs])
-        self.feature_needs = needs.frame.where(~self.is_label)
-        self.label_needs = needs.frame.where(self.is_label)
-        if self.labels.rows <= _labels_per_task(spark, settings.dim):
-            every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard")
-            self.label_needs = self.labels.frame.select(every_shard, self.label_id.alias("id"))
-
-    def train(self, given_features: DataFrame | None) -> SoftmaxClassifier:
+    def train(self) -> SoftmaxClassifier:
         """Run all passes. A pass first measures the loss that the pass before left."""
-        settings = self.settings
-        sent = self.label_needs.withColumn("vector", zero_vector(settings.dim))
-        if given_features is None:
-            start = random_vector(F.col("id"), settings.dim, settings.seed, _START_REACH)
-            sent = sent.unionByName(self.feature_needs.withColumn("vector", start))
-            needs, fixed = self.label_needs.unionByName(self.feature_needs), sent.limit(0)
-        else:
-            needs, fixed = self.label_needs, pin(self.feature_needs.join(given_features, "id"))
-
+        settings, dim = self.settings, self.settings.dim
+        first_features = self._first_features()
+        sent = self._first_labels().unionByName(first_features)
         losses = []
         for epoch in range(settings.epochs):
-            loss, versions = self._pass(sent.unionByName(fixed), epoch, given_features is None)
+            loss, versions = self._pass(sent, epoch)
             losses.append(loss)
-            learned = merge_means(versions, settings.dim, self.shards).drop("weight")
-            sent = needs.join(learned.hint("merge"), "id")
-        losses.append(self._pass(sent.unionByName(fixed), None, False)[0])
-
-        labels = self.labels.frame.join(learned, self.label_id == F.col("id")).drop("id")
-        features = learned.where(~self.is_label) if given_features is None else given_features
+            sent = share_means(versions, dim, self.shards)
+            if self.given is not None:
+                sent = sent.unionByName(first_features)
+        losses.append(self._pass(sent, epoch=None)[0])
+
+        is_label = F.col("id") >= settings.buckets
+        outputs = merge_means(versions.where(is_label), dim, self.shards)
+        labels = self.labels.frame.join(outputs, self.label_id == F.col("id")).drop("id", "weight")
+        features = self.given
+        if features is None:
+            features = merge_means(versions.where(~is_label), dim, self.shards).drop("weight")
         return SoftmaxClassifier(
             settings, features, labels, self.line_count, self.labels.rows, losses
         )
 
-    def _pass(
-        self, sent: DataFrame, epoch: int | None, learn_features: bool
-    ) -> tuple[float, DataFrame]:
-        """The mean loss under the vectors sent and, given an epoch, each shard's improved ones."""
+    def _first_labels(self) -> DataFrame:
+        """A zero vector for each shard and each label that competes in it."""
+        if self.labels.rows <= _labels_per_task(self.lines.sparkSession, self.settings.dim):
+            every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard")
+            needs = self.labels.frame.select(every_shard, self.label_id.alias("id"))
+        else:
+            needs = self.lines.select("shard", F.col("target").alias("id")).distinct()
+        return needs.withColumn("vector", zero_vector(self.settings.dim))
+
+    def _first_features(self) -> DataFrame:
+        """The given or a random vector for each shard and each feature of its lines."""
         settings = self.settings
+        needs = self.lines.select("shard", F.explode("features").alias("id")).distinct()
+        if self.given is not None:
+            return pin(needs.join(self.given, "id"))
+        if settings.min_count > 1:
+            rare = word_counts(self.examples).where(F.col("occurrences") < settings.min_count)
+            needs = needs.join(rare, F.col("id") == word_id(F.col("word")), "left_anti")
+        start = random_vector(F.col("id"), settings.dim, settings.seed, _START_REACH)
+        return needs.withColumn("vector", start)
+
+    def _pass(self, sent: DataFrame, epoch: int | None) -> tuple[float, DataFrame]:
+        """The mean loss under the vectors sent and, given an epoch, each shard's improved ones."""
+        settings, learn_features = self.settings, self.given is None
         # Given vectors have unit length; labels then step as if they were as long as random ones.
         gains = (1.0, 1.0) if learn_features else (0.0, _START_REACH**2 * settings.dim / 3)
 
-        def improve(lines: pa.Table, received: pa.Table) -> pa.Table:
+        def improve(key: tuple[pa.Scalar], lines: pa.Table, received: pa.Table) -> pa.Table:
             shard = Shard(lines, received, settings)
-            parts = [pa.table({"weight": [shard.loss()]})]
-            changed = slice(0, 0)
+            loss = pa.table({"loss": [shard.loss()]})
             if epoch is not None:
                 shard.descend(epoch, *gains)
-                changed = slice(0 if learn_features else shard.first_label, None)
-            versions = {
-                "id": shard.ids[changed],
-                "weight": shard.uses()[changed] + _UNUSED_WEIGHT,
-                "vector": to_column(shard.vectors[changed]),
-            }
-            return pa.concat_tables([pa.table(versions), *parts], promote_options="default")
+            versions = shard.versions(with_features=learn_features and epoch is not None)
+            rows = pa.concat_tables([versions, loss], promote_options="default")
+            return rows.append_column("shard", pa.repeat(key[0], len(rows)))
 
+        schema = "id bigint, weight double, vector binary, loss double, shard int"
         outcome = stage(
             by_shard(self.lines, self.shards)
             .cogroup(by_shard(sent, self.shards))
-            .applyInArrow(improve, "id bigint, weight double, vector array<float>"),
-            loss=F.sum(F.when(F.col("id").isNull(), F.col("weight"))),
+            .applyInArrow(improve, schema),
+            loss=F.sum("loss"),
         )
         loss = outcome.metrics["loss"] / self.line_count if self.line_count else 0.0
-        return loss, outcome.frame.dropna(subset="id")
+        return loss, outcome.frame.dropna(subset="id").drop("loss")
 
 
 def _labels_per_task(spark: SparkSession, dim: int) -> int:
-    return max(broadcast_bytes(spark) // (4 * dim), _FEWEST_LABELS_PER_TASK)
-
-
-def _feature_ids(words: Column, settings: TrainerSettings) -> Column:
-    """A word has a vector of its own; runs of words and sub-words share those of the buckets."""
-
-    def bucket(feature: Column) -> Column:
-        return hash_bucket(feature, settings.buckets).cast("bigint")
-
-    def runs(n: int) -> Column:
-        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(0)))
-        return F.transform(starts, lambda _, i: bucket(F.array_join(F.slice(words, i + 1, n), " ")))
-
-    def subwords(word: Column) -> Column:
-        pieces = char_ngrams(word, settings.min_char_ngram, settings.max_char_ngram)
-        return F.transform(pieces, bucket)
-
-    ids = [F.transform(words, word_id), *map(runs, range(2, settings.word_ngrams + 1))]
-    if settings.max_char_ngram:
-        ids.append(F.flatten(F.transform(words, subwords)))
-    return F.concat(*ids)
+    return max(broadcast_bytes(spark) // (FLOAT_BYTES * dim), _FEWEST_LABELS_PER_TASK)

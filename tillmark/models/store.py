@@ -42,7 +42,9 @@ class Run:
     def save_model(self, family: str, facts: dict[str, Any], **tables: DataFrame) -> None:
         """Write a model. Its note is blanked first and filled last, so half a model never loads."""
         self.record("model", {})
-        run_together(self.spark, lambda name: write_table(tables[name], f"{self.path}/{name}"), tables)
+        run_together(
+            self.spark, lambda name: write_table(tables[name], f"{self.path}/{name}"), tables
+        )
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         self.record("model", {"family": family, "facts": facts, "tables": schemas})
 

@@ -13,17 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.tokens import word_id
+from tillmark.functions.vectors import packed, random_vector, to_column, to_matrix, unpacked
+from tillmark.models.shards import Mixtures, bags_of, gram_matrix
 from tillmark.models.store import Run
 from tillmark.models.texts import TEXT, score_each_text
-from tillmark.models.vectors import (
-    Mixtures,
-    gram_matrix,
-    mean_vectors,
-    random_vector,
-    to_column,
-    to_matrix,
-    word_id,
-)
 from tillmark.operators.corpus import word_counts
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.staging import pin, stage
@@ -31,7 +25,11 @@ from tillmark.session import run_together
 from tillmark.settings import TrainerSettings
 
 # Directions weaker than this share of the strongest are rounding noise.
-_NOISE_FLOOR = 1e-9
+_NOISE_FLOOR = 1e-12
+
+# Each pass shrinks the weak directions. After this many they are scaled up again, before they
+# drown in rounding noise.
+_PASSES_AT_A_TIME = 4
 
 # A word always has this much to do with itself, so that every word gets a vector.
 _LEAST_SELF_WEIGHT = 0.01
@@ -48,7 +46,7 @@ class WordVectors:
 
     @classmethod
     def fit(cls, texts: DataFrame, settings: TrainerSettings = TrainerSettings()) -> "WordVectors":
-        """Learn from rows with ``words``, using ``dim``, ``window``, ``epochs`` and ``min_count``."""
+        """Learn from rows with ``words``, by ``dim``, ``window``, ``epochs`` and ``min_count``."""
         dim = settings.dim
         frequent = word_counts(texts).where(F.col("occurrences") >= settings.min_count)
         words, pairs = run_together(
@@ -61,31 +59,27 @@ class WordVectors:
         )
         contexts = Mixtures(_mutual_information(pairs))
         vectors = words.select("id", random_vector(F.col("id"), dim, settings.seed).alias("vector"))
-        rotation = None
-        for _ in range(settings.epochs):
-            vectors = pin(contexts.means(vectors, dim, rotation))
-            gram = gram_matrix(vectors, dim)
-            rotation = _principal_axes(gram, -0.5)
-        final_rotation = _principal_axes(gram, -0.25)
-
-        @F.arrow_udf("array<float>")
-        def finish(column: pa.Array) -> pa.Array:
-            matrix = to_matrix(column, dim) @ final_rotation
-            return to_column(matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-30))
-
-        named = words.join(vectors, "id")
-        return cls(dim, named.select("word", finish("vector").alias("vector")))
+        for done in range(1, settings.epochs):
+            vectors = contexts.means(vectors, dim)
+            if done % _PASSES_AT_A_TIME == 0 or done == settings.epochs - 1:
+                vectors = _on_principal_axes(vectors, dim, power=-0.5)
+        final = _on_principal_axes(contexts.means(vectors, dim), dim, power=-0.25, unit_length=True)
+        named = words.join(final, "id")
+        return cls(dim, named.select("word", unpacked("vector", dim).alias("vector")))
 
     def by_id(self) -> DataFrame:
-        """The vectors under the ids of their words."""
-        return self.vectors.select(word_id(F.col("word")).alias("id"), "vector")
+        """The packed vectors under the ids of their words."""
+        vector = packed("vector", self.dim).alias("vector")
+        return self.vectors.select(word_id(F.col("word")).alias("id"), vector)
 
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add ``embedding``, the mean vector of a row's known ``words``; zero if it has none."""
 
         def average(texts: DataFrame) -> DataFrame:
-            ids = F.transform("words", word_id)
-            return mean_vectors(texts, TEXT, ids, self.by_id(), self.dim)[0].toDF(TEXT, "embedding")
+            bags = bags_of(texts, TEXT, F.transform("words", word_id))
+            return bags.means(self.by_id(), self.dim).select(
+                F.col("id").alias(TEXT), unpacked("vector", self.dim).alias("embedding")
+            )
 
         bags = rows.withColumns({"_in_order": F.col("words"), "words": F.sort_array("words")})
         embedded = score_each_text(bags, average)
@@ -117,10 +111,13 @@ def _pair_counts(texts: DataFrame, window: int) -> DataFrame:
 
 def _mutual_information(pairs: DataFrame) -> DataFrame:
     """Entries for the pairs that meet more often than chance has it, in both directions."""
-    both_ways = pairs.select(
-        F.explode(F.array_distinct(F.array("a", "b"))).alias("id"), "a", "b", "together"
-    ).select("id", F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("member"), "together")
-    totals = stage(both_ways.groupBy("id").agg(F.sum("together").alias("total")), all=F.sum("total"))
+    other_end = F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    both_ways = pairs.withColumn("id", F.explode(F.array_distinct(F.array("a", "b")))).select(
+        "id", other_end.alias("member"), "together"
+    )
+    totals = stage(
+        both_ways.groupBy("id").agg(F.sum("together").alias("total")), all=F.sum("total")
+    )
     # The matrix is symmetric, so the two ends may change places between the two lookups.
     first_end = lookup_join(both_ways, totals, "id").select(
         F.col("member").alias("id"),
@@ -136,12 +133,23 @@ def _mutual_information(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _principal_axes(gram: np.ndarray, power: float) -> np.ndarray:
-    """Turn vectors onto their principal axes, strongest first, and scale each by its strength.
+def _on_principal_axes(
+    means: DataFrame, dim: int, power: float, unit_length: bool = False
+) -> DataFrame:
+    """Turn vectors onto their principal axes, strongest first, each scaled by strength ** power.
 
     With the power -1/2 the axes come out equally strong, ready for another pass.
     """
-    strengths, axes = np.linalg.eigh(gram)
+    means = pin(means)
+    strengths, axes = np.linalg.eigh(gram_matrix(means, dim))
     real = strengths > _NOISE_FLOOR * strengths.max()
-    scale = np.where(real, strengths, 1) ** power * real
-    return np.ascontiguousarray((axes * scale)[:, ::-1], np.float32)
+    rotation = (axes * np.where(real, strengths, 1) ** power * real)[:, ::-1].copy()
+
+    @F.arrow_udf("binary")
+    def turn(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, dim) @ rotation
+        if unit_length:
+            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-30)
+        return to_column(matrix)
+
+    return means.select("id", turn("vector").alias("vector"))

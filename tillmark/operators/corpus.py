@@ -3,7 +3,7 @@
 Most functions take *examples*: rows with a ``label`` and an array of ``words``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.tokens import (
@@ -15,7 +15,7 @@ from tillmark.functions.tokens import (
 )
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import number_rows, top_per_group
-from tillmark.operators.staging import pin
+from tillmark.operators.staging import partition_for_fan_out, pin
 from tillmark.settings import LABEL_PREFIX
 
 USABLE = "usable"
@@ -44,15 +44,12 @@ def parse_lines(lines: DataFrame, prefix: str = LABEL_PREFIX) -> DataFrame:
 
 
 def usable_examples(lines: DataFrame, prefix: str = LABEL_PREFIX) -> DataFrame:
-    """The usable lines, with ``label`` and ``words`` in place of ``line_text``."""
-    text = F.col("line_text")
-    labels = label_tokens(text, prefix)
-    only_label = F.when(F.size(labels) == 1, labels)
-    return (
-        lines.withColumn("label", F.explode(only_label))
-        .withColumn("words", word_tokens(text, prefix))
-        .drop("line_text")
-    )
+    """The usable lines, with ``label`` and ``words`` in place of ``line_text``.
+
+    Both come out of a generator. Spark would otherwise copy the parsing into every later filter.
+    """
+    example = F.when(F.col("status") == USABLE, F.array(F.struct("label", "words")))
+    return parse_lines(lines, prefix).select(*lines.drop("line_text").columns, F.inline(example))
 
 
 def distinct_examples(examples: DataFrame) -> DataFrame:
@@ -86,7 +83,8 @@ def line_ngram_counts(examples: DataFrame, longest: int, *keys: str) -> DataFram
 def label_ngram_counts(examples: DataFrame, longest: int) -> DataFrame:
     """Per label and n-gram: its length, its ``occurrences`` and the lines that hold it."""
     texts = distinct_examples(examples).withColumn("text", words_digest(F.col("words")))
-    per_text = line_ngram_counts(texts.repartition("text", "label"), longest, "text", "label", "copies")
+    texts = partition_for_fan_out(texts, "text", "label")
+    per_text = line_ngram_counts(texts, longest, "text", "label", "copies")
     return per_text.groupBy("label", "ngram", "n").agg(
         F.sum(F.col("occurrences") * F.col("copies")).alias("occurrences"),
         F.sum("copies").alias("line_count"),

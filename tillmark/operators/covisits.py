@@ -1,9 +1,8 @@
 """The merchant graph: merchants are linked when one card pays both within a few days.
 
-A card's history is cut into *cells* of a few weeks. A cell owns the pairs whose earlier payment
-lies in it, and borrows the payments of the days that follow as later partners. A quiet cell holds
-a bounded number of payments, and a join on time lists its pairs. The pairs of a busy cell are
-never listed: it is cut into tiles of bounded size, which count them by running sums.
+Nearly all cards are *quiet*: each payment has a bounded number of later partners, and a window
+over the card's history lists them. The pairs of a *busy* card are never listed. Its history is cut
+into cells of a few weeks and those into tiles of bounded size, which count pairs by running sums.
 
 Two payments at the same moment are each the other's later partner. So pairs are counted in
 ``halves``: such a pair is found twice for one half, any other pair once for two.
@@ -11,7 +10,7 @@ Two payments at the same moment are each the other's later partner. So pairs are
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
@@ -20,20 +19,18 @@ from tillmark.operators.ranking import number_rows
 from tillmark.operators.staging import partition_for_fan_out, pin, stage
 from tillmark.session import slice_rows
 
+_VISIT = ("tr_id", "tr_merchant", "card_id", "tr_date")
 _CELL = ("card_id", "cell")
 _SPANS_PER_CELL = 16
 _TILE_MERCHANTS = 1000
 
 
-def card_visits(feed: DataFrame) -> DataFrame:
-    """The transactions with a merchant, a card and a time, each once."""
-    return feed.select("tr_id", "tr_merchant", "card_id", "tr_date").dropna().distinct()
-
-
 def graph_nodes(feed: DataFrame) -> DataFrame:
     """Each merchant with a dense ``node_id``, its transactions and its distinct cards."""
     merchants = (
-        card_visits(feed)
+        feed.select(*_VISIT)
+        .dropna()
+        .distinct()
         .groupBy("tr_merchant")
         .agg(F.count("*").alias("row_count"), F.count_distinct("card_id").alias("cards"))
     )
@@ -44,30 +41,61 @@ def graph_nodes(feed: DataFrame) -> DataFrame:
 def graph_edges(feed: DataFrame, days: int) -> DataFrame:
     """Per pair of merchants: ``weight``, its pairs of payments, and the ``cards`` behind them."""
     span = days * MICROS_PER_DAY
-    visits = pin(_in_cells(card_visits(feed), span))
-    most_quiet_rows = int(slice_rows(feed.sparkSession) ** 0.5)
-    busy = stage(visits.groupBy(*_CELL).count().where(F.col("count") > most_quiet_rows))
+    visits = feed.select(*_VISIT).dropna()
+    visits = visits.withColumn("at", epoch_micros(F.col("tr_date"))).drop("tr_date")
+    busy = stage(_busy_cards(visits, span))
     if busy.rows:
-        quiet_pairs = _list_pairs(lookup_join(visits, busy, _CELL, "left_anti"), span)
-        busy_pairs = _count_pairs(lookup_join(visits, busy, _CELL, "left_semi"), span)
-        pairs = quiet_pairs.unionByName(busy_pairs)
+        listed = _list_pairs(lookup_join(visits, busy, "card_id", "left_anti"), span)
+        counted = _count_pairs(lookup_join(visits, busy, "card_id", "left_semi"), span)
+        per_card = _per_card(listed).unionByName(_per_card(counted))
     else:
-        pairs = _list_pairs(visits, span)
+        per_card = _per_card(_list_pairs(visits, span))
+    return per_card.groupBy("merchant_a", "merchant_b").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("cards")
+    )
+
+
+def _start_of(moment: Column, length: int) -> Column:
+    return moment - F.pmod(moment, F.lit(length))
+
+
+def _busy_cards(visits: DataFrame, span: int) -> DataFrame:
+    """The cards with too many rows for one task, or too many in one span to pair one by one."""
+    limit = slice_rows(visits.sparkSession)
+    return (
+        visits.groupBy("card_id", _start_of(F.col("at"), span))
+        .count()
+        .groupBy("card_id")
+        .agg(F.sum("count").alias("in_all"), F.max("count").alias("in_one_span"))
+        .where((F.col("in_all") > limit) | (F.col("in_one_span") > limit**0.5 / 2))
+        .select("card_id")
+    )
+
+
+def _per_card(pairs: DataFrame) -> DataFrame:
+    """The ``weight`` that each card gives to each two different merchants."""
     return (
         pairs.where(F.col("earlier") != F.col("later"))
         .groupBy(
+            "card_id",
             F.least("earlier", "later").alias("merchant_a"),
             F.greatest("earlier", "later").alias("merchant_b"),
         )
-        .agg(
-            F.shiftright(F.sum("halves"), 1).alias("weight"),
-            F.count_distinct("card_id").alias("cards"),
-        )
+        .agg(F.shiftright(F.sum("halves"), 1).alias("weight"))
     )
 
 
-def _start_of(moment: Column, length: int) -> Column:
-    return moment - F.pmod(moment, F.lit(length))
+def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
+    """Each payment with each later one in reach. One shuffle by card serves ``_per_card`` too."""
+    in_reach = Window.partitionBy("card_id").orderBy("at").rangeBetween(Window.currentRow, span)
+    partner = F.struct(F.col("tr_merchant").alias("later"), F.col("at").alias("later_at"))
+    return (
+        visits.repartition("card_id")
+        .distinct()
+        .withColumn("partners", F.collect_list(partner).over(in_reach))
+        .select("card_id", "at", F.col("tr_merchant").alias("earlier"), F.inline("partners"))
+        .withColumn("halves", F.when(F.col("later_at") == F.col("at"), 1).otherwise(2))
+    )
 
 
 def _in_cells(visits: DataFrame, span: int) -> DataFrame:
@@ -75,39 +103,17 @@ def _in_cells(visits: DataFrame, span: int) -> DataFrame:
     at, length = F.col("at"), span * _SPANS_PER_CELL
     own = _start_of(at, length)
     cells = F.when(at - own < span, F.array(own, own - length)).otherwise(F.array(own))
-    return (
-        visits.select("card_id", "tr_merchant", epoch_micros(F.col("tr_date")).alias("at"))
-        .withColumn("cell", F.explode(cells))
-        .withColumn("own", F.col("cell") == own)
-    )
-
-
-def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
-    """Join each payment to the later ones in its own span of time and in the next."""
-    start = _start_of(F.col("at"), span)
-    earlier = visits.where("own").select(
-        *_CELL,
-        F.explode(F.array(start, start + span)).alias("start"),
-        F.col("tr_merchant").alias("earlier"),
-        F.col("at").alias("earlier_at"),
-    )
-    later = visits.select(*_CELL, start.alias("start"), F.col("tr_merchant").alias("later"), "at")
-    gap = F.col("at") - F.col("earlier_at")
-    halves = F.when(gap == 0, 1).otherwise(2).cast("bigint")
-    return (
-        earlier.join(later.hint("merge"), [*_CELL, "start"])
-        .where(gap.between(0, span))
-        .select("card_id", "earlier", "later", halves.alias("halves"))
-    )
+    return visits.withColumn("cell", F.explode(cells)).withColumn("own", F.col("cell") == own)
 
 
 def _count_pairs(visits: DataFrame, span: int) -> DataFrame:
-    """Deal a busy cell's payments into blocks, and count each block against each in one tile.
+    """Deal a cell's payments into blocks, and count each block against each in one tile.
 
     A merchant's payments stay in one block unless they differ within the minute, which bounds a
     block's rows and merchants however busy the card is.
     """
-    moments = pin(visits.groupBy(*_CELL, "tr_merchant", "at", "own").count())
+    cells = _in_cells(visits.distinct(), span)
+    moments = pin(cells.groupBy(*_CELL, "tr_merchant", "at", "own").count())
     strand = F.xxhash64("tr_merchant", F.pmod("at", F.lit(MICROS_PER_MINUTE)))
     blocks = F.greatest(
         F.count("*") / slice_rows(visits.sparkSession), F.count_distinct(strand) / _TILE_MERCHANTS

@@ -1,7 +1,7 @@
 """Check the raw feed, load it month by month, and merge later corrections into it."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillmark.operators.ranking import top_per_group
 from tillmark.session import run_together
 from tillmark.sources import files
 from tillmark.sources.schemas import PAYMENT_COLUMNS, declared
-from tillmark.sources.tables import with_merchant
+from tillmark.sources.tables import small_table, with_merchant
 from tillmark.sources.versioned import VersionedTable
 
 CHANGE_KINDS = ("upsert", "delete")
@@ -51,48 +51,64 @@ class MonthlyLoader:
         self.spark = spark
         self._rows = f"{path}/rows"
         self._finished = f"{path}/finished"
+        self._backlogs = f"{path}/backlogs"
 
     def finished_months(self) -> list[date]:
         """The posting months that were loaded completely."""
         return [date.fromisoformat(name) for name in files.list_names(self.spark, self._finished)]
 
     def load_month(self, feed: DataFrame, month: date) -> None:
-        """Load the posting month that starts on ``month``, and then record it as finished."""
-        following = (month + timedelta(days=31)).replace(day=1)
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (month, following))
-        posted = feed.where((F.col("posted_at") >= start) & (F.col("posted_at") < end))
-        (
-            with_merchant(posted)
-            .select("tr_id", *PAYMENT_COLUMNS)
-            .distinct()
-            .withColumns({"tr_month": month_of(F.col("tr_date")), "posted_month": F.lit(month)})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tr_month", "posted_month")
-            .parquet(self._rows)
-        )
-        files.write_note(self.spark, f"{self._finished}/{month}")
+        """Load the posting month that starts on ``month``, whether or not it was loaded before."""
+        self._load(_by_posting_month(feed).where(F.col("posted_month") == month), month)
 
-    def load_pending(self, feed: DataFrame, before: date = date.max) -> Sequence[date]:
+    def load_pending(self, feed: DataFrame, before: date = date.max) -> list[date]:
         """Load the feed's unfinished months and return them.
 
-        A finished month is never looked at again, so on a live feed pass the first day of the
-        month that is still open as ``before``.
+        One pass sorts their rows into a folder per month, so a long backlog does not cost one scan
+        of the feed per load. A finished month is never looked at again: on a live feed, pass the
+        first day of the month that is still open as ``before``.
         """
-        months = feed.select(month_of(F.col("posted_at"))).distinct().collect()
-        pending = sorted({month for (month,) in months if month < before} - {*self.finished_months()})
-        run_together(self.spark, lambda month: self.load_month(feed, month), pending)
-        return pending
+        posted_month = F.col("posted_month")
+        is_pending = (posted_month < before) & ~posted_month.isin(self.finished_months())
+        pending = _by_posting_month(feed).where(is_pending)
+        backlog = files.OwnFolder(self.spark, f"{self._backlogs}/{uuid.uuid4().hex}")
+
+        def load(folder: str) -> date:
+            month = date.fromisoformat(folder.removeprefix("posted_month="))
+            reader = self.spark.read.schema(pending.drop("posted_month").schema)
+            self._load(reader.parquet(f"{backlog.path}/{folder}"), month)
+            return month
+
+        try:
+            pending.write.partitionBy("posted_month").parquet(backlog.path, mode="append")
+            return run_together(self.spark, load, files.list_names(self.spark, backlog.path))
+        finally:
+            backlog.remove()
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, with ``tr_month`` and ``posted_month``."""
         schema = _payment_schema("tr_month date, posted_month date")
         finished = self.finished_months()
         if not finished:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         stored = self.spark.read.schema(schema).parquet(self._rows)
         return stored.where(F.col("posted_month").isin(finished))
 
+    def _load(self, payments: DataFrame, month: date) -> None:
+        """Write one posting month's payments, and only then record the month as finished."""
+        placed = payments.withColumns(
+            {"tr_month": month_of(F.col("tr_date")), "posted_month": F.lit(month)}
+        )
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("tr_month", "posted_month").parquet(self._rows)
+        files.write_note(self.spark, f"{self._finished}/{month}")
+
+
+def _by_posting_month(feed: DataFrame) -> DataFrame:
+    """Each transaction that has a merchant once, with its ``posted_month``."""
+    posted_month = month_of(F.col("posted_at")).alias("posted_month")
+    return with_merchant(feed).select("tr_id", *PAYMENT_COLUMNS, posted_month).distinct()
+
 
 def unknown_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that are neither an upsert nor a delete."""
@@ -123,17 +139,19 @@ class CorrectedTransactions:
     def merge(self, corrections: DataFrame) -> None:
         """Apply each transaction's latest correction, if it is later than the one it has."""
         valid = corrections.where(F.col("change_kind").isin(*CHANGE_KINDS))
-        latest = top_per_group(valid, ["tr_id"], [F.desc("corrected_at"), F.desc("correction_id")], 1)
+        latest_first = [F.desc("corrected_at"), F.desc("correction_id")]
+        latest = top_per_group(valid, ["tr_id"], latest_first, 1)
         stored = self._table.read().select("tr_id", "origin", "applied", "posted_month")
         stamp = F.struct("corrected_at", "correction_id")
         upsert = F.col("change_kind") == "upsert"
+        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
         changes = (
             latest.join(stored, "tr_id", "left")
             .where(F.col("applied").isNull() | (stamp > F.col("applied")))
             .select(
                 "tr_id",
                 *(F.when(upsert, F.col(name)).alias(name) for name in PAYMENT_COLUMNS),
-                F.when(F.col("origin") != "inserted", "updated").otherwise("inserted").alias("origin"),
+                origin.alias("origin"),
                 stamp.alias("applied"),
                 F.coalesce("posted_month", month_of(F.col("corrected_at"))).alias("posted_month"),
             )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.staging import Staged, pin, stage
@@ -10,6 +10,16 @@ from tillmark.session import broadcast_bytes, shuffle_partitions, slice_rows
 
 _MOST_HOT_KEYS = 10_000
 
+# Pieces land in tasks by their hash, so it takes several per task to load all tasks evenly.
+_PIECES_PER_TASK = 4
+
+
+def hot_key_pieces(spark: SparkSession, row_count: Column) -> Column:
+    """Into how many pieces to cut a key with so many rows: 1 unless it exceeds a slice."""
+    tasks = F.least(row_count / slice_rows(spark), F.lit(shuffle_partitions(spark)))
+    pieces = F.ceil(tasks * _PIECES_PER_TASK).cast("int")
+    return F.when(row_count > slice_rows(spark), pieces).otherwise(1)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -52,17 +62,15 @@ def _salted_join(
     key has too small a share of the rows to hold up the join. The salt follows from the input
     partition, so it separates even identical rows and is the same when a task is run again.
     """
-    spark = rows.sparkSession
     key_hash = F.xxhash64(*keys)
-    most_salts = shuffle_partitions(spark)
-    needed = F.least(F.ceil(F.col("count") / slice_rows(spark)), F.lit(most_salts)).cast("int")
     hot = pin(
         rows.groupBy(key_hash.alias("_key_hash"))
         .count()
-        .where(F.col("count") > slice_rows(spark))
+        .withColumn("_salts", hot_key_pieces(rows.sparkSession, F.col("count")))
+        .where(F.col("_salts") > 1)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MOST_HOT_KEYS)
-        .select("_key_hash", needed.alias("_salts"))
+        .drop("count")
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

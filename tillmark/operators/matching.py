@@ -19,17 +19,16 @@ def closeness_to_own_name(payments: DataFrame) -> DataFrame:
     Names of fewer than three letters and digits have no trigram and are left out.
     """
     name, text, closeness = F.col("name"), F.col("text"), F.col("closeness")
-    share = _count_contained(trigrams(name), text) / F.size(trigrams(name))
+    share = _count_contained(F.col("pieces"), text) / F.size("pieces")
     return (
         payments.select(
             "tr_merchant",
             squash(F.col("tr_merchant")).alias("name"),
             squash(F.col("tr_description")).alias("text"),
         )
-        .withColumn(
-            "closeness",
-            F.when(F.length(name) < 3, None).when(F.contains(text, name), 1.0).otherwise(share),
-        )
+        # Most narratives hold the whole name, which then need not be cut up.
+        .withColumn("pieces", F.when(text.contains(name), F.array(name)).otherwise(trigrams(name)))
+        .withColumn("closeness", F.when(F.length(name) >= 3, share))
         .groupBy("tr_merchant")
         .agg(
             F.count(closeness).alias("row_count"),
@@ -53,7 +52,7 @@ def brand_mentions(rows: DataFrame, key: str, text_col: str, merchants: DataFram
         F.collect_set(F.size(words)).alias("lengths")
     )
     positions = rows.select(key, plain_words(F.col(text_col)).alias("words")).select(
-        key, words, F.posexplode(words).alias("index", "word")
+        key, words, F.posexplode_outer(words).alias("index", "word")
     )
     first_word, length = F.col("index") + 1, F.col("length")
     phrases = (

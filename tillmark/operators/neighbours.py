@@ -47,7 +47,8 @@ def nearest_lines(requests: DataFrame, examples: DataFrame) -> DataFrame:
     close = matches.where(F.col("similarity") >= MIN_SIMILARITY)
     best = top_per_group(close, ["text"], [F.desc("similarity"), "line.line_id"], 1)
     keyed = requests.withColumn("text", words_digest(word_set))
-    return lookup_join(keyed, best.select("text", "line.*", "similarity"), "text", "left").drop("text")
+    found = best.select("text", "line.*", "similarity")
+    return lookup_join(keyed, found, "text", "left").drop("text")
 
 
 def _fewest_shared() -> Column:

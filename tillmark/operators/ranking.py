@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import hot_key_pieces, lookup_join
 from tillmark.operators.staging import stage
 from tillmark.session import slice_rows
 
@@ -47,10 +47,10 @@ def with_random_position(
     are shuffled once. A caller that knows how large a class can be saves the pass that looks
     for large classes.
     """
-    per_slice = slice_rows(rows.sparkSession)
+    spark = rows.sparkSession
     sliced, divided = rows.withColumns({"_draw": draw, _SLICE: F.lit(0)}), None
-    if largest_class is None or largest_class > per_slice:
-        slices = rows.groupBy(class_col).agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
+    if largest_class is None or largest_class > slice_rows(spark):
+        slices = rows.groupBy(class_col).agg(hot_key_pieces(spark, F.count("*")).alias("_slices"))
         large = stage(slices.where(F.col("_slices") > 1))
         if large.rows:
             sliced = lookup_join(sliced, large, class_col, "left", null_safe=True).withColumn(

@@ -53,7 +53,7 @@ def distinct_narratives(sketches: DataFrame) -> DataFrame:
 
 
 def ngram_cardinality(examples: DataFrame, longest: int, buckets: int) -> DataFrame:
-    """For each n-gram length: its positions, its distinct n-grams, and their load on the buckets."""
+    """Per n-gram length: its positions, its distinct n-grams, and their load on the buckets."""
     seen = (
         explode_ngrams(examples, longest)
         .groupBy("n")
@@ -75,12 +75,10 @@ def accuracy_quantiles(per_class: DataFrame, by: Sequence[str], error: float = 0
     """One row per group and ``pct``: a class accuracy whose rank is within ``error`` of it."""
     fractions = [percent / 100 for percent in PERCENTS]
     quantiles = F.percentile_approx("accuracy", fractions, math.ceil(1 / error))
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "quantiles")
     return (
         per_class.groupBy(*by)
         .agg(F.count("*").alias("merchants"), quantiles.alias("quantiles"))
-        .select(
-            "*",
-            F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "quantiles")).alias("pct", "accuracy"),
-        )
+        .select("*", F.explode(by_percent).alias("pct", "accuracy"))
         .select(*by, "pct", "merchants", "accuracy")
     )

@@ -45,4 +45,5 @@ class TrainingSetExporter:
     def _publish(self, drawn: DataFrame, suffix: str) -> TrainingSet:
         drawn = pin(drawn)
         path = publish_text(drawn, self.text_col, self.output, suffix, self.single_file)
-        return TrainingSet(path, drawn.withColumn("written_line", single_line(F.col(self.text_col))))
+        written = drawn.withColumn("written_line", single_line(F.col(self.text_col)))
+        return TrainingSet(path, written)

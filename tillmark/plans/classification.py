@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tillmark.functions.cleaning import clean_narrative
 from tillmark.functions.labels import decode_label
 from tillmark.functions.tokens import tokens
-from tillmark.models.experiments import accuracy_by_training_size, tune
+from tillmark.models.experiments import accuracy_by_family, accuracy_by_training_size, tune
 from tillmark.models.naive_bayes import NaiveBayes
-from tillmark.models.serving import load_classifier, name_merchants
+from tillmark.models.serving import fit_classifier, load_classifier, name_merchants
 from tillmark.models.softmax import SoftmaxClassifier
-from tillmark.models.store import Run, new_run_id
-from tillmark.models.votes import VoteClassifier
+from tillmark.models.store import Run
 from tillmark.models.word_vectors import WordVectors
 from tillmark.operators.evaluation import class_accuracy, summarize_accuracy
 from tillmark.operators.joins import lookup_join
@@ -26,17 +25,12 @@ from tillmark.operators.sampling import frequent_classes
 from tillmark.operators.splitting import split_by_class, train_part, valid_part
 from tillmark.operators.staging import pin, spread
 from tillmark.plans import sql
-from tillmark.plans.inputs import training_examples
+from tillmark.plans.inputs import model_run, training_examples
 from tillmark.settings import SamplingSettings, TrainerSettings
-from tillmark.sources.tables import ROW_KEY, load, load_payments
+from tillmark.sources.tables import ROW_KEY, load, load_payments, small_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
-def model_run(spark: SparkSession, workspace: Workspace | None, run_id: str | None) -> Run:
-    """The run of that id in the workspace; either is made up afresh if it is not given."""
-    return Run(spark, (workspace or FreshWorkspace(spark)).path("models"), run_id or new_run_id())
-
-
 def _name_requests(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     requests = load(spark, data_dir, "narrative_requests", "request_id", "input_text")
     return name_merchants(load_classifier(run), requests, "input_text")
@@ -65,17 +59,20 @@ def train_merchant_classifier(
     """Train and save the default classifier; return what the reloaded model says of each line."""
     run = model_run(spark, workspace, run_id)
     examples = training_examples(spark, data_dir)
-    VoteClassifier.fit(examples, settings).save(run)
+    fit_classifier(examples, settings).save(run)
     return load_classifier(run).predict(examples).select("line_id", "label", "predicted_label")
 
 
 def predict_merchants(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Name a merchant for every request with a saved model, training one first if there is none."""
     run = model_run(spark, workspace, run_id)
     if not run.has_model():
-        VoteClassifier.fit(training_examples(spark, data_dir)).save(run)
+        fit_classifier(training_examples(spark, data_dir)).save(run)
     return _name_requests(spark, data_dir, run).select("request_id", "predicted_merchant")
 
 
@@ -88,30 +85,45 @@ def evaluate_classifier(
     """
     examples = training_examples(spark, data_dir).dropna(subset="tr_merchant")
     split = pin(split_by_class(examples, "tr_merchant", "line_id"))
-    scored = VoteClassifier.fit(train_part(split), settings).predict(valid_part(split))
+    scored = fit_classifier(train_part(split), settings).predict(valid_part(split))
     per_merchant = class_accuracy(scored, "tr_merchant", decode_label(F.col("predicted_label")))
     summary = summarize_accuracy(per_merchant, "tr_merchant")
     return summary.withColumnRenamed("row_count", "valid_rows")
 
 
-def fill_missing_merchants(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
+) -> DataFrame:
+    """Held-out accuracy of every classifier family on one split, to choose the one to run."""
+    split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
+    return accuracy_by_family(split, settings).withColumnRenamed("row_count", "valid_rows")
+
+
+def fill_missing_merchants(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = 100,
+    settings: TrainerSettings = TrainerSettings(),
+) -> DataFrame:
     """Propose a merchant for each transaction without one, out of those with enough rows."""
-    model = VoteClassifier.fit(_feed_examples(spark, data_dir, threshold))
+    model = fit_classifier(_feed_examples(spark, data_dir, threshold), settings)
     feed = load(spark, data_dir, "card_transactions", "tr_id", "tr_merchant", "tr_description")
     missing = pin(_with_clean_words(feed.where(F.col("tr_merchant").isNull())))
-    return model.predict(missing).select("tr_id", F.col("predicted_label").alias("predicted_merchant"))
+    predicted = model.predict(missing)
+    return predicted.select("tr_id", F.col("predicted_label").alias("predicted_merchant"))
 
 
 def learning_curve(
     spark: SparkSession,
     data_dir: str,
     sizes: Sequence[int] = (10, 100, 1000, 5000),
-    settings: SamplingSettings = SamplingSettings(),
+    sampling: SamplingSettings = SamplingSettings(),
+    trainer: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Held-out accuracy by training rows per merchant, to find how many rows are enough."""
-    examples = _feed_examples(spark, data_dir, settings.count_threshold)
-    split = pin(split_by_class(examples, "label", ROW_KEY, settings))
-    return accuracy_by_training_size(split, ROW_KEY, sizes, settings.seed).select(
+    examples = _feed_examples(spark, data_dir, sampling.count_threshold)
+    split = pin(split_by_class(examples, "label", ROW_KEY, sampling))
+    return accuracy_by_training_size(split, ROW_KEY, sizes, trainer).select(
         F.col("size").alias("rows_per_merchant"),
         "merchants",
         "train_rows",
@@ -141,9 +153,10 @@ def tune_classifier(
     best, trials = tune(split, choices, location)
 
     run = model_run(spark, workspace, run_id)
-    VoteClassifier.load(Run(spark, location, best.run_id)).save(run)
+    load_classifier(Run(spark, location, best.run_id)).save(run)
     run.record("trial", asdict(best))
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [
             (
                 trial.settings.word_ngrams,
@@ -161,7 +174,10 @@ def tune_classifier(
 
 
 def train_naive_bayes(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Fit and save multinomial naive Bayes; return the saved rows for each label and word."""
     run = model_run(spark, workspace, run_id)
@@ -184,7 +200,10 @@ JOIN ({NAIVE_BAYES_LABELS_SQL}) USING (label)
 
 
 def predict_naive_bayes(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Each request's best label and log score under naive Bayes, trained first if not yet saved."""
     run = model_run(spark, workspace, run_id)
@@ -197,11 +216,13 @@ def predict_naive_bayes(
 PREDICT_NAIVE_BAYES_SQL = f"""
 WITH model AS ({TRAIN_NAIVE_BAYES_SQL}),
 known AS (
-    SELECT * FROM (SELECT request_id, unnest({sql.tokens("input_text")}) AS word FROM narrative_requests)
+    SELECT *
+    FROM (SELECT request_id, unnest({sql.tokens("input_text")}) AS word FROM narrative_requests)
     WHERE word IN (SELECT word FROM model)),
 scores AS (
     SELECT request_id, label, any_value(labels.log_prior) + coalesce(
-               sum(ln((coalesce(word_count, 0) + 1) / smoothed)) FILTER (word IS NOT NULL), 0) AS score
+               sum(ln((coalesce(word_count, 0) + 1) / smoothed)) FILTER (word IS NOT NULL), 0
+           ) AS score
     FROM narrative_requests LEFT JOIN known USING (request_id)
     LEFT JOIN ({NAIVE_BAYES_LABELS_SQL}) AS labels ON true
     LEFT JOIN model USING (label, word)
@@ -242,7 +263,7 @@ def train_embedding_softmax(
     run = model_run(spark, workspace, run_id)
     split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
     vectors = WordVectors.fit(train_part(split), settings)
-    SoftmaxClassifier.fit_on_vectors(train_part(split), "line_id", vectors, settings).save(run)
+    SoftmaxClassifier.fit_on_vectors(train_part(split), vectors, settings).save(run)
     scored = load_classifier(run).predict(split)
     return scored.select("line_id", "label", "split", "predicted_label", "probability")
 
@@ -255,20 +276,25 @@ def train_ngram_softmax(
     settings: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Train n-gram vectors and a softmax together, save them, and return the loss by epoch."""
-    model = SoftmaxClassifier.fit(training_examples(spark, data_dir), "line_id", settings)
+    model = SoftmaxClassifier.fit(training_examples(spark, data_dir), settings)
     model.save(model_run(spark, workspace, run_id))
-    return spark.createDataFrame(
-        [(epoch, model.line_count, model.label_count, loss) for epoch, loss in enumerate(model.losses)],
+    counts = model.line_count, model.label_count
+    return small_table(
+        spark,
+        [(epoch, *counts, loss) for epoch, loss in enumerate(model.losses)],
         "epoch int, line_count bigint, label_count bigint, mean_loss double",
     )
 
 
 def predict_ngram_softmax(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Each request's merchant and its probability under the n-gram softmax, trained if not saved."""
+    """Each request's merchant and probability under the n-gram softmax, trained if not saved."""
     run = model_run(spark, workspace, run_id)
     if not run.has_model():
-        SoftmaxClassifier.fit(training_examples(spark, data_dir), "line_id").save(run)
+        SoftmaxClassifier.fit(training_examples(spark, data_dir)).save(run)
     named = _name_requests(spark, data_dir, run)
     return named.select("request_id", "predicted_merchant", "probability")

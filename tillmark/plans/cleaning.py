@@ -17,10 +17,15 @@ from tillmark.sources.tables import load, load_payments
 
 
 def _each_narrative(
-    spark: SparkSession, data_dir: str, step: Callable[[Column], Column], name: str, heavy: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    step: Callable[[Column], Column],
+    name: str,
+    heavy: bool = False,
 ) -> DataFrame:
     feed = load(spark, data_dir, "card_transactions", "tr_id", "tr_description")
-    return (spread(feed) if heavy else feed).select("tr_id", step(F.col("tr_description")).alias(name))
+    feed = spread(feed) if heavy else feed
+    return feed.select("tr_id", step(F.col("tr_description")).alias(name))
 
 
 def _steps_sql(name: str, *steps: str) -> str:
@@ -158,7 +163,8 @@ CLEANING_STEP_AUDIT_SQL = " UNION ALL ".join(
     SELECT {step} AS step, count(*) FILTER (earlier <> later) AS rows_changed,
            coalesce(sum(length(earlier)), 0)::BIGINT AS chars_before,
            coalesce(sum(length(later)), 0)::BIGINT AS chars_after
-    FROM (SELECT {sql.cleaned(step - 1)} AS earlier, {sql.cleaned(step)} AS later FROM {sql.PAYMENTS})
+    FROM (SELECT {sql.cleaned(step - 1)} AS earlier, {sql.cleaned(step)} AS later
+          FROM {sql.PAYMENTS})
     """
     for step in range(1, 9)
 )
@@ -166,7 +172,8 @@ CLEANING_STEP_AUDIT_SQL = " UNION ALL ".join(
 
 def cleaning_effect_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, how far cleaning collapses narrative variants, and the commonest result."""
-    return narratives.cleaning_effect(load_payments(spark, data_dir, "tr_merchant", "tr_description"))
+    payments = load_payments(spark, data_dir, "tr_merchant", "tr_description")
+    return narratives.cleaning_effect(payments)
 
 
 CLEANING_EFFECT_BY_MERCHANT_SQL = f"""
@@ -193,6 +200,7 @@ AMBIGUOUS_NARRATIVES_SQL = f"""
 SELECT tr_description_clean, count(*) AS merchants, sum(n)::BIGINT AS row_count,
        first(tr_merchant ORDER BY n DESC, tr_merchant) AS top_merchant,
        (sum(n) - max(n))::BIGINT AS other_rows
-FROM (SELECT tr_description_clean, tr_merchant, count(*) AS n FROM {sql.CLEAN_PAYMENTS} GROUP BY ALL)
+FROM (SELECT tr_description_clean, tr_merchant, count(*) AS n
+      FROM {sql.CLEAN_PAYMENTS} GROUP BY ALL)
 GROUP BY 1 HAVING count(*) > 1
 """

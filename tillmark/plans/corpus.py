@@ -116,7 +116,8 @@ def top_words_per_label(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 TOP_WORDS_PER_LABEL_SQL = f"""
 WITH shared AS (
-    SELECT label, word, count(DISTINCT line_id) AS shared_lines FROM {sql.APPEARANCES} GROUP BY ALL),
+    SELECT label, word, count(DISTINCT line_id) AS shared_lines
+    FROM {sql.APPEARANCES} GROUP BY ALL),
 scored AS (
     SELECT *, 2 * shared_lines / (label_lines + sum(shared_lines) OVER (PARTITION BY word)) AS score
     FROM shared

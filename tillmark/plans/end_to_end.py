@@ -7,9 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.models.serving import load_classifier, name_merchants
+from tillmark.models.serving import fit_classifier, load_classifier, name_merchants
 from tillmark.models.store import Run, new_run_id
-from tillmark.models.votes import VoteClassifier
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy, summarize_accuracy
 from tillmark.operators.labeling import CLEAN, with_labeled_line
@@ -68,7 +67,7 @@ def run_all(
     split = workspace.store(drawn.drop(ROW_KEY), "splits", partition_by=["split"])
 
     text = publish_text(train_part(split), "labeled_line", workspace.path("training_text"), ".txt")
-    VoteClassifier.fit(usable_examples(read_text(spark, text)), trainer).save(run)
+    fit_classifier(usable_examples(read_text(spark, text)), trainer).save(run)
     scored = name_merchants(load_classifier(run), valid_part(split), CLEAN)
 
     per_merchant = write_table(_report(transactions, split, scored), f"{run.path}/accuracy")
@@ -101,10 +100,16 @@ def _report(transactions: DataFrame, split: DataFrame, scored: DataFrame) -> Dat
 
 
 def classify_end_to_end(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
+    sampling: SamplingSettings = SamplingSettings(),
+    trainer: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
-    """``run_all`` on the data folder's feed: each frequent merchant's rows and held-out accuracy."""
+    """Go from the raw feed to a saved model; return each merchant's rows and held-out accuracy."""
     workspace = workspace or FreshWorkspace(spark)
     source = table_path(data_dir, "card_transactions")
-    outcome = run_all(spark, source, workspace.namespace, workspace.home, run_id or new_run_id())
+    run_id = run_id or new_run_id()
+    outcome = run_all(spark, source, workspace.namespace, workspace.home, run_id, sampling, trainer)
     return outcome.per_merchant

@@ -115,7 +115,8 @@ def confused_merchant_groups(
 
 CONFUSED_MERCHANT_GROUPS_SQL = f"""
 WITH RECURSIVE links AS (
-    SELECT target_merchant AS a, predicted_merchant AS b FROM {sql.CHECKED_PREDICTIONS} GROUP BY 1, 2
+    SELECT target_merchant AS a, predicted_merchant AS b
+    FROM {sql.CHECKED_PREDICTIONS} GROUP BY 1, 2
     QUALIFY a <> b AND count(*) >= 2 AND 10 * count(*) >= sum(count(*)) OVER (PARTITION BY a)),
 both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
 reach(merchant, other) AS (

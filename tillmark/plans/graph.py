@@ -88,4 +88,5 @@ def merchant_vectors(
     workspace = workspace or FreshWorkspace(spark)
     walked = shopping_trips(spark, data_dir, workspace, trips)
     learned = WordVectors.fit(walked.select(F.col("stops").alias("words")), settings)
-    return workspace.store(learned.vectors.withColumnRenamed("word", "tr_merchant"), "merchant_vectors")
+    vectors = learned.vectors.withColumnRenamed("word", "tr_merchant")
+    return workspace.store(vectors, "merchant_vectors")

@@ -11,7 +11,7 @@ from tillmark.operators.feed import (
 )
 from tillmark.plans import sql
 from tillmark.sources.schemas import PAYMENT_COLUMNS
-from tillmark.sources.tables import load, load_payments, table_path, write_table
+from tillmark.sources.tables import load, load_payments, small_table, table_path, write_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
@@ -59,7 +59,9 @@ def ingest_transactions(
     return workspace.save_table(load_payments(spark, data_dir, *PAYMENT_COLUMNS), "transactions")
 
 
-INGEST_TRANSACTIONS_SQL = f"SELECT tr_date, tr_merchant, tr_description, tr_amount FROM {sql.PAYMENTS}"
+INGEST_TRANSACTIONS_SQL = f"""
+SELECT tr_date, tr_merchant, tr_description, tr_amount FROM {sql.PAYMENTS}
+"""
 
 
 def query_transactions_table(
@@ -90,7 +92,8 @@ def tear_down_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.tear_down()
     dropped = observe("dropped")
     ingest_transactions(spark, data_dir, workspace)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [built, dropped, observe("rebuilt")],
         "stage string, namespace_exists boolean, table_exists boolean, files_exist boolean, "
         "row_count bigint",
@@ -175,7 +178,8 @@ def apply_corrections(
 APPLY_CORRECTIONS_SQL = f"""
 WITH latest AS (
     SELECT * FROM transaction_corrections WHERE change_kind IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY tr_id ORDER BY corrected_at DESC, correction_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY tr_id ORDER BY corrected_at DESC, correction_id DESC) = 1)
 SELECT DISTINCT tr_id, tr_date, tr_merchant, tr_description, tr_amount, 'feed' AS origin
 FROM {sql.PAYMENTS} WHERE tr_id NOT IN (SELECT tr_id FROM latest)
 UNION ALL

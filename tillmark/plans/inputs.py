@@ -1,14 +1,21 @@
-"""The input tables in the shapes that several jobs start from."""
+"""What several jobs start from: input tables in common shapes, and the place for a model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.labels import decode_label
 from tillmark.functions.tokens import tokens
+from tillmark.models.store import Run, new_run_id
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy
 from tillmark.operators.sampling import class_counts
 from tillmark.sources.tables import load, load_payments
+from tillmark.sources.workspace import FreshWorkspace, Workspace
+
+
+def model_run(spark: SparkSession, workspace: Workspace | None, run_id: str | None) -> Run:
+    """The run of that id in the workspace; either is made up afresh if it is not given."""
+    return Run(spark, (workspace or FreshWorkspace(spark)).path("models"), run_id or new_run_id())
 
 
 def merchant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +37,5 @@ def request_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of each logged run for each target merchant."""
     log = load(spark, data_dir, "prediction_log")
-    return class_accuracy(log, "target_merchant", decode_label(F.col("predicted_label")), ["run_id"])
+    decoded = decode_label(F.col("predicted_label"))
+    return class_accuracy(log, "target_merchant", decoded, ["run_id"])

@@ -59,7 +59,8 @@ def match_listed_merchants(
     """The closest brand of the merchant list for each request, even if cut or run together."""
     requests = load(spark, data_dir, "narrative_requests", "request_id", "input_text")
     merchants = load(spark, data_dir, "merchants")
-    return matching.closest_brand(requests, "input_text", merchants, min_closeness).drop("input_text")
+    matched = matching.closest_brand(requests, "input_text", merchants, min_closeness)
+    return matched.drop("input_text")
 
 
 MATCH_LISTED_MERCHANTS_SQL = f"""

@@ -67,7 +67,8 @@ def sampling_parameter_sweep(
 SAMPLING_PARAMETER_SWEEP_SQL = " UNION ALL ".join(
     f"""
     SELECT {size} AS sample_size, {threshold} AS count_threshold,
-           count(*) FILTER (kept) AS merchants_kept, count(*) FILTER (NOT kept) AS merchants_dropped,
+           count(*) FILTER (kept) AS merchants_kept,
+           count(*) FILTER (NOT kept) AS merchants_dropped,
            count(*) FILTER (kept AND n > {size}) AS merchants_capped,
            coalesce(sum(n) FILTER (kept), 0)::BIGINT AS rows_covered,
            coalesce(sum(least(n, {size})) FILTER (kept), 0)::BIGINT AS expected_rows
@@ -100,7 +101,8 @@ def floor_sample_rates(
 
 
 FLOOR_SAMPLE_RATES_SQL = f"""
-SELECT *, row_count < 1000 AS raised, if(raised, least(1, 100 / row_count + 0.05), 0.1) AS sample_rate
+SELECT *, row_count < 1000 AS raised,
+       if(raised, least(1, 100 / row_count + 0.05), 0.1) AS sample_rate
 FROM {sql.MERCHANT_ROWS}
 """
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models.naive_bayes import NaiveBayes, label_totals, word_rows
 from tillmark.plans import sql
-from tillmark.plans.classification import PREDICT_NAIVE_BAYES_SQL, model_run
-from tillmark.plans.inputs import training_examples
+from tillmark.plans.classification import PREDICT_NAIVE_BAYES_SQL
+from tillmark.plans.inputs import model_run, training_examples
 from tillmark.plans.labels import LABEL_TRANSACTIONS_SQL
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 from tillmark.streaming import feed, models
@@ -97,7 +97,10 @@ JOIN (SELECT label, sum(len(words))::BIGINT AS label_words, count(*) AS label_li
 
 
 def stream_predict_merchants(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Score requests as they arrive with a saved model; naive Bayes is fitted if there is none."""
     workspace = workspace or FreshWorkspace(spark)

@@ -52,7 +52,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "200000"))
+    return int(spark.conf.get(SLICE_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

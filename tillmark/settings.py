@@ -33,6 +33,8 @@ class SamplingSettings:
 class TrainerSettings:
     """What the trainers take. Each uses the settings that apply to its model family."""
 
+    family: str = "ngram_votes"
+    """The kind of classifier, where a job leaves it open: also ``naive_bayes`` or ``softmax``."""
     lr: float = 0.1
     """Initial learning rate; it falls linearly to zero."""
     dim: int = 100

@@ -1,9 +1,11 @@
 """Read and overwrite tables that lie in folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillmark.operators.staging import pin
@@ -63,6 +65,13 @@ def load_payments(
     return with_merchant(load(spark, data_dir, "card_transactions", *columns, keyed=keyed))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows, such as a report, as a DataFrame that needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_table(
     rows: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

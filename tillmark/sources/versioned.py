@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.staging import Staged, stage
 from tillmark.sources import files
+from tillmark.sources.tables import small_table
 
 
 class VersionedTable:
@@ -49,7 +50,7 @@ class VersionedTable:
             if partitions is None or partition in partitions
         ]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*folders)
 
@@ -62,8 +63,6 @@ class VersionedTable:
         name = uuid.uuid4().hex
         folder = self._written[name] = files.OwnFolder(self.spark, f"{self.path}/data/{name}")
         placed = rows.select(*self.schema.names, self._partition().alias("part"))
-        if self.partition_by:
-            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{folder.path}/rows")
 
         before = self._folders()

@@ -44,10 +44,9 @@ def sample_rates(
 ) -> StreamJob:
     """Keep each merchant's running count and capped rate, which is 0 below the threshold."""
     row_count = F.col("row_count")
-    rate = F.when(row_count >= settings.count_threshold, capped_rate(row_count, settings.sample_size))
-    rates = class_counts(with_merchant(feed), "tr_merchant").withColumn(
-        "sample_rate", rate.otherwise(0.0)
-    )
+    capped = capped_rate(row_count, settings.sample_size)
+    rate = F.when(row_count >= settings.count_threshold, capped).otherwise(0.0)
+    rates = class_counts(with_merchant(feed), "tr_merchant").withColumn("sample_rate", rate)
     table = VersionedTable(workspace.spark, workspace.path("sample_rates"), rates.schema)
     writer = rates.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.upsert(changed, ["tr_merchant"], batch_id)
@@ -96,4 +95,5 @@ def fixed_sample(feed: DataFrame, workspace: Workspace, count: int, seed: int =
         order = [uniform("fixed", seed, "tr_id"), "tr_id"]
         table.replace(top_per_group(contenders, ["tr_merchant"], order, count), batch_id)
 
-    return StreamJob(workspace, "fixed_sample", payments.writeStream.foreachBatch(redraw), table.read)
+    writer = payments.writeStream.foreachBatch(redraw)
+    return StreamJob(workspace, "fixed_sample", writer, table.read)

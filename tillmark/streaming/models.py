@@ -11,7 +11,7 @@ from tillmark.models.store import Run
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy, mean_accuracy
 from tillmark.sources import files
-from tillmark.sources.tables import write_table
+from tillmark.sources.tables import small_table, write_table
 from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming.runner import StreamJob
@@ -47,7 +47,7 @@ def predict(requests: DataFrame, workspace: Workspace, run: Run) -> StreamJob:
 
     def result() -> DataFrame:
         if not files.exists(spark, folder):
-            return spark.createDataFrame([], schema)
+            return small_table(spark, [], schema)
         return spark.read.schema(schema).parquet(folder).drop("batch")
 
     return StreamJob(workspace, "predictions", requests.writeStream.foreachBatch(score), result)
@@ -71,11 +71,13 @@ def monitor_accuracy(log: DataFrame, workspace: Workspace) -> StreamJob:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         monthly = batch.withColumn("scored_month", month_of(F.col("scored_at")))
-        counts = class_accuracy(monthly, "target_merchant", decode_label(F.col("predicted_label")), by)
+        decoded = decode_label(F.col("predicted_label"))
+        counts = class_accuracy(monthly, "target_merchant", decoded, by)
         touched = per_merchant.add(counts, [*by, "target_merchant"], batch_id)
         totals = per_merchant.read(touched).withColumn(
             "accuracy", F.col("correct_rows") / F.col("row_count")
         )
         metrics.replace(mean_accuracy(totals, by), batch_id)
 
-    return StreamJob(workspace, "monthly_accuracy", log.writeStream.foreachBatch(update), metrics.read)
+    writer = log.writeStream.foreachBatch(update)
+    return StreamJob(workspace, "monthly_accuracy", writer, metrics.read)

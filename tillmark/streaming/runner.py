@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,8 +60,9 @@ class StreamJob:
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder, as a stream, however old they are by then."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
@@ -75,8 +77,8 @@ def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) ->
     if file_count < max(batches, 2):
         folder = workspace.path("arrivals", table)
         if not files.is_complete(spark, folder):
-            rows_per_file = math.ceil(stored.count() / batches)
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+            writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
+            writer.parquet(folder, mode="overwrite")
         file_count = len(files.list_names(spark, folder))
     return file_stream(spark, folder, schema, math.ceil(file_count / batches))
 
