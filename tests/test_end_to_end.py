@@ -6,7 +6,7 @@ import statistics
 import pytest
 
 from tests.helpers import local
-from tillmark import cli
+from tillmark import cli, workflow
 from tillmark.jobs import JOBS
 from tillmark.plans import end_to_end, sql
 from tillmark.settings import SamplingSettings, TrainerSettings
@@ -27,15 +27,15 @@ def test_every_frequent_merchant_is_scored(spark, learnable_tables):
     assert statistics.median(score.accuracy for score in scores) >= 0.8
 
 
-def test_a_rerun_after_a_stop_keeps_nothing_of_the_old_draw(spark, odd_tables, tmp_path, monkeypatch):
+def test_a_rerun_keeps_nothing_of_a_stopped_draw(spark, odd_tables, tmp_path, monkeypatch):
     place = (table_path(odd_tables.folder, "card_transactions"), "rerun", str(tmp_path), "first")
-    finished = tmp_path / end_to_end.FINISHED_RUN
+    finished = tmp_path / workflow.FINISHED_RUN
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(end_to_end, "fit_classifier", lambda *_: 1 / 0)
-        end_to_end.run_all(spark, *place)
+        patched.setattr(workflow, "fit_classifier", lambda *_: 1 / 0)
+        workflow.run_all(spark, *place)
     assert json.loads(finished.read_text()) == {}
 
-    outcome = end_to_end.run_all(spark, *place, SamplingSettings(sample_size=50, seed=1))
+    outcome = workflow.run_all(spark, *place, SamplingSettings(sample_size=50, seed=1))
     scores = outcome.per_merchant.collect()
     train_rows = sum(score.train_rows for score in scores)
     assert spark.read.parquet(f"{tmp_path}/splits/split=train").count() == train_rows < 300

@@ -109,8 +109,9 @@ def test_shopping_trips_stay_among_frequent_merchants(spark, tables):
 
 def test_merchants_with_the_same_customers_lie_close(spark, tmp_path):
     chance = random.Random(9)
+    towns = [[f"{town} shop {n}" for n in range(5)] + ["chain"] for town in range(3)]
     visits = [
-        (card, chance.choice([f"{card % 3} shop {n}" for n in range(5)] + ["chain"]), timedelta(day))
+        (card, chance.choice(towns[card % 3]), timedelta(day))
         for card in range(30)
         for day in range(80)
     ]

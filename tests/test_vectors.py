@@ -25,8 +25,8 @@ def _probabilities(model, examples):
     vectors = {row.id: np.frombuffer(row.vector, "<f4") for row in model.features.collect()}
     labels = model.labels.collect()
     outputs = np.array([np.frombuffer(row.vector, "<f4") for row in labels], float)
-    by_text = {}
-    for words, ids in examples.select("words", feature_ids(F.col("words"), model.settings)).collect():
+    by_text, features = {}, feature_ids(F.col("words"), model.settings)
+    for words, ids in examples.select("words", features).collect():
         known = [vectors[each] for each in ids if each in vectors] or [np.zeros(outputs.shape[1])]
         odds = np.exp(outputs @ np.mean(known, axis=0))
         by_text[tuple(words)] = dict(zip((row.label for row in labels), odds / odds.sum()))

@@ -52,13 +52,34 @@ def unpacked(vector: Column | str, dim: int) -> Column:
     return unpack(vector)
 
 
+def times(vector: Column | str, matrix: np.ndarray) -> Column:
+    """A packed vector times a matrix."""
+
+    @F.arrow_udf("binary")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return to_column(to_matrix(vectors, len(matrix)) @ matrix)
+
+    return multiply(vector)
+
+
+def unit_length(vector: Column | str, dim: int) -> Column:
+    """A packed vector scaled to length 1; the zero vector stays."""
+
+    @F.arrow_udf("binary")
+    def scale(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, dim)
+        return to_column(matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-30))
+
+    return scale(vector)
+
+
 def zero_vector(dim: int) -> Column:
     """The packed vector of ``dim`` zeros."""
     return F.lit(bytes(dim * FLOAT_BYTES))
 
 
-def random_vector(key: Column, dim: int, seed: int, reach: float = 1.0) -> Column:
-    """A packed vector with entries within ``reach`` of zero that depends on key and seed alone."""
+def random_vector(key: Column, dim: int, seed: int) -> Column:
+    """A packed vector with entries between -1 and 1 that depends on key and seed alone."""
 
     @F.arrow_udf("binary")
     def expand(hashes: pa.Array) -> pa.Array:
@@ -67,6 +88,6 @@ def random_vector(key: Column, dim: int, seed: int, reach: float = 1.0) -> Colum
         bits = hashes.to_numpy().view(np.uint64)[:, None] + steps
         bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
         bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        return to_column(((bits >> 40).astype(np.float32) / (1 << 23) - 1) * reach)
+        return to_column((bits >> 40).astype(np.float32) / (1 << 23) - 1)
 
     return expand(F.xxhash64(F.lit(seed), key))

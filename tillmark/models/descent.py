@@ -9,9 +9,21 @@ from tillmark.settings import TrainerSettings
 
 _BATCH_LINES = 64
 
+# A wholly wrong line raises its label's logit by about this much times the learning rate.
+_FULL_STEP = 130.0
+
+# The part of a step that the features take when they are learned. The labels take the rest.
+_FEATURE_SHARE = 0.75
+
 # The say of a shard in the vector of a label that none of its lines has.
 _UNUSED_WEIGHT = 0.01
 
+_TINY = 1e-9
+
+# Labels further behind than this count as this far behind in a step. Their probabilities would
+# otherwise be subnormal numbers, with which processors are many times slower.
+_LOWEST_LOGIT = -40.0
+
 
 class Shard:
     """Some lines, with a working copy of the vectors of their features and of the labels."""
@@ -42,28 +54,22 @@ class Shard:
             total += (np.log(np.exp(logits).sum(axis=1).astype(float)) - own) @ self.copies[batch]
         return total
 
-    def descend(self, epoch: int, feature_gain: float, label_gain: float) -> None:
+    def descend(self, epoch: int, learn_features: bool) -> None:
         """One pass of gradient descent in small batches, each line together with its copies.
 
+        Steps are normalised by their effect on the logits, so they suit vectors of any length.
         The steps of a batch add up, but never to more than one wholly wrong line would cause.
         Without that, a batch full of one frequent text would overshoot.
         """
-        settings = self.settings
+        settings, feature_share = self.settings, _FEATURE_SHARE if learn_features else 0.0
         batches = _batches(np.random.default_rng(epoch).permutation(len(self.targets)))
-        for step, batch in enumerate(batches):
-            rate = settings.lr * (1 - (epoch + step / len(batches)) / settings.epochs)
+        for done, batch in enumerate(batches):
+            step = _FULL_STEP * settings.lr * (1 - (epoch + done / len(batches)) / settings.epochs)
             hidden, used, mixing = self._hidden(batch)
-            errors = np.exp(self._logits(hidden))
-            errors /= errors.sum(axis=1, keepdims=True)
-            own = np.arange(len(batch)), self.targets[batch]
-            errors[own] -= 1
-            errors *= self.copies[batch, None].astype(np.float32)
-            errors /= np.maximum(-errors[own], 1)[:, None]
-            if feature_gain:
-                shares = mixing * (rate * feature_gain / np.maximum(-errors[own] @ mixing, 1))
-                self.inputs[used] -= shares.T @ (errors @ self.outputs)
-            errors *= rate * label_gain / np.maximum(np.abs(errors).sum(axis=0), 1)
-            self.outputs -= errors.T @ hidden
+            errors = self._errors(batch, hidden)
+            if learn_features:
+                self.inputs[used] -= step * feature_share * self._feature_slopes(errors, mixing)
+            self.outputs -= step * (1 - feature_share) * _label_slopes(errors, hidden)
 
     def versions(self, with_features: bool) -> pa.Table:
         """The ``id`` and ``vector`` of each label, and feature, and its uses as ``weight``."""
@@ -88,6 +94,31 @@ class Shard:
         logits -= logits.max(axis=1, keepdims=True)
         return logits
 
+    def _errors(self, batch: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """Per line and label, probability minus truth. Copies add up to one whole error at most."""
+        errors = np.exp(self._logits(hidden).clip(_LOWEST_LOGIT))
+        errors /= errors.sum(axis=1, keepdims=True)
+        own = np.arange(len(batch)), self.targets[batch]
+        errors[own] = 0
+        errors[own] = -errors.sum(axis=1)
+        errors /= np.maximum(-errors[own], 1 / self.copies[batch].astype(np.float32))[:, None]
+        return errors
+
+    def _feature_slopes(self, errors: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+        misses = -errors.min(axis=1)
+        leverage = 1 + np.abs(errors) @ _squared_lengths(self.outputs) / misses.clip(_TINY)
+        slopes = errors @ self.outputs / (leverage * _squared_lengths(mixing))[:, None]
+        return mixing.T @ slopes / np.maximum(misses @ (mixing > 0), 1)[:, None]
+
+
+def _label_slopes(errors: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    capped = errors / np.maximum(np.abs(errors).sum(axis=0), 1)
+    return capped.T @ (hidden / _squared_lengths(hidden)[:, None])
+
+
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix).clip(_TINY)
+
 
 def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
     """Per text: the best of some labels, its ``logit``, and the ``mass`` of all relative to it."""

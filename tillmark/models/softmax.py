@@ -32,9 +32,6 @@ from tillmark.operators.staging import pin, stage
 from tillmark.session import broadcast_bytes
 from tillmark.settings import TrainerSettings
 
-# Feature vectors start far from zero, so that the labels learn from the very first step.
-_START_REACH = 3.0
-
 _FEWEST_LABELS_PER_TASK = 100
 
 
@@ -220,20 +217,18 @@ class _Trainer:
         if settings.min_count > 1:
             rare = word_counts(self.examples).where(F.col("occurrences") < settings.min_count)
             needs = needs.join(rare, F.col("id") == word_id(F.col("word")), "left_anti")
-        start = random_vector(F.col("id"), settings.dim, settings.seed, _START_REACH)
+        start = random_vector(F.col("id"), settings.dim, settings.seed)
         return needs.withColumn("vector", start)
 
     def _pass(self, sent: DataFrame, epoch: int | None) -> tuple[float, DataFrame]:
         """The mean loss under the vectors sent and, given an epoch, each shard's improved ones."""
         settings, learn_features = self.settings, self.given is None
-        # Given vectors have unit length; labels then step as if they were as long as random ones.
-        gains = (1.0, 1.0) if learn_features else (0.0, _START_REACH**2 * settings.dim / 3)
 
         def improve(key: tuple[pa.Scalar], lines: pa.Table, received: pa.Table) -> pa.Table:
             shard = Shard(lines, received, settings)
             loss = pa.table({"loss": [shard.loss()]})
             if epoch is not None:
-                shard.descend(epoch, *gains)
+                shard.descend(epoch, learn_features)
             versions = shard.versions(with_features=learn_features and epoch is not None)
             rows = pa.concat_tables([versions, loss], promote_options="default")
             return rows.append_column("shard", pa.repeat(key[0], len(rows)))

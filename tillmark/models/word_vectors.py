@@ -9,12 +9,11 @@ read once to count pairs, and each pass of subspace iteration is a join over tho
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.tokens import word_id
-from tillmark.functions.vectors import packed, random_vector, to_column, to_matrix, unpacked
+from tillmark.functions.vectors import packed, random_vector, times, unit_length, unpacked
 from tillmark.models.shards import Mixtures, bags_of, gram_matrix
 from tillmark.models.store import Run
 from tillmark.models.texts import TEXT, score_each_text
@@ -62,10 +61,10 @@ class WordVectors:
         for done in range(1, settings.epochs):
             vectors = contexts.means(vectors, dim)
             if done % _PASSES_AT_A_TIME == 0 or done == settings.epochs - 1:
-                vectors = _on_principal_axes(vectors, dim, power=-0.5)
-        final = _on_principal_axes(contexts.means(vectors, dim), dim, power=-0.25, unit_length=True)
-        named = words.join(final, "id")
-        return cls(dim, named.select("word", unpacked("vector", dim).alias("vector")))
+                vectors = _whitened(vectors, dim)
+        named = words.join(contexts.means(vectors, dim), "id")
+        vector = unpacked(unit_length("vector", dim), dim)
+        return cls(dim, named.select("word", vector.alias("vector")))
 
     def by_id(self) -> DataFrame:
         """The packed vectors under the ids of their words."""
@@ -97,15 +96,19 @@ class WordVectors:
 
 
 def _pair_counts(texts: DataFrame, window: int) -> DataFrame:
-    """How often two words stand within a window, nearer pairs counting more; each pair once."""
+    """How often two words stand within a window, nearer pairs counting more; each pair once.
+
+    A word meets itself as it does its farthest context, so one that stands alone has a pair too.
+    """
     index, distance = F.col("index"), F.col("distance")
     reach = F.least(F.lit(window), F.size("words") - index - 1)
     one, other = word_id(F.col("word")), word_id(F.get("words", index + distance))
+    nearness = F.when(distance == 0, 1).otherwise(window + 1 - distance)
     return (
         texts.select("words", F.posexplode("words").alias("index", "word"))
         .withColumn("distance", F.explode(F.sequence(F.lit(0), reach)))
         .groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-        .agg(F.sum(window + 1 - F.greatest(distance, F.lit(1))).cast("double").alias("together"))
+        .agg(F.sum(nearness).cast("double").alias("together"))
     )
 
 
@@ -133,23 +136,10 @@ def _mutual_information(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _on_principal_axes(
-    means: DataFrame, dim: int, power: float, unit_length: bool = False
-) -> DataFrame:
-    """Turn vectors onto their principal axes, strongest first, each scaled by strength ** power.
-
-    With the power -1/2 the axes come out equally strong, ready for another pass.
-    """
+def _whitened(means: DataFrame, dim: int) -> DataFrame:
+    """Turn vectors onto their principal axes, strongest first, and make those equally strong."""
     means = pin(means)
     strengths, axes = np.linalg.eigh(gram_matrix(means, dim))
     real = strengths > _NOISE_FLOOR * strengths.max()
-    rotation = (axes * np.where(real, strengths, 1) ** power * real)[:, ::-1].copy()
-
-    @F.arrow_udf("binary")
-    def turn(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors, dim) @ rotation
-        if unit_length:
-            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-30)
-        return to_column(matrix)
-
-    return means.select("id", turn("vector").alias("vector"))
+    scaled_axes = axes * real / np.sqrt(np.where(real, strengths, 1))
+    return means.select("id", times("vector", scaled_axes[:, ::-1].copy()).alias("vector"))

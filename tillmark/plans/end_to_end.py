@@ -1,102 +1,12 @@
-"""From the raw feed to a scored classifier in one call."""
-
-import json
-import logging
-from dataclasses import asdict, dataclass
+"""The job that runs every step, from the raw feed to a scored classifier."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.models.serving import fit_classifier, load_classifier, name_merchants
-from tillmark.models.store import Run, new_run_id
-from tillmark.operators.corpus import usable_examples
-from tillmark.operators.evaluation import class_accuracy, summarize_accuracy
-from tillmark.operators.labeling import CLEAN, with_labeled_line
-from tillmark.operators.sampling import class_counts
-from tillmark.operators.splitting import balance_and_split, train_part, valid_part
-from tillmark.operators.staging import spread
+from tillmark.models.store import new_run_id
 from tillmark.settings import SamplingSettings, TrainerSettings
-from tillmark.sources import files
-from tillmark.sources.schemas import PAYMENT_COLUMNS, declared
-from tillmark.sources.tables import ROW_KEY, read_table, table_path, with_merchant, write_table
-from tillmark.sources.training_text import publish_text, read_text
+from tillmark.sources.tables import table_path
 from tillmark.sources.workspace import FreshWorkspace, Workspace
-
-log = logging.getLogger(__name__)
-
-FINISHED_RUN = "finished_run.json"
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """What a complete run made."""
-
-    run: Run
-    training_text: str
-    per_merchant: DataFrame
-    metrics: dict[str, float | int | None]
-    """The mean and quantiles of per-merchant accuracy."""
-
-
-def run_all(
-    spark: SparkSession,
-    source: str,
-    namespace: str,
-    home: str,
-    run_id: str,
-    sampling: SamplingSettings = SamplingSettings(),
-    trainer: TrainerSettings = TrainerSettings(),
-    fmt: str = "parquet",
-) -> Outcome:
-    """Ingest, clean, label, sample, split, export, train, predict and score each merchant.
-
-    Every step reads only what this call wrote, so a rerun after a stop cannot mix two draws.
-    ``finished_run.json`` in the home folder is emptied first and written last: it names the run
-    that the folders belong to, or none while they are being replaced.
-    """
-    workspace = Workspace(spark, namespace, home, fmt)
-    run = Run(spark, workspace.path("models"), run_id)
-    schema = declared("card_transactions", ["tr_id", *PAYMENT_COLUMNS])
-    payments = with_merchant(read_table(spark, source, schema, fmt, keyed=True))
-    files.write_note(spark, workspace.path(FINISHED_RUN), "{}")
-
-    transactions = workspace.save_table(payments.select(*PAYMENT_COLUMNS), "transactions")
-    labeled = workspace.store(with_labeled_line(spread(payments)), "labeled_transactions")
-    workspace.register("labeled_transactions", labeled.drop(ROW_KEY).schema)
-    drawn = balance_and_split(labeled, "tr_merchant", ROW_KEY, sampling)
-    split = workspace.store(drawn.drop(ROW_KEY), "splits", partition_by=["split"])
-
-    text = publish_text(train_part(split), "labeled_line", workspace.path("training_text"), ".txt")
-    fit_classifier(usable_examples(read_text(spark, text)), trainer).save(run)
-    scored = name_merchants(load_classifier(run), valid_part(split), CLEAN)
-
-    per_merchant = write_table(_report(transactions, split, scored), f"{run.path}/accuracy")
-    scores = per_merchant.withColumnRenamed("valid_rows", "row_count")
-    metrics = summarize_accuracy(scores.dropna(), "tr_merchant").first().asDict()
-    run.record("metrics", metrics)
-    finished = {"run_id": run_id, "training_text": text, "sampling": asdict(sampling)}
-    files.write_note(spark, workspace.path(FINISHED_RUN), json.dumps(finished))
-    log.info("run %s: %s", run_id, metrics)
-    return Outcome(run, text, per_merchant, metrics)
-
-
-def _report(transactions: DataFrame, split: DataFrame, scored: DataFrame) -> DataFrame:
-    source = class_counts(transactions, "tr_merchant").withColumnRenamed("row_count", "source_rows")
-    sampled = class_counts(split, "tr_merchant").withColumnRenamed("row_count", "sampled_rows")
-    held_out = class_accuracy(scored, "tr_merchant", F.col("predicted_merchant"))
-    return (
-        source.join(sampled, "tr_merchant")
-        .join(held_out, "tr_merchant", "left")
-        .fillna(0, ["row_count", "correct_rows"])
-        .select(
-            "tr_merchant",
-            "source_rows",
-            (F.col("sampled_rows") - F.col("row_count")).alias("train_rows"),
-            F.col("row_count").alias("valid_rows"),
-            "correct_rows",
-            "accuracy",
-        )
-    )
+from tillmark.workflow import run_all
 
 
 def classify_end_to_end(
