@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
 def day_of(moment: Column) -> Column:

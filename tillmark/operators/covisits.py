@@ -10,10 +10,11 @@ Two payments at the same moment are each the other's later partner. So pairs are
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
+from tillmark.functions.dates import MICROS_PER_DAY, epoch_micros
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import number_rows
 from tillmark.operators.staging import partition_for_fan_out, pin, stage
@@ -22,7 +23,7 @@ from tillmark.session import slice_rows
 _VISIT = ("tr_id", "tr_merchant", "card_id", "tr_date")
 _CELL = ("card_id", "cell")
 _SPANS_PER_CELL = 16
-_TILE_MERCHANTS = 1000
+_BLOCK_MERCHANTS = 1000
 
 
 def graph_nodes(feed: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ def _busy_cards(visits: DataFrame, span: int) -> DataFrame:
 def _per_card(pairs: DataFrame) -> DataFrame:
     """The ``weight`` that each card gives to each two different merchants."""
     return (
-        pairs.where(F.col("earlier") != F.col("later"))
+        pairs.where(F.col("merchant") != F.col("partner"))
         .groupBy(
             "card_id",
-            F.least("earlier", "later").alias("merchant_a"),
-            F.greatest("earlier", "later").alias("merchant_b"),
+            F.least("merchant", "partner").alias("merchant_a"),
+            F.greatest("merchant", "partner").alias("merchant_b"),
         )
         .agg(F.shiftright(F.sum("halves"), 1).alias("weight"))
     )
@@ -88,13 +89,13 @@ def _per_card(pairs: DataFrame) -> DataFrame:
 def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
     """Each payment with each later one in reach. One shuffle by card serves ``_per_card`` too."""
     in_reach = Window.partitionBy("card_id").orderBy("at").rangeBetween(Window.currentRow, span)
-    partner = F.struct(F.col("tr_merchant").alias("later"), F.col("at").alias("later_at"))
+    partner = F.struct(F.col("tr_merchant").alias("partner"), F.col("at").alias("partner_at"))
     return (
         visits.repartition("card_id")
         .distinct()
         .withColumn("partners", F.collect_list(partner).over(in_reach))
-        .select("card_id", "at", F.col("tr_merchant").alias("earlier"), F.inline("partners"))
-        .withColumn("halves", F.when(F.col("later_at") == F.col("at"), 1).otherwise(2))
+        .select("card_id", "at", F.col("tr_merchant").alias("merchant"), F.inline("partners"))
+        .withColumn("halves", F.when(F.col("partner_at") == F.col("at"), 1).otherwise(2))
     )
 
 
@@ -106,66 +107,81 @@ def _in_cells(visits: DataFrame, span: int) -> DataFrame:
     return visits.withColumn("cell", F.explode(cells)).withColumn("own", F.col("cell") == own)
 
 
-def _count_pairs(visits: DataFrame, span: int) -> DataFrame:
-    """Deal a cell's payments into blocks, and count each block against each in one tile.
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    """Count payments per merchant and moment, and deal each cell into ``blocks`` of bounded size.
 
-    A merchant's payments stay in one block unless they differ within the minute, which bounds a
-    block's rows and merchants however busy the card is.
+    Merchants stay whole unless one of them alone has too many moments for a ``block``.
     """
-    cells = _in_cells(visits.distinct(), span)
+    limit = slice_rows(cells.sparkSession)
     moments = pin(cells.groupBy(*_CELL, "tr_merchant", "at", "own").count())
-    strand = F.xxhash64("tr_merchant", F.pmod("at", F.lit(MICROS_PER_MINUTE)))
-    blocks = F.greatest(
-        F.count("*") / slice_rows(visits.sparkSession), F.count_distinct(strand) / _TILE_MERCHANTS
+    strands = F.ceil(F.max("count") / limit)
+    blocks = F.ceil(F.greatest(F.sum("count") / limit, F.count("*") * strands / _BLOCK_MERCHANTS))
+    sizes = (
+        moments.groupBy(*_CELL, "tr_merchant")
+        .count()
+        .groupBy(*_CELL)
+        .agg(strands.alias("strands"), blocks.alias("blocks"))
+    )
+    strand = F.xxhash64("tr_merchant", F.pmod(F.xxhash64("at"), "strands"))
+    return lookup_join(moments, sizes, _CELL).withColumn("block", F.pmod(strand, "blocks"))
+
+
+def _count_pairs(visits: DataFrame, span: int) -> DataFrame:
+    """Bring every two blocks of a cell together in a tile, and count the pairs between them."""
+    tile = (*_CELL, "low", "high")
+    tiles = (
+        _in_blocks(_in_cells(visits.distinct(), span))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "strands", "blocks")
     )
-    dealt = lookup_join(moments, moments.groupBy(*_CELL).agg(F.ceil(blocks).alias("blocks")), _CELL)
-    tile = (*_CELL, "earlier_block", "later_block")
 
-    def by_tile(rows: DataFrame, own_block: str, other_block: str) -> GroupedData:
-        copies = rows.withColumn(own_block, F.pmod(strand, "blocks")).withColumn(
-            other_block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    def count_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        card_id, _, low, high = key
+        a, b = (_Block(rows.filter(pc.equal(rows["block"], block))) for block in (low, high))
+        forward = a.reached_by(b, span)
+        halves = np.triu(forward + forward.T) if low == high else forward + b.reached_by(a, span).T
+        in_b, in_a = np.nonzero(halves)
+        return pa.table(
+            {
+                "card_id": pa.repeat(card_id, len(in_a)),
+                "merchant": a.names.take(in_a),
+                "partner": b.names.take(in_b),
+                "halves": halves[in_b, in_a],
+            }
         )
-        return partition_for_fan_out(copies.toDF(*copies.columns), *tile).groupBy(*tile)
 
     return (
-        by_tile(dealt.where("own"), "earlier_block", "later_block")
-        .cogroup(by_tile(dealt, "later_block", "earlier_block"))
-        .applyInArrow(
-            lambda key, earlier, later: _count_tile(key[0], earlier, later, span),
-            "card_id bigint, earlier string, later string, halves bigint",
-        )
+        partition_for_fan_out(tiles, *tile)
+        .groupBy(*tile)
+        .applyInArrow(count_tile, "card_id bigint, merchant string, partner string, halves bigint")
     )
 
 
-def _count_tile(card_id: pa.Scalar, earlier: pa.Table, later: pa.Table, span: int) -> pa.Table:
-    """The ``halves`` between each merchant of ``earlier`` and each merchant of ``later``.
-
-    A later payment reaches back over a range of the earlier ones. For one merchant at a time, the
-    ends of its ranges are marked, and a running sum tells how often each payment is reached.
-    """
-    earlier = earlier.sort_by("at")
-    names = earlier["tr_merchant"].combine_chunks().dictionary_encode()
-    codes = names.indices.to_numpy()
-    at, copies = earlier["at"].to_numpy(), earlier["count"].to_numpy()
-    partners = later.group_by("tr_merchant", use_threads=False).aggregate(
-        [("at", "list"), ("count", "list")]
-    )
-    halves = np.zeros((len(partners), len(names.dictionary)), np.int64)
-    for row, moments, counts in zip(halves, partners["at_list"], partners["count_list"]):
-        moments, counts = moments.values.to_numpy(), counts.values.to_numpy()
-        first, last = at.searchsorted(moments - span), at.searchsorted(moments, "right")
-        low, high = first.min(), last.max()
-        marks = np.zeros(high - low + 1, np.int64)
-        np.add.at(marks, first - low, 2 * counts)
-        np.add.at(marks, at.searchsorted(moments) - low, -counts)
-        np.add.at(marks, last - low, -counts)
-        np.add.at(row, codes[low:high], copies[low:high] * marks[:-1].cumsum())
-    partner, code = np.nonzero(halves)
-    return pa.table(
-        {
-            "card_id": pa.repeat(card_id, len(code)),
-            "earlier": names.dictionary.take(code),
-            "later": partners["tr_merchant"].take(partner),
-            "halves": halves[partner, code],
-        }
-    )
+class _Block:
+    """The moments of one block in order of time, with their merchants as indexes into ``names``."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        rows = rows.sort_by("at")
+        self.names = rows["tr_merchant"].unique()
+        self.codes = pc.index_in(rows["tr_merchant"], self.names).to_numpy()
+        self.at, self.counts = rows["at"].to_numpy(), rows["count"].to_numpy()
+        self.own_counts = self.counts * rows["own"].to_numpy()
+
+    def reached_by(self, later: "_Block", span: int) -> np.ndarray:
+        """The halves from each merchant of ``later`` (rows) back to each of this block (columns).
+
+        A later payment reaches back over a range of moments. For one merchant at a time, the ends
+        of its ranges are marked, and a running sum tells how often each moment is reached.
+        """
+        first, same = self.at.searchsorted(later.at - span), self.at.searchsorted(later.at)
+        end = self.at.searchsorted(later.at, "right")
+        by_merchant = np.split(later.codes.argsort(), np.bincount(later.codes).cumsum()[:-1])
+        halves = np.zeros((len(later.names), len(self.names)), np.int64)
+        for row, its in zip(halves, by_merchant):
+            low, high = first[its].min(), end[its].max()
+            marks = np.zeros(high - low + 1, np.int64)
+            for edge, change in ((first, 2), (same, -1), (end, -1)):
+                np.add.at(marks, edge[its] - low, change * later.counts[its])
+            np.add.at(row, self.codes[low:high], self.own_counts[low:high] * marks[:-1].cumsum())
+        return halves

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators.staging import Staged, pin, stage
-from tillmark.session import broadcast_bytes, shuffle_partitions, slice_rows
+from tillmark.operators.staging import Staged, stage
+from tillmark.session import shuffle_partitions, slice_rows
 
 _MOST_HOT_KEYS = 10_000
 
+# How many of a slice's rows are looked at to tell whether a key is hot.
+_PROBES_PER_SLICE = 200
+
 # Pieces land in tasks by their hash, so it takes several per task to load all tasks evenly.
 _PIECES_PER_TASK = 4
 
@@ -37,9 +40,18 @@ def lookup_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     staged = lookup if isinstance(lookup, Staged) else stage(lookup)
-    if staged.size <= broadcast_bytes(rows.sparkSession):
+    if staged.is_small:
         return _join(rows, F.broadcast(staged.frame), keys, how, null_safe)
-    return _salted_join(rows, staged.frame, keys, how, null_safe)
+    hot = _hot_keys(rows, keys)
+    if not hot.rows:
+        return _join(rows, staged.frame.hint("merge"), keys, how, null_safe)
+
+    # The salt follows from the input partition, so it separates even identical rows, and it is
+    # the same when a task is run again. A hot key's lookup rows are copied to each of its salts.
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_rows = _salted(rows, keys, hot, F.pmod(F.spark_partition_id(), salts))
+    copies = _salted(staged.frame, keys, hot, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted_rows, copies.hint("merge"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def _join(
@@ -53,37 +65,27 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, null_safe: bool
-) -> DataFrame:
-    """Spread each hot key over as many salts as its rows need, and copy its lookup rows to each.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> Staged:
+    """The hash of each frequent key, and the number of salts it needs.
 
-    The table of hot keys holds two numbers for each of at most ``_MOST_HOT_KEYS`` keys; any other
-    key has too small a share of the rows to hold up the join. The salt follows from the input
-    partition, so it separates even identical rows and is the same when a task is run again.
+    Frequencies are estimated, which can change how rows are spread but never the join's result.
+    Beyond the ``_MOST_HOT_KEYS`` largest, a key has too small a share of the rows to hold up the
+    join, so this table is always small enough to broadcast.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = pin(
-        rows.groupBy(key_hash.alias("_key_hash"))
+    share = min(1.0, _PROBES_PER_SLICE / slice_rows(rows.sparkSession))
+    return stage(
+        rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        .sample(share, seed=0)
+        .groupBy("_key_hash")
         .count()
-        .withColumn("_salts", hot_key_pieces(rows.sparkSession, F.col("count")))
+        .withColumn("_salts", hot_key_pieces(rows.sparkSession, F.col("count") / share))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MOST_HOT_KEYS)
-        .drop("count")
     )
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = _join(
-            side.withColumn("_key_hash", key_hash), F.broadcast(hot), ["_key_hash"], "left", False
-        )
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    return _join(
-        salted(rows, F.pmod(F.spark_partition_id(), salts)),
-        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge"),
-        [*keys, "_salt"],
-        how,
-        null_safe,
-    ).drop("_salt")
+def _salted(side: DataFrame, keys: list[str], hot: Staged, salt: Column) -> DataFrame:
+    hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+    marked = _join(hashed, F.broadcast(hot.frame.drop("count")), ["_key_hash"], "left", False)
+    return marked.select(*side.columns, salt.alias("_salt"))

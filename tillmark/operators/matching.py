@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tillmark.functions.tokens import plain_words, squash, trigrams
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import pin, spread
+from tillmark.operators.staging import partition_for_fan_out, stage
+
+# A name is compared with a text in full once the text has this many of its rarest trigrams.
+_FIRST_HITS = 2
 
 
 def _count_contained(pieces: Column, text: Column) -> Column:
@@ -84,11 +87,17 @@ def closest_brand(
         raise ValueError(f"min_closeness must lie above 0 and at most 1, not {min_closeness!r}")
     squashed = rows.withColumn("_text", squash(F.col(text_col)))
     text, shared = F.col("_text"), F.col("shared")
-    probes = spread(pin(squashed.select(text).distinct())).select(
-        text, F.explode(trigrams(text)).alias("gram")
+    names = stage(_rarest_trigrams_first(merchants))
+    texts = partition_for_fan_out(squashed.select(text).distinct(), "_text")
+    probes = texts.select(text, F.explode(trigrams(text)).alias("gram"))
+    promising = (
+        lookup_join(probes, _index_names(names.frame, min_closeness), "gram")
+        .groupBy(text, "merchant_id", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
     )
     candidates = (
-        lookup_join(probes, _index_names(merchants, min_closeness), "gram")
+        lookup_join(promising, names, "merchant_id")
         .withColumn("shared", _count_contained(F.col("grams"), text))
         .select(text, "merchant_id", shared, (shared / F.size("grams")).alias("closeness"))
         .where(F.col("closeness") >= min_closeness)
@@ -100,22 +109,29 @@ def closest_brand(
     return lookup_join(squashed, found, "_text", "left").drop("_text")
 
 
-def _index_names(merchants: DataFrame, min_closeness: float) -> DataFrame:
-    """List each name under its rarest trigrams.
-
-    A text that is close enough may lack only so many of a name's trigrams. Listing the name under
-    one more than that misses no match, and keeps trigrams that many names share out of the join.
-    """
+def _rarest_trigrams_first(merchants: DataFrame) -> DataFrame:
+    """The ``grams`` of each different name, ordered by how many names have them."""
     name_grams = (
         merchants.groupBy(squash(F.col("merchant_name")).alias("name"))
         .agg(F.min("merchant_id").alias("merchant_id"))
         .select("merchant_id", F.explode(trigrams(F.col("name"))).alias("gram"))
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    may_lack = F.floor(F.size("grams") * (1 - min_closeness) + 1e-9).cast("int")
     return (
         lookup_join(name_grams, name_grams.groupBy("gram").count(), "gram")
         .groupBy("merchant_id")
         .agg(rarest_first.alias("grams"))
-        .withColumn("gram", F.explode(F.slice("grams", F.lit(1), may_lack + 1)))
+    )
+
+
+def _index_names(names: DataFrame, min_closeness: float) -> DataFrame:
+    """List each name under its rarest trigrams, with the number of them ``needed`` for a match.
+
+    A text that is close enough may lack only so many of a name's trigrams. Listing the name under
+    a few more than that misses no match, and keeps trigrams that many names share out of the join.
+    """
+    may_lack = F.floor(F.size("grams") * (1 - min_closeness) + 1e-9).cast("int")
+    listed = F.slice("grams", F.lit(1), may_lack + _FIRST_HITS)
+    return names.select(
+        "merchant_id", (F.size(listed) - may_lack).alias("needed"), F.explode(listed).alias("gram")
     )

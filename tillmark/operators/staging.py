@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tillmark.session import shared_folder, shuffle_partitions
+from tillmark.session import broadcast_bytes, shared_folder, shuffle_partitions
 
 _SLOT_BYTES = 8
 _ROW_BYTES = 32
@@ -23,6 +23,11 @@ class Staged:
     """Bytes that the rows take in memory, roughly."""
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.size <= broadcast_bytes(self.frame.sparkSession)
+
 
 def pin(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to the shared folder, which cuts their lineage."""

@@ -32,6 +32,8 @@ def random_walks(edges: DataFrame, settings: TripSettings = TripSettings()) -> D
         drawn = walkers.withColumn(
             "draw", uniform(f"step {step}", settings.seed, "start_merchant", "trip_no")
         ).withColumn("slot", F.floor(draw * F.col("choices")))
+        if not moves.is_small:
+            drawn = pin(drawn)  # The search for hot keys would otherwise repeat all earlier steps.
         walkers = (
             lookup_join(drawn, moves, ["here", "slot"])
             .where((F.col("low") <= draw) & (draw < F.col("high")))
