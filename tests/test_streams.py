@@ -66,10 +66,11 @@ def test_a_replayed_batch_of_requests_is_answered_once(spark, odd_tables, worksp
     odd_tables.assert_states(streams.STREAM_PREDICT_MERCHANTS_SQL, answers)
 
 
-def test_the_running_sample_equals_one_drawn_at_the_end(spark, odd_tables, interrupted):
-    running = interrupted(FEED, lambda rows, home: feed.fixed_sample(rows, home, count=7))
+@pytest.mark.parametrize("count", [7, 5000])
+def test_the_running_sample_equals_one_drawn_at_the_end(spark, odd_tables, interrupted, count):
+    running = interrupted(FEED, lambda rows, home: feed.fixed_sample(rows, home, count))
     payments = load_payments(spark, odd_tables.folder, *running.columns).distinct()
-    at_once = sample_fixed(payments, "tr_merchant", "tr_id", 7).drop("draw_rank")
+    at_once = sample_fixed(payments, "tr_merchant", "tr_id", count).drop("draw_rank")
     assert tuples(running) == tuples(at_once)
 
 

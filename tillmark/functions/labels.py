@@ -27,4 +27,5 @@ def labeled_line(merchant: Column, text: Column, prefix: str = LABEL_PREFIX) ->
 
 def single_line(text: Column) -> Column:
     """The text as it is written to a file: line breaks become spaces and null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), "\r\n", "  ")
+    without_returns = F.replace(F.coalesce(text, F.lit("")), F.lit("\r"), F.lit(" "))
+    return F.replace(without_returns, F.lit("\n"), F.lit(" "))

@@ -1,6 +1,7 @@
 """Cut text into words, labels and character n-grams."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ def squash(text: Column) -> Column:
     return F.lower(F.regexp_replace(_or_empty(text), NON_ALNUM, ""))
 
 
+def consonants(text: Column) -> Column:
+    """The text without ASCII vowels and punctuation, and with ASCII consonants in lower case."""
+    kept = re.sub("[aeiou]", "", string.ascii_lowercase)
+    return F.translate(text, kept.upper() + "aeiouAEIOU" + string.punctuation, kept)
+
+
 def substrings(text: Column, length: int) -> Column:
     """Every substring of ``length`` code points, overlapping ones and repeats included."""
     return F.regexp_extract_all(_or_empty(text), F.lit(rf"(?s)(?=(.{{{length}}}))."), 1)

@@ -127,7 +127,7 @@ def vocabulary(examples: DataFrame) -> DataFrame:
 
 def hashed_features(examples: DataFrame, key: str, longest: int, buckets: int) -> DataFrame:
     """Each line as sparse features: its distinct n-grams with their counts and hash buckets."""
-    return line_ngram_counts(examples, longest, key).select(
+    return line_ngram_counts(partition_for_fan_out(examples, key), longest, key).select(
         key,
         "ngram",
         F.col("occurrences").cast("int").alias("occurrences"),
@@ -172,9 +172,8 @@ def prune_rare(examples: DataFrame, key: str, min_count: int, min_label_count: i
     Returns ``key``, ``label``, the remaining ``words`` and the number of ``dropped_words``.
     """
     frequent = word_counts(examples).where(F.col("occurrences") >= min_count)
-    appearances = keep_frequent_labels(examples, min_label_count).select(
-        key, "label", F.posexplode_outer("words").alias("index", "word")
-    )
+    lines = partition_for_fan_out(keep_frequent_labels(examples, min_label_count), key)
+    appearances = lines.select(key, "label", F.posexplode_outer("words").alias("index", "word"))
     kept = F.when(F.col("occurrences").isNotNull(), F.struct("index", "word"))
     return (
         lookup_join(appearances, frequent, "word", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.tokens import words_digest
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import pin, spread, stage
+from tillmark.operators.staging import partition_for_fan_out, pin, spread, stage
 
 MIN_SIMILARITY = 0.5
 
@@ -44,8 +44,7 @@ def nearest_lines(requests: DataFrame, examples: DataFrame) -> DataFrame:
         asked, known = asked.where(could_match_long), known.where(could_match_long)
         matches = matches.unionByName(_match_by_rare_words(asked, known, is_long))
 
-    close = matches.where(F.col("similarity") >= MIN_SIMILARITY)
-    best = top_per_group(close, ["text"], [F.desc("similarity"), "line.line_id"], 1)
+    best = _best(matches.where(F.col("similarity") >= MIN_SIMILARITY), "text")
     keyed = requests.withColumn("text", words_digest(word_set))
     found = best.select("text", "line.*", "similarity")
     return lookup_join(keyed, found, "text", "left").drop("text")
@@ -98,19 +97,41 @@ def _match_by_subsets(asked: DataFrame, known: DataFrame) -> DataFrame:
     return found.select("text", "line", _jaccard(F.col("common")))
 
 
+def _tails(texts: DataFrame) -> DataFrame:
+    """One row per ``word`` that can be the rarest one shared with a match, and its ``tail``.
+
+    The tail is that word and the commoner ones, which is all that such a match can share.
+    """
+    openers = F.slice("shared", F.lit(1), F.size("shared") - _fewest_shared() + 1)
+    return texts.select("*", F.posexplode(openers).alias("index", "word")).withColumn(
+        "tail", F.slice("shared", F.col("index") + 1, F.size("shared"))
+    )
+
+
 def _match_by_rare_words(asked: DataFrame, known: DataFrame, is_long: Column) -> DataFrame:
     """Match the pairs with a long side by prefix filtering (Bayardo, Ma and Srikant, 2007).
 
-    Two texts that are similar enough must share one of their rarer halves of words.
+    Two texts that are similar enough must share one of their rarer halves of words. Texts with the
+    same tail meet their partners once, so a common word pairs a few tails and not all its texts.
     """
-    rare_word = F.explode(F.slice("shared", F.lit(1), F.size("shared") - _fewest_shared() + 1))
     suits = F.when(is_long, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    offered = _tails(known.withColumn("long_request", F.explode(suits)))
     index = (
-        top_per_group(known, ["shared"], ["size", "line.line_id"], 1)
-        .withColumn("long_request", F.explode(suits))
-        .withColumn("word", rare_word)
-        .withColumnsRenamed({"size": "line_size", "shared": "line_words"})
+        top_per_group(offered, ["tail", "long_request"], ["size", "line.line_id"], 1)
+        .select("word", "long_request", "line", "size", "tail")
+        .withColumnsRenamed({"size": "line_size", "tail": "held"})
+    )
+    requests = _tails(asked.withColumn("long_request", is_long))
+    probe = ["word", "long_request", "tail", "size"]
+    probes = partition_for_fan_out(requests.select(*probe).distinct(), *probe)
+    compared = (
+        lookup_join(probes, index, ["word", "long_request"])
+        .where(_jaccard(F.least(F.size("tail"), F.size("held"))) >= MIN_SIMILARITY)
+        .select(*probe, "line", _jaccard(F.size(F.array_intersect("tail", "held"))))
     )
-    probes = asked.withColumn("long_request", is_long).withColumn("word", rare_word)
-    found = lookup_join(probes, index, ["word", "long_request"])
-    return found.select("text", "line", _jaccard(F.size(F.array_intersect("shared", "line_words"))))
+    found = lookup_join(requests, _best(compared, *probe), probe)
+    return found.select("text", "line", "similarity")
+
+
+def _best(matches: DataFrame, *keys: str) -> DataFrame:
+    return top_per_group(matches, keys, [F.desc("similarity"), "line.line_id"], 1)

@@ -16,6 +16,9 @@ from tillmark.session import slice_rows
 
 _SLICE = "_slice"
 
+# Up to this count, Spark's default, the limit of a ranking is applied before the shuffle too.
+LARGEST_TOP = 1000
+
 Order = Sequence[Column | str]
 
 
@@ -68,8 +71,7 @@ def with_random_position(
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first few rows of each group, numbered in ``place``.
 
-    For small counts Spark applies the limit in every task before the shuffle, so a large group
-    sends only its local winners.
+    For a count up to ``LARGEST_TOP``, each task sends on only its local winners of a large group.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -13,6 +13,13 @@ from tillmark.operators.evaluation import PERCENTS
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
 
+_MERGE_GROUPS = 1000
+
+
+def _merge_group() -> Column:
+    """Sketches of the whole input merge in two steps, so no task reads one from every partition."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
 
 def _distinct_sketch(value: Column) -> Column:
     """A sketch of the non-null values. They are hashed first, as it would skip the empty text."""
@@ -28,10 +35,16 @@ def heavy_classes(
     off by less than half of ``error``, so the line is drawn halfway between the two.
     """
     reported, counters = math.ceil(1 / (share - error)), math.ceil(8 / error)
-    top = F.call_function("approx_top_k", F.col(class_col), F.lit(reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(class_col), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
         rows.where(F.col(class_col).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select(class_col, _merge_group())
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))  # Unlike a global aggregate, this has no group without rows.
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias(class_col, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= (share - error / 2) * F.col("total_rows"))
     )
@@ -56,10 +69,13 @@ def ngram_cardinality(examples: DataFrame, longest: int, buckets: int) -> DataFr
     """Per n-gram length: its positions, its distinct n-grams, and their load on the buckets."""
     seen = (
         explode_ngrams(examples, longest)
+        .select("n", "ngram", _merge_group())
+        .groupBy("n", "merge_group")
+        .agg(F.count("*").alias("occurrences"), _distinct_sketch(F.col("ngram")).alias("sketch"))
         .groupBy("n")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.hll_sketch_estimate(_distinct_sketch(F.col("ngram"))).alias("estimated_ngrams"),
+            F.sum("occurrences").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_ngrams"),
         )
     )
     lengths = examples.sparkSession.range(1, longest + 1, numPartitions=1)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import day_of, month_of, posted_late
 from tillmark.functions.draws import uniform
 from tillmark.operators.labeling import with_labeled_line
-from tillmark.operators.ranking import top_per_group
-from tillmark.operators.sampling import capped_rate, class_counts
+from tillmark.operators.ranking import LARGEST_TOP, top_per_group
+from tillmark.operators.sampling import capped_rate, class_counts, sample_fixed
 from tillmark.settings import SamplingSettings
 from tillmark.sources.schemas import PAYMENT_COLUMNS
 from tillmark.sources.tables import with_merchant
@@ -92,8 +92,12 @@ def fixed_sample(feed: DataFrame, workspace: Workspace, count: int, seed: int =
 
     def redraw(batch: DataFrame, batch_id: int) -> None:
         contenders = batch.unionByName(table.read()).distinct()
-        order = [uniform("fixed", seed, "tr_id"), "tr_id"]
-        table.replace(top_per_group(contenders, ["tr_merchant"], order, count), batch_id)
+        if count <= LARGEST_TOP:
+            order = [uniform("fixed", seed, "tr_id"), "tr_id"]
+            drawn = top_per_group(contenders, ["tr_merchant"], order, count)
+        else:
+            drawn = sample_fixed(contenders, "tr_merchant", "tr_id", count, seed)
+        table.replace(drawn, batch_id)
 
     writer = payments.writeStream.foreachBatch(redraw)
     return StreamJob(workspace, "fixed_sample", writer, table.read)
