@@ -115,6 +115,7 @@ def test_a_replayed_change_is_not_applied_twice(spark, tmp_path):
         table.add(small_table(spark, [("a", "x", 1)], COUNTS), ["part_of", "name"], version)
     assert tuples(table.read()) == [("a", "x", 4)]
     assert len(files.list_names(spark, f"{tmp_path}/data")) == 2
+    assert files.list_names(spark, f"{tmp_path}/versions") == ["2", "3"]
 
 
 def test_a_load_that_stopped_is_redone_without_doubling(spark, odd_tables, workspace, monkeypatch):

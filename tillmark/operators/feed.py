@@ -95,8 +95,8 @@ class MonthlyLoader:
         return stored.where(F.col("posted_month").isin(finished))
 
     def _load(self, payments: DataFrame, month: date) -> None:
-        """Write one posting month's payments, and only then record the month as finished."""
-        placed = payments.withColumns(
+        """Write a posting month's payments, each once, and only then record it as finished."""
+        placed = payments.distinct().withColumns(
             {"tr_month": month_of(F.col("tr_date")), "posted_month": F.lit(month)}
         )
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -105,9 +105,9 @@ class MonthlyLoader:
 
 
 def _by_posting_month(feed: DataFrame) -> DataFrame:
-    """Each transaction that has a merchant once, with its ``posted_month``."""
+    """The rows that have a merchant, with their ``posted_month``."""
     posted_month = month_of(F.col("posted_at")).alias("posted_month")
-    return with_merchant(feed).select("tr_id", *PAYMENT_COLUMNS, posted_month).distinct()
+    return with_merchant(feed).select("tr_id", *PAYMENT_COLUMNS, posted_month)
 
 
 def unknown_corrections(corrections: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillmark.functions.tokens import plain_words, squash, trigrams
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import partition_for_fan_out, stage
+from tillmark.operators.staging import partition_for_fan_out, pin, stage
 
 # A name is compared with a text in full once the text has this many of its rarest trigrams.
-_FIRST_HITS = 2
+_FIRST_HITS = 3
 
 
 def _count_contained(pieces: Column, text: Column) -> Column:
@@ -88,7 +88,7 @@ def closest_brand(
     squashed = rows.withColumn("_text", squash(F.col(text_col)))
     text, shared = F.col("_text"), F.col("shared")
     names = stage(_rarest_trigrams_first(merchants))
-    texts = partition_for_fan_out(squashed.select(text).distinct(), "_text")
+    texts = partition_for_fan_out(pin(squashed.select(text).distinct()), "_text")
     probes = texts.select(text, F.explode(trigrams(text)).alias("gram"))
     promising = (
         lookup_join(probes, _index_names(names.frame, min_closeness), "gram")

@@ -123,7 +123,7 @@ def _match_by_rare_words(asked: DataFrame, known: DataFrame, is_long: Column) ->
     )
     requests = _tails(asked.withColumn("long_request", is_long))
     probe = ["word", "long_request", "tail", "size"]
-    probes = partition_for_fan_out(requests.select(*probe).distinct(), *probe)
+    probes = partition_for_fan_out(pin(requests.select(*probe).distinct()), *probe)
     compared = (
         lookup_join(probes, index, ["word", "long_request"])
         .where(_jaccard(F.least(F.size("tail"), F.size("held"))) >= MIN_SIMILARITY)

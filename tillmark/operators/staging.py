@@ -60,7 +60,8 @@ def partition_for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that makes many rows out of each.
 
     Gathering them again by the same keys then needs no shuffle. The number of partitions is fixed
-    because Spark would choose it by the small size before the fan-out.
+    because Spark would choose it by the small size before the fan-out. Rows that were just grouped
+    by the same keys have to be pinned first, or Spark drops this step as redundant.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.cleaning import clean_narrative
-from tillmark.functions.labels import decode_label
 from tillmark.functions.tokens import tokens
 from tillmark.models.experiments import accuracy_by_family, accuracy_by_training_size, tune
 from tillmark.models.naive_bayes import NaiveBayes
-from tillmark.models.serving import fit_classifier, load_classifier, name_merchants
+from tillmark.models.serving import evaluate, fit_classifier, load_classifier, name_merchants
 from tillmark.models.softmax import SoftmaxClassifier
 from tillmark.models.store import Run
 from tillmark.models.word_vectors import WordVectors
-from tillmark.operators.evaluation import class_accuracy, summarize_accuracy
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sampling import frequent_classes
 from tillmark.operators.splitting import split_by_class, train_part, valid_part
@@ -41,12 +39,12 @@ def _with_clean_words(payments: DataFrame) -> DataFrame:
     return payments.withColumn("words", words).drop("tr_description")
 
 
-def _feed_examples(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
-    """The clean narratives of the feed's frequent merchants, labelled with their exact names."""
+def _labeled_narratives(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
+    """The narratives of the feed's frequent merchants, labelled with their exact names."""
     payments = load_payments(spark, data_dir, "tr_merchant", "tr_description", keyed=True)
     classes = frequent_classes(payments, "tr_merchant", threshold)
     kept = lookup_join(spread(payments), classes, "tr_merchant", "left_semi")
-    return _with_clean_words(kept).withColumnRenamed("tr_merchant", "label")
+    return kept.withColumnRenamed("tr_merchant", "label")
 
 
 def train_merchant_classifier(
@@ -85,9 +83,8 @@ def evaluate_classifier(
     """
     examples = training_examples(spark, data_dir).dropna(subset="tr_merchant")
     split = pin(split_by_class(examples, "tr_merchant", "line_id"))
-    scored = fit_classifier(train_part(split), settings).predict(valid_part(split))
-    per_merchant = class_accuracy(scored, "tr_merchant", decode_label(F.col("predicted_label")))
-    summary = summarize_accuracy(per_merchant, "tr_merchant")
+    model = fit_classifier(train_part(split), settings)
+    summary = evaluate(model, valid_part(split), "tr_merchant")
     return summary.withColumnRenamed("row_count", "valid_rows")
 
 
@@ -106,7 +103,8 @@ def fill_missing_merchants(
     settings: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Propose a merchant for each transaction without one, out of those with enough rows."""
-    model = fit_classifier(_feed_examples(spark, data_dir, threshold), settings)
+    examples = _with_clean_words(_labeled_narratives(spark, data_dir, threshold))
+    model = fit_classifier(examples, settings)
     feed = load(spark, data_dir, "card_transactions", "tr_id", "tr_merchant", "tr_description")
     missing = pin(_with_clean_words(feed.where(F.col("tr_merchant").isNull())))
     predicted = model.predict(missing)
@@ -121,8 +119,9 @@ def learning_curve(
     trainer: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Held-out accuracy by training rows per merchant, to find how many rows are enough."""
-    examples = _feed_examples(spark, data_dir, sampling.count_threshold)
-    split = pin(split_by_class(examples, "label", ROW_KEY, sampling))
+    narratives = _labeled_narratives(spark, data_dir, sampling.count_threshold)
+    # Cleaning comes last, so that it runs only on the rows that are drawn or held out.
+    split = _with_clean_words(pin(split_by_class(narratives, "label", ROW_KEY, sampling)))
     return accuracy_by_training_size(split, ROW_KEY, sizes, trainer).select(
         F.col("size").alias("rows_per_merchant"),
         "merchants",

@@ -80,10 +80,16 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         if exists(spark, path):
             raise FileExistsError(path)
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        self._system.mkdirs(self._location)
+        self.spark, self.path = spark, path
+        system, location = _locate(spark, path)
+        system.mkdirs(location)
+
+    def publish_as(self, target: str) -> None:
+        """Give the folder its public name, which must still be free."""
+        publish(self.spark, self.path, target)
+        self.path = target
 
     def remove(self) -> None:
         """Remove the folder and all that is in it; a folder that is already gone is fine."""
-        self._system.delete(self._location, True)
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)

@@ -20,6 +20,8 @@ from tillmark.operators.staging import Staged, stage
 from tillmark.sources import files
 from tillmark.sources.tables import small_table
 
+_LISTING = "partitions.json"
+
 
 class VersionedTable:
     """A table with one writer at a time, optionally partitioned by a column of few values."""
@@ -36,6 +38,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._written: dict[str, files.OwnFolder] = {}
+        self._published: list[files.OwnFolder] = []
 
     def version(self) -> int:
         """The number of the newest change; -1 before the first."""
@@ -70,8 +73,10 @@ class VersionedTable:
             unquote(part.removeprefix("part=")): f"{name}/rows/{part}"
             for part in files.list_names(self.spark, f"{folder.path}/rows")
         }
-        files.write_note(self.spark, f"{folder.path}/draft", json.dumps(after))
-        files.publish(self.spark, f"{folder.path}/draft", f"{self.path}/versions/{version}")
+        listing = files.OwnFolder(self.spark, f"{folder.path}/draft")
+        files.write_note(self.spark, f"{listing.path}/{_LISTING}", json.dumps(after))
+        listing.publish_as(f"{self.path}/versions/{version}")
+        self._published.append(listing)
         self._remove_superseded([*before.values(), *after.values()])
 
     def upsert(
@@ -116,10 +121,12 @@ class VersionedTable:
         version = self.version()
         if version < 0:
             return {}
-        return json.loads(files.read_note(self.spark, f"{self.path}/versions/{version}"))
+        return json.loads(files.read_note(self.spark, f"{self.path}/versions/{version}/{_LISTING}"))
 
     def _remove_superseded(self, in_use: list[str]) -> None:
         """Remove what this object wrote and neither this version nor the one before it needs."""
         needed = {folder.partition("/")[0] for folder in in_use}
         for name in self._written.keys() - needed:
             self._written.pop(name).remove()
+        if len(self._published) > 2:
+            self._published.pop(0).remove()

@@ -24,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_FEWEST_ROWS_PER_CORE = 25_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -69,7 +71,7 @@ def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) ->
     """A stored input table as a stream of several batches, as for a backfill.
 
     A folder of enough files is read where it lies. Otherwise the rows are first copied, unchanged,
-    into that many files in the workspace.
+    into the workspace, with enough files per batch to give every core one if there are many rows.
     """
     spark, schema, folder = workspace.spark, declared(table), table_path(data_dir, table)
     stored = read_table(spark, folder, schema)
@@ -77,7 +79,9 @@ def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) ->
     if file_count < max(batches, 2):
         folder = workspace.path("arrivals", table)
         if not files.is_complete(spark, folder):
-            writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches))
+            per_batch = stored.count() / batches
+            per_core = max(per_batch / spark.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_CORE)
+            writer = stored.write.option("maxRecordsPerFile", math.ceil(min(per_batch, per_core)))
             writer.parquet(folder, mode="overwrite")
         file_count = len(files.list_names(spark, folder))
     return file_stream(spark, folder, schema, math.ceil(file_count / batches))
