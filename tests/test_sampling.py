@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_plausible, limits, local, tuples
@@ -158,6 +159,17 @@ def test_draws_depend_on_the_seed_but_not_on_the_plan(spark):
     assert {row.id for row in reseeded.collect()} != {row[0] for row in first}
 
 
+def test_tasks_that_are_run_again_write_the_same_split(spark, odd_tables, workspace):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is lost")
+
+    split = sampling.split_train_validation(spark, odd_tables.folder)
+    retried = workspace.store(split.mapInArrow(fail_once, split.schema), "retried")
+    assert tuples(retried) == tuples(split)
+
+
 @pytest.mark.parametrize("kind", ["fixed", "rate"])
 def test_export_publishes_exactly_the_drawn_lines(spark, tables, workspace, kind):
     lines = tables.fetch("SELECT line_id, tr_merchant, coalesce(line_text, '') FROM training_lines")

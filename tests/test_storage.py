@@ -1,6 +1,7 @@
 """Schemas, workspaces, and tables that have to survive a stop. All rows are made up."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import local, tuples
 from tillmark.operators.feed import CorrectedTransactions, MonthlyLoader
 from tillmark.plans import corpus, ingestion
+from tillmark.session import shared_folder
 from tillmark.sources import files
 from tillmark.sources.schemas import SchemaError
 from tillmark.sources.tables import ROW_KEY, load, read_table, small_table, table_path, write_table
@@ -51,6 +53,15 @@ def test_ingesting_again_replaces_the_table(spark, odd_tables, empty_tables, tmp
     odd_tables.assert_states(ingestion.INGEST_TRANSACTIONS_SQL, spark.table("transactions"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_has_to_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared"})
+    assert shared_folder(named) == "hdfs:/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_namespace_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace"):
         Workspace(spark, "a`; DROP DATABASE b", str(tmp_path))

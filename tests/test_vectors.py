@@ -67,7 +67,8 @@ def test_labels_in_blocks_give_the_full_softmax(spark):
         model = SoftmaxClassifier.fit(examples, TrainerSettings(dim=32, epochs=1))
         predicted = model.predict(examples).collect()
     chances = _probabilities(model, examples)
-    assert len(predicted) == 250
+    losses = [-np.log(chances[tuple(row.words)][row.label]) for row in predicted]
+    assert model.losses == pytest.approx([np.log(250), sum(losses) / 250], rel=1e-4)
     for row in predicted:
         assert row.predicted_label == row.label
         assert row.probability == pytest.approx(max(chances[tuple(row.words)].values()), rel=1e-4)

@@ -45,14 +45,17 @@ class Shard:
         self.sizes = np.bincount(owners.to_numpy(), minlength=len(lines))
         self.ends = self.sizes.cumsum()
 
-    def loss(self) -> float:
-        """The sum over the lines and their copies of -ln(probability of the line's label)."""
-        total = 0.0
+    def loss_terms(self) -> pa.Table:
+        """A line's loss is its ``log_total`` over the labels less the ``own_logit`` of its label.
+
+        Returns one row with both, summed over the lines and their copies.
+        """
+        log_total = own_logit = 0.0
         for batch in _batches(np.arange(len(self.targets))):
-            logits = self._logits(self._hidden(batch)[0])
-            own = logits[np.arange(len(batch)), self.targets[batch]]
-            total += (np.log(np.exp(logits).sum(axis=1).astype(float)) - own) @ self.copies[batch]
-        return total
+            logits = self._hidden(batch)[0] @ self.outputs.T
+            log_total += _log_totals(logits) @ self.copies[batch]
+            own_logit += logits[np.arange(len(batch)), self.targets[batch]] @ self.copies[batch]
+        return pa.table({"log_total": [log_total], "own_logit": [own_logit]})
 
     def descend(self, epoch: int, learn_features: bool) -> None:
         """One pass of gradient descent in small batches, each line together with its copies.
@@ -89,14 +92,10 @@ class Shard:
         mixing = mixing.reshape(len(batch), len(used))
         return mixing @ self.inputs[used], used, mixing
 
-    def _logits(self, hidden: np.ndarray) -> np.ndarray:
-        logits = hidden @ self.outputs.T
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits
-
     def _errors(self, batch: np.ndarray, hidden: np.ndarray) -> np.ndarray:
         """Per line and label, probability minus truth. Copies add up to one whole error at most."""
-        errors = np.exp(self._logits(hidden).clip(_LOWEST_LOGIT))
+        logits = hidden @ self.outputs.T
+        errors = np.exp((logits - logits.max(axis=1, keepdims=True)).clip(_LOWEST_LOGIT))
         errors /= errors.sum(axis=1, keepdims=True)
         own = np.arange(len(batch)), self.targets[batch]
         errors[own] = 0
@@ -116,23 +115,28 @@ def _label_slopes(errors: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     return capped.T @ (hidden / _squared_lengths(hidden)[:, None])
 
 
+def _log_totals(logits: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's sum of exponentials."""
+    highest = logits.max(axis=1)
+    return highest + np.log(np.exp(logits - highest[:, None]).sum(axis=1).astype(float))
+
+
 def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix).clip(_TINY)
 
 
 def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
-    """Per text: the best of some labels, its ``logit``, and the ``mass`` of all relative to it."""
+    """Per text: the best of some labels, its ``logit``, and the ``log_total`` of them all."""
     texts = texts if len(labels) else texts.slice(0, 0)
     labels = labels.sort_by([("lines", "descending"), ("label", "descending")])
     hidden, outputs = to_matrix(texts["vector"], dim), to_matrix(labels["vector"], dim)
-    best, logit, mass = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
+    best, logit, log_total = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
     for batch in _batches(np.arange(len(texts))):
         logits = hidden[batch] @ outputs.T
-        highest = logits.max(axis=1)
-        best[batch], logit[batch] = logits.argmax(axis=1), highest
-        mass[batch] = np.exp(logits - highest[:, None]).sum(axis=1)
+        best[batch], logit[batch] = logits.argmax(axis=1), logits.max(axis=1)
+        log_total[batch] = _log_totals(logits)
     winners = {name: labels[name].take(best) for name in ("label", "lines")}
-    return pa.table({"id": texts["id"], **winners, "logit": logit, "mass": mass})
+    return pa.table({"id": texts["id"], **winners, "logit": logit, "log_total": log_total})
 
 
 def _batches(lines: np.ndarray) -> list[np.ndarray]:

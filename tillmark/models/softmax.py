@@ -28,7 +28,7 @@ from tillmark.models.store import Run
 from tillmark.models.texts import TEXT, score_each_text
 from tillmark.models.word_vectors import WordVectors
 from tillmark.operators.corpus import distinct_examples, keep_frequent_labels, word_counts
-from tillmark.operators.staging import pin, stage
+from tillmark.operators.staging import Staged, pin, stage
 from tillmark.session import broadcast_bytes
 from tillmark.settings import TrainerSettings
 
@@ -57,8 +57,8 @@ class SoftmaxClassifier:
     ) -> "SoftmaxClassifier":
         """Learn all vectors together from rows with a ``label`` and ``words``.
 
-        If there are more label vectors than may be sent to every task, each shard's softmax, and
-        so the reported loss, runs over just the labels that the shard has.
+        If there are more label vectors than may be sent to every task, a shard learns to tell
+        just its own labels apart. Losses and predictions always take in all labels.
         """
         return _Trainer(examples, settings).train()
 
@@ -79,7 +79,11 @@ class SoftmaxClassifier:
         Features that training never saw are ignored. A text with none left has the zero vector,
         under which all labels are equally likely; ties go to the label with most lines.
         """
-        return score_each_text(rows, self._score)
+        return score_each_text(rows, self._score).drop("log_total")
+
+    def summed_log_total(self, rows: DataFrame) -> float:
+        """The logarithm of the softmax's denominator, summed over rows with ``words``."""
+        return score_each_text(rows, self._score).agg(F.sum("log_total")).first()[0]
 
     def save(self, run: Run) -> None:
         """Store the model under a run."""
@@ -113,20 +117,25 @@ class SoftmaxClassifier:
             .cogroup(by_shard(self.labels.withColumn("shard", F.explode(label_tiles)), tiles))
             .applyInArrow(
                 lambda some_texts, some_labels: best_of_block(some_texts, some_labels, dim),
-                "id binary, label string, lines bigint, logit double, mass double",
+                "id binary, label string, lines bigint, logit double, log_total double",
             )
         )
-        ranked = F.sort_array(F.collect_list(F.struct("logit", "lines", "label", "mass")), False)
-        best = F.col("blocks")[0]
-        mass = F.aggregate(
-            "blocks",
+        outcome = F.struct("logit", "lines", "label", "log_total")
+        best = F.array_max("blocks")
+        total_over_best = F.aggregate(
+            F.sort_array("blocks"),
             F.lit(0.0),
-            lambda total, block: total + block["mass"] * F.exp(block["logit"] - best["logit"]),
+            lambda total, block: total + F.exp(block["log_total"] - best["logit"]),
         )
         return (
             bests.groupBy(F.col("id").alias(TEXT))
-            .agg(ranked.alias("blocks"))
-            .select(TEXT, best["label"].alias("predicted_label"), (1 / mass).alias("probability"))
+            .agg(F.collect_list(outcome).alias("blocks"))
+            .select(
+                TEXT,
+                best["label"].alias("predicted_label"),
+                (1 / total_over_best).alias("probability"),
+                (best["logit"] + F.log(total_over_best)).alias("log_total"),
+            )
         )
 
 
@@ -157,9 +166,10 @@ class _Trainer:
         self, examples: DataFrame, settings: TrainerSettings, given: DataFrame | None = None
     ) -> None:
         self.examples, self.settings, self.given = examples, settings, given
+        self.kept = keep_frequent_labels(examples, settings.min_label_count)
         self.label_id = settings.buckets + F.shiftrightunsigned(F.xxhash64("label"), 2)
         staged = stage(
-            distinct_examples(keep_frequent_labels(examples, settings.min_label_count)).select(
+            distinct_examples(self.kept).select(
                 F.xxhash64(F.lit(settings.seed), "label", "words").alias("draw"),
                 "label",
                 "copies",
@@ -171,37 +181,49 @@ class _Trainer:
         self.line_count = staged.metrics["lines"] or 0
         self.shards = count_shards(examples.sparkSession, staged.metrics["entries"] or 0)
         self.labels = stage(staged.frame.groupBy("label").agg(F.sum("copies").alias("lines")))
+        self.labels_fit = self.labels.rows <= _labels_per_task(examples.sparkSession, settings.dim)
         self.lines = staged.frame.withColumns(
             {"shard": shard_of(self.shards, "draw"), "target": self.label_id}
         ).drop("label")
 
     def train(self) -> SoftmaxClassifier:
         """Run all passes. A pass first measures the loss that the pass before left."""
-        settings, dim = self.settings, self.settings.dim
         first_features = self._first_features()
-        sent = self._first_labels().unionByName(first_features)
-        losses = []
-        for epoch in range(settings.epochs):
-            loss, versions = self._pass(sent, epoch)
-            losses.append(loss)
-            sent = share_means(versions, dim, self.shards)
+        sent, model, losses = self._first_labels().unionByName(first_features), None, []
+        for epoch in range(self.settings.epochs):
+            outcome = self._pass(sent, epoch)
+            losses.append(self._mean_loss(outcome, model))
+            versions = outcome.frame.dropna(subset="id").select("shard", "id", "weight", "vector")
+            sent = share_means(versions, self.settings.dim, self.shards)
             if self.given is not None:
                 sent = sent.unionByName(first_features)
-        losses.append(self._pass(sent, epoch=None)[0])
-
+            model = self._model(versions)
+        losses.append(self._mean_loss(self._pass(sent, epoch=None), model))
+        return replace(model, losses=losses)
+
+    def _mean_loss(self, outcome: Staged, model: SoftmaxClassifier | None) -> float:
+        """The loss of the model that a pass started from; before the first, all logits are 0."""
+        if model is None:
+            return math.log(max(self.labels.rows, 1))
+        log_total = outcome.metrics["log_total"]
+        if not self.labels_fit:
+            log_total = model.summed_log_total(self.kept)
+        return (log_total - outcome.metrics["own_logit"]) / self.line_count if outcome.rows else 0.0
+
+    def _model(self, versions: DataFrame) -> SoftmaxClassifier:
+        """The model that the shards' versions of the vectors average to."""
+        settings, dim = self.settings, self.settings.dim
         is_label = F.col("id") >= settings.buckets
         outputs = merge_means(versions.where(is_label), dim, self.shards)
         labels = self.labels.frame.join(outputs, self.label_id == F.col("id")).drop("id", "weight")
         features = self.given
         if features is None:
             features = merge_means(versions.where(~is_label), dim, self.shards).drop("weight")
-        return SoftmaxClassifier(
-            settings, features, labels, self.line_count, self.labels.rows, losses
-        )
+        return SoftmaxClassifier(settings, features, labels, self.line_count, self.labels.rows, [])
 
     def _first_labels(self) -> DataFrame:
         """A zero vector for each shard and each label that competes in it."""
-        if self.labels.rows <= _labels_per_task(self.lines.sparkSession, self.settings.dim):
+        if self.labels_fit:
             every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard")
             needs = self.labels.frame.select(every_shard, self.label_id.alias("id"))
         else:
@@ -220,28 +242,27 @@ class _Trainer:
         start = random_vector(F.col("id"), settings.dim, settings.seed)
         return needs.withColumn("vector", start)
 
-    def _pass(self, sent: DataFrame, epoch: int | None) -> tuple[float, DataFrame]:
-        """The mean loss under the vectors sent and, given an epoch, each shard's improved ones."""
+    def _pass(self, sent: DataFrame, epoch: int | None) -> Staged:
+        """The loss terms of the vectors sent and, given an epoch, each shard's improved ones."""
         settings, learn_features = self.settings, self.given is None
 
         def improve(key: tuple[pa.Scalar], lines: pa.Table, received: pa.Table) -> pa.Table:
             shard = Shard(lines, received, settings)
-            loss = pa.table({"loss": [shard.loss()]})
+            loss = shard.loss_terms()
             if epoch is not None:
                 shard.descend(epoch, learn_features)
             versions = shard.versions(with_features=learn_features and epoch is not None)
             rows = pa.concat_tables([versions, loss], promote_options="default")
             return rows.append_column("shard", pa.repeat(key[0], len(rows)))
 
-        schema = "id bigint, weight double, vector binary, loss double, shard int"
-        outcome = stage(
+        schema = "id bigint, weight double, vector binary, log_total double, own_logit double"
+        return stage(
             by_shard(self.lines, self.shards)
             .cogroup(by_shard(sent, self.shards))
-            .applyInArrow(improve, schema),
-            loss=F.sum("loss"),
+            .applyInArrow(improve, f"{schema}, shard int"),
+            log_total=F.sum("log_total"),
+            own_logit=F.sum("own_logit"),
         )
-        loss = outcome.metrics["loss"] / self.line_count if self.line_count else 0.0
-        return loss, outcome.frame.dropna(subset="id").drop("loss")
 
 
 def _labels_per_task(spark: SparkSession, dim: int) -> int:
