@@ -39,6 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Results must not depend on the zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -63,7 +64,7 @@ def tables(request: pytest.FixtureRequest, odd_tables: Tables) -> Tables:
 
 @pytest.fixture
 def learnable_tables(request: pytest.FixtureRequest) -> Tables:
-    """Tables with enough lines per merchant to judge a model by its accuracy."""
+    """Tables with enough lines per merchant for a model's accuracy to mean something."""
     chosen = [name for name in request.config.getoption("tables", None) or [] if name != BUILT]
     return _supplied(chosen[0] if chosen else "sf0.01")
 

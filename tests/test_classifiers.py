@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
-from tests.helpers import limits, plan_of, tuples
+from tests.helpers import limits, plan_of, tuples, write_tables
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.serving import FAMILIES, fit_classifier, load_classifier, name_merchants
 from tillmark.models.store import Run
@@ -106,6 +107,19 @@ def test_half_a_model_never_loads_and_other_runs_stay(spark, workspace):
         model_run(spark, workspace, "../kept")
 
 
+def test_a_named_run_is_served_as_saved_and_never_trained(spark, workspace, tmp_path):
+    requests = [(1, datetime(2024, 1, 1), "#7")]
+    folder = write_tables(tmp_path, {"narrative_requests": requests}).folder
+    with pytest.raises(FileNotFoundError):
+        classification.predict_merchants(spark, folder, workspace, "named")
+
+    examples = small_table(spark, [("rare", ["7"])] + [("common", ["SHOP"])] * 2, EXAMPLES)
+    NaiveBayes.fit(examples.union(examples)).save(model_run(spark, workspace, "named"))
+    for clean, merchant in ((False, "common"), (True, "rare")):
+        named = classification.predict_merchants(spark, folder, workspace, "named", clean)
+        assert tuples(named) == [(1, merchant)]
+
+
 def test_the_trained_classifier_fits_its_lines(spark, tables):
     lines = {row[0]: row[1:] for row in tables.fetch(f"SELECT * FROM {sql.EXAMPLES}")}
     sizes = Counter(label for label, _ in lines.values())

@@ -47,9 +47,10 @@ def squash(text: Column) -> Column:
 
 
 def consonants(text: Column) -> Column:
-    """The text without ASCII vowels and punctuation, and with ASCII consonants in lower case."""
+    """The text without its ASCII vowels, digits and punctuation, and in lower case."""
     kept = re.sub("[aeiou]", "", string.ascii_lowercase)
-    return F.translate(text, kept.upper() + "aeiouAEIOU" + string.punctuation, kept)
+    dropped = "aeiouAEIOU" + string.digits + string.punctuation
+    return F.translate(text, kept.upper() + dropped, kept)
 
 
 def substrings(text: Column, length: int) -> Column:

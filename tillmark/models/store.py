@@ -1,6 +1,7 @@
 """Saved models: one folder per run id, with the model's tables and a note that describes it."""
 
 import json
+import logging
 import re
 import uuid
 from typing import Any
@@ -12,6 +13,8 @@ from tillmark.session import run_together
 from tillmark.sources import files
 from tillmark.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """An id that no other run has."""
@@ -47,10 +50,7 @@ class Run:
         )
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         self.record("model", {"family": family, "facts": facts, "tables": schemas})
-
-    def has_model(self) -> bool:
-        """Whether a model was saved here completely."""
-        return bool(self.recorded("model"))
+        log.info("%s model saved in %s", family, self.path)
 
     def family(self) -> str:
         """The kind of model saved here."""

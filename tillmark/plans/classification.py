@@ -1,6 +1,7 @@
 """Jobs that train, save, apply and compare merchant classifiers.
 
-Models are saved below ``models`` in the workspace, under the given run id or a fresh one.
+Models are saved below ``models`` in the workspace, under the given run id or a fresh one. Jobs
+that predict load the model of the given run id; only without one do they train a model first.
 """
 
 from collections.abc import Sequence
@@ -23,14 +24,16 @@ from tillmark.operators.sampling import frequent_classes
 from tillmark.operators.splitting import split_by_class, train_part, valid_part
 from tillmark.operators.staging import pin, spread
 from tillmark.plans import sql
-from tillmark.plans.inputs import model_run, training_examples
+from tillmark.plans.inputs import model_run, run_to_serve, training_examples
 from tillmark.settings import SamplingSettings, TrainerSettings
 from tillmark.sources.tables import ROW_KEY, load, load_payments, small_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
-def _name_requests(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+def _name_requests(spark: SparkSession, data_dir: str, run: Run, clean: bool) -> DataFrame:
     requests = load(spark, data_dir, "narrative_requests", "request_id", "input_text")
+    if clean:
+        requests = pin(requests.withColumn("input_text", clean_narrative(F.col("input_text"))))
     return name_merchants(load_classifier(run), requests, "input_text")
 
 
@@ -54,7 +57,7 @@ def train_merchant_classifier(
     run_id: str | None = None,
     settings: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
-    """Train and save the default classifier; return what the reloaded model says of each line."""
+    """Train and save a classifier; return what the reloaded model says of each line."""
     run = model_run(spark, workspace, run_id)
     examples = training_examples(spark, data_dir)
     fit_classifier(examples, settings).save(run)
@@ -66,12 +69,14 @@ def predict_merchants(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
-    """Name a merchant for every request with a saved model, training one first if there is none."""
-    run = model_run(spark, workspace, run_id)
-    if not run.has_model():
-        fit_classifier(training_examples(spark, data_dir)).save(run)
-    return _name_requests(spark, data_dir, run).select("request_id", "predicted_merchant")
+    """Name a merchant for every request with a saved classifier of any family.
+
+    Requests are taken as they are. Set ``clean`` if they are raw and the model learned clean text.
+    """
+    run = run_to_serve(spark, data_dir, workspace, run_id, TrainerSettings.family)
+    return _name_requests(spark, data_dir, run, clean).select("request_id", "predicted_merchant")
 
 
 def evaluate_classifier(
@@ -139,6 +144,7 @@ def tune_classifier(
     run_id: str | None = None,
     word_ngrams: Sequence[int] = (1, 2, 5),
     min_counts: Sequence[int] = (1, 5),
+    family: str = TrainerSettings.family,
 ) -> DataFrame:
     """Try a grid of settings on one split, and save the best model under ``run_id``.
 
@@ -148,7 +154,7 @@ def tune_classifier(
     location = workspace.path("models")
     split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
     grid = product(sorted(word_ngrams), sorted(min_counts))
-    choices = [TrainerSettings(word_ngrams=n, min_count=fewest) for n, fewest in grid]
+    choices = [TrainerSettings(family, word_ngrams=n, min_count=fewest) for n, fewest in grid]
     best, trials = tune(split, choices, location)
 
     run = model_run(spark, workspace, run_id)
@@ -203,12 +209,11 @@ def predict_naive_bayes(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
-    """Each request's best label and log score under naive Bayes, trained first if not yet saved."""
-    run = model_run(spark, workspace, run_id)
-    if not run.has_model():
-        NaiveBayes.fit(training_examples(spark, data_dir)).save(run)
-    named = _name_requests(spark, data_dir, run)
+    """Each request's best label and log score under a saved naive Bayes model."""
+    run = run_to_serve(spark, data_dir, workspace, run_id, NaiveBayes.FAMILY)
+    named = _name_requests(spark, data_dir, run, clean)
     return named.select("request_id", "predicted_label", "predicted_merchant", "score")
 
 
@@ -290,10 +295,9 @@ def predict_ngram_softmax(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
-    """Each request's merchant and probability under the n-gram softmax, trained if not saved."""
-    run = model_run(spark, workspace, run_id)
-    if not run.has_model():
-        SoftmaxClassifier.fit(training_examples(spark, data_dir)).save(run)
-    named = _name_requests(spark, data_dir, run)
+    """Each request's merchant and its probability under a saved n-gram softmax."""
+    run = run_to_serve(spark, data_dir, workspace, run_id, SoftmaxClassifier.FAMILY)
+    named = _name_requests(spark, data_dir, run, clean)
     return named.select("request_id", "predicted_merchant", "probability")

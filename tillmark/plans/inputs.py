@@ -5,19 +5,31 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.labels import decode_label
 from tillmark.functions.tokens import tokens
+from tillmark.models.serving import fit_classifier
 from tillmark.models.store import Run, new_run_id
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy
 from tillmark.operators.sampling import class_counts
+from tillmark.settings import TrainerSettings
 from tillmark.sources.tables import load, load_payments
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
 def model_run(spark: SparkSession, workspace: Workspace | None, run_id: str | None) -> Run:
-    """The run of that id in the workspace; either is made up afresh if it is not given."""
+    """The run of that id in the workspace; either is a fresh one if it is not given."""
     return Run(spark, (workspace or FreshWorkspace(spark)).path("models"), run_id or new_run_id())
 
 
+def run_to_serve(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str | None, family: str
+) -> Run:
+    """The run of that id or, without an id, a new one with a classifier of the training lines."""
+    run = model_run(spark, workspace, run_id)
+    if run_id is None:
+        fit_classifier(training_examples(spark, data_dir), TrainerSettings(family=family)).save(run)
+    return run
+
+
 def merchant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant of the feed with its ``row_count``, repeated rows included."""
     return class_counts(load_payments(spark, data_dir, "tr_merchant"), "tr_merchant")

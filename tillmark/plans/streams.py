@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.models.naive_bayes import NaiveBayes, label_totals, word_rows
 from tillmark.plans import sql
 from tillmark.plans.classification import PREDICT_NAIVE_BAYES_SQL
-from tillmark.plans.inputs import model_run, training_examples
+from tillmark.plans.inputs import run_to_serve
 from tillmark.plans.labels import LABEL_TRANSACTIONS_SQL
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 from tillmark.streaming import feed, models
@@ -102,11 +102,9 @@ def stream_predict_merchants(
     workspace: Workspace | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Score requests as they arrive with a saved model; naive Bayes is fitted if there is none."""
+    """Score arriving requests with a saved model; without a run id, fit naive Bayes first."""
     workspace = workspace or FreshWorkspace(spark)
-    run = model_run(spark, workspace, run_id)
-    if not run.has_model():
-        NaiveBayes.fit(training_examples(spark, data_dir)).save(run)
+    run = run_to_serve(spark, data_dir, workspace, run_id, NaiveBayes.FAMILY)
     requests = replay(workspace, data_dir, "narrative_requests")
     return models.predict(requests, workspace, run).catch_up()
 

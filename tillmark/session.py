@@ -20,6 +20,8 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training passes and micro-batches repeat more generated code than the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
