@@ -172,16 +172,20 @@ def prune_rare(examples: DataFrame, key: str, min_count: int, min_label_count: i
     Returns ``key``, ``label``, the remaining ``words`` and the number of ``dropped_words``.
     """
     frequent = word_counts(examples).where(F.col("occurrences") >= min_count)
-    lines = partition_for_fan_out(keep_frequent_labels(examples, min_label_count), key)
-    appearances = lines.select(key, "label", F.posexplode_outer("words").alias("index", "word"))
-    kept = F.when(F.col("occurrences").isNotNull(), F.struct("index", "word"))
+    lines = keep_frequent_labels(examples, min_label_count)
+    appearances = lines.select(key, F.explode("words").alias("word"))
+    rare = (
+        lookup_join(appearances, frequent.select("word"), "word", "left_anti")
+        .groupBy(key)
+        .agg(F.collect_set("word").alias("rare"))
+    )
+    without_rare = F.filter("words", lambda word: ~F.array_contains("rare", word))
+    kept = F.when(F.isnull("rare"), F.col("words")).otherwise(without_rare)
     return (
-        lookup_join(appearances, frequent, "word", "left")
-        .groupBy(key, "label")
-        .agg(
-            F.sort_array(F.collect_list(kept))["word"].alias("words"),
-            (F.count("word") - F.count("occurrences")).cast("int").alias("dropped_words"),
-        )
+        lookup_join(lines, rare, key, "left")
+        .select(key, "label", kept.alias("words"), F.size("words").alias("all_words"))
+        .withColumn("dropped_words", F.col("all_words") - F.size("words"))
+        .drop("all_words")
     )
 
 

@@ -91,7 +91,7 @@ def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
     in_reach = Window.partitionBy("card_id").orderBy("at").rangeBetween(Window.currentRow, span)
     partner = F.struct(F.col("tr_merchant").alias("partner"), F.col("at").alias("partner_at"))
     return (
-        visits.repartition("card_id")
+        partition_for_fan_out(visits, "card_id")
         .distinct()
         .withColumn("partners", F.collect_list(partner).over(in_reach))
         .select("card_id", "at", F.col("tr_merchant").alias("merchant"), F.inline("partners"))
