@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,11 +84,12 @@ def _plain_patterns() -> dict[str, str]:
 
 
 SCRUBS = _plain_patterns()
+PRICE = re.compile(r"((\d+\.)*\d+,\d+|\d+\.\d+)[/\s]*(gbp|%)", re.ASCII)
 
 
 def _clean_in_python(text: str) -> str:
     text = re.sub(SCRUBS["scrub_datetimes"], " ", text, flags=re.IGNORECASE)
-    text = re.sub(r"((\d+\.)*\d+,\d+|\d+\.\d+)[/\s]*(gbp|%)", "", text, flags=re.ASCII)
+    text = PRICE.sub("", text)
     text = re.sub("[^a-zA-Z0-9]+", " ", re.sub("[()]", "", text).replace("&", " and "))
     return re.sub(" xx+ ", " ", text).strip()
 
@@ -120,10 +122,17 @@ def test_cleaning_equals_the_steps_one_by_one(spark, jumbles):
     assert [text for text in jumbles if cleaned[text] != _clean_in_python(text)] == []
 
 
+def test_prices_equal_the_plain_rule_on_every_short_text(spark):
+    texts = ["".join(chars) + "%" for chars in product("9.,% ", repeat=7)]
+    stripped = _applied(spark, cleaning.strip_prices, texts)
+    assert [text for text in texts if stripped[text] != PRICE.sub("", text)] == []
+
+
 def test_very_long_texts_are_cleaned_whole(spark):
     wanted = {
         "A" + " " * 200_000 + "B 10:30": "A B",
         "7" * 200_000 + " END": "7" * 200_000 + " END",
+        "9." * 200_000 + "9 gbp": " ".join("9" * 199_999),
         "SHOP 1 May 2021 " * 10_000: " ".join(["SHOP"] * 10_000),
     }
     assert _applied(spark, cleaning.clean_narrative, wanted) == wanted

@@ -48,6 +48,13 @@ def test_mixtures_equal_a_matrix_product(spark, any_scale):
     assert np.allclose(found, known @ matrix / known.sum(axis=1, keepdims=True), atol=1e-5)
 
 
+def test_every_word_and_run_of_a_text_is_a_feature(spark):
+    lengths = (0, 1, 4, 100_000)
+    texts = small_table(spark, [("a", list(map(str, range(n)))) for n in lengths], EXAMPLES)
+    counted = texts.select(F.size(feature_ids(F.col("words"), TrainerSettings())))
+    assert sorted(tuples(counted)) == [(sum(max(n - k, 0) for k in range(5)),) for n in lengths]
+
+
 def test_sharded_training_reports_the_true_loss(spark):
     lines = [(f"shop {n % 4}", [f"NAME{n % 4}", f"TOWN{n % 7}", str(n)]) for n in range(80)]
     lines += [("shop 0", ["NAME0"])] * 60 + [("shop 1", [])]

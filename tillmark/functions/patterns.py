@@ -75,7 +75,10 @@ DATE_OR_TIME = (
 )
 
 # An amount with decimals, then "gbp" or "%". Case matters; digits and white space are ASCII.
-PRICE = r"\d(?<!\d\d)\d*+(?:(?:\.\d++)*+,\d++|\.\d++)[/\s]*+(?:gbp|%)"
+# It starts at the first digit of a number, and with a decimal comma at the first of its groups.
+_REST_WITH_COMMA = r"(?<!\d\.\d)\d*+(?:\.\d++)*+,\d++"
+_REST_WITH_POINT = r"\d*+\.\d++"
+PRICE = rf"\d(?<!\d\d)(?:{_REST_WITH_COMMA}|{_REST_WITH_POINT})[/\s]*+(?:gbp|%)"
 
 # A run of anything but ASCII letters and digits. On Java 17 the same class written as
 # [^a-zA-Z0-9] is about ten times slower once several tasks of an executor use it.

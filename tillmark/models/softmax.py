@@ -145,9 +145,13 @@ def feature_ids(words: Column, settings: TrainerSettings) -> Column:
     def bucket(feature: Column) -> Column:
         return hash_bucket(feature, settings.buckets).cast("bigint")
 
+    def run_at(start: Column, n: int) -> Column:
+        # Within a lambda, ``slice`` would copy the whole array for every run.
+        return F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(n)))
+
     def runs(n: int) -> Column:
         starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(0)))
-        return F.transform(starts, lambda _, i: bucket(F.array_join(F.slice(words, i + 1, n), " ")))
+        return F.transform(starts, lambda _, start: bucket(run_at(start, n)))
 
     def subwords(word: Column) -> Column:
         pieces = char_ngrams(word, settings.min_char_ngram, settings.max_char_ngram)
