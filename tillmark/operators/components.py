@@ -1,6 +1,6 @@
 """Connected components by repeated contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from itertools import count
 
 import pandas as pd
@@ -13,7 +13,7 @@ from tillmark.session import slice_rows
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Group the names that chains of undirected links ``(a, b)`` join.
+    """Group the names that chains of undirected links ``(a, b)`` join. Any plain type is a name.
 
     Returns each linked ``name`` with ``group_name``, the smallest name of its group, and
     ``group_size``. In each pass every name merges into the neighbour with the lowest hash, which
@@ -29,8 +29,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         merges.append(leaders)
         remaining = stage(_tidy(_rename(_rename(remaining.frame, "a", leaders), "b", leaders)))
 
-    rest = remaining.frame.coalesce(1).mapInPandas(_union_find, "name string, leader string")
-    members = pin(rest)
+    returns = remaining.frame.toDF("name", "leader").schema
+    members = pin(remaining.frame.coalesce(1).mapInPandas(_union_find, returns))
     for leaders in reversed(merges):
         members = pin(_rename(leaders, "leader", members))
     groups = members.groupBy("leader").agg(
@@ -63,9 +63,9 @@ def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(name: str) -> str:
+    def root(name: Hashable) -> Hashable:
         while parents.setdefault(name, name) != name:
             parents[name] = parents[parents[name]]
             name = parents[name]

@@ -35,7 +35,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Staged:
+def stage(rows: DataFrame, /, **metrics: Column) -> Staged:
     """Checkpoint rows and, in the same pass, count them, weigh them and compute ``metrics``."""
     row_bytes = sum(
         (_value_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(_ROW_BYTES)
