@@ -38,6 +38,15 @@ def test_lookup_join_equals_a_plain_join(any_scale, skewed, lookup, how):
     assert tuples(joined) == tuples(skewed.join(lookup, "key", how).select(*joined.columns))
 
 
+def test_known_counts_spread_a_hot_key_without_a_look_at_the_rows(spark, skewed):
+    sizes = stage(skewed.groupBy("key").count())
+    with limits(spark, broadcast_bytes=0, slice_rows=20):
+        unreadable = skewed.where("raise_error('computed too early') IS NULL")
+        assert "_salt" in plan_of(lookup_join(unreadable, sizes, "key", key_counts=F.col("count")))
+        joined = lookup_join(skewed, sizes, "key", key_counts=F.col("count"))
+        assert tuples(joined) == tuples(skewed.join(sizes.frame, "key").select(*joined.columns))
+
+
 def test_lookup_join_can_take_null_as_a_key(any_scale, skewed, lookup):
     joined = lookup_join(skewed, lookup, "key", null_safe=True).where("key IS NULL")
     assert tuples(joined.select("value")) == [(4,)] * 60

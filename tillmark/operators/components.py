@@ -36,7 +36,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("name").alias("group_name"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, "leader").drop("leader")
+    return lookup_join(members, groups, "leader", key_counts=F.col("group_size")).drop("leader")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Join many rows, however skewed, to a lookup table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tillmark.operators.staging import Staged, stage
 from tillmark.session import shuffle_partitions, slice_rows
 
+UNIQUE = "unique"
+
 _MOST_HOT_KEYS = 10_000
 
 # How many of a slice's rows are looked at to tell whether a key is hot.
@@ -24,12 +27,28 @@ def hot_key_pieces(spark: SparkSession, row_count: Column) -> Column:
     return F.when(row_count > slice_rows(spark), pieces).otherwise(1)
 
 
+def estimate_counts(
+    rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """About how many rows the frequent keys have, as ``count``, from a sample.
+
+    If the keyed rows are what ``expand`` makes of ``rows``, only the sample is expanded.
+    """
+    share = min(1.0, _PROBES_PER_SLICE / slice_rows(rows.sparkSession))
+    if expand:
+        probes = expand(rows.sample(share, seed=0))
+    else:
+        probes = rows.select(*keys).sample(share, seed=0)
+    return probes.groupBy(*keys).agg((F.count("*") / share).alias("count"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Staged,
     keys: str | Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    key_counts: DataFrame | Column | Literal["unique"] | None = None,
 ) -> DataFrame:
     """Join on equal keys, where a few keys may hold most of ``rows``.
 
@@ -37,13 +56,20 @@ def lookup_join(
     not shuffled at all. If not, both sides are shuffled, with the frequent keys salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null is
     a key like any other.
+
+    Looking for frequent keys computes ``rows`` a second time. ``key_counts`` saves that: a table of
+    keys with their ``count`` in ``rows``, a column of the lookup that holds it, or ``UNIQUE`` if no
+    key is repeated. Counts decide how rows are spread, never the join's result.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     staged = lookup if isinstance(lookup, Staged) else stage(lookup)
     if staged.is_small:
         return _join(rows, F.broadcast(staged.frame), keys, how, null_safe)
-    hot = _hot_keys(rows, keys)
-    if not hot.rows:
+    if key_counts is None:
+        key_counts = estimate_counts(rows, keys)
+    elif isinstance(key_counts, Column):
+        key_counts = staged.frame.select(*keys, key_counts.alias("count"))
+    if key_counts == UNIQUE or not (hot := _hot_keys(key_counts, keys)).rows:
         return _join(rows, staged.frame.hint("merge"), keys, how, null_safe)
 
     # The salt follows from the input partition, so it separates even identical rows, and it is
@@ -65,21 +91,18 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> Staged:
+def _hot_keys(key_counts: DataFrame, keys: list[str]) -> Staged:
     """The hash of each frequent key, and the number of salts it needs.
 
-    Frequencies are estimated, which can change how rows are spread but never the join's result.
     Beyond the ``_MOST_HOT_KEYS`` largest, a key has too small a share of the rows to hold up the
     join, so this table is always small enough to broadcast.
     """
-    share = min(1.0, _PROBES_PER_SLICE / slice_rows(rows.sparkSession))
+    spark = key_counts.sparkSession
     return stage(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(share, seed=0)
-        .groupBy("_key_hash")
-        .count()
-        .withColumn("_salts", hot_key_pieces(rows.sparkSession, F.col("count") / share))
-        .where(F.col("_salts") > 1)
+        key_counts.where(F.col("count") > slice_rows(spark))
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.max("count").alias("count"))
+        .withColumn("_salts", hot_key_pieces(spark, F.col("count")))
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MOST_HOT_KEYS)
     )
