@@ -37,8 +37,8 @@ def read_table(
     rows = spark.read.format(fmt).load(path)
     if schema is not None:
         check_schema(rows.schema, schema, path)
-    columns = schema.names if schema is not None else rows.columns
-    if not keyed or ROW_KEY in columns:
+    columns = schema.names if schema is not None else ["*"]
+    if not keyed or ROW_KEY in (schema or rows.schema).names:
         return rows.select(*columns)
     if fmt == "parquet":
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
