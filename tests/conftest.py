@@ -1,13 +1,12 @@
 """The Spark session and the folders of tables that tests run on."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
-from tests.helpers import Tables, limits, write_tables
+from tests.helpers import Tables, limits, supplied_folder, write_tables
 from tillmark.session import build_session
 from tillmark.sources.workspace import FreshWorkspace
 
@@ -70,7 +69,7 @@ def learnable_tables(request: pytest.FixtureRequest) -> Tables:
 
 
 def _supplied(name: str) -> Tables:
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+    return Tables(supplied_folder(name))
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Build small tables, and compare Spark results with SQL and with statistical bounds."""
 
 import io
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -42,6 +43,13 @@ class Tables:
             assert row == wanted_row or list(row) == list(map(_close_to, wanted_row))
 
 
+def supplied_folder(name: str) -> str:
+    """A folder of tables below the one that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def write_file(path: Path | str, table: str, rows: Iterable[tuple]) -> None:
     """One Parquet file with rows of an input table."""
     named = [dict(zip(TABLES[table].names, row, strict=True)) for row in rows]
@@ -73,11 +81,14 @@ def local(path: str) -> Path:
 
 
 @contextmanager
-def limits(spark: SparkSession, broadcast_bytes: int, slice_rows: int) -> Iterator[None]:
-    """Lower the sizes from which tables are shuffled and groups are split."""
+def limits(
+    spark: SparkSession, broadcast_bytes: int, slice_rows: int, batch_rows: int = 10_000
+) -> Iterator[None]:
+    """Lower the sizes from which tables are shuffled, groups are split and batches are cut."""
     lowered = {
         BROADCAST_BYTES: broadcast_bytes,
         SLICE_ROWS: slice_rows,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
