@@ -5,11 +5,13 @@ import dataclasses
 import inspect
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from tillmark.jobs import JOBS, Job
 from tillmark.session import build_session
+from tillmark.sources import files
 from tillmark.sources.workspace import Workspace
 
 # Parameters that have a command-line option of their own, and so cannot be given with --set.
@@ -52,7 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillmark").setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.home:
-        arguments["workspace"] = Workspace(spark, options.namespace, options.home)
+        own_name = uuid.uuid5(uuid.NAMESPACE_URL, files.qualified(spark, options.home)).hex[:12]
+        namespace = options.namespace or f"tillmark_{own_name}"
+        arguments["workspace"] = Workspace(spark, namespace, options.home, options.format)
     if options.run_id:
         arguments["run_id"] = options.run_id
     result = job(spark, options.data, **arguments)
@@ -84,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--home", help="the folder for what the job stores (default: a fresh one)")
-    parser.add_argument("--namespace", default="tillmark", help="the namespace of --home's tables")
+    parser.add_argument("--namespace", help="the namespace of --home's tables (default: its own)")
+    parser.add_argument("--format", default="parquet", help="the format of --home's tables")
     parser.add_argument("--run-id", help="the id that a model is saved under or loaded from")
     parser.add_argument("--output", help="a new folder to write the result to, as Parquet")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")

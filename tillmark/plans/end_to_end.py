@@ -20,6 +20,5 @@ def classify_end_to_end(
     """Go from the raw feed to a saved model; return each merchant's rows and held-out accuracy."""
     workspace = workspace or FreshWorkspace(spark)
     source = table_path(data_dir, "card_transactions")
-    run_id = run_id or new_run_id()
-    outcome = run_all(spark, source, workspace.namespace, workspace.home, run_id, sampling, trainer)
-    return outcome.per_merchant
+    place = workspace.namespace, workspace.home, run_id or new_run_id()
+    return run_all(spark, source, *place, sampling, trainer, workspace.fmt).per_merchant

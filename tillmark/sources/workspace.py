@@ -1,5 +1,6 @@
 """A workspace: a namespace in the catalog and a home folder that holds its tables' files."""
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,10 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class TableConflictError(ValueError):
+    """The catalog has a table of the wanted name that is not the wanted table."""
+
+
 class Workspace:
     """Where jobs store what they make. Nothing is created until something is stored."""
 
@@ -43,22 +48,47 @@ class Workspace:
         """Overwrite a folder of the workspace and return its rows as read back."""
         return write_table(rows, self.path(folder), self.fmt, partition_by)
 
-    def register(self, name: str, schema: StructType, path: str | None = None) -> None:
-        """Put a table over ``path``, or the workspace's folder ``name``, unless it exists."""
+    def register(
+        self, name: str, schema: StructType, path: str | None = None, fmt: str | None = None
+    ) -> DataFrame:
+        """Put a table over ``path``, or the workspace's folder ``name``, and read it by name."""
+        self.check_table(name, schema, path, fmt)
         self.activate()
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         location = _sql_string(files.qualified(self.spark, path or self.path(name)))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({columns}) "
-            f"USING {self.fmt} LOCATION {location}"
+            f"USING {fmt or self.fmt} LOCATION {location}"
         )
         self.spark.catalog.refreshTable(self.table_name(name))
+        return self.table(name)
+
+    def check_table(
+        self, name: str, schema: StructType, path: str | None = None, fmt: str | None = None
+    ) -> None:
+        """Refuse an existing table of that name whose location, format or columns are different.
+
+        It would belong to another home that uses this namespace, and show that home's rows.
+        """
+        if not self.table_exists(name):
+            return
+        table = self.table_name(name)
+        found = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        paths = (found.get("location", "/"), path or self.path(name))
+        aspects = {
+            "location": [files.qualified(self.spark, each) for each in paths],
+            "format": [found.get("provider", "").lower(), (fmt or self.fmt).lower()],
+            "columns": [self.table(name).schema.simpleString(), schema.simpleString()],
+        }
+        problems = [f"{key} {has}, not {own}" for key, (has, own) in aspects.items() if has != own]
+        if problems:
+            raise TableConflictError(f"{table} has {'; '.join(problems)}. Use another namespace.")
 
     def save_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Store and register rows, and return them as read back by table name."""
+        self.check_table(name, rows.schema)
         self.store(rows, name)
-        self.register(name, rows.schema)
-        return self.table(name)
+        return self.register(name, rows.schema)
 
     def table_name(self, name: str) -> str:
         """The full name of a table, for use in SQL."""

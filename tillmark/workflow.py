@@ -47,22 +47,25 @@ def run_all(
     sampling: SamplingSettings = SamplingSettings(),
     trainer: TrainerSettings = TrainerSettings(),
     fmt: str = "parquet",
+    source_fmt: str = "parquet",
 ) -> Outcome:
     """Ingest, clean, label, sample, split, export, train, predict and score each merchant.
 
     Every step reads only what this call wrote, so a rerun after a stop cannot mix two draws.
     ``finished_run.json`` in the home folder is emptied first and written last: it names the run
-    that the folders belong to, or none while they are being replaced.
+    that the folders belong to, or none while they are being replaced. ``fmt`` is the format of what
+    is stored, and ``source_fmt`` that of the feed.
     """
     workspace = Workspace(spark, namespace, home, fmt)
     run = Run(spark, workspace.path("models"), run_id)
     schema = declared("card_transactions", ["tr_id", *PAYMENT_COLUMNS])
-    payments = with_merchant(read_table(spark, source, schema, fmt, keyed=True))
+    payments = with_merchant(read_table(spark, source, schema, source_fmt, keyed=True))
+    workspace.check_table("transactions", payments.select(*PAYMENT_COLUMNS).schema)
     files.write_note(spark, workspace.path(FINISHED_RUN), "{}")
 
-    transactions = workspace.save_table(payments.select(*PAYMENT_COLUMNS), "transactions")
     labeled = workspace.store(with_labeled_line(spread(payments)), "labeled_transactions")
     workspace.register("labeled_transactions", labeled.drop(ROW_KEY).schema)
+    transactions = workspace.save_table(labeled.select(*PAYMENT_COLUMNS), "transactions")
     drawn = balance_and_split(labeled, "tr_merchant", ROW_KEY, sampling)
     split = workspace.store(drawn.drop(ROW_KEY), "splits", partition_by=["split"])
 
