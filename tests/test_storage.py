@@ -11,10 +11,10 @@ from tillmark.operators.feed import CorrectedTransactions, MonthlyLoader
 from tillmark.plans import corpus, ingestion
 from tillmark.session import shared_folder
 from tillmark.sources import files
+from tillmark.sources.merging import MOST_FOLDERS, MergingTable, greatest_by, summed_by
 from tillmark.sources.schemas import SchemaError
 from tillmark.sources.tables import ROW_KEY, load, read_table, small_table, table_path, write_table
-from tillmark.sources.versioned import VersionedTable
-from tillmark.sources.workspace import FreshWorkspace, Workspace
+from tillmark.sources.workspace import FreshWorkspace, TableConflictError, Workspace
 
 COUNTS = "part_of string, name string, n bigint"
 
@@ -53,6 +53,27 @@ def test_ingesting_again_replaces_the_table(spark, odd_tables, empty_tables, tmp
     odd_tables.assert_states(ingestion.INGEST_TRANSACTIONS_SQL, spark.table("transactions"))
 
 
+def test_two_homes_in_one_namespace_never_show_each_others_rows(
+    spark, odd_tables, empty_tables, tmp_path
+):
+    first, second = (Workspace(spark, "shared_name", str(tmp_path / home)) for home in "ab")
+    rows = ingestion.ingest_transactions(spark, odd_tables.folder, first).count()
+    for job in (ingestion.ingest_transactions, ingestion.query_transactions_table):
+        with pytest.raises(TableConflictError, match="location .*/a/transactions, not .*/b/"):
+            job(spark, empty_tables.folder, second)
+    as_orc = Workspace(spark, "shared_name", first.home, "orc")
+    with pytest.raises(TableConflictError, match="format parquet, not orc"):
+        ingestion.ingest_transactions(spark, empty_tables.folder, as_orc)
+    with pytest.raises(TableConflictError, match="columns"):
+        first.save_table(spark.range(1), "transactions")
+    assert first.table("transactions").count() == rows and not second.files_exist()
+
+
+def test_a_workspace_in_another_format_reads_the_parquet_feed(spark, odd_tables):
+    registered = ingestion.register_raw_feed(spark, odd_tables.folder, FreshWorkspace(spark, "orc"))
+    odd_tables.assert_states(ingestion.REGISTER_RAW_FEED_SQL, registered)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -110,23 +131,34 @@ def test_rejected_rows_are_quarantined(spark, odd_tables, workspace, job, folder
     odd_tables.assert_states(statement, spark.read.parquet(workspace.path("quarantine", folder)))
 
 
-def test_a_versioned_table_rewrites_only_touched_partitions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, partition_by="part_of")
-    table.replace(small_table(spark, [("a/b", "x", 1), ("c", "y", 2), (None, None, 3)], COUNTS))
-    untouched = table.read(["c"]).inputFiles()
-    table.upsert(small_table(spark, [("a/b", "z", 4), (None, None, 5)], COUNTS), ["name"])
+def test_a_change_leaves_the_stored_files_as_they_are(spark, tmp_path):
+    table = MergingTable(spark, str(tmp_path), COUNTS, greatest_by("name", order=("n",)))
+    table.apply(small_table(spark, [("a/b", "x", 1), ("c", "y", 2), (None, None, 3)], COUNTS))
+    untouched = table.read().inputFiles()
+    table.apply(small_table(spark, [("a/b", "z", 4), (None, None, 5)], COUNTS))
     wanted = [("a/b", "x", 1), ("a/b", "z", 4), ("c", "y", 2), (None, None, 5)]
     assert tuples(table.read()) == wanted
-    assert table.read(["c"]).inputFiles() == untouched
+    assert set(untouched) < set(table.read().inputFiles())
 
 
 def test_a_replayed_change_is_not_applied_twice(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS)
+    table = MergingTable(spark, str(tmp_path), COUNTS, summed_by("part_of", "name"))
     for version in (0, 1, 1, 2, 3, 2):
-        table.add(small_table(spark, [("a", "x", 1)], COUNTS), ["part_of", "name"], version)
+        table.apply(small_table(spark, [("a", "x", 1)], COUNTS), version)
     assert tuples(table.read()) == [("a", "x", 4)]
-    assert len(files.list_names(spark, f"{tmp_path}/data")) == 2
-    assert files.list_names(spark, f"{tmp_path}/versions") == ["2", "3"]
+
+
+def test_many_changes_are_compacted_and_only_own_folders_removed(spark, tmp_path):
+    earlier, table = (
+        MergingTable(spark, str(tmp_path), COUNTS, summed_by("part_of", "name")) for _ in range(2)
+    )
+    earlier.apply(spark.range(50_000).selectExpr("'a' part_of", "string(id) name", "1L n"))
+    for writer in [earlier] + [table] * 3 * MOST_FOLDERS:
+        writer.apply(small_table(spark, [("a", "7", 1)], COUNTS))
+    assert tuples(table.read().where("n > 1")) == [("a", "7", 2 + 3 * MOST_FOLDERS)]
+    names = files.list_names(spark, str(tmp_path))
+    assert len(names) - len(table.superseded()) <= MOST_FOLDERS and len(names) <= 2 * MOST_FOLDERS
+    assert f"{tmp_path}/1-1" in table.superseded() and f"{tmp_path}/0-0" not in table.superseded()
 
 
 def test_a_load_that_stopped_is_redone_without_doubling(spark, odd_tables, workspace, monkeypatch):
@@ -149,7 +181,7 @@ def test_a_load_that_stopped_is_redone_without_doubling(spark, odd_tables, works
 def test_merges_may_stop_repeat_and_come_in_any_order(spark, odd_tables, tmp_path, monkeypatch):
     corrections = load(spark, odd_tables.folder, "transaction_corrections")
     table = CorrectedTransactions(spark, str(tmp_path))
-    table.start_from(load(spark, odd_tables.folder, "card_transactions"))
+    table.add_feed(load(spark, odd_tables.folder, "card_transactions"))
     before = tuples(table.read().drop("tr_amount"))
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(files, "publish", _stop)

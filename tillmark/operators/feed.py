@@ -1,20 +1,24 @@
 """Check the raw feed, load it month by month, and merge later corrections into it."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.cleaning import is_blank
 from tillmark.functions.dates import day_of, month_of, posted_late
-from tillmark.operators.ranking import top_per_group
+from tillmark.operators.joins import UNIQUE, lookup_join
+from tillmark.operators.staging import pin, stage
 from tillmark.session import run_together
 from tillmark.sources import files
+from tillmark.sources.merging import MergingTable, greatest_by
 from tillmark.sources.schemas import PAYMENT_COLUMNS, declared
 from tillmark.sources.tables import small_table, with_merchant
-from tillmark.sources.versioned import VersionedTable
 
 CHANGE_KINDS = ("upsert", "delete")
 
@@ -44,7 +48,8 @@ class MonthlyLoader:
 
     Within a purchase month each load has a folder of its own. So late rows reach an old month
     without rewriting it, and a load that is done again replaces only what it wrote before.
-    Copies of a row have the same posting time, so they meet in one load.
+    Copies of a row have the same posting time, so they meet in one load. A finished load records
+    what it saw of the feed, and is done again only if its month has changed since.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -59,29 +64,35 @@ class MonthlyLoader:
 
     def load_month(self, feed: DataFrame, month: date) -> None:
         """Load the posting month that starts on ``month``, whether or not it was loaded before."""
-        self._load(_by_posting_month(feed).where(F.col("posted_month") == month), month)
+        payments = _payments_of(feed, [month])
+        self._load(payments, month, _summaries(payments).get(month, ""))
 
-    def load_pending(self, feed: DataFrame, before: date = date.max) -> list[date]:
-        """Load the feed's unfinished months and return them.
+    def load_pending(
+        self, feed: DataFrame, before: date = date.max, arrived: DataFrame | None = None
+    ) -> list[date]:
+        """Load the months that are unfinished or have changed, and return them.
 
-        One pass sorts their rows into a folder per month, so a long backlog does not cost one scan
-        of the feed per load. A finished month is never looked at again: on a live feed, pass the
-        first day of the month that is still open as ``before``.
+        Given the part of the feed that has ``arrived`` since the last call, only its months are
+        read. One pass sorts the rows into a folder per month, so a long backlog does not cost one
+        scan of the feed per load.
         """
-        posted_month = F.col("posted_month")
-        is_pending = (posted_month < before) & ~posted_month.isin(self.finished_months())
-        pending = _by_posting_month(feed).where(is_pending)
+        months = _posting_months(feed if arrived is None else arrived)
+        summaries = _summaries(_payments_of(feed, (month for month in months if month < before)))
+        for month in summaries.keys() & self.finished_months():
+            if files.read_note(self.spark, f"{self._finished}/{month}") == summaries[month]:
+                del summaries[month]
+        pending = _payments_of(feed, summaries)
         backlog = files.OwnFolder(self.spark, f"{self._backlogs}/{uuid.uuid4().hex}")
 
-        def load(folder: str) -> date:
-            month = date.fromisoformat(folder.removeprefix("posted_month="))
+        def load(month: date) -> date:
             reader = self.spark.read.schema(pending.drop("posted_month").schema)
-            self._load(reader.parquet(f"{backlog.path}/{folder}"), month)
+            payments = reader.parquet(f"{backlog.path}/posted_month={month}")
+            self._load(payments, month, summaries[month])
             return month
 
         try:
             pending.write.partitionBy("posted_month").parquet(backlog.path, mode="append")
-            return run_together(self.spark, load, files.list_names(self.spark, backlog.path))
+            return run_together(self.spark, load, sorted(summaries))
         finally:
             backlog.remove()
 
@@ -94,20 +105,43 @@ class MonthlyLoader:
         stored = self.spark.read.schema(schema).parquet(self._rows)
         return stored.where(F.col("posted_month").isin(finished))
 
-    def _load(self, payments: DataFrame, month: date) -> None:
+    def _load(self, payments: DataFrame, month: date, summary: str) -> None:
         """Write a posting month's payments, each once, and only then record it as finished."""
         placed = payments.distinct().withColumns(
             {"tr_month": month_of(F.col("tr_date")), "posted_month": F.lit(month)}
         )
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("tr_month", "posted_month").parquet(self._rows)
-        files.write_note(self.spark, f"{self._finished}/{month}")
+        files.write_note(self.spark, f"{self._finished}/{month}", summary)
 
 
-def _by_posting_month(feed: DataFrame) -> DataFrame:
-    """The rows that have a merchant, with their ``posted_month``."""
+def posted_in(months: Iterable[date]) -> Column:
+    """Whether a row was posted in one of the months, as ranges that Parquet can skip files by."""
+
+    def within(month: date) -> Column:
+        start, end = (F.add_months(F.lit(month), later).cast("timestamp_ntz") for later in (0, 1))
+        return (F.col("posted_at") >= start) & (F.col("posted_at") < end)
+
+    return reduce(or_, map(within, months), F.lit(False))
+
+
+def _posting_months(feed: DataFrame) -> list[date]:
+    return feed.select(month_of(F.col("posted_at"))).dropna().distinct().toArrow()[0].to_pylist()
+
+
+def _payments_of(feed: DataFrame, months: Iterable[date]) -> DataFrame:
+    """The rows of those posting months that have a merchant, with their ``posted_month``."""
     posted_month = month_of(F.col("posted_at")).alias("posted_month")
-    return with_merchant(feed).select("tr_id", *PAYMENT_COLUMNS, posted_month)
+    payments = with_merchant(feed).where(posted_in(months))
+    return payments.select("tr_id", *PAYMENT_COLUMNS, posted_month)
+
+
+def _summaries(payments: DataFrame) -> dict[date, str]:
+    """For each posting month, the number of its rows and a checksum of their ids."""
+    checksum = F.sum(F.xxhash64("tr_id").cast("decimal(38, 0)"))
+    summary = F.concat_ws(" ", F.count("*"), checksum)
+    months, summaries = payments.groupBy("posted_month").agg(summary).toArrow().columns
+    return dict(zip(months.to_pylist(), summaries.to_pylist()))
 
 
 def unknown_corrections(corrections: DataFrame) -> DataFrame:
@@ -119,45 +153,42 @@ def unknown_corrections(corrections: DataFrame) -> DataFrame:
 class CorrectedTransactions:
     """Transactions, each once, that corrections can be merged into.
 
-    A row remembers the last correction applied to it, and a deleted one stays as a row without
-    merchant. So corrections may arrive again or out of order. A merge rewrites only the posting
-    months it touches, and the table stays readable throughout.
+    The feed's rows and each transaction's latest correction are stored apart, and put together on
+    reading. So a merge writes only the corrections, and both may arrive again or in any order:
+    a correction that comes before its transaction waits for it. The table is readable throughout.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        applied = "struct<corrected_at: timestamp_ntz, correction_id: bigint>"
-        schema = _payment_schema(f"origin string, applied {applied}, posted_month date")
-        self._table = VersionedTable(spark, path, schema, partition_by="posted_month")
+        self._latest = greatest_by("tr_id", order=("corrected_at", "correction_id"))
+        self._base = MergingTable(spark, f"{path}/base", _payment_schema("posted_at timestamp_ntz"))
+        self._corrections = MergingTable(
+            spark, f"{path}/corrections", declared("transaction_corrections"), self._latest
+        )
 
-    def start_from(self, feed: DataFrame) -> None:
-        """Store the feed as the first version, unless there already is one."""
-        posted_month = month_of(F.col("posted_at")).alias("posted_month")
-        nothing = F.lit(None).cast(self._table.schema["applied"].dataType)
-        base = feed.select("tr_id", *PAYMENT_COLUMNS, posted_month).distinct()
-        self._table.replace(base.withColumns({"origin": F.lit("feed"), "applied": nothing}), 0)
+    def add_feed(self, feed: DataFrame) -> None:
+        """Store the feed's unseen transactions. Copies of a row have the same posting time."""
+        arrived = feed.select(*self._base.schema.names).distinct()
+        if self._base.version() >= 0:
+            stored = self._base.read().where(posted_in(_posting_months(feed)))
+            arrived = arrived.join(stored, "tr_id", "left_anti")
+        self._base.apply(arrived)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply each transaction's latest correction, if it is later than the one it has."""
         valid = corrections.where(F.col("change_kind").isin(*CHANGE_KINDS))
-        latest_first = [F.desc("corrected_at"), F.desc("correction_id")]
-        latest = top_per_group(valid, ["tr_id"], latest_first, 1)
-        stored = self._table.read().select("tr_id", "origin", "applied", "posted_month")
-        stamp = F.struct("corrected_at", "correction_id")
-        upsert = F.col("change_kind") == "upsert"
-        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-        changes = (
-            latest.join(stored, "tr_id", "left")
-            .where(F.col("applied").isNull() | (stamp > F.col("applied")))
-            .select(
-                "tr_id",
-                *(F.when(upsert, F.col(name)).alias(name) for name in PAYMENT_COLUMNS),
-                origin.alias("origin"),
-                stamp.alias("applied"),
-                F.coalesce("posted_month", month_of(F.col("corrected_at"))).alias("posted_month"),
-            )
-        )
-        self._table.upsert(changes, ["tr_id"])
+        self._corrections.apply(self._latest(valid))
 
     def read(self) -> DataFrame:
         """The transactions that have a merchant, with their ``origin``."""
-        return with_merchant(self._table.read()).select("tr_id", *PAYMENT_COLUMNS, "origin")
+        base, latest = self._base.read(), pin(self._corrections.read())
+        corrected = stage(latest.select("tr_id"))
+        untouched = lookup_join(base, corrected, "tr_id", "left_anti", key_counts=UNIQUE)
+        known = lookup_join(base.select("tr_id"), corrected, "tr_id", key_counts=UNIQUE)
+        upserted = (
+            latest.where(F.col("change_kind") == "upsert")
+            .join(known.withColumn("origin", F.lit("updated")), "tr_id", "left")
+            .fillna("inserted", "origin")
+        )
+        columns = ["tr_id", *PAYMENT_COLUMNS, "origin"]
+        as_fed = untouched.withColumn("origin", F.lit("feed"))
+        return with_merchant(as_fed.select(columns).union(upserted.select(columns)))

@@ -10,7 +10,8 @@ from tillmark.operators.feed import (
     unknown_corrections,
 )
 from tillmark.plans import sql
-from tillmark.sources.schemas import PAYMENT_COLUMNS
+from tillmark.sources.arrivals import unseen_rows
+from tillmark.sources.schemas import PAYMENT_COLUMNS, declared
 from tillmark.sources.tables import load, load_payments, small_table, table_path, write_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
@@ -29,8 +30,8 @@ def register_raw_feed(
     """Give the raw feed the table name ``raw_transactions`` without copying it, and read that."""
     workspace = workspace or FreshWorkspace(spark)
     schema = scan_transactions(spark, data_dir).schema
-    workspace.register("raw_transactions", schema, table_path(data_dir, "card_transactions"))
-    return workspace.table("raw_transactions")
+    path = table_path(data_dir, "card_transactions")
+    return workspace.register("raw_transactions", schema, path, fmt="parquet")
 
 
 REGISTER_RAW_FEED_SQL = SCAN_TRANSACTIONS_SQL
@@ -69,6 +70,7 @@ def query_transactions_table(
 ) -> DataFrame:
     """Ask the table ``transactions`` for date, narrative and amount in SQL; ingest it if absent."""
     workspace = workspace or FreshWorkspace(spark)
+    workspace.check_table("transactions", declared("card_transactions", PAYMENT_COLUMNS))
     if not workspace.table_exists("transactions"):
         ingest_transactions(spark, data_dir, workspace)
     table = workspace.table_name("transactions")
@@ -133,13 +135,15 @@ FROM card_transactions GROUP BY ALL
 def ingest_incrementally(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Load every unfinished posting month, and summarise the stored table by purchase month.
+    """Load every new or grown posting month, and summarise the stored table by purchase month.
 
     ``late_rows`` counts the transactions that were posted in a later month than they were made.
     """
     workspace = workspace or FreshWorkspace(spark)
     loader = MonthlyLoader(spark, workspace.path("transactions_by_month"))
-    loader.load_pending(load(spark, data_dir, "card_transactions"))
+    with unseen_rows(workspace, "transactions_by_month", data_dir, "card_transactions") as arrived:
+        if arrived is not None:
+            loader.load_pending(load(spark, data_dir, "card_transactions"), arrived=arrived)
     return (
         loader.read()
         .groupBy("tr_month")
@@ -164,14 +168,18 @@ def apply_corrections(
 ) -> DataFrame:
     """Store the feed, merge the corrections into it, and quarantine those of unknown kind.
 
-    ``origin`` tells whether a transaction is as in the ``feed``, ``updated`` or ``inserted``.
+    ``origin`` tells whether a transaction is as in the ``feed``, ``updated`` or ``inserted``. Run
+    again on the same workspace, the job takes in the files that have come since.
     """
     workspace = workspace or FreshWorkspace(spark)
     corrections = load(spark, data_dir, "transaction_corrections")
     workspace.store(unknown_corrections(corrections), "quarantine/corrections")
     table = CorrectedTransactions(spark, workspace.path("corrected_transactions"))
-    table.start_from(load(spark, data_dir, "card_transactions"))
-    table.merge(corrections)
+    intakes = {"card_transactions": table.add_feed, "transaction_corrections": table.merge}
+    for source, take_in in intakes.items():
+        with unseen_rows(workspace, "corrected_transactions", data_dir, source) as arrived:
+            if arrived is not None:
+                take_in(arrived)
     return table.read()
 
 

@@ -1 +1 @@
-"""Reading and writing: declared schemas, workspaces, training text and versioned tables."""
+"""Reading and writing: declared schemas, workspaces, training text and merging tables."""

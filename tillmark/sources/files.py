@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that system takes it."""
@@ -23,9 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote the folder finished."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import day_of, month_of, posted_late
+from tillmark.functions.dates import day_of, posted_late
 from tillmark.functions.draws import uniform
+from tillmark.operators.joins import lookup_join
 from tillmark.operators.labeling import with_labeled_line
 from tillmark.operators.ranking import LARGEST_TOP, top_per_group
 from tillmark.operators.sampling import capped_rate, class_counts, sample_fixed
 from tillmark.settings import SamplingSettings
+from tillmark.sources.merging import MergingTable, greatest_by, summed_by
 from tillmark.sources.schemas import PAYMENT_COLUMNS
 from tillmark.sources.tables import with_merchant
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming.runner import StreamJob, each_once
 
@@ -19,12 +20,7 @@ from tillmark.streaming.runner import StreamJob, each_once
 def _append_to_table(rows: DataFrame, workspace: Workspace, name: str) -> StreamJob:
     """Spark's file sink logs the files of each batch, and readers of the table follow that log."""
     writer = rows.writeStream.format(workspace.fmt).option("path", workspace.path(name))
-
-    def result() -> DataFrame:
-        workspace.register(name, rows.schema)
-        return workspace.table(name)
-
-    return StreamJob(workspace, name, writer, result)
+    return StreamJob(workspace, name, writer, lambda: workspace.register(name, rows.schema))
 
 
 def ingest(feed: DataFrame, workspace: Workspace) -> StreamJob:
@@ -47,57 +43,62 @@ def sample_rates(
     capped = capped_rate(row_count, settings.sample_size)
     rate = F.when(row_count >= settings.count_threshold, capped).otherwise(0.0)
     rates = class_counts(with_merchant(feed), "tr_merchant").withColumn("sample_rate", rate)
-    table = VersionedTable(workspace.spark, workspace.path("sample_rates"), rates.schema)
-    writer = rates.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.upsert(changed, ["tr_merchant"], batch_id)
-    )
+    latest = greatest_by("tr_merchant", order=("row_count",))
+    table = MergingTable(workspace.spark, workspace.path("sample_rates"), rates.schema, latest)
+    writer = rates.writeStream.outputMode("update").foreachBatch(table.apply)
     return StreamJob(workspace, "sample_rates", writer, table.read)
 
 
 def daily_counts(feed: DataFrame, workspace: Workspace) -> StreamJob:
-    """Count transactions per purchase day and merchant. A late row revises only its own month."""
+    """Count transactions per purchase day and merchant. A late row revises only its own day."""
     dated = feed.select("tr_id", "tr_merchant", "tr_date", "posted_at").dropna()
-    keys = ["tr_month", "tr_day", "tr_merchant"]
-    table = VersionedTable(
+    table = MergingTable(
         workspace.spark,
         workspace.path("daily_counts"),
-        "tr_month date, tr_day date, tr_merchant string, row_count bigint, late_rows bigint",
-        partition_by="tr_month",
+        "tr_day date, tr_merchant string, row_count bigint, late_rows bigint",
+        summed_by("tr_day", "tr_merchant"),
     )
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         purchased = F.col("tr_date")
-        counts = (
-            batch.withColumns({"tr_month": month_of(purchased), "tr_day": day_of(purchased)})
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(posted_late(purchased, F.col("posted_at"))).alias("late_rows"),
-            )
+        counts = batch.groupBy(day_of(purchased).alias("tr_day"), "tr_merchant").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(posted_late(purchased, F.col("posted_at"))).alias("late_rows"),
         )
-        table.add(counts, keys, batch_id)
+        table.apply(counts, batch_id)
 
     writer = each_once(dated, "tr_id").writeStream.foreachBatch(revise)
-    return StreamJob(workspace, "daily_counts", writer, lambda: table.read().drop("tr_month"))
+    return StreamJob(workspace, "daily_counts", writer, table.read)
 
 
 def fixed_sample(feed: DataFrame, workspace: Workspace, count: int, seed: int = 0) -> StreamJob:
     """Keep ``count`` random transactions per merchant out of all that have arrived.
 
     They are the ones whose ids hash lowest. That does not depend on when or how often a row
-    arrives, and the sample itself is all the state it needs.
+    arrives, and the sample itself is all the state it needs. A batch stores only the arrivals that
+    enter the sample; the others are dropped before any shuffle.
     """
     payments = with_merchant(feed).select("tr_id", "tr_merchant", "tr_description")
-    table = VersionedTable(workspace.spark, workspace.path("fixed_sample"), payments.schema)
+    draw = uniform("fixed", seed, "tr_id")
 
-    def redraw(batch: DataFrame, batch_id: int) -> None:
-        contenders = batch.unionByName(table.read()).distinct()
+    def lowest(rows: DataFrame) -> DataFrame:
         if count <= LARGEST_TOP:
-            order = [uniform("fixed", seed, "tr_id"), "tr_id"]
-            drawn = top_per_group(contenders, ["tr_merchant"], order, count)
-        else:
-            drawn = sample_fixed(contenders, "tr_merchant", "tr_id", count, seed)
-        table.replace(drawn, batch_id)
+            return top_per_group(rows.distinct(), ["tr_merchant"], [draw, "tr_id"], count)
+        return sample_fixed(rows.distinct(), "tr_merchant", "tr_id", count, seed)
+
+    table = MergingTable(workspace.spark, workspace.path("fixed_sample"), payments.schema, lowest)
+
+    def redraw(batch: DataFrame, batch_id: int) -> None:
+        merchants = batch.select("tr_merchant").distinct()
+        held = lookup_join(table.changes(), merchants, "tr_merchant", "left_semi")
+        cut_offs = (
+            lowest(held.select("tr_merchant", "tr_id"))
+            .groupBy("tr_merchant")
+            .agg(F.when(F.count("*") == count, F.max(draw)).alias("cut_off"))
+        )
+        arrivals = lookup_join(batch, cut_offs, "tr_merchant", "left")
+        entering = arrivals.where(draw < F.coalesce("cut_off", F.lit(1.0))).drop("cut_off")
+        table.apply(lowest(entering), batch_id)
 
     writer = payments.writeStream.foreachBatch(redraw)
     return StreamJob(workspace, "fixed_sample", writer, table.read)

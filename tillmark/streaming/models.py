@@ -10,9 +10,11 @@ from tillmark.models.serving import load_classifier, name_merchants
 from tillmark.models.store import Run
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy, mean_accuracy
+from tillmark.operators.joins import lookup_join
+from tillmark.operators.staging import stage
 from tillmark.sources import files
+from tillmark.sources.merging import MergingTable, greatest_by, summed_by
 from tillmark.sources.tables import small_table, write_table
-from tillmark.sources.versioned import VersionedTable
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming.runner import StreamJob
 
@@ -22,9 +24,10 @@ def update_naive_bayes(lines: DataFrame, workspace: Workspace) -> StreamJob:
 
     The result is what ``NaiveBayes.from_counts`` takes.
     """
-    table = VersionedTable(workspace.spark, workspace.path("naive_bayes_counts"), COUNTS_SCHEMA)
+    path = workspace.path("naive_bayes_counts")
+    table = MergingTable(workspace.spark, path, COUNTS_SCHEMA, summed_by("label", "word"))
     writer = usable_examples(lines).writeStream.foreachBatch(
-        lambda batch, batch_id: table.add(count_words(batch), ["label", "word"], batch_id)
+        lambda batch, batch_id: table.apply(count_words(batch), batch_id)
     )
     return StreamJob(workspace, "naive_bayes_counts", writer, table.read)
 
@@ -61,23 +64,26 @@ def monitor_accuracy(log: DataFrame, workspace: Workspace) -> StreamJob:
     """
     by = ["run_id", "scored_month"]
     counted = "run_id string, scored_month date, row_count bigint, correct_rows bigint"
+    latest = greatest_by(*by, order=("row_count",))
     per_merchant, metrics = (
-        VersionedTable(workspace.spark, workspace.path(name), f"{counted}, {rest}", "scored_month")
-        for name, rest in (
-            ("merchant_accuracy", "target_merchant string"),
-            ("monthly_accuracy", "merchants bigint, avg__acc double"),
+        MergingTable(workspace.spark, workspace.path(name), f"{counted}, {rest}", merge)
+        for name, rest, merge in (
+            ("merchant_accuracy", "target_merchant string", summed_by(*by, "target_merchant")),
+            ("monthly_accuracy", "merchants bigint, avg__acc double", latest),
         )
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         monthly = batch.withColumn("scored_month", month_of(F.col("scored_at")))
         decoded = decode_label(F.col("predicted_label"))
-        counts = class_accuracy(monthly, "target_merchant", decoded, by)
-        touched = per_merchant.add(counts, [*by, "target_merchant"], batch_id)
-        totals = per_merchant.read(touched).withColumn(
-            "accuracy", F.col("correct_rows") / F.col("row_count")
+        counts = stage(
+            class_accuracy(monthly, "target_merchant", decoded, by), since=F.min("scored_month")
         )
-        metrics.replace(mean_accuracy(totals, by), batch_id)
+        per_merchant.apply(counts.frame, batch_id)
+        recent = per_merchant.read().where(F.col("scored_month") >= F.lit(counts.metrics["since"]))
+        touched = lookup_join(recent, counts.frame.select(by).distinct(), by, "left_semi")
+        totals = touched.withColumn("accuracy", F.col("correct_rows") / F.col("row_count"))
+        metrics.apply(mean_accuracy(totals, by), batch_id)
 
     writer = log.writeStream.foreachBatch(update)
     return StreamJob(workspace, "monthly_accuracy", writer, metrics.read)

@@ -1,6 +1,7 @@
 """File streams, and starting the queries that read them."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillmark.sources import files
+from tillmark.sources.arrivals import unseen_rows
 from tillmark.sources.schemas import declared
-from tillmark.sources.tables import read_table, table_path
+from tillmark.sources.tables import load, table_path
 from tillmark.sources.workspace import Workspace
 
 # No row is dropped for being late, so state grows with the keys and has to live on disk.
@@ -68,23 +70,36 @@ def file_stream(
 
 
 def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of several batches, as for a backfill.
+    """A stored input table as a stream, as for a backfill. A later call brings what was added.
 
-    A folder of enough files is read where it lies. Otherwise the rows are first copied, unchanged,
-    into the workspace, with enough files per batch to give every core one if there are many rows.
+    A folder is read where it lies, however few or many files it has. Spark cannot follow a table
+    that is one plain file, so its rows are mirrored in the workspace, cut into several batches. A
+    workspace that has a mirror keeps to it, because a checkpoint is tied to the path it read.
     """
-    spark, schema, folder = workspace.spark, declared(table), table_path(data_dir, table)
-    stored = read_table(spark, folder, schema)
-    file_count = len(stored.inputFiles())
-    if file_count < max(batches, 2):
-        folder = workspace.path("arrivals", table)
-        if not files.is_complete(spark, folder):
-            per_batch = stored.count() / batches
-            per_core = max(per_batch / spark.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_CORE)
-            writer = stored.write.option("maxRecordsPerFile", math.ceil(min(per_batch, per_core)))
-            writer.parquet(folder, mode="overwrite")
-        file_count = len(files.list_names(spark, folder))
-    return file_stream(spark, folder, schema, math.ceil(file_count / batches))
+    spark, folder = workspace.spark, table_path(data_dir, table)
+    mirror = workspace.path("arrivals", table)
+    stored = load(spark, data_dir, table)
+    if files.exists(spark, mirror) or not files.is_folder(spark, folder):
+        with unseen_rows(workspace, "arrivals", data_dir, table) as changed:
+            if changed is not None:
+                _extend_mirror(stored, mirror, batches)
+        folder = f"{mirror}/copy-*"
+    file_count = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
+    return file_stream(spark, folder, declared(table), max(math.ceil(file_count / batches), 1))
+
+
+def _extend_mirror(stored: DataFrame, mirror: str, batches: int) -> None:
+    """Add the rows that the mirror lacks, with a file per batch and core if there are many."""
+    spark = stored.sparkSession
+    missing, earlier = stored, files.list_names(spark, mirror)
+    if earlier:
+        missing = stored.exceptAll(spark.read.schema(stored.schema).parquet(f"{mirror}/copy-*"))
+    per_batch = missing.count() / batches
+    per_core = max(per_batch / spark.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_CORE)
+    draft = files.OwnFolder(spark, f"{mirror}/_drafts/{uuid.uuid4().hex}")
+    writer = missing.write.option("maxRecordsPerFile", math.ceil(min(per_batch, per_core)))
+    writer.parquet(draft.path, mode="append")
+    draft.publish_as(f"{mirror}/copy-{len(earlier)}")
 
 
 def each_once(stream: DataFrame, id_col: str) -> DataFrame:
