@@ -1,128 +1,118 @@
-"""The arithmetic that one task does for the softmax classifier, on one shard of bounded size."""
+"""The arithmetic that one task does for the softmax classifier, on one shard of bounded size.
+
+In a pass, every line proposes where the vectors that it touches should move, with a say as large
+as its error. A shard sends on one weighted mean of its proposals per vector. Means of means are
+exact, so it does not matter which lines share a shard or which labels share a block.
+
+Moves are scaled by their effect on the line's logits, so they suit vectors of any length.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillmark.functions.vectors import to_column, to_matrix
-from tillmark.settings import TrainerSettings
+from tillmark.models.shards import group_means
 
-_BATCH_LINES = 64
+_BATCH_LINES = 128
 
-# A wholly wrong line raises its label's logit by about this much times the learning rate.
-_FULL_STEP = 130.0
-
-# The part of a step that the features take when they are learned. The labels take the rest.
-_FEATURE_SHARE = 0.75
-
-# The say of a shard in the vector of a label that none of its lines has.
-_UNUSED_WEIGHT = 0.01
+# A wholly wrong line asks each side to change its logits by this much times the learning rate.
+_FULL_STEP = 200.0
 
 _TINY = 1e-9
 
-# Labels further behind than this count as this far behind in a step. Their probabilities would
-# otherwise be subnormal numbers, with which processors are many times slower.
+# Labels further behind than this count as this far behind. Their probabilities would otherwise be
+# subnormal numbers, with which processors are many times slower.
 _LOWEST_LOGIT = -40.0
 
 
 class Shard:
-    """Some lines, with a working copy of the vectors of their features and of the labels."""
-
-    def __init__(self, lines: pa.Table, received: pa.Table, settings: TrainerSettings) -> None:
-        lines, by_id = lines.sort_by("draw"), pc.sort_indices(received["id"]).to_numpy()
-        self.settings = settings
-        self.ids = received["id"].to_numpy()[by_id]
-        self.vectors = to_matrix(received["vector"], settings.dim)[by_id]
-        self.first_label = np.searchsorted(self.ids, settings.buckets)
-        self.inputs, self.outputs = np.split(self.vectors, [self.first_label])
-        self.targets = np.searchsorted(self.ids, lines["target"].to_numpy()) - self.first_label
-        self.copies = lines["copies"].to_numpy()
-
-        listed = lines["features"].combine_chunks()
-        rows = pc.index_in(listed.flatten(), pa.array(self.ids))
-        owners = listed.value_parent_indices().filter(rows.is_valid())
-        self.features = rows.drop_null().to_numpy()
-        self.sizes = np.bincount(owners.to_numpy(), minlength=len(lines))
-        self.ends = self.sizes.cumsum()
-
-    def loss_terms(self) -> pa.Table:
-        """A line's loss is its ``log_total`` over the labels less the ``own_logit`` of its label.
-
-        Returns one row with both, summed over the lines and their copies.
-        """
-        log_total = own_logit = 0.0
-        for batch in _batches(np.arange(len(self.targets))):
-            logits = self._hidden(batch)[0] @ self.outputs.T
-            log_total += _log_totals(logits) @ self.copies[batch]
-            own_logit += logits[np.arange(len(batch)), self.targets[batch]] @ self.copies[batch]
-        return pa.table({"log_total": [log_total], "own_logit": [own_logit]})
-
-    def descend(self, epoch: int, learn_features: bool) -> None:
-        """One pass of gradient descent in small batches, each line together with its copies.
-
-        Steps are normalised by their effect on the logits, so they suit vectors of any length.
-        The steps of a batch add up, but never to more than one wholly wrong line would cause.
-        Without that, a batch full of one frequent text would overshoot.
-        """
-        settings, feature_share = self.settings, _FEATURE_SHARE if learn_features else 0.0
-        batches = _batches(np.random.default_rng(epoch).permutation(len(self.targets)))
-        for done, batch in enumerate(batches):
-            step = _FULL_STEP * settings.lr * (1 - (epoch + done / len(batches)) / settings.epochs)
-            hidden, used, mixing = self._hidden(batch)
-            errors = self._errors(batch, hidden)
-            if learn_features:
-                self.inputs[used] -= step * feature_share * self._feature_slopes(errors, mixing)
-            self.outputs -= step * (1 - feature_share) * _label_slopes(errors, hidden)
-
-    def versions(self, with_features: bool) -> pa.Table:
-        """The ``id`` and ``vector`` of each label, and feature, and its uses as ``weight``."""
-        used = np.concatenate([self.features, self.targets + self.first_label])
-        weights = np.bincount(used, minlength=len(self.ids)) + _UNUSED_WEIGHT
-        table = pa.table({"id": self.ids, "weight": weights, "vector": to_column(self.vectors)})
-        return table if with_features else table.slice(self.first_label)
-
-    def _hidden(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lines' mean vectors, the features used, and each feature's share in each line."""
-        sizes = self.sizes[batch]
-        line = np.repeat(np.arange(len(batch)), sizes)
-        entries = np.arange(len(line)) + (self.ends[batch] - sizes.cumsum())[line]
-        used, column = np.unique(self.features[entries], return_inverse=True)
-        mixing = np.zeros(len(batch) * len(used), np.float32)
-        np.add.at(mixing, line * len(used) + column, 1 / sizes[line].astype(np.float32))
-        mixing = mixing.reshape(len(batch), len(used))
-        return mixing @ self.inputs[used], used, mixing
-
-    def _errors(self, batch: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-        """Per line and label, probability minus truth. Copies add up to one whole error at most."""
-        logits = hidden @ self.outputs.T
-        errors = np.exp((logits - logits.max(axis=1, keepdims=True)).clip(_LOWEST_LOGIT))
-        errors /= errors.sum(axis=1, keepdims=True)
-        own = np.arange(len(batch)), self.targets[batch]
-        errors[own] = 0
-        errors[own] = -errors.sum(axis=1)
-        errors /= np.maximum(-errors[own], 1 / self.copies[batch].astype(np.float32))[:, None]
-        return errors
-
-    def _feature_slopes(self, errors: np.ndarray, mixing: np.ndarray) -> np.ndarray:
-        misses = -errors.min(axis=1)
-        leverage = 1 + np.abs(errors) @ _squared_lengths(self.outputs) / misses.clip(_TINY)
-        slopes = errors @ self.outputs / (leverage * _squared_lengths(mixing))[:, None]
-        return mixing.T @ slopes / np.maximum(misses @ (mixing > 0), 1)[:, None]
-
-
-def _label_slopes(errors: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    capped = errors / np.maximum(np.abs(errors).sum(axis=0), 1)
-    return capped.T @ (hidden / _squared_lengths(hidden)[:, None])
-
-
-def _log_totals(logits: np.ndarray) -> np.ndarray:
-    """The logarithm of each row's sum of exponentials."""
-    highest = logits.max(axis=1)
-    return highest + np.log(np.exp(logits - highest[:, None]).sum(axis=1).astype(float))
+    """Some lines and the vectors of their features, during one pass at the learning rate."""
 
+    def __init__(self, lines: pa.Table, vectors: pa.Table, dim: int, rate: float) -> None:
+        self._dim, self._step = dim, _FULL_STEP * rate
+        self._ids, self._vectors = vectors["id"], to_matrix(vectors["vector"], dim)
+        self._copies = lines["copies"].to_numpy().astype(np.float64)
+        self._chosen = pc.list_flatten(lines["chosen"]).to_numpy().reshape(len(lines), -1)
 
-def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix).clip(_TINY)
+        listed = lines["features"].combine_chunks()
+        rows = pc.index_in(listed.flatten(), self._ids)
+        self._owners = listed.value_parent_indices().filter(rows.is_valid()).to_numpy()
+        self._features = rows.drop_null().to_numpy()
+        evenly = np.ones(len(self._owners))
+        _, self._hidden = group_means(
+            self._owners, len(lines), evenly, self._vectors, self._features
+        )
+        self._unit_moves = self._hidden / _squared_lengths(self._hidden)[:, None]
+
+        self._log_totals, self._own_logits = np.full(len(lines), -np.inf), np.zeros(len(lines))
+        self._misses, self._leverage = np.zeros((2, len(lines)))
+        self._pulls = np.zeros_like(self._hidden)
+
+    def loss(self) -> float:
+        """The loss of the lines and their copies, once all labels were measured or contrasted."""
+        return float(self._copies @ (self._log_totals - self._own_logits).clip(min=0))
+
+    def measure(self, labels: pa.Table) -> None:
+        """Add a block of labels to the denominator of each line's softmax."""
+        for batch, logits, is_own in self._logits(labels):
+            self._log_totals[batch] = np.logaddexp(self._log_totals[batch], _log_totals(logits))
+            self._own_logits[batch] += logits.sum(axis=1, where=is_own)
+
+    def move_labels(self, labels: pa.Table) -> pa.Table:
+        """The proposals for a block of labels, once all blocks were measured."""
+        outputs = to_matrix(labels["vector"], self._dim)
+        says, slopes = np.zeros(len(outputs)), np.zeros_like(outputs)
+        for batch, logits, is_own in self._logits(labels):
+            behind = logits - self._log_totals[batch, None].astype(np.float32)
+            errors = np.exp(behind.clip(_LOWEST_LOGIT)) - is_own
+            errors *= self._copies[batch, None]
+            sizes = np.abs(errors)
+            says += sizes.sum(axis=0)
+            slopes += errors.T @ self._unit_moves[batch]
+            self._misses[batch] += sizes.sum(axis=1) / 2
+            self._leverage[batch] += sizes @ _squared_lengths(outputs)
+            self._pulls[batch] += errors @ outputs
+        return self._proposals(labels["id"], outputs, says, slopes / says.clip(_TINY)[:, None])
+
+    def contrast(self) -> pa.Table:
+        """Judge each line's own and drawn labels one by one, and return the proposals for them."""
+        rows = pc.index_in(self._chosen.ravel(), self._ids).to_numpy().reshape(self._chosen.shape)
+        signs, sizes = np.where(np.arange(rows.shape[1]), 1, -1), np.zeros(rows.shape)
+        self._log_totals[:] = 0
+        for column, sign in enumerate(signs):
+            outputs = self._vectors[rows[:, column]]
+            wrongness = sign * np.vecdot(self._hidden, outputs)
+            self._log_totals += np.logaddexp(0, wrongness)
+            sizes[:, column] = self._copies * np.exp(-np.logaddexp(0, -wrongness))
+            self._leverage += sizes[:, column] * _squared_lengths(outputs)
+            self._pulls += sign * sizes[:, [column]] * outputs
+        self._misses = sizes.sum(axis=1) / 2
+
+        both_ways = np.concatenate([-self._unit_moves, self._unit_moves])
+        moves = np.ravel(np.arange(len(rows))[:, None] + len(rows) * (signs > 0))
+        proposed = group_means(rows.ravel(), len(self._ids), sizes.ravel(), both_ways, moves)
+        return self._proposals(self._ids, self._vectors, *proposed)
+
+    def move_features(self) -> pa.Table:
+        """The proposals for the features, once those for all labels were made."""
+        moves = self._pulls / self._leverage.clip(_TINY).astype(np.float32)[:, None]
+        misses = self._misses[self._owners]
+        proposed = group_means(self._features, len(self._ids), misses, moves, self._owners)
+        return self._proposals(self._ids, self._vectors, *proposed)
+
+    def _logits(self, labels: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        ids, outputs = labels["id"].to_numpy(), to_matrix(labels["vector"], self._dim)
+        for batch in _batches(len(self._hidden)):
+            yield batch, self._hidden[batch] @ outputs.T, self._chosen[batch, :1] == ids
+
+    def _proposals(
+        self, ids: pa.ChunkedArray, vectors: np.ndarray, says: np.ndarray, slopes: np.ndarray
+    ) -> pa.Table:
+        moved = to_column(vectors - self._step * slopes)
+        return pa.table({"id": ids, "weight": says, "vector": moved}).filter(says > 0)
 
 
 def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
@@ -131,7 +121,7 @@ def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
     labels = labels.sort_by([("lines", "descending"), ("label", "descending")])
     hidden, outputs = to_matrix(texts["vector"], dim), to_matrix(labels["vector"], dim)
     best, logit, log_total = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
-    for batch in _batches(np.arange(len(texts))):
+    for batch in _batches(len(texts)):
         logits = hidden[batch] @ outputs.T
         best[batch], logit[batch] = logits.argmax(axis=1), logits.max(axis=1)
         log_total[batch] = _log_totals(logits)
@@ -139,5 +129,16 @@ def best_of_block(texts: pa.Table, labels: pa.Table, dim: int) -> pa.Table:
     return pa.table({"id": texts["id"], **winners, "logit": logit, "log_total": log_total})
 
 
-def _batches(lines: np.ndarray) -> list[np.ndarray]:
-    return [lines[start : start + _BATCH_LINES] for start in range(0, len(lines), _BATCH_LINES)]
+def _log_totals(logits: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's sum of exponentials."""
+    highest = logits.max(axis=1)
+    odds = np.exp((logits - highest[:, None]).clip(_LOWEST_LOGIT))
+    return highest + np.log(odds.sum(axis=1).astype(float))
+
+
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.vecdot(matrix, matrix).clip(_TINY)
+
+
+def _batches(lines: int) -> list[slice]:
+    return [slice(start, start + _BATCH_LINES) for start in range(0, lines, _BATCH_LINES)]

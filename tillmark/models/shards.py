@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tillmark.functions.vectors import to_column, to_matrix
 from tillmark.operators.joins import lookup_join
@@ -43,23 +44,25 @@ def by_shard(rows: DataFrame, shards: int, column: str = "shard") -> GroupedData
     return rows.toDF(*rows.columns).repartitionById(tasks, column).groupBy(column)
 
 
+def tiles_of(
+    rows: DataFrame, key: str, blocks: int, others: DataFrame, other_key: str, other_blocks: int
+) -> PandasCogroupedOps:
+    """Deal two tables into blocks by their keys, and pair the blocks, as in a matrix product."""
+    tiles = blocks * other_blocks
+    first = shard_of(blocks, key) * other_blocks
+    across = F.sequence(first, first + other_blocks - 1)
+    down = F.sequence(shard_of(other_blocks, other_key), F.lit(tiles - 1), F.lit(other_blocks))
+    return by_shard(rows.withColumn("shard", F.explode(across)), tiles).cogroup(
+        by_shard(others.withColumn("shard", F.explode(down)), tiles)
+    )
+
+
 def merge_means(parts: DataFrame, dim: int, shards: int) -> DataFrame:
     """Merge the ``(id, weight, vector)`` rows of each id into one, with their weighted mean."""
     parts = parts.select("id", "weight", "vector")
     return _by_id(parts, shards).applyInArrow(lambda rows: _merged(rows, dim), parts.schema)
 
 
-def share_means(versions: DataFrame, dim: int, shards: int) -> DataFrame:
-    """Answer each ``(shard, id, weight, vector)`` row with the weighted mean vector of its id."""
-
-    def answer(rows: pa.Table) -> pa.Table:
-        means = _merged(rows, dim)
-        vectors = means["vector"].take(pc.index_in(rows["id"], means["id"]))
-        return rows.select(["shard", "id"]).append_column("vector", vectors)
-
-    return _by_id(versions, shards).applyInArrow(answer, "shard int, id bigint, vector binary")
-
-
 class Mixtures:
     """A sparse matrix of ``(id, member, weight)`` entries, laid out to be applied many times.
 
@@ -139,21 +142,29 @@ def _merged(rows: pa.Table, dim: int) -> pa.Table:
 def _weighted_means(
     ids: pa.ChunkedArray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
 ) -> pa.Table:
-    """Entry ``i`` gives row ``rows[i]`` of the matrix to ``ids[i]``; average them per id.
-
-    Ids with equally many entries are multiplied out together, a block at a time.
-    """
     encoded = ids.combine_chunks().dictionary_encode()
     codes, count = encoded.indices.to_numpy(), len(encoded.dictionary)
-    totals = np.bincount(codes, weights, count).astype(np.float64)
+    totals, means = group_means(codes, count, weights, matrix, rows)
+    return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})
+
+
+def group_means(
+    groups: np.ndarray, count: int, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The total weight and the mean of each of ``count`` groups.
+
+    Entry ``i`` gives row ``rows[i]`` of the matrix to ``groups[i]``. Groups with equally many
+    entries are multiplied out together.
+    """
+    totals = np.bincount(groups, weights, count).astype(np.float64)
     counted = np.flatnonzero(weights)
-    sizes = np.bincount(codes[counted], minlength=count)
-    by_id, starts = counted[np.argsort(codes[counted], kind="stable")], sizes.cumsum() - sizes
+    sizes = np.bincount(groups[counted], minlength=count)
+    in_order, starts = counted[np.argsort(groups[counted], kind="stable")], sizes.cumsum() - sizes
 
     means = np.zeros((count, matrix.shape[1]), np.float32)
     for size in np.unique(sizes[sizes > 0]):
         alike = np.flatnonzero(sizes == size)
-        entries = by_id[starts[alike, None] + np.arange(size)]
+        entries = in_order[starts[alike, None] + np.arange(size)]
         shares = (weights[entries] / totals[alike, None]).astype(np.float32)
         means[alike] = np.einsum("ie,ied->id", shares, matrix[rows[entries]])
-    return pa.table({"id": encoded.dictionary, "weight": totals, "vector": to_column(means)})
+    return totals, means

@@ -1,39 +1,51 @@
 """A softmax over the mean vector of a text's features (Joulin et al., 2017, "Bag of Tricks").
 
-Training mixes parameters (McDonald, Hall and Mann, 2010). Distinct lines are dealt into shards.
-In each pass a shard receives the vectors of its own features and of the labels, improves them by
-gradient descent, and the versions of each vector are averaged. All vectors stay in one distributed
-table, where words have negative ids, hash buckets come next, and labels lie above the buckets.
+All vectors stay in one distributed table, where words have negative ids, hash buckets come next,
+and labels lie above the buckets, commonest first. Each pass is one step that all lines take
+together, so the model is the same, up to rounding, on any cluster and under any size limits.
+
+Distinct lines are dealt into shards. A shard receives the vectors of its own features, and the
+labels stream past it in blocks: once for the softmax's denominators, and once for the errors. With
+negative sampling it receives only the labels that its lines drew.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.draws import uniform
 from tillmark.functions.tokens import char_ngrams, hash_bucket, word_id
 from tillmark.functions.vectors import FLOAT_BYTES, random_vector, zero_vector
 from tillmark.models.descent import Shard, best_of_block
-from tillmark.models.shards import (
-    bags_of,
-    by_shard,
-    count_shards,
-    merge_means,
-    shard_of,
-    share_means,
-)
+from tillmark.models.shards import bags_of, count_shards, merge_means, shard_of, tiles_of
 from tillmark.models.store import Run
 from tillmark.models.texts import TEXT, score_each_text
 from tillmark.models.word_vectors import WordVectors
-from tillmark.operators.corpus import distinct_examples, keep_frequent_labels, word_counts
-from tillmark.operators.staging import Staged, pin, stage
-from tillmark.session import broadcast_bytes
+from tillmark.operators.corpus import distinct_examples, keep_frequent_labels, without_rare_words
+from tillmark.operators.joins import lookup_join
+from tillmark.operators.ranking import number_rows
+from tillmark.operators.staging import pin, stage
+from tillmark.session import broadcast_bytes, shuffle_partitions
 from tillmark.settings import TrainerSettings
 
 _FEWEST_LABELS_PER_TASK = 100
 
+# The say that a vector has in staying where it is, in units of one wholly wrong line.
+_INERTIA = 0.1
+
+# The loss is summed along with the proposals, as the weight of this id, which no vector has.
+_LOSS_ID = (1 << 63) - 1
+
+# What a shard receives, in this order.
+_LINES, _VECTORS, _LABELS_TO_MEASURE, _LABELS_TO_MOVE = range(4)
+
 
 @dataclass(frozen=True)
 class SoftmaxClassifier:
@@ -57,8 +69,7 @@ class SoftmaxClassifier:
     ) -> "SoftmaxClassifier":
         """Learn all vectors together from rows with a ``label`` and ``words``.
 
-        If there are more label vectors than may be sent to every task, a shard learns to tell
-        just its own labels apart. Losses and predictions always take in all labels.
+        A pass costs lines times labels. For very many labels, set ``loss`` to negative sampling.
         """
         return _Trainer(examples, settings).train()
 
@@ -77,13 +88,10 @@ class SoftmaxClassifier:
         """Add ``predicted_label`` and its ``probability`` to rows with ``words``.
 
         Features that training never saw are ignored. A text with none left has the zero vector,
-        under which all labels are equally likely; ties go to the label with most lines.
+        under which all labels are equally likely; ties go to the label with most lines. A model
+        trained by negative sampling judges each label alone, so its probabilities need not add up.
         """
-        return score_each_text(rows, self._score).drop("log_total")
-
-    def summed_log_total(self, rows: DataFrame) -> float:
-        """The logarithm of the softmax's denominator, summed over rows with ``words``."""
-        return score_each_text(rows, self._score).agg(F.sum("log_total")).first()[0]
+        return score_each_text(rows, self._score)
 
     def save(self, run: Run) -> None:
         """Store the model under a run."""
@@ -108,17 +116,9 @@ class SoftmaxClassifier:
         hidden = bags.means(self.features, dim)
 
         blocks = max(math.ceil(self.label_count / _labels_per_task(spark, dim)), 1)
-        tiles = bags.shards * blocks
-        first_tile = shard_of(bags.shards, "id") * blocks
-        text_tiles = F.sequence(first_tile, first_tile + blocks - 1)
-        label_tiles = F.sequence(shard_of(blocks, "label"), F.lit(tiles - 1), F.lit(blocks))
-        bests = (
-            by_shard(hidden.withColumn("shard", F.explode(text_tiles)), tiles)
-            .cogroup(by_shard(self.labels.withColumn("shard", F.explode(label_tiles)), tiles))
-            .applyInArrow(
-                lambda some_texts, some_labels: best_of_block(some_texts, some_labels, dim),
-                "id binary, label string, lines bigint, logit double, log_total double",
-            )
+        bests = tiles_of(hidden, "id", bags.shards, self.labels, "label", blocks).applyInArrow(
+            lambda some_texts, some_labels: best_of_block(some_texts, some_labels, dim),
+            "id binary, label string, lines bigint, logit double, log_total double",
         )
         outcome = F.struct("logit", "lines", "label", "log_total")
         best = F.array_max("blocks")
@@ -127,6 +127,8 @@ class SoftmaxClassifier:
             F.lit(0.0),
             lambda total, block: total + F.exp(block["log_total"] - best["logit"]),
         )
+        if self.settings.loss != "softmax":
+            total_over_best = 1 + F.exp(-best["logit"])
         return (
             bests.groupBy(F.col("id").alias(TEXT))
             .agg(F.collect_list(outcome).alias("blocks"))
@@ -134,7 +136,6 @@ class SoftmaxClassifier:
                 TEXT,
                 best["label"].alias("predicted_label"),
                 (1 / total_over_best).alias("probability"),
-                (best["logit"] + F.log(total_over_best)).alias("log_total"),
             )
         )
 
@@ -169,11 +170,10 @@ class _Trainer:
     def __init__(
         self, examples: DataFrame, settings: TrainerSettings, given: DataFrame | None = None
     ) -> None:
-        self.examples, self.settings, self.given = examples, settings, given
-        self.kept = keep_frequent_labels(examples, settings.min_label_count)
-        self.label_id = settings.buckets + F.shiftrightunsigned(F.xxhash64("label"), 2)
+        self.settings, self.given = settings, given
+        worded = without_rare_words(examples, settings.min_count)
         staged = stage(
-            distinct_examples(self.kept).select(
+            distinct_examples(keep_frequent_labels(worded, settings.min_label_count)).select(
                 F.xxhash64(F.lit(settings.seed), "label", "words").alias("draw"),
                 "label",
                 "copies",
@@ -184,90 +184,130 @@ class _Trainer:
         )
         self.line_count = staged.metrics["lines"] or 0
         self.shards = count_shards(examples.sparkSession, staged.metrics["entries"] or 0)
-        self.labels = stage(staged.frame.groupBy("label").agg(F.sum("copies").alias("lines")))
-        self.labels_fit = self.labels.rows <= _labels_per_task(examples.sparkSession, settings.dim)
-        self.lines = staged.frame.withColumns(
-            {"shard": shard_of(self.shards, "draw"), "target": self.label_id}
-        ).drop("label")
+        sizes = staged.frame.groupBy("label").agg(F.sum("copies").alias("lines"))
+        self.labels = stage(number_rows(sizes, [F.desc("lines"), "label"], "id", settings.buckets))
+        numbered = lookup_join(staged.frame, self.labels, "label", key_counts=F.col("lines"))
+        self.lines = numbered.withColumn("shard", shard_of(self.shards, "draw"))
+        self.needs = pin(_needs(self.lines, "features"))
 
     def train(self) -> SoftmaxClassifier:
         """Run all passes. A pass first measures the loss that the pass before left."""
-        first_features = self._first_features()
-        sent, model, losses = self._first_labels().unionByName(first_features), None, []
-        for epoch in range(self.settings.epochs):
-            outcome = self._pass(sent, epoch)
-            losses.append(self._mean_loss(outcome, model))
-            versions = outcome.frame.dropna(subset="id").select("shard", "id", "weight", "vector")
-            sent = share_means(versions, self.settings.dim, self.shards)
-            if self.given is not None:
-                sent = sent.unionByName(first_features)
-            model = self._model(versions)
-        losses.append(self._mean_loss(self._pass(sent, epoch=None), model))
-        return replace(model, losses=losses)
-
-    def _mean_loss(self, outcome: Staged, model: SoftmaxClassifier | None) -> float:
-        """The loss of the model that a pass started from; before the first, all logits are 0."""
-        if model is None:
-            return math.log(max(self.labels.rows, 1))
-        log_total = outcome.metrics["log_total"]
-        if not self.labels_fit:
-            log_total = model.summed_log_total(self.kept)
-        return (log_total - outcome.metrics["own_logit"]) / self.line_count if outcome.rows else 0.0
-
-    def _model(self, versions: DataFrame) -> SoftmaxClassifier:
-        """The model that the shards' versions of the vectors average to."""
-        settings, dim = self.settings, self.settings.dim
-        is_label = F.col("id") >= settings.buckets
-        outputs = merge_means(versions.where(is_label), dim, self.shards)
-        labels = self.labels.frame.join(outputs, self.label_id == F.col("id")).drop("id", "weight")
-        features = self.given
+        settings, is_label = self.settings, F.col("id") >= self.settings.buckets
+        labels = self.labels.frame.select("id", zero_vector(settings.dim).alias("vector"))
+        features, losses = self.given, []
         if features is None:
-            features = merge_means(versions.where(~is_label), dim, self.shards).drop("weight")
-        return SoftmaxClassifier(settings, features, labels, self.line_count, self.labels.rows, [])
-
-    def _first_labels(self) -> DataFrame:
-        """A zero vector for each shard and each label that competes in it."""
-        if self.labels_fit:
-            every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard")
-            needs = self.labels.frame.select(every_shard, self.label_id.alias("id"))
+            start = random_vector(F.col("id"), settings.dim, settings.seed)
+            features = self.needs.select("id").distinct().withColumn("vector", start)
+
+        for epoch in range(settings.epochs + 1):
+            rate = settings.lr * (1 - epoch / settings.epochs) ** 2
+            # While the labels are zero, they have nothing to teach the features.
+            move_features = self.given is None and 0 < epoch < settings.epochs
+            moving = labels.unionByName(features) if move_features else labels
+            proposals = self._pass(features, labels, epoch, rate, move_features)
+            voices = proposals.unionByName(moving.withColumn("weight", F.lit(_INERTIA)))
+            moved = stage(
+                merge_means(voices, settings.dim, self.shards),
+                loss=F.sum(F.when(F.col("id") == _LOSS_ID, F.col("weight"))),
+            )
+            losses.append((moved.metrics["loss"] or 0.0) / max(self.line_count, 1))
+            vectors = moved.frame.where(F.col("id") != _LOSS_ID).drop("weight")
+            labels = vectors.where(is_label)
+            features = vectors.where(~is_label) if move_features else features
+
+        named, counts = self.labels.frame.join(labels, "id"), (self.line_count, self.labels.rows)
+        return SoftmaxClassifier(settings, features, named.drop("id"), *counts, losses)
+
+    def _pass(
+        self, features: DataFrame, labels: DataFrame, epoch: int, rate: float, move_features: bool
+    ) -> DataFrame:
+        """Each shard's loss and, unless the rate is 0, its proposals."""
+        settings = self.settings
+        lines = self.lines.select("shard", "copies", "features", self._chosen(epoch))
+        sent = self.needs.join(features.hint("merge"), "id").withColumn("role", F.lit(_VECTORS))
+        if settings.loss == "softmax":
+            roles = [_LABELS_TO_MEASURE, _LABELS_TO_MOVE] if rate else [_LABELS_TO_MEASURE]
+            every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
+            labels = labels.withColumn("shard", every_shard)
         else:
-            needs = self.lines.select("shard", F.col("target").alias("id")).distinct()
-        return needs.withColumn("vector", zero_vector(self.settings.dim))
+            roles, labels = [_VECTORS], _needs(lines, "chosen").join(labels.hint("merge"), "id")
+        sent = sent.unionByName(labels.withColumn("role", F.explode(F.lit(roles))))
 
-    def _first_features(self) -> DataFrame:
-        """The given or a random vector for each shard and each feature of its lines."""
-        settings = self.settings
-        needs = self.lines.select("shard", F.explode("features").alias("id")).distinct()
-        if self.given is not None:
-            return pin(needs.join(self.given, "id"))
-        if settings.min_count > 1:
-            rare = word_counts(self.examples).where(F.col("occurrences") < settings.min_count)
-            needs = needs.join(rare, F.col("id") == word_id(F.col("word")), "left_anti")
-        start = random_vector(F.col("id"), settings.dim, settings.seed)
-        return needs.withColumn("vector", start)
-
-    def _pass(self, sent: DataFrame, epoch: int | None) -> Staged:
-        """The loss terms of the vectors sent and, given an epoch, each shard's improved ones."""
-        settings, learn_features = self.settings, self.given is None
-
-        def improve(key: tuple[pa.Scalar], lines: pa.Table, received: pa.Table) -> pa.Table:
-            shard = Shard(lines, received, settings)
-            loss = shard.loss_terms()
-            if epoch is not None:
-                shard.descend(epoch, learn_features)
-            versions = shard.versions(with_features=learn_features and epoch is not None)
-            rows = pa.concat_tables([versions, loss], promote_options="default")
-            return rows.append_column("shard", pa.repeat(key[0], len(rows)))
-
-        schema = "id bigint, weight double, vector binary, log_total double, own_logit double"
-        return stage(
-            by_shard(self.lines, self.shards)
-            .cogroup(by_shard(sent, self.shards))
-            .applyInArrow(improve, f"{schema}, shard int"),
-            log_total=F.sum("log_total"),
-            own_logit=F.sum("own_logit"),
+        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, parts in groupby(_parts(batches), itemgetter(0)):
+                for proposals in _work_on(parts, settings, rate, move_features):
+                    yield from proposals.to_batches()
+
+        tasks = min(self.shards, shuffle_partitions(lines.sparkSession))
+        return (
+            lines.withColumn("role", F.lit(_LINES))
+            .unionByName(sent, allowMissingColumns=True)
+            .repartitionById(tasks, "shard")
+            .sortWithinPartitions("shard", "role")
+            .mapInArrow(propose, "id bigint, weight double, vector binary")
         )
 
+    def _chosen(self, epoch: int) -> Column:
+        """A line's own label and, for negative sampling, some others that are drawn afresh.
+
+        Squaring the draw favours the common labels, which are the likeliest to be wrongly chosen.
+        """
+        settings, others = self.settings, self.labels.rows - 1
+
+        def other(number: int) -> Column:
+            draw = uniform(f"negative {epoch} {number}", settings.seed, "draw")
+            drawn = settings.buckets + F.floor(draw * draw * others)
+            return drawn + (drawn >= F.col("id")).cast("bigint")
+
+        negatives = settings.negatives if settings.loss != "softmax" and others else 0
+        return F.array("id", *map(other, range(negatives))).alias("chosen")
+
+
+def _needs(lines: DataFrame, ids: str) -> DataFrame:
+    return lines.select("shard", F.explode(ids).alias("id")).distinct()
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+    """Sorted batches, cut wherever the shard or the role changes."""
+    for batch in batches:
+        keys = np.column_stack([batch["shard"], batch["role"]])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield *keys[start], pa.table(batch[start:end])
+
+
+def _work_on(
+    parts: Iterator[tuple[int, int, pa.Table]],
+    settings: TrainerSettings,
+    rate: float,
+    move_features: bool,
+) -> Iterator[pa.Table]:
+    """One shard's part of a pass. It holds its lines and vectors, but only one block of labels."""
+    held: dict[int, list[pa.Table]] = {_LINES: [], _VECTORS: []}
+
+    def opened() -> Shard:
+        lines = pa.concat_tables(held[_LINES])
+        return Shard(lines, pa.concat_tables([lines[:0], *held[_VECTORS]]), settings.dim, rate)
+
+    shard = None
+    for _, role, rows in parts:
+        if role in held:
+            held[role].append(rows)
+        elif not held[_LINES]:
+            return
+        elif role == _LABELS_TO_MEASURE:
+            shard = shard or opened()
+            shard.measure(rows)
+        else:
+            yield shard.move_labels(rows)
+    if settings.loss != "softmax":
+        shard = opened()
+        yield shard.contrast()
+    if move_features:
+        yield shard.move_features()
+    nothing = bytes(settings.dim * FLOAT_BYTES)
+    yield pa.table({"id": [_LOSS_ID], "weight": [shard.loss()], "vector": [nothing]})
+
 
 def _labels_per_task(spark: SparkSession, dim: int) -> int:
     return max(broadcast_bytes(spark) // (FLOAT_BYTES * dim), _FEWEST_LABELS_PER_TASK)

@@ -175,7 +175,7 @@ def prune_rare(examples: DataFrame, key: str, min_count: int, min_label_count: i
     lines = keep_frequent_labels(examples, min_label_count)
     appearances = lines.select(key, F.explode("words").alias("word"))
     rare = (
-        lookup_join(appearances, frequent.select("word"), "word", "left_anti")
+        lookup_join(appearances, frequent, "word", "left_anti", key_counts=F.col("occurrences"))
         .groupBy(key)
         .agg(F.collect_set("word").alias("rare"))
     )
@@ -189,6 +189,14 @@ def prune_rare(examples: DataFrame, key: str, min_count: int, min_label_count: i
     )
 
 
+def without_rare_words(examples: DataFrame, min_count: int) -> DataFrame:
+    """The ``label`` and ``words`` of each example, less the words that appear too seldom."""
+    if min_count <= 1:
+        return examples.select("label", "words")
+    keyed = examples.withColumn("_wording", words_digest(F.col("words")))
+    return prune_rare(keyed, "_wording", min_count, min_label_count=1).select("label", "words")
+
+
 def telling_words(examples: DataFrame, per_label: int) -> DataFrame:
     """The words whose lines overlap most with each label's lines, by Dice's coefficient."""
     words_and_line = F.array_append(F.array_distinct("words"), F.lit(None).cast("string"))

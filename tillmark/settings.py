@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 LABEL_PREFIX = "__label__"
+LOSSES = ("softmax", "negative_sampling")
 
 
 def _require_positive(settings: object, *names: str) -> None:
@@ -29,6 +30,16 @@ class SamplingSettings:
             raise ValueError(f"cut must lie between 0 and 1, not {self.cut!r}")
 
 
+@dataclass(frozen=True)
+class LabeledFolder:
+    """Stored labelled rows, such as a train split. Without a folder, a job takes its own input."""
+
+    folder: str | None = None
+    class_col: str = "tr_merchant"
+    text_col: str = "labeled_line"
+    folder_fmt: str = "parquet"
+
+
 @dataclass(frozen=True)
 class TrainerSettings:
     """What the trainers take. Each uses the settings that apply to its model family."""
@@ -36,7 +47,7 @@ class TrainerSettings:
     family: str = "ngram_votes"
     """The kind of classifier, where a job leaves it open: also ``naive_bayes`` or ``softmax``."""
     lr: float = 0.1
-    """Initial learning rate; it falls linearly to zero."""
+    """Initial learning rate; it falls to zero over the passes."""
     dim: int = 100
     """Length of a vector."""
     window: int = 5
@@ -54,10 +65,17 @@ class TrainerSettings:
     """Longest run of adjacent words that is a feature."""
     buckets: int = 2_000_000
     """Number of vectors that runs of words and sub-words share."""
+    loss: str = "softmax"
+    """What the softmax family minimises: also ``negative_sampling``, for very many labels."""
+    negatives: int = 5
+    """Wrong labels that negative sampling sets each line against in each pass."""
     seed: int = 0
 
     def __post_init__(self) -> None:
         _require_positive(self, "lr", "dim", "window", "epochs", "word_ngrams", "buckets")
+        _require_positive(self, "negatives")
+        if self.loss not in LOSSES:
+            raise ValueError(f"loss must be one of {LOSSES}, not {self.loss!r}")
         if self.max_char_ngram and not 1 <= self.min_char_ngram <= self.max_char_ngram:
             raise ValueError("min_char_ngram must lie between 1 and max_char_ngram")
 
