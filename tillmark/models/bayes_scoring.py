@@ -4,12 +4,15 @@ A label's score is its *base*, what it would get for as many words that it never
 *boost* of ln(count + 1) for each word that it did see. Both scorers give the same results.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.tokens import words_digest
 from tillmark.models.texts import TEXT, score_each_text
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
@@ -88,7 +91,9 @@ class JoinScorer:
     The shortlist of a text holds the labels with the best base and those with the highest boosts
     for each of its words. Any other label gets at most the best base plus each word's highest
     remaining boost. Where the best of the shortlist beats that, it has won. The few other texts
-    are scored again, against all labels that share a word with them.
+    are scored again, against the labels that could still reach the shortlist's best score.
+
+    Texts with the same known words are scored once, whatever else they hold.
     """
 
     def __init__(self, labels: DataFrame, boosts: Staged, shortlist: int) -> None:
@@ -109,27 +114,63 @@ class JoinScorer:
     def _score(self, texts: DataFrame) -> DataFrame:
         known = F.when(F.col("unlisted_boost").isNotNull(), F.col("word"))
         appearances = texts.select(TEXT, F.explode_outer("words").alias("word"))
-        bags = stage(
+        bagged = stage(
             lookup_join(appearances, self.vocabulary, "word", "left")
-            .groupBy(TEXT)
+            .groupBy(F.col(TEXT).alias("asked"))
             .agg(
-                F.collect_list(known).alias("words"),
+                F.sort_array(F.collect_list(known)).alias("words"),
                 F.count(known).alias("length"),
                 F.sum("unlisted_boost").alias("unlisted_boost"),
-            ),
+            )
+            .withColumn(TEXT, words_digest(F.col("words"))),
             lengths=F.collect_set("length"),
         )
-        best_bases = self._best_bases(bags.metrics["lengths"])
+        bags = bagged.frame.groupBy(TEXT, "words", "length").agg(
+            F.max("unlisted_boost").alias("unlisted_boost")
+        )
+        best_bases = self._best_bases(bagged.metrics["lengths"])
         in_doubt = F.col("in_doubt")
         first = stage(
-            self._winners(bags.frame, self.shortlists, best_bases), doubts=F.count_if(in_doubt)
+            self._winners(bags, self._shortlisted, best_bases), doubts=F.count_if(in_doubt)
         )
         winners = first.frame
         if first.metrics["doubts"]:
-            doubtful = bags.frame.join(winners.where(in_doubt), TEXT, "left_semi")
-            second = self._winners(doubtful, self.boosts, best_bases)
+            to_reach = winners.where(in_doubt).select(TEXT, F.col("score").alias("to_reach"))
+            second = self._winners(bags.join(to_reach, TEXT), self.challengers, best_bases)
             winners = winners.where(~in_doubt).unionByName(second)
-        return winners.drop("in_doubt")
+        answers = lookup_join(bagged.frame.select("asked", TEXT), winners, TEXT)
+        return answers.select(F.col("asked").alias(TEXT), "predicted_label", "score")
+
+    def _shortlisted(self, terms: DataFrame) -> DataFrame:
+        return lookup_join(terms, self.shortlists, "word")
+
+    def challengers(self, terms: DataFrame) -> DataFrame:
+        """The labels that could score ``to_reach``, for rows of text, ``length`` and ``word``.
+
+        This is MaxScore (Turtle and Flood, 1995) within tiers of labels of similar size. A label is
+        looked for under the rarest word that it shares with the text. It gets at most the highest
+        boosts of that word and the commoner ones. If those cannot lift its tier far enough, the
+        word's labels are never listed, so a town that all merchants share brings in none of them.
+        """
+        tiered = self.boosts.frame.withColumn("tier", F.floor("log_prior"))
+        tiers = tiered.groupBy("word", "tier").agg(
+            F.count("*").alias("labels"),
+            F.max("boost").alias("top_boost"),
+            F.max("log_prior").alias("log_prior"),
+            F.max("log_unseen").alias("log_unseen"),
+        )
+        counted = terms.groupBy(TEXT, "length", "to_reach", "word").agg(F.count("*").alias("times"))
+        commonest_first = Window.partitionBy(TEXT, "tier").orderBy(F.desc("labels"), "word")
+        at_best = F.col("times") * F.col("top_boost")
+        from_commoner = F.sum(at_best).over(commonest_first) - at_best
+        hopeful = (
+            lookup_join(counted, tiers, "word")
+            .withColumn("needed", F.col("to_reach") - from_commoner - 3 * TIE_MARGIN)
+            .where(_base() + at_best >= F.col("needed"))
+            .select(TEXT, "length", "word", "tier", "times", "needed")
+        )
+        listed = lookup_join(hopeful, tiered, ["word", "tier"])
+        return listed.where(_base() + F.col("times") * F.col("boost") >= F.col("needed"))
 
     def _best_bases(self, lengths: list[int]) -> Staged:
         """For each number of known words, the labels that win or tie without any boost."""
@@ -143,12 +184,14 @@ class JoinScorer:
             lookup_join(bases, highest, "length").where(_base() >= F.col("highest") - TIE_MARGIN)
         )
 
-    def _winners(self, bags: DataFrame, contenders: Staged, best_bases: Staged) -> DataFrame:
+    def _winners(
+        self, bags: DataFrame, contenders: Callable[[DataFrame], DataFrame], best_bases: Staged
+    ) -> DataFrame:
         """Score in full the labels that ``contenders`` lists for a text's words, and pick one."""
         bags = partition_for_fan_out(bags, TEXT)
         terms = bags.withColumn("word", F.explode_outer("words")).drop("words")
         candidates = (
-            lookup_join(terms, contenders, "word")
+            contenders(terms)
             .select(TEXT, *_LABEL_COLUMNS)
             .unionByName(lookup_join(bags, best_bases, "length").select(TEXT, *_LABEL_COLUMNS))
             .distinct()
