@@ -1,4 +1,4 @@
-"""The filters that spare matching most pairs miss no match. All names and texts are made up."""
+"""Matching finds what all pairs would, without comparing them. Built texts are made up."""
 
 import random
 from datetime import datetime
@@ -6,14 +6,70 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples, write_tables
-from tillmark.operators.neighbours import nearest_lines
-from tillmark.plans import matching
+from tests.helpers import limits, tuples, write_tables
+from tillmark.operators.neighbours import candidate_pairs, nearest_lines
+from tillmark.plans import matching, sql
+from tillmark.sources.tables import small_table
 
 NOW = datetime(2024, 1, 1)
 
 
-def test_nearest_lines_among_texts_of_all_lengths_equal_all_pairs(spark, tmp_path):
+def _assert_near_all_pairs(spark, tables):
+    """Similarities are exact, short pairs are never missed, and nearly all others are close."""
+    asked = tables.fetch(f"SELECT request_id, {sql.tokens('input_text')} FROM narrative_requests")
+    asked = {key: set(words) for key, words in asked}
+    lines = tables.fetch(f"SELECT line_id, label, words FROM {sql.EXAMPLES}")
+    lines = {(key, label): set(words) for key, label, words in lines}
+    found = sorted(tuples(matching.nearest_labeled_line(spark, tables.folder)))
+    assert [row[0] for row in found] == sorted(asked)
+    close = []
+    for row, best in zip(found, sorted(tables.fetch(matching.ALL_PAIRS_NEAREST_LINE_SQL))):
+        words = asked[row[0]]
+        if row[1] is not None:
+            assert row[3] == len(words & lines[row[1:3]]) / len(words | lines[row[1:3]]) >= 0.5
+        if best[1] is not None:
+            assert row == best or max(len(words), len(lines[best[1:3]])) > 8
+            close.append((row[3] or 0) >= best[3] - 0.1)
+    assert sum(close) >= 0.97 * len(close) > 0
+
+
+def test_nearest_lines_come_near_those_of_all_pairs(spark, tables):
+    _assert_near_all_pairs(spark, tables)
+
+
+def test_nearest_lines_with_the_plan_for_large_tables(spark, odd_tables):
+    with limits(spark, broadcast_bytes=0, slice_rows=20):
+        _assert_near_all_pairs(spark, odd_tables)
+
+
+def test_long_texts_of_common_words_meet_few_others(spark):
+    chance, words = random.Random(5), [f"w{n}" for n in range(200)]
+    for size in (1000, 4000):
+        asked, known = (
+            small_table(
+                spark,
+                [(n, chance.sample(words, 12), 12) for n in range(size)],
+                "key int, words array<string>, size int",
+            )
+            for _ in range(2)
+        )
+        assert candidate_pairs(asked.drop("size"), known).count() < 0.003 * size * size
+
+
+def test_crowded_buckets_are_split_and_keep_their_matches(spark, tmp_path):
+    chance, template = random.Random(6), " ".join(f"t{n}" for n in range(6))
+
+    def text():
+        return f"{template} {' '.join(map(str, chance.sample(range(60), 6)))}"
+
+    rows = {
+        "training_lines": [(n, None, f"__label__a {text()}") for n in range(2000)],
+        "narrative_requests": [(n, NOW, text()) for n in range(200)],
+    }
+    _assert_near_all_pairs(spark, write_tables(tmp_path, rows))
+
+
+def test_nearest_lines_among_texts_of_all_lengths(spark, tmp_path):
     chance = random.Random(2)
     words, weights = [f"w{n}" for n in range(40)], [1 / (n + 1) for n in range(40)]
 
@@ -24,9 +80,7 @@ def test_nearest_lines_among_texts_of_all_lengths_equal_all_pairs(spark, tmp_pat
         "training_lines": [(n, None, f"__label__{n % 9} {text()}") for n in range(400)],
         "narrative_requests": [(n, NOW, f"{text()} {'new' * (n % 2)}") for n in range(300)],
     }
-    tables = write_tables(tmp_path, rows)
-    found = matching.nearest_labeled_line(spark, tables.folder)
-    tables.assert_states(matching.NEAREST_LABELED_LINE_SQL, found)
+    _assert_near_all_pairs(spark, write_tables(tmp_path, rows))
 
 
 def test_many_near_copies_of_a_long_text_are_not_paired_one_by_one(spark):

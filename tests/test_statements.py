@@ -36,7 +36,6 @@ SIZE_DEPENDENT = (
     "accuracy_summary",
     "find_brand_mentions",
     "match_listed_merchants",
-    "nearest_labeled_line",
     "merchant_edges",
 )
 

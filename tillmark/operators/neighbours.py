@@ -4,26 +4,40 @@ Narratives are short and share a few very common words, so pairing the requests
 have a word in common would pair nearly all rows of a large merchant. Instead each side lists the
 word sets it could share with a match. Among the lines that hold such a set, the shortest is the
 most similar, so one line per set is enough and the join is one to one.
+
+Long texts have too many subsets. They meet in the buckets of MinHash bands (Broder, 1997), where a
+request is compared with a bounded number of lines, however many there are.
 """
 
+from functools import reduce
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.tokens import words_digest
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import top_per_group
-from tillmark.operators.staging import partition_for_fan_out, pin, spread, stage
+from tillmark.operators.staging import pin, spread, stage
 
 MIN_SIMILARITY = 0.5
 
-# A text with more shareable words than this has too many subsets, and is matched by rare words.
+# A text with more shareable words than this has too many subsets, and is matched by MinHash.
 _SHORT_TEXT_WORDS = 8
 
+# Two texts of the least similarity share one of these bands in 98 of 100 cases.
+_BANDS, _BAND_HASHES = 64, 4
+
+_BUCKET_LINES = 64
+
 
 def nearest_lines(requests: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``line_id``, ``label`` and ``similarity`` of a best line to rows with ``words``.
 
-    All three are null if no line reaches ``MIN_SIMILARITY``. The search is exact.
+    All three are null if no line reaches ``MIN_SIMILARITY``. Similarities are exact, and so is the
+    search among short texts. A pair with a long side is found with high probability.
     """
     word_set = F.array_sort(F.array_distinct("words"))
     line = F.min(F.struct("line_id", "label"))
@@ -42,7 +56,7 @@ def nearest_lines(requests: DataFrame, examples: DataFrame) -> DataFrame:
     if staged.metrics["long_texts"]:
         could_match_long = F.size("shared") > _SHORT_TEXT_WORDS * MIN_SIMILARITY
         asked, known = asked.where(could_match_long), known.where(could_match_long)
-        matches = matches.unionByName(_match_by_rare_words(asked, known, is_long))
+        matches = matches.unionByName(_match_by_bands(asked, known))
 
     best = _best(matches.where(F.col("similarity") >= MIN_SIMILARITY), "text")
     keyed = requests.withColumn("text", words_digest(word_set))
@@ -66,9 +80,9 @@ def _shareable_words(sets: DataFrame) -> DataFrame:
         words_digest(F.col("words")).alias("text"), "line", F.size("words").alias("size"), "words"
     ).select("text", "line", "size", F.explode("words").alias("word"))
     pairs = F.count_if(is_line).cast("double") * F.count_if(~is_line)
-    on_both_sides = appearances.groupBy("word").agg(pairs.alias("pairs")).where("pairs > 0")
+    words = appearances.groupBy("word").agg(pairs.alias("pairs"), F.count("*").alias("uses"))
     return (
-        lookup_join(appearances, on_both_sides, "word")
+        lookup_join(appearances, words.where("pairs > 0"), "word", key_counts=F.col("uses"))
         .groupBy("text", "line", "size")
         .agg(F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"].alias("shared"))
         .where(F.size("shared") >= _fewest_shared())
@@ -97,40 +111,84 @@ def _match_by_subsets(asked: DataFrame, known: DataFrame) -> DataFrame:
     return found.select("text", "line", _jaccard(F.col("common")))
 
 
-def _tails(texts: DataFrame) -> DataFrame:
-    """One row per ``word`` that can be the rarest one shared with a match, and its ``tail``.
-
-    The tail is that word and the commoner ones, which is all that such a match can share.
-    """
-    openers = F.slice("shared", F.lit(1), F.size("shared") - _fewest_shared() + 1)
-    return texts.select("*", F.posexplode(openers).alias("index", "word")).withColumn(
-        "tail", F.slice("shared", F.col("index") + 1, F.size("shared"))
+def _match_by_bands(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Match the pairs with a long side. Texts with the same shareable words are searched once."""
+    key = words_digest(F.col("shared"))
+    requests = asked.withColumn("asked", key)
+    shortest = top_per_group(known.withColumn("known", key), ["known"], ["size", "line.line_id"], 1)
+    lines = stage(shortest.withColumnsRenamed({"size": "line_size", "shared": "held"}))
+    pairs = candidate_pairs(
+        requests.select("asked", "shared").distinct(),
+        lines.frame.select("known", "held", "line_size"),
     )
+    compared = lookup_join(lookup_join(requests, pairs, "asked"), lines, "known")
+    return compared.select("text", "line", _jaccard(F.size(F.array_intersect("shared", "held"))))
 
 
-def _match_by_rare_words(asked: DataFrame, known: DataFrame, is_long: Column) -> DataFrame:
-    """Match the pairs with a long side by prefix filtering (Bayardo, Ma and Srikant, 2007).
+def candidate_pairs(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """The keys ``(asked, known)`` worth comparing, from rows of key, words and, if known, size.
 
-    Two texts that are similar enough must share one of their rarer halves of words. Texts with the
-    same tail meet their partners once, so a common word pairs a few tails and not all its texts.
+    In a crowded bucket, the requests are paired with the shortest line only. No other line can beat
+    it without sharing a word that it lacks, so the bucket is split by one more MinHash, of just
+    those words. Near copies of one text thus part at once, and no line is dropped unseen.
     """
-    suits = F.when(is_long, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    offered = _tails(known.withColumn("long_request", F.explode(suits)))
-    index = (
-        top_per_group(offered, ["tail", "long_request"], ["size", "line.line_id"], 1)
-        .select("word", "long_request", "line", "size", "tail")
-        .withColumnsRenamed({"size": "line_size", "tail": "held"})
+    is_line, is_long = F.col("size").isNotNull(), F.size("words") > _SHORT_TEXT_WORDS
+    texts = known.toDF("key", "words", "size").unionByName(asked.toDF("key", "words"), True)
+    texts = pin(texts.withColumns({"bands": _band_hashes(F.col("words")), "is_line": is_line}))
+    # Long lines are offered to all requests, short ones to long requests only.
+    suits = F.when(is_line & is_long, F.lit([True, False])).otherwise(F.array(is_line | is_long))
+    postings = (
+        texts.select("*", F.explode("bands").alias("band"))
+        .withColumn("long_request", F.explode(suits))
+        .select("key", "size", F.xxhash64("band", "long_request").alias("bucket"))
     )
-    requests = _tails(asked.withColumn("long_request", is_long))
-    probe = ["word", "long_request", "tail", "size"]
-    probes = partition_for_fan_out(pin(requests.select(*probe).distinct()), *probe)
-    compared = (
-        lookup_join(probes, index, ["word", "long_request"])
-        .where(_jaccard(F.least(F.size("tail"), F.size("held"))) >= MIN_SIMILARITY)
-        .select(*probe, "line", _jaccard(F.size(F.array_intersect("tail", "held"))))
+    found = []
+    for depth in count():
+        shortest = F.min(F.when(is_line, F.struct("size", "key")))["key"]
+        buckets = postings.groupBy("bucket").agg(
+            F.count("*").alias("texts"), F.count("size").alias("lines"), shortest.alias("pivot")
+        )
+        crowded, mixed = F.col("lines") > _BUCKET_LINES, "lines BETWEEN 1 AND texts - 1"
+        met = lookup_join(postings, buckets.where(mixed), "bucket", key_counts=F.col("texts"))
+        members = stage(met, crowded=F.bool_or(crowded))
+        offered = members.frame.where(is_line & (~crowded | (F.col("key") == F.col("pivot"))))
+        offers = offered.select("bucket", "texts", F.col("key").alias("known"))
+        asking = members.frame.where(~is_line).select("bucket", F.col("key").alias("asked"))
+        found.append(lookup_join(asking, offers, "bucket", key_counts=F.col("texts")))
+        if not members.metrics["crowded"]:
+            return reduce(DataFrame.union, found).select("asked", "known").distinct()
+        postings = pin(_split(members.frame.where(crowded), texts, depth))
+
+
+def _split(members: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """Move each text to a new bucket, by the MinHash of its words that the pivot lacks."""
+    places = members.groupBy("key", F.col("size").isNotNull().alias("is_line")).agg(
+        F.collect_list(F.struct("bucket", "pivot")).alias("places")
     )
-    found = lookup_join(requests, _best(compared, *probe), probe)
-    return found.select("text", "line", "similarity")
+    worded = places.join(texts, ["key", "is_line"]).select("*", F.inline("places"))
+    lines = texts.where("is_line").select("key", "words").toDF("pivot", "pivot_words")
+    pivots = lines.join(members.groupBy("pivot").count(), "pivot")
+    others = F.array_except("words", "pivot_words")
+    lowest = F.array_min(F.transform(others, lambda word: F.xxhash64("bucket", F.lit(depth), word)))
+    beside = lookup_join(worded, pivots, "pivot", key_counts=F.col("count"))
+    return beside.select("key", "size", lowest.alias("bucket")).dropna(subset="bucket")
+
+
+def _band_hashes(words: Column) -> Column:
+    """One hash for each band of MinHashes of a set of words, which must not be empty."""
+
+    @F.arrow_udf("array<bigint>")
+    def bands(sets: pa.Array) -> pa.Array:
+        hashes, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
+        starts, combined = sizes.cumsum() - sizes, np.zeros((_BANDS, len(sets)), np.uint64)
+        shape = _BANDS, _BAND_HASHES
+        multipliers = np.random.default_rng(0).integers(1 << 64, size=shape, dtype=np.uint64) | 1
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            combined[band] += np.minimum.reduceat(hashes * multiplier, starts)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * _BANDS
+        return pa.ListArray.from_arrays(offsets, combined.T.ravel().view(np.int64))
+
+    return bands(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def _best(matches: DataFrame, *keys: str) -> DataFrame:

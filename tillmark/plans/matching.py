@@ -77,12 +77,15 @@ SELECT request_id, merchant_id, closeness FROM narrative_requests LEFT JOIN best
 
 
 def nearest_labeled_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each request by its most similar training line, and name that line as evidence."""
+    """Label each request by its most similar training line, and name that line as evidence.
+
+    The search among long texts is approximate; ``ALL_PAIRS_NEAREST_LINE_SQL`` states the ideal.
+    """
     found = nearest_lines(request_words(spark, data_dir), training_examples(spark, data_dir))
     return found.select("request_id", "line_id", "label", "similarity")
 
 
-NEAREST_LABELED_LINE_SQL = f"""
+ALL_PAIRS_NEAREST_LINE_SQL = f"""
 WITH asked AS (
     SELECT request_id, list_distinct({sql.tokens("input_text")}) AS words FROM narrative_requests),
 known AS (SELECT line_id, label, list_distinct(words) AS words FROM {sql.EXAMPLES}),
