@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.models.profiles import card_profiles, most_similar, with_segments
 from tillmark.models.word_vectors import WordVectors
 from tillmark.operators.covisits import graph_edges, graph_nodes
 from tillmark.operators.joins import lookup_join
@@ -10,7 +11,7 @@ from tillmark.operators.sampling import frequent_classes
 from tillmark.operators.walks import random_walks
 from tillmark.plans import sql
 from tillmark.settings import TrainerSettings, TripSettings
-from tillmark.sources.tables import load_payments
+from tillmark.sources.tables import load_payments, read_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 CARD_VISITS_SQL = f"""
@@ -90,3 +91,50 @@ def merchant_vectors(
     learned = WordVectors.fit(walked.select(F.col("stops").alias("words")), settings)
     vectors = learned.vectors.withColumnRenamed("word", "tr_merchant")
     return workspace.store(vectors, "merchant_vectors")
+
+
+def _stored_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None,
+    relearn: bool,
+    settings: TrainerSettings,
+) -> DataFrame:
+    workspace = workspace or FreshWorkspace(spark)
+    if relearn:
+        return merchant_vectors(spark, data_dir, workspace, settings=settings)
+    return read_table(spark, workspace.path("merchant_vectors"), fmt=workspace.fmt)
+
+
+def similar_merchants(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    count: int = 5,
+    relearn: bool = True,
+    settings: TrainerSettings = TrainerSettings(),
+) -> DataFrame:
+    """For each merchant, those closest by their vectors: shops that its customers may also like.
+
+    Without ``relearn``, the job takes the vectors that the workspace already holds.
+    """
+    vectors = _stored_vectors(spark, data_dir, workspace, relearn, settings)
+    similar = most_similar(vectors, settings.dim, count).join(vectors, "tr_merchant")
+    return similar.select("tr_merchant", "place", "similar_merchant", "similarity", "vector")
+
+
+def segment_cards(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    segments: int = 8,
+    relearn: bool = True,
+    settings: TrainerSettings = TrainerSettings(),
+) -> DataFrame:
+    """Describe each card by the mean vector of the merchants it pays, and group cards by that.
+
+    Without ``relearn``, the job takes the vectors that the workspace already holds.
+    """
+    vectors = _stored_vectors(spark, data_dir, workspace, relearn, settings)
+    profiles = card_profiles(_card_payments(spark, data_dir), vectors, settings.dim)
+    return with_segments(profiles, segments, settings.seed)
