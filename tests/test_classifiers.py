@@ -7,8 +7,10 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import limits, plan_of, tuples, write_tables
+from tillmark.models.bayes_scoring import JoinScorer
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.serving import FAMILIES, fit_classifier, load_classifier, name_merchants
 from tillmark.models.store import Run
@@ -78,6 +80,37 @@ def test_votes_use_word_order_and_see_through_abbreviations(spark):
     assert all(row.predicted_label == row.label for row in model.predict(asked).collect())
 
 
+def test_the_word_floor_silences_rare_words_and_spares_rare_runs(spark):
+    rare = [("rare", [f"SPRINGFIELD{n}"]) for n in range(5)]
+    lines = [("common", ["A", "X", "B"])] * 6 + [("runs", ["B", "A"])] * 4 + rare
+    model = fit_classifier(small_table(spark, lines, EXAMPLES), TrainerSettings(min_count=5))
+    assert not model.votes.where("label = 'rare'").count()
+    rare_run = F.xxhash64(F.lit("run"), F.lit(["B", "A"]))
+    assert tuples(model.votes.where(F.col("feature") == rare_run).select("label")) == [("runs",)]
+
+
+def test_naive_bayes_cannot_be_tuned_for_runs_of_words(spark):
+    with pytest.raises(ValueError, match="single words"):
+        classification.tune_classifier(spark, "unused", family=NaiveBayes.FAMILY)
+
+
+def test_a_word_that_all_labels_share_does_not_pair_them_with_all_texts(spark, monkeypatch):
+    count, listed = 6000, []
+    lines = [(f"{n:04}", ["TOWN", f"street{n % 200}", f"name{n // 30}"]) for n in range(count)]
+    challengers = JoinScorer.challengers
+
+    def counted(scorer, terms):
+        listed.append(challengers(scorer, terms).count())
+        return challengers(scorer, terms)
+
+    monkeypatch.setattr(JoinScorer, "challengers", counted)
+    asked = lines[::20] + [("0000", ["TOWN", f"unknown{n}"]) for n in range(300)]
+    model = NaiveBayes.fit(small_table(spark, lines, EXAMPLES))
+    predicted = model.predict(small_table(spark, asked, EXAMPLES)).collect()
+    assert len(predicted) == len(asked) and all(row[0] == row.predicted_label for row in predicted)
+    assert 0 < sum(listed) < 0.01 * len(asked) * count
+
+
 def test_a_small_naive_bayes_model_scores_without_a_shuffle(spark):
     examples = small_table(spark, _shop_lines(1, 50), EXAMPLES)
     assert "Exchange" not in plan_of(NaiveBayes.fit(examples).predict(examples))
@@ -132,7 +165,10 @@ def test_the_trained_classifier_fits_its_lines(spark, tables):
     assert sum(right) >= 0.8 * len(right)
 
 
-def test_requests_follow_their_telling_words(spark, learnable_tables):
+@pytest.mark.parametrize(
+    "job", [classification.predict_merchants, classification.predict_ngram_softmax]
+)
+def test_requests_follow_their_telling_words(spark, learnable_tables, job):
     tables, labels_of = learnable_tables, defaultdict(Counter)
     for label, words in tables.fetch(f"SELECT label, words FROM {sql.EXAMPLES}"):
         for word in set(words):
@@ -143,7 +179,7 @@ def test_requests_follow_their_telling_words(spark, learnable_tables):
         if seen.total() >= 20 and max(seen.values()) >= 0.95 * seen.total()
     }
     asked = tables.fetch(f"SELECT request_id, {sql.tokens('input_text')} FROM narrative_requests")
-    answers = tuples(classification.predict_merchants(spark, tables.folder))
+    answers = tuples(job(spark, tables.folder).select("request_id", "predicted_merchant"))
     named = dict(answers)
     assert len(answers) == len(asked) and None not in named.values()
     told = {key: {telling[word] for word in words if word in telling} for key, words in asked}

@@ -2,16 +2,18 @@
 
 import json
 import statistics
+from collections import Counter
 
 import pytest
 
 from tests.helpers import local
 from tillmark import cli, workflow
 from tillmark.jobs import JOBS
-from tillmark.plans import end_to_end, sql
-from tillmark.settings import SamplingSettings, TrainerSettings
+from tillmark.plans import classification, end_to_end, labels, sampling, sql
+from tillmark.settings import LabeledFolder, SamplingSettings, TrainerSettings
 from tillmark.sources.tables import table_path
 from tillmark.sources.training_text import read_text
+from tillmark.sources.workspace import FreshWorkspace
 
 
 def test_every_frequent_merchant_is_scored(spark, learnable_tables):
@@ -27,6 +29,34 @@ def test_every_frequent_merchant_is_scored(spark, learnable_tables):
     assert statistics.median(score.accuracy for score in scores) >= 0.8
 
 
+def test_a_stored_split_is_exported_trained_on_and_scored(spark, tables, monkeypatch):
+    workspace = FreshWorkspace(spark, "orc")
+    scores = end_to_end.classify_end_to_end(spark, tables.folder, workspace).collect()
+    train, valid = (workspace.path("splits", f"split={part}") for part in ("train", "valid"))
+    source = LabeledFolder(train, folder_fmt="orc")
+    exported = sampling.export_fixed_training_file(spark, "unused", workspace, 80, source=source)
+    path = exported.schema["written_line"].metadata["path"]
+    lines = classification.train_from_published_text(spark, "unused", workspace, "text", path)
+    assert sum(row.line_count for row in lines.collect()) == 80 * len(scores)
+
+    monkeypatch.setattr("tillmark.plans.inputs.fit_classifier", None)
+    source = LabeledFolder(valid, text_col="tr_description", folder_fmt="orc")
+    scopes = classification.evaluate_saved_model(spark, "unused", workspace, "text", source)
+    everyone, known = sorted(scopes.collect())
+    assert everyone[1:3] == (len(scores), sum(score.valid_rows for score in scores))
+    assert known.merchants == sum("-" not in score.tr_merchant for score in scores)
+    assert everyone.correct_rows == known.correct_rows >= 0.7 * known.row_count
+
+
+def test_the_published_feed_teaches_its_own_lines(spark, tables):
+    lines = tables.fetch(labels.EXPORT_LABELED_TEXT_SQL)
+    published = Counter(tuple(line.split(" ", 1)) for (line,) in lines)
+    found = classification.train_from_published_text(spark, tables.folder).collect()
+    assert sorted((row[:2], row.line_count) for row in found) == sorted(published.items())
+    right = sum(row.line_count for row in found if row.predicted_label == row.label)
+    assert right >= 0.75 * published.total()
+
+
 def test_a_rerun_keeps_nothing_of_a_stopped_draw(spark, odd_tables, tmp_path, monkeypatch):
     place = (table_path(odd_tables.folder, "card_transactions"), "rerun", str(tmp_path), "first")
     finished = tmp_path / workflow.FINISHED_RUN

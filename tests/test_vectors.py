@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import limits, tuples
 from tillmark.functions.vectors import packed, unpacked
-from tillmark.models.shards import Mixtures
+from tillmark.models.shards import Mixtures, count_shards
 from tillmark.models.softmax import SoftmaxClassifier, feature_ids
 from tillmark.models.word_vectors import WordVectors
+from tillmark.operators.staging import pin
 from tillmark.plans import classification, sql
-from tillmark.plans.inputs import model_run
-from tillmark.settings import TrainerSettings
+from tillmark.plans.inputs import model_run, training_examples
+from tillmark.settings import LOSSES, TrainerSettings
 from tillmark.sources.tables import small_table
 
 EXAMPLES = "label string, words array<string>"
@@ -68,6 +69,41 @@ def test_sharded_training_reports_the_true_loss(spark):
     assert model.losses == sorted(model.losses, reverse=True)
 
 
+@pytest.mark.parametrize("loss", LOSSES)
+def test_the_model_does_not_depend_on_shards_blocks_or_cores(
+    spark, learnable_tables, monkeypatch, loss
+):
+    examples = pin(training_examples(spark, learnable_tables.folder))
+    train, held_out = examples.where("line_id % 10 <> 0"), examples.where("line_id % 10 = 0")
+    settings = TrainerSettings(dim=64, epochs=4, word_ngrams=2, loss=loss)
+    with limits(spark, broadcast_bytes=1 << 30, slice_rows=10**9):
+        in_one_shard = SoftmaxClassifier.fit(train, settings)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 13)
+    with limits(spark, broadcast_bytes=0, slice_rows=1000, batch_rows=200):
+        assert count_shards(spark, entries=2 * train.count()) >= 13
+        in_many = SoftmaxClassifier.fit(train, settings)
+    assert in_many.losses == pytest.approx(in_one_shard.losses, rel=1e-3)
+    right = (F.col("predicted_label") == F.col("label")).cast("int")
+    assert in_many.predict(held_out).agg(F.avg(right)).first()[0] >= 0.7
+
+
+def test_negative_sampling_judges_each_label_alone(spark):
+    examples = small_table(spark, [("a", ["A"]), ("a", ["A"]), ("b", ["B"]), ("b", [])], EXAMPLES)
+    settings = TrainerSettings(dim=8, epochs=2, loss="negative_sampling", negatives=3)
+    model = SoftmaxClassifier.fit(examples, settings)
+    outputs = {row.label: np.frombuffer(row.vector, "<f4") for row in model.labels.collect()}
+    vectors = {row.id: np.frombuffer(row.vector, "<f4") for row in model.features.collect()}
+    losses = []
+    for row in model.predict(examples).select("*", feature_ids(F.col("words"), settings)).collect():
+        hidden = sum((vectors[each] for each in row[-1]), np.zeros(8))
+        scores = {label: 1 / (1 + np.exp(-output @ hidden)) for label, output in outputs.items()}
+        assert row.probability == pytest.approx(max(scores.values()), rel=1e-5)
+        own = scores.pop(row.label)
+        losses.append(-np.log(own) - 3 * np.log1p(-sum(scores.values())))
+    assert model.losses[::2] == pytest.approx([4 * np.log(2), np.mean(losses)], rel=1e-4)
+
+
 def test_labels_in_blocks_give_the_full_softmax(spark):
     examples = small_table(spark, [(f"shop {n}", [f"NAME{n}"]) for n in range(250)], EXAMPLES)
     with limits(spark, broadcast_bytes=0, slice_rows=200):
@@ -112,12 +148,15 @@ def test_embeddings_are_mean_vectors_and_cluster_by_label(spark, learnable_table
     assert cosines[np.triu(alike, 1)].mean() > cosines[~alike].mean() + 0.2
 
 
-def test_softmax_on_word_vectors_beats_the_commonest_label(spark, learnable_tables):
+@pytest.mark.parametrize(
+    "job", [classification.train_embedding_softmax, classification.train_negative_sampling]
+)
+def test_held_out_lines_beat_the_commonest_label(spark, learnable_tables, job):
     lines = learnable_tables.fetch(f"SELECT line_id, label FROM {sql.EXAMPLES}")
-    found = classification.train_embedding_softmax(spark, learnable_tables.folder).collect()
+    found = job(spark, learnable_tables.folder).collect()
     assert sorted(row[:2] for row in found) == sorted(lines)
     trained = {row.label for row in found if row.split == "train"}
-    assert all(row.predicted_label in trained and 0 < row.probability <= 1 for row in found)
+    assert all(row.predicted_label in trained and 0 < row[4] <= 1 for row in found)
     held_out = [row for row in found if row.split == "valid"]
     commonest = max(Counter(row.label for row in held_out).values())
     assert sum(row.predicted_label == row.label for row in held_out) > 2 * commonest

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.cleaning import clean_narrative
+from tillmark.functions.labels import decode_label
 from tillmark.functions.tokens import tokens
 from tillmark.models.experiments import accuracy_by_family, accuracy_by_training_size, tune
 from tillmark.models.naive_bayes import NaiveBayes
@@ -19,14 +20,24 @@ from tillmark.models.serving import evaluate, fit_classifier, load_classifier, n
 from tillmark.models.softmax import SoftmaxClassifier
 from tillmark.models.store import Run
 from tillmark.models.word_vectors import WordVectors
+from tillmark.operators.corpus import usable_examples
+from tillmark.operators.evaluation import PERCENTS, class_accuracy, summarize_accuracy
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sampling import frequent_classes
 from tillmark.operators.splitting import split_by_class, train_part, valid_part
 from tillmark.operators.staging import pin, spread
 from tillmark.plans import sql
-from tillmark.plans.inputs import model_run, run_to_serve, training_examples
-from tillmark.settings import SamplingSettings, TrainerSettings
-from tillmark.sources.tables import ROW_KEY, load, load_payments, small_table
+from tillmark.plans.inputs import model_run, publish_all_lines, run_to_serve, training_examples
+from tillmark.settings import LABEL_PREFIX, LabeledFolder, SamplingSettings, TrainerSettings
+from tillmark.sources.tables import (
+    ROW_KEY,
+    load,
+    load_payments,
+    read_table,
+    small_table,
+    table_path,
+)
+from tillmark.sources.training_text import read_text
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
@@ -64,6 +75,33 @@ def train_merchant_classifier(
     return load_classifier(run).predict(examples).select("line_id", "label", "predicted_label")
 
 
+def train_from_published_text(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
+    path: str | None = None,
+    prefix: str = LABEL_PREFIX,
+    source: LabeledFolder = LabeledFolder(),
+    settings: TrainerSettings = TrainerSettings(),
+) -> DataFrame:
+    """Train and save a classifier from published text alone; return its verdict on each line.
+
+    ``path`` is what an export job reported, and ``prefix`` marks its labels. Without a path, all
+    lines of ``source`` are published first; without that too, those of the labelled feed.
+    """
+    workspace = workspace or FreshWorkspace(spark)
+    run = model_run(spark, workspace, run_id)
+    path = path or publish_all_lines(spark, data_dir, workspace, source)
+    examples = usable_examples(read_text(spark, path), prefix)
+    fit_classifier(examples, settings).save(run)
+    run.record("training_text", {"path": path, "prefix": prefix})
+    lines = pin(examples.groupBy("label", "words").agg(F.count("*").alias("line_count")))
+    narrative = F.array_join("words", " ").alias("narrative")
+    predicted = load_classifier(run).predict(lines)
+    return predicted.select("label", narrative, "line_count", "predicted_label")
+
+
 def predict_merchants(
     spark: SparkSession,
     data_dir: str,
@@ -150,6 +188,8 @@ def tune_classifier(
 
     Each trial is recorded under a run id of its own. Ties go to the smaller settings.
     """
+    if family == NaiveBayes.FAMILY and set(word_ngrams) != {1}:
+        raise ValueError("naive Bayes counts single words; tune it with word_ngrams=[1]")
     workspace = workspace or FreshWorkspace(spark)
     location = workspace.path("models")
     split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
@@ -217,17 +257,18 @@ def predict_naive_bayes(
     return named.select("request_id", "predicted_label", "predicted_merchant", "score")
 
 
-PREDICT_NAIVE_BAYES_SQL = f"""
+def _naive_bayes_winners_sql(requests: str) -> str:
+    return f"""
 WITH model AS ({TRAIN_NAIVE_BAYES_SQL}),
 known AS (
     SELECT *
-    FROM (SELECT request_id, unnest({sql.tokens("input_text")}) AS word FROM narrative_requests)
+    FROM (SELECT request_id, unnest({sql.tokens("input_text")}) AS word FROM {requests})
     WHERE word IN (SELECT word FROM model)),
 scores AS (
     SELECT request_id, label, any_value(labels.log_prior) + coalesce(
                sum(ln((coalesce(word_count, 0) + 1) / smoothed)) FILTER (word IS NOT NULL), 0
            ) AS score
-    FROM narrative_requests LEFT JOIN known USING (request_id)
+    FROM {requests} LEFT JOIN known USING (request_id)
     LEFT JOIN ({NAIVE_BAYES_LABELS_SQL}) AS labels ON true
     LEFT JOIN model USING (label, word)
     GROUP BY request_id, label
@@ -238,6 +279,55 @@ FROM scores GROUP BY request_id
 """
 
 
+PREDICT_NAIVE_BAYES_SQL = _naive_bayes_winners_sql("narrative_requests")
+
+
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
+    source: LabeledFolder = LabeledFolder(text_col="tr_description"),
+    clean: bool = True,
+    prefix: str = LABEL_PREFIX,
+) -> DataFrame:
+    """Score a saved classifier of any family on labelled rows, by default the feed's, as it is.
+
+    Gives the mean and quantiles of per-merchant accuracy in two scopes: ``all`` merchants of the
+    rows, and those ``known`` to the model. Turn ``clean`` off if the text is clean already. Only
+    without a run id is a model trained first: naive Bayes, on the training lines.
+    """
+    model = load_classifier(run_to_serve(spark, data_dir, workspace, run_id, NaiveBayes.FAMILY))
+    folder = source.folder or table_path(data_dir, "card_transactions")
+    stored = read_table(spark, folder, fmt=source.folder_fmt)
+    labeled = stored.select(source.class_col, source.text_col).toDF("target", "text")
+    words = tokens(clean_narrative(F.col("text")) if clean else F.col("text"))
+    rows = spread(labeled.where(F.col("target").isNotNull())).select("target", words.alias("words"))
+    predicted = decode_label(F.col("predicted_label"), prefix)
+    scores = pin(class_accuracy(model.predict(rows), "target", predicted))
+    names = model.labels.select(decode_label(F.col("label"), prefix).alias("target"))
+    everyone, known = (
+        summarize_accuracy(merchants, "target").select(F.lit(scope).alias("scope"), "*")
+        for scope, merchants in (("all", scores), ("known", scores.join(names, "target", "semi")))
+    )
+    return everyone.union(known)
+
+
+EVALUATE_SAVED_MODEL_SQL = f"""
+WITH payments AS (SELECT tr_merchant, tr_description_clean AS request_id FROM {sql.CLEAN_PAYMENTS}),
+texts AS (SELECT DISTINCT request_id, request_id AS input_text FROM payments),
+merchant_scores AS (
+    SELECT tr_merchant, count(*) AS n, count(*) FILTER (predicted_merchant = tr_merchant) AS hits,
+           tr_merchant IN (SELECT {sql.decoded("label")} FROM {sql.EXAMPLES}) AS is_known
+    FROM payments JOIN ({_naive_bayes_winners_sql("texts")}) USING (request_id) GROUP BY 1)
+SELECT scope, count(n) AS merchants, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(hits), 0)::BIGINT AS correct_rows, avg(hits / n) AS avg__acc,
+       {", ".join(f"quantile_cont(hits / n, {p / 100}) AS q_{p:02}_acc" for p in PERCENTS)}
+FROM (VALUES ('all'), ('known')) AS scopes(scope)
+LEFT JOIN merchant_scores ON scope = 'all' OR is_known GROUP BY scope
+"""
+
+
 def embed_narratives(
     spark: SparkSession,
     data_dir: str,
@@ -290,6 +380,25 @@ def train_ngram_softmax(
     )
 
 
+def train_negative_sampling(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str | None = None,
+    settings: TrainerSettings = TrainerSettings(loss="negative_sampling"),
+) -> DataFrame:
+    """Train n-gram vectors against a few wrong labels per line, on 90% of each label's lines.
+
+    The cost of training does not grow with the number of labels. Saves the model, and returns the
+    best of all labels and its ``score`` for every line, held out or not.
+    """
+    run = model_run(spark, workspace, run_id)
+    split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
+    SoftmaxClassifier.fit(train_part(split), settings).save(run)
+    scored = load_classifier(run).predict(split).withColumnRenamed("probability", "score")
+    return scored.select("line_id", "label", "split", "predicted_label", "score")
+
+
 def predict_ngram_softmax(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """What several jobs start from: input tables in common shapes, and the place for a model."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,17 @@ from tillmark.models.serving import fit_classifier
 from tillmark.models.store import Run, new_run_id
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy
+from tillmark.operators.labeling import with_labeled_line
 from tillmark.operators.sampling import class_counts
-from tillmark.settings import TrainerSettings
-from tillmark.sources.tables import load, load_payments
+from tillmark.operators.staging import spread
+from tillmark.settings import LabeledFolder, TrainerSettings
+from tillmark.sources.schemas import PAYMENT_COLUMNS
+from tillmark.sources.tables import load, load_payments, read_table
+from tillmark.sources.training_text import publish_text
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
+log = logging.getLogger(__name__)
+
 
 def model_run(spark: SparkSession, workspace: Workspace | None, run_id: str | None) -> Run:
     """The run of that id in the workspace; either is a fresh one if it is not given."""
@@ -30,6 +38,26 @@ def run_to_serve(
     return run
 
 
+def store_labeled_feed(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    """Replace the table ``labeled_transactions`` by the cleaned and labelled feed, and read it."""
+    payments = load_payments(spark, data_dir, "tr_id", *PAYMENT_COLUMNS)
+    return workspace.save_table(with_labeled_line(spread(payments)), "labeled_transactions")
+
+
+def publish_all_lines(
+    spark: SparkSession, data_dir: str, workspace: Workspace, source: LabeledFolder
+) -> str:
+    """Publish every line of a labelled folder, or of the feed, as text, and return its path."""
+    if source.folder:
+        rows = read_table(spark, source.folder, fmt=source.folder_fmt)
+    else:
+        rows = store_labeled_feed(spark, data_dir, workspace)
+    labeled = rows.where(F.col(source.class_col).isNotNull())
+    path = publish_text(labeled, source.text_col, workspace.path("training_text"), "-all.txt")
+    log.info("training text published at %s", path)
+    return path
+
+
 def merchant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant of the feed with its ``row_count``, repeated rows included."""
     return class_counts(load_payments(spark, data_dir, "tr_merchant"), "tr_merchant")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.labels import decode_label
-from tillmark.operators.labeling import label_dictionary, resolve_labels, with_labeled_line
-from tillmark.operators.staging import spread
+from tillmark.operators.labeling import label_dictionary, resolve_labels
 from tillmark.plans import sql
-from tillmark.sources.schemas import PAYMENT_COLUMNS
+from tillmark.plans.inputs import publish_all_lines, store_labeled_feed
+from tillmark.settings import LabeledFolder
 from tillmark.sources.tables import load, load_payments
-from tillmark.sources.training_text import publish_text, read_text
+from tillmark.sources.training_text import read_text
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 
@@ -17,9 +17,7 @@ def label_transactions(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Replace the table ``labeled_transactions``: payments with clean text and training line."""
-    workspace = workspace or FreshWorkspace(spark)
-    payments = load_payments(spark, data_dir, "tr_id", *PAYMENT_COLUMNS)
-    return workspace.save_table(with_labeled_line(spread(payments)), "labeled_transactions")
+    return store_labeled_feed(spark, data_dir, workspace or FreshWorkspace(spark))
 
 
 LABEL_TRANSACTIONS_SQL = f"""
@@ -30,14 +28,14 @@ FROM {sql.CLEAN_PAYMENTS}
 
 
 def export_labeled_text(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    source: LabeledFolder = LabeledFolder(),
 ) -> DataFrame:
-    """Publish every payment's training line as text, unsampled, and read the text back."""
+    """Publish every training line of a labelled folder, or of the feed, and read the text back."""
     workspace = workspace or FreshWorkspace(spark)
-    payments = load_payments(spark, data_dir, "tr_merchant", "tr_description")
-    labeled = with_labeled_line(spread(payments))
-    path = publish_text(labeled, "labeled_line", workspace.path("training_text"), "-all.txt")
-    return read_text(spark, path)
+    return read_text(spark, publish_all_lines(spark, data_dir, workspace, source))
 
 
 EXPORT_LABELED_TEXT_SQL = f"SELECT labeled_line AS line_text FROM ({LABEL_TRANSACTIONS_SQL})"

@@ -17,9 +17,9 @@ from tillmark.operators.staging import pin
 from tillmark.operators.training_sets import TrainingSet, TrainingSetExporter
 from tillmark.plans import sql
 from tillmark.plans.inputs import merchant_rows
-from tillmark.settings import SamplingSettings
+from tillmark.settings import LabeledFolder, SamplingSettings
 from tillmark.sources.schemas import PAYMENT_COLUMNS
-from tillmark.sources.tables import ROW_KEY, load, load_payments
+from tillmark.sources.tables import ROW_KEY, load, load_payments, read_table
 from tillmark.sources.workspace import FreshWorkspace, Workspace
 
 log = logging.getLogger(__name__)
@@ -188,10 +188,20 @@ def prepare_train_validation(
 
 
 def _exporter(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None, seed: int
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None,
+    seed: int,
+    source: LabeledFolder,
 ) -> TrainingSetExporter:
+    """A stored folder's rows get the names of the training lines, and their row key as id."""
+    if source.folder:
+        stored = read_table(spark, source.folder, fmt=source.folder_fmt, keyed=True)
+        rows = stored.select(ROW_KEY, source.class_col, source.text_col)
+    else:
+        rows = load(spark, data_dir, "training_lines", "line_id", "tr_merchant", "line_text")
     return TrainingSetExporter(
-        load(spark, data_dir, "training_lines"),
+        rows.toDF("line_id", "tr_merchant", "line_text"),
         (workspace or FreshWorkspace(spark)).path("training_text"),
         class_col="tr_merchant",
         text_col="line_text",
@@ -213,9 +223,10 @@ def export_fixed_training_file(
     workspace: Workspace | None = None,
     count: int = 50,
     seed: int = 0,
+    source: LabeledFolder = LabeledFolder(),
 ) -> DataFrame:
-    """Publish training text with at most ``count`` random lines per merchant."""
-    return _report(_exporter(spark, data_dir, workspace, seed).fixed(count))
+    """Publish at most ``count`` random lines per merchant, of ``source`` or the training lines."""
+    return _report(_exporter(spark, data_dir, workspace, seed, source).fixed(count))
 
 
 def export_rate_training_file(
@@ -225,6 +236,7 @@ def export_rate_training_file(
     rate: float = 0.25,
     min_count: int = 20,
     seed: int = 0,
+    source: LabeledFolder = LabeledFolder(),
 ) -> DataFrame:
-    """Publish training text sampled at one rate, raised to protect small merchants."""
-    return _report(_exporter(spark, data_dir, workspace, seed).by_rate(rate, min_count))
+    """Publish a share of ``source`` or the training lines, raised to protect small merchants."""
+    return _report(_exporter(spark, data_dir, workspace, seed, source).by_rate(rate, min_count))
