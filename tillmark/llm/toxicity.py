@@ -5,9 +5,9 @@ an unseen form of a known slur still counts. Only the longest n-grams are counte
 shorter levels come from continuation counts that both classes share, so an expression that is
 rare in both speaks for neither.
 
-Two things keep a text's topic and language from deciding. A word counts once per text, however
-often it is repeated. And because even a toxic text is mostly ordinary words, the toxic model
-draws only a small share of its words from the toxic counts, and the rest as the ordinary one does.
+A text's topic and language must not decide. So a word is counted once per training text, and since
+even a toxic text is mostly ordinary words, both classes are mixtures: they differ in the small
+share of their words that begin as the toxic counts would have it.
 """
 
 import string
@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import uniform
@@ -31,6 +31,16 @@ _LETTERS = string.ascii_lowercase.encode() + BEYOND_ASCII
 # Every text counts as this many words longer, so that one odd word does not condemn a short one.
 _NEUTRAL_WORDS = 20
 
+# The share of words with a toxic stem in ordinary and in toxic texts. Their ratio is the most that
+# one word can say.
+_STEM_SHARES = (0.00002, 0.001)
+
+# The shared levels let each class half predict the other's words, which this makes up for.
+_SHARPNESS = 2.0
+
+# Scores follow the margin up to about this size, and its logarithm beyond.
+_SMALL_MARGIN = 0.01
+
 _CALIBRATION_SHARE = 0.2
 
 
@@ -40,26 +50,31 @@ class ToxicityModel:
 
     ordinary: BackoffModel
     toxic: BackoffModel
-    toxic_share: float
-    slope: float = 100.0
-    intercept: float = -4.0
+    slope: float = 4.0
+    intercept: float = -5.0
 
     def margins(self, texts: Texts) -> np.ndarray:
         """By how many nats per word each text is likelier as a toxic than as an ordinary one."""
-        spellings, owners, words = _distinct_words(texts)
-        grams = pa.array(byte_ngrams(spellings, len(self.toxic.levels))).dictionary_encode()
-        distinct = grams.dictionary.to_numpy()
-        gains = (self.ordinary.bits(distinct) - self.toxic.bits(distinct)) * np.log(2)
-        spelled = range_sums(gains[grams.indices.to_numpy()], spellings.offsets)
-        evidence = np.logaddexp(np.log1p(-self.toxic_share), np.log(self.toxic_share) + spelled)
+        spellings, owners, words = _spelled_words(texts)
+        odds = self._stem_odds(spellings)
+        ordinary, toxic = (np.log(1 - share + share * odds) for share in _STEM_SHARES)
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return range_sums(evidence[words], offsets) / (np.diff(offsets) + _NEUTRAL_WORDS)
+        return range_sums((toxic - ordinary)[words], offsets) / (np.diff(offsets) + _NEUTRAL_WORDS)
+
+    def _stem_odds(self, spellings: Texts) -> np.ndarray:
+        """How much likelier each word is with a toxic stem, which may end at any of its bytes."""
+        grams = pa.array(byte_ngrams(spellings, len(self.toxic.levels))).dictionary_encode()
+        distinct, lengths = grams.dictionary.to_numpy(), np.diff(spellings.offsets)
+        # In whole millionths of a bit, so that a word's sums do not depend on the words before it.
+        gains = (1e6 * (self.ordinary.bits(distinct) - self.toxic.bits(distinct))).astype(np.int64)
+        so_far = np.append(0, np.cumsum(gains[grams.indices.to_numpy()]))
+        stems = (so_far[1:] - np.repeat(so_far[spellings.offsets[:-1]], lengths)) / 1e6
+        return (range_sums(np.exp2(stems.clip(-64, 64)), spellings.offsets) / lengths) ** _SHARPNESS
 
 
 def fit_toxicity_model(
     labelled: DataFrame,
     ngram_bytes: int = 5,
-    toxic_share: float = 0.01,
     max_ngrams: int = 2_000_000,
     text_col: str = "text",
     label_col: str = "toxic",
@@ -87,7 +102,7 @@ def fit_toxicity_model(
         classes = [Table.total([counts[key] for key in keys if key in counts]) for keys in labels]
         if not all(len(own.keys) for own in classes):
             classes = [Table.total(classes)] * 2
-        return ToxicityModel(*kneser_ney_models(classes, ngram_bytes), toxic_share)
+        return ToxicityModel(*kneser_ney_models(classes, ngram_bytes))
 
     slope, intercept = _calibrate(model_of("main"), examples.where(reserved))
     return replace(model_of("main", "reserved"), slope=slope, intercept=intercept)
@@ -102,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     table = Carried(docs, text=text_col)
     margin = map_texts(lambda texts: pa.array(model.margins(texts)), "double", "text")
     rows = table.rows.withColumn("margin", margin)
-    score = 1 / (1 + F.exp(-(F.col("margin") * model.slope + model.intercept)))
+    score = 1 / (1 + F.exp(-(_scaled_margin() * model.slope + model.intercept)))
     return table.restore(rows, "margin", score=score, predicted=(score >= 0.5).cast("int"))
 
 
@@ -129,38 +144,46 @@ def _interpolated(counts: Table, shorter: BackoffModel) -> BackoffModel:
     return shorter.extended(Table(counts.keys, chances), Table(contexts, freed))
 
 
-def _distinct_words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """The spellings that occur, each closed by a space, and each pair of text and spelling once."""
+def _spelled_words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """The spellings that occur, each closed by a space, and the text and spelling of each word.
+
+    A word that only repeats the one before it says nothing new, and is passed over.
+    """
     folded = Texts.of([text.decode(errors="replace").lower().encode() for text in texts])
     words = folded.words(_LETTERS)
     coded = words.to_arrow().dictionary_encode()
     spellings = Texts.of([word + b" " for word in coded.dictionary.to_pylist()])
-    pairs = Table.tally(words.owners() << 32 | coded.indices.to_numpy()).keys
-    return spellings, pairs >> 32, pairs & 0xFFFFFFFF
+    owners, numbers = words.owners(), coded.indices.to_numpy()
+    new = np.diff(owners << 32 | numbers, prepend=-1) != 0
+    return spellings, owners[new], numbers[new]
 
 
 def _tally_spellings(texts: Texts, length: int) -> Table:
-    spellings, _, words = _distinct_words(texts)
-    uses = np.bincount(words, minlength=len(spellings))
+    spellings, owners, words = _spelled_words(texts)
+    once_per_text = Table.tally(owners << 32 | words).keys & 0xFFFFFFFF
+    uses = np.bincount(once_per_text, minlength=len(spellings))
     return Table.tally(byte_ngrams(spellings, length), np.repeat(uses, np.diff(spellings.offsets)))
 
 
+def _scaled_margin() -> Column:
+    return F.asinh(F.col("margin") / _SMALL_MARGIN)
+
+
 def _calibrate(model: ToxicityModel, unseen: DataFrame) -> tuple[float, float]:
-    """Platt scaling, from a histogram of margins whose bins widen with their distance from 0.
+    """Platt scaling, from a histogram of the margins of texts that the model has not seen.
 
-    The model's own line is the prior, so a few examples move it only a little. The slope stays
-    positive: a greater margin never means a lower score.
+    The model's own line is the prior: a few examples move it a little, and one class alone not at
+    all. The slope stays positive, so a greater margin never means a lower score.
     """
-    bins_per_unit = 100
-    scaled = F.asinh(F.col("margin") * model.slope)
     histogram = (
         score_toxicity(unseen, model)
-        .groupBy(F.round(scaled * bins_per_unit).alias("bin"))
+        .groupBy(F.round(_scaled_margin(), 2).alias("bin"))
         .agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0))
         .toArrow()
         .sort_by("bin")
     )
     bins, ones, zeros = (column.to_numpy() for column in histogram.columns)
-    features = np.sinh(bins / bins_per_unit)[:, None]
-    factor, intercept = fit_logistic(features, ones, zeros, np.array([1, model.intercept]), 1.0)
-    return float(model.slope * max(factor, 0.01)), float(intercept)
+    line = np.array([model.slope, model.intercept])
+    if ones.any() and zeros.any():
+        line = fit_logistic(bins[:, None], ones, zeros, line, penalty=1.0)
+    return max(float(line[0]), 0.01), float(line[1])
