@@ -76,9 +76,9 @@ def embedding_groups(
         .join(smallest_reachable(nodes, links), "node", "left")
         .select("node", n_links.alias("n_links"), F.coalesce("smallest", "value").alias("smallest"))
     )
-    component = F.coalesce("smallest", "id")
+    component, copies = F.coalesce("smallest", "id"), nodes.withColumnRenamed("copies", "count")
     return table.restore(
-        lookup_join(rows, summary.where(F.col("n_links") > 0), "node", "left"),
+        lookup_join(rows, summary.where("n_links > 0"), "node", "left", key_counts=copies),
         n_links=F.coalesce("n_links", F.lit(0)),
         component_id=component,
         kept=F.coalesce(F.col("id") == component, F.lit(False)),
@@ -103,7 +103,7 @@ def _with_cliques(nodes: DataFrame, min_cosine: float) -> DataFrame:
 
     postings = nodes.select("node", "space", F.explode("filters").alias("filter"))
     buckets = postings.groupBy(_BUCKET).agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    shared = lookup_join(postings, buckets.where(F.col("n") > 1).drop("n"), _BUCKET)
+    shared = lookup_join(postings, buckets.where("n > 1"), _BUCKET, key_counts=F.col("n"))
     choices = pin(
         shared.groupBy("node").agg(
             F.min("anchor").alias("anchor"), F.sort_array(F.collect_list("filter")).alias("filters")

@@ -12,7 +12,7 @@ and so on until all buckets are small. No link is lost that way, however large o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -106,10 +106,10 @@ def drop_near_duplicates(
         verdicts.where(~F.col("stays") | (F.col("count") > 1)), repeated=F.bool_or("stays")
     )
     rows = table.rows.withColumn("text_hash", F.xxhash64("text"))
-    kept = lookup_join(rows, affected, identity, "left_anti", null_safe=True)
+    matched = partial(lookup_join, rows, keys=identity, null_safe=True, key_counts=F.col("count"))
+    kept = matched(affected, how="left_anti")
     if affected.metrics["repeated"]:
-        winners = affected.frame.where("stays")
-        repeats = lookup_join(rows, winners, identity, "left_semi", null_safe=True)
+        repeats = matched(affected.frame.where("stays"), how="left_semi")
         kept = kept.unionByName(repeats.dropDuplicates(identity))
     return table.restore(kept)
 
@@ -125,8 +125,9 @@ def close_links(prints: DataFrame, settings: SimHashSettings = SimHashSettings()
         crowded = stage(_crowded_buckets(postings, segments, settings.bucket_rows))
         if not crowded.rows:
             break
-        settled.append(lookup_join(postings, crowded, "bucket", "left_anti"))
-        members = pin(lookup_join(postings, crowded, "bucket").select("node", "ring").distinct())
+        matched = partial(lookup_join, postings, crowded, "bucket", key_counts=F.col("size"))
+        settled.append(matched("left_anti"))
+        members = pin(matched("inner").select("node", "ring").distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, ["bucket"]):
@@ -179,7 +180,7 @@ def _crowded_buckets(postings: DataFrame, segments: int, bucket_rows: int) -> Da
         return F.aggregate(dealt, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
 
     ring = F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), segment)
-    return crowded.select("bucket", ring.alias("ring"))
+    return crowded.select("bucket", "size", ring.alias("ring"))
 
 
 def _link_buckets(rows: pa.RecordBatch, offsets: np.ndarray, max_distance: int) -> pa.RecordBatch:
