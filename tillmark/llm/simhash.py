@@ -134,7 +134,8 @@ def close_links(prints: DataFrame, settings: SimHashSettings = SimHashSettings()
             yield _link_buckets(rows, offsets, settings.max_distance)
 
     buckets = reduce(DataFrame.unionByName, settled, postings).repartition("bucket")
-    return buckets.sortWithinPartitions("bucket").mapInArrow(compare, "a long, b long")
+    # The order is total, so that a task which is run again sends on the very same links.
+    return buckets.sortWithinPartitions("bucket", "node").mapInArrow(compare, "a long, b long")
 
 
 def _rank() -> Column:
