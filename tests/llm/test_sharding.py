@@ -52,6 +52,14 @@ def test_a_group_that_overfills_a_shard_is_divided(spark):
     _assert_gapless(rows)
 
 
+def test_one_row_that_floods_the_table_is_numbered_in_slices(spark):
+    rows = [(n, str(n)) for n in range(200)] + [(None, "again")] * 100 + [(7, "7")]
+    with limits(spark, broadcast_bytes=1 << 20, slice_rows=20):
+        assigned = assign_shards(small_table(spark, rows, DOCS), 2).collect()
+    assert Counter(row[:2] for row in assigned) == Counter(rows)
+    _assert_gapless(assigned)
+
+
 def test_odd_rows_are_written_in_slot_order_whatever_order_they_came_in(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "x"), (None, None), (None, None), (3, "other")]
     assigned = assign_shards(small_table(spark, rows, DOCS), 3)

@@ -9,6 +9,8 @@ first. The others are dealt into lanes of bounded size, and each of those fills
 the room that the heavy groups left.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -63,16 +65,17 @@ def assign_shards(
         }
     )
     loads = rows.withColumns({"bytes": F.col("size"), "rows": F.lit(1)})
-    entries = stage(_summed(loads, "group", "key"), **{load: F.sum(load) for load in LOADS})
+    totals = {load: F.sum(load) for load in LOADS}
+    entries = stage(_summed(loads, "group", "key"), most_repeats=F.max("rows"), **totals)
     capacity = np.array([float(entries.metrics[load] or 1) / shards for load in LOADS])
 
     pieces = _with_pieces(entries.frame, capacity[0], whole_rows)
     placement = _place(_summed(pieces, "group", "piece"), capacity, shards)
     placed = lookup_join(pieces, placement, ["group", "piece"]).select("key", "shard", "rows")
-    numbered = with_running_totals(placed, ["key"], ["shard"], slots=F.col("rows"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    joined = rows.join(numbered.select("key", "shard", "slots_before"), "key")
-    return table.restore(joined, "size", "shard", slot=F.col("slots_before") + repeat)
+    starts = with_running_totals(placed, ["key"], ["shard"], slots=F.col("rows"))
+    joined = _with_repeats(rows, starts, entries.metrics["most_repeats"] or 0)
+    slot = F.col("slots_before") + F.col("repeats_before")
+    return table.restore(joined, "size", "shard", slot=slot)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -103,6 +106,25 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(load).cast("long").alias(load) for load in LOADS))
 
 
+def _with_repeats(rows: DataFrame, starts: DataFrame, most_repeats: int) -> DataFrame:
+    """Join each row to the start of its key, and count the ``repeats_before`` it under that key.
+
+    A key that has more rows than one task should take is numbered in slices.
+    """
+
+    def numbered(few: DataFrame) -> DataFrame:
+        before = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+        return few.join(starts, "key").withColumn("repeats_before", before)
+
+    if most_repeats <= slice_rows(rows.sparkSession):
+        return numbered(rows)
+    floods = stage(starts.where(F.col("rows") > slice_rows(rows.sparkSession)))
+    matched = partial(lookup_join, rows, floods, "key", key_counts=F.col("rows"))
+    told_apart = pin(matched("inner").withColumn("number", F.monotonically_increasing_id()))
+    sliced = with_running_totals(told_apart, ["number"], ["key"], repeats=F.lit(1))
+    return numbered(matched("left_anti")).unionByName(sliced, allowMissingColumns=True)
+
+
 def _with_pieces(entries: DataFrame, shard_bytes: float, whole_rows: int) -> DataFrame:
     """Number the ``piece`` of its group that each entry belongs to; most groups are one piece."""
     too_large = (F.col("bytes") > shard_bytes) & (F.col("rows") > whole_rows)
