@@ -35,11 +35,15 @@ def bind_settings(job: Job, values: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: dict[str, Job] = JOBS,
+    purpose: str = "Tell the merchant from the narrative of a card payment, on Spark.",
+) -> None:
     """Run one job, and write its result or show the first rows of it."""
-    parser = _parser()
+    parser = _parser(jobs, purpose)
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     parameters = inspect.signature(job).parameters
     if options.home and "workspace" not in parameters:
         parser.error(f"{options.job} takes no --home")
@@ -77,15 +81,15 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(JOBS[name]).splitlines()[0]}" for name in JOBS)
+def _parser(jobs: dict[str, Job], purpose: str) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {inspect.getdoc(jobs[name]).splitlines()[0]}" for name in jobs)
     parser = argparse.ArgumentParser(
         prog="tillmark",
-        description="Tell the merchant from the narrative of a card payment, on Spark.",
+        description=purpose,
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--home", help="the folder for what the job stores (default: a fresh one)")
     parser.add_argument("--namespace", help="the namespace of --home's tables (default: its own)")
