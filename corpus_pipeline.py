@@ -28,7 +28,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: the smallest id, null last."""
+    """Keep one row of each group of near duplicates or repeats: the smallest id, null last."""
     return drop_near_duplicates(docs, SimHashSettings(shingle_words=3, max_distance=3))
 
 

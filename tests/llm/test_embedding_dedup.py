@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import limits, tuples
 from tests.llm.corpus import by_id, smallest_linked
+from tillmark.llm import jobs
 from tillmark.llm.cap_filters import CapFilters
 from tillmark.llm.embedding_dedup import embedding_groups
 from tillmark.sources.tables import small_table
@@ -66,15 +67,14 @@ def test_tight_and_loose_groups_equal_all_pairs(spark, block_rows, broadcast_byt
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
-def test_vectors_without_direction_label_or_id(spark):
+def test_vectors_without_direction_label_or_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(31, [1e-300, 1e-300], 1), (30, [1e300, 1e300], 1), (None, [1.0, 1.0], 1)]
     rows += [(40, [-1.0], 1)] * 2
-    found = embedding_groups(small_table(spark, rows, VECTORS), label_col="label")
+    small_table(spark, rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = tuples(jobs.group_similar_vectors(spark, str(tmp_path)))
     linked = [(30, 2, 30, True), (31, 2, 30, False), (None, 2, 30, False), *[(40, 1, 40, True)] * 2]
-    assert sorted(tuples(found.drop("embedding", "label")), key=repr) == sorted(
-        alone + linked, key=repr
-    )
+    assert sorted(found, key=repr) == sorted(alone + linked, key=repr)

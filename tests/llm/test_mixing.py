@@ -57,7 +57,7 @@ def test_capped_empty_hot_and_null_sources(spark, any_scale):
 
 def test_the_mix_holds_the_planned_copies_on_any_partitioning_and_runs_no_python(spark):
     docs = small_table(spark, [(n, "a b", "xyz"[n % 3]) for n in range(300)] * 2, SOURCED)
-    weights = small_table(spark, [("x", 0.75), ("y", 0.25), ("w", 9.0)], "source string, weight double")
+    weights = small_table(spark, zip("xyw", [0.75, 0.25, 9.0]), "source string, weight double")
     plan = plan_mix(docs, weights)
     assert tuples(plan.select("source", "rate").distinct()) == [("x", 2.25), ("y", 0.75), ("z", 0)]
     mixed = mix_sources(docs.repartition(5), weights)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import tuples
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tillmark.llm import decontamination, language, mixing, pii, quality, simhash, toxicity
 from tillmark.llm.cap_filters import CapFilters
 from tillmark.llm.embedding_dedup import embedding_groups
@@ -12,7 +12,7 @@ from tillmark.llm.sharding import assign_shards
 from tillmark.llm.token_counts import PieceAutomaton, count_tokens
 from tillmark.sources.tables import small_table
 
-COLUMNS = "doc_id bigint, text string, lang string, source string, toxic int, embedding array<float>"
+COLUMNS = f"{DOCS}, lang string, source string, toxic int, embedding array<float>"
 
 
 def _benchmark(docs):

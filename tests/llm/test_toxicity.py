@@ -39,12 +39,14 @@ def _insulting(seed, endings):
 def test_classes_back_off_to_shared_continuation_counts():
     texts = [b"tane tanero ta mi", b"grub tane grubs"]
     classes = [Table.tally(byte_ngrams(Texts.of([text]), 3)) for text in texts]
-    plain = [Counter((b"\xff\xff" + text)[at : at + 3] for at in range(len(text))) for text in texts]
+    padded = [b"\xff\xff" + text for text in texts]
+    plain = [Counter(text[at : at + 3] for at in range(len(text) - 2)) for text in padded]
+    pooled = plain[0] + plain[1]
     for model, counts in zip(kneser_ney_models(classes, 3), plain):
         for context in (b"ta", b"ru", b"zn", b"zz", b"\xff\xff"):
             grams = [context + bytes([byte]) for byte in range(256)]
             chances = np.exp2(-model.bits(np.array(list(map(int.from_bytes, grams)))))
-            assert chances == pytest.approx([_chance(g, counts, plain[0] + plain[1]) for g in grams])
+            assert chances == pytest.approx([_chance(gram, counts, pooled) for gram in grams])
             assert chances.sum() == pytest.approx(1)
 
 

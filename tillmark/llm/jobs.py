@@ -98,12 +98,16 @@ def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(vectors, label_col="label").drop("embedding", "label")
 
 
-def report_personal_data(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+def report_personal_data(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | str = "labelled_spans"
+) -> DataFrame:
     """The personal data in each document, by the patterns and a tagger trained on ``labelled``.
 
-    The counts and ``base_sha256`` cover what the patterns found. ``spans`` lists every find as
-    ``kind:start:end``, and ``n_tagged`` counts those that the tagger added.
+    That is a table as ``fit_pii_model`` takes it, or its name in the data folder. The counts and
+    ``base_sha256`` cover what the patterns found. ``spans`` lists every find as ``kind:start:end``,
+    and ``n_tagged`` counts those that the tagger added.
     """
+    labelled = load(spark, data_dir, labelled) if isinstance(labelled, str) else labelled
     found = find_pii(_documents(spark, data_dir), fit_pii_model(labelled))
     matched = F.filter("spans", lambda span: span.by_pattern)
 
