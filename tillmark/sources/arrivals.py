@@ -24,10 +24,11 @@ def unseen_rows(
     is rewritten, rows come again, and the block has to be safe to repeat.
     """
     spark, source = workspace.spark, table_path(data_dir, table)
-    whole = load(spark, data_dir, table)
     seen = MergingTable(spark, workspace.path("seen_files", reader, table), _FILE)
     listed = spark.read.format("binaryFile").load(source).select(*seen.schema.names)
     unseen = pin(listed.join(seen.read(), seen.schema.names, "left_anti"))
+    # Opened after the listing, so that no file is noted as seen without being read.
+    whole = load(spark, data_dir, table)
     if seen.version() < 0:
         yield whole
     # Spark itself keeps the name of every file that it reads on one machine.

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources import files
 from tillmark.sources.arrivals import unseen_rows
-from tillmark.sources.schemas import declared
 from tillmark.sources.tables import load, table_path
 from tillmark.sources.workspace import Workspace
 
@@ -78,14 +77,14 @@ def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) ->
     """
     spark, folder = workspace.spark, table_path(data_dir, table)
     mirror = workspace.path("arrivals", table)
-    stored = load(spark, data_dir, table)
+    schema = load(spark, data_dir, table).schema
     if files.exists(spark, mirror) or not files.is_folder(spark, folder):
         with unseen_rows(workspace, "arrivals", data_dir, table) as changed:
             if changed is not None:
-                _extend_mirror(stored, mirror, batches)
+                _extend_mirror(load(spark, data_dir, table), mirror, batches)
         folder = f"{mirror}/copy-*"
-    file_count = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-    return file_stream(spark, folder, declared(table), max(math.ceil(file_count / batches), 1))
+    file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return file_stream(spark, folder, schema, max(math.ceil(file_count / batches), 1))
 
 
 def _extend_mirror(stored: DataFrame, mirror: str, batches: int) -> None:
