@@ -43,7 +43,7 @@ def test_stored_vectors_give_neighbours_profiles_and_segments(spark, learnable_t
             paid[card].append(vectors[merchant])
     cards = sorted(graph.segment_cards(spark, folder, workspace, relearn=False).collect())
     assert [card[:2] for card in cards] == sorted((card, len(own)) for card, own in paid.items())
-    profiles, segments = (np.array([card[name] for card in cards]) for name in ("profile", "segment"))
+    _, _, profiles, segments = map(np.array, zip(*cards))
     assert np.allclose(profiles, [np.mean(paid[card[0]], axis=0) for card in cards], atol=1e-5)
 
     assert set(segments) == set(range(8))

@@ -33,13 +33,15 @@ PREDICTIONS = [
 
 LINES = ["__label__A p p q", "__label__A q r s t u", "__label__B p", "v", "__label__A __label__B w"]
 
+BRANDS = ["Ash & Elm", "ELM", "&!", None, "Sho"]
+
 SETTINGS = {"a": {"dim": 7}, "b": None, "c": {"lr": 0.5}, "idle": None}
 
 ROWS = {
     "card_transactions": [(n, JANUARY, *row, 1.0, 1, FEBRUARY) for n, row in enumerate(PAYMENTS)],
     "prediction_log": [(n, run, JANUARY, *rest) for n, (run, *rest) in enumerate(PREDICTIONS)],
     "model_runs": [(run, JANUARY, settings) for run, settings in SETTINGS.items()],
-    "merchants": [(n, name, None) for n, name in enumerate(["Ash & Elm", "ELM", "&!", None, "Sho"])],
+    "merchants": [(n, name, None) for n, name in enumerate(BRANDS)],
     "training_lines": [(n, None, text) for n, text in enumerate([*LINES, None])],
     "narrative_requests": [(1, JANUARY, "p v v"), (2, JANUARY, "w"), (3, FEBRUARY, None)],
 }
@@ -75,7 +77,10 @@ WORKED_OUT = {
         *[("__label__A", place, word, 1, 2 / 3) for place, word in enumerate("rstu", 2)],
         ("__label__B", 1, "p", 1, 2 / 3),
     ],
-    "unseen_word_rate": [(date(2024, 1, 1), 2, 4, 3, 0.75, 1), (date(2024, 2, 1), 1, 0, 0, None, 1)],
+    "unseen_word_rate": [
+        (date(2024, 1, 1), 2, 4, 3, 0.75, 1),
+        (date(2024, 2, 1), 1, 0, 0, None, 1),
+    ],
     "find_brand_mentions": [
         (tr_id, brand, first) for tr_id in (10, 11) for brand, first in [(0, 1), (1, 3), (2, 2)]
     ],

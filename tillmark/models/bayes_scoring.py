@@ -173,10 +173,17 @@ class JoinScorer:
         return listed.where(_base() + F.col("times") * F.col("boost") >= F.col("needed"))
 
     def _best_bases(self, lengths: list[int]) -> Staged:
-        """For each number of known words, the labels that win or tie without any boost."""
+        """For each number of known words, the labels that win or tie without any boost.
+
+        Of labels with equally many lines, only the first and those with the fewest words can.
+        """
+        alike = Window.partitionBy("log_prior")
+        fewest_words = F.col("log_unseen") >= F.max("log_unseen").over(alike) - TIE_MARGIN
         bases = (
             self.labels.groupBy("log_prior", "log_unseen")
             .agg(F.min("label").alias("label"))
+            .withColumn("able", fewest_words | (F.col("label") == F.min("label").over(alike)))
+            .where("able")
             .withColumn("length", F.explode(F.lit(lengths).cast("array<bigint>")))
         )
         highest = bases.groupBy("length").agg(F.max(_base()).alias("highest"))
