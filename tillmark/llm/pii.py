@@ -65,15 +65,19 @@ class _Tokens:
         return slots + (np.arange(len(slots)) << _SLOT_BITS)[:, None]
 
     def _shapes(self) -> np.ndarray:
-        """A token's kinds of characters, its first, its length, and whether a gap precedes it."""
+        """A token's kinds of characters and whether a gap precedes it, and one thing more.
+
+        That is the length of a token with digits, the case of a word's first letter, or the mark.
+        """
         starts, ends = self.words.starts, self.words.ends
         kinds = np.frombuffer(self.texts.data.translate(_KINDS.tobytes()), np.uint8)
         mixture = np.bitwise_or.reduceat(kinds, starts).astype(np.int64)
-        first = np.where(mixture, kinds[starts], np.frombuffer(self.texts.data, np.uint8)[starts])
-        length = np.searchsorted(_LENGTH_STEPS, (ends - starts) * (mixture >= _DIGIT), "right")
+        detail = np.where(mixture, kinds[starts], np.frombuffer(self.texts.data, np.uint8)[starts])
+        numeric = mixture >= _DIGIT
+        detail[numeric] = np.searchsorted(_LENGTH_STEPS, (ends - starts)[numeric], "right")
         attached = starts == np.roll(ends, 1)
         attached[self.lines[:-1]] = False
-        return ((length << 1 | attached) << 3 | mixture) << 8 | first
+        return (mixture << 1 | attached) << 8 | detail
 
     def _around(self, values: np.ndarray) -> dict[int, np.ndarray]:
         """The values of each token's neighbours by their distance; zero beyond its line."""
