@@ -81,5 +81,5 @@ def test_the_plan_for_supplied_documents(spark):
     assert [row[1:4] for row in rows] == [(len(t) + 1, zlib.crc32(t), "bytes") for t in texts]
     assert {row.shard for row in rows} == set(range(16))
     assert len({(text, row.shard) for text, row in zip(texts, rows)}) == len(set(texts))
-    assert _spread(rows, lambda row: row.size) < 0.01
+    assert _spread(rows, lambda row: row.size) < 0.01 and _spread(rows, lambda row: 1) < 0.2
     _assert_gapless(rows)

@@ -27,9 +27,9 @@ LOADS = ("bytes", "tokens", "rows")
 # A group is heavy from this share of a shard on, in any load.
 _HEAVY_SHARE = 1 / 256
 
-# A lane of light groups goes from large to small this many times over, so that a shard which the
-# heavy groups left lopsided still finds groups of every size when its turn comes.
-_SWEEPS = 8
+# A lane goes from large groups to small ones this many times over, so that a lopsided shard still
+# finds groups of every size when its turn comes. Groups that are too large for a sweep go first.
+_SWEEPS = 16
 
 _PIECES_PER_SHARD = 8
 
@@ -143,7 +143,7 @@ def _place(items: DataFrame, capacity: np.ndarray, shards: int) -> DataFrame:
     for taken in _summed(heavy, "shard").toArrow().to_pylist():
         room[taken["shard"]] -= [taken[load] for load in LOADS] / capacity
 
-    lane_rows = max(slice_rows(items.sparkSession), shards * _SWEEPS * 4)
+    lane_rows = max(slice_rows(items.sparkSession), shards * _SWEEPS * 2)
     lane = F.pmod(F.xxhash64("group", "piece"), F.lit(staged.rows // lane_rows + 1))
     light = _pack_lanes(staged.frame.where("not heavy"), lane, capacity, room, light=True)
     return heavy.unionByName(light).drop(*LOADS)
@@ -155,9 +155,8 @@ def _pack_lanes(
     def pack_lane(key: tuple, members: pa.Table) -> pa.Table:
         members = members.drop_columns("lane").sort_by([(name, "ascending") for name in identity])
         shares = np.column_stack([members[load].to_numpy() for load in LOADS]) / capacity
-        order, own_room = np.argsort(-shares.sum(axis=1), kind="stable"), room
+        order, own_room = _in_sweeps(shares), room
         if light:
-            order = np.concatenate([order[sweep::_SWEEPS] for sweep in range(_SWEEPS)])
             usable = room.clip(min=0) * (room[:, :1] > 0)
             own_room = usable * shares.sum(axis=0) / usable.sum(axis=0).clip(min=1e-12)
         # Each lane prefers other shards in a tie, so that the lanes' small errors do not add up.
@@ -169,3 +168,11 @@ def _pack_lanes(
     members = items.select(*identity, *LOADS)
     returns = members.withColumn("shard", F.lit(None).cast("int")).schema
     return members.withColumn("lane", lane).groupBy("lane").applyInArrow(pack_lane, returns)
+
+
+def _in_sweeps(shares: np.ndarray) -> np.ndarray:
+    """The order in which to place groups."""
+    by_size = np.argsort(-shares.sum(axis=1), kind="stable")
+    large = shares[by_size].max(axis=1) > 1 / _SWEEPS
+    sweeps = (by_size[~large][start::_SWEEPS] for start in range(_SWEEPS))
+    return np.concatenate([by_size[large], *sweeps])
