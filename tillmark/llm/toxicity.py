@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import uniform
-from tillmark.llm.batches import BEYOND_ASCII, Texts, map_texts, range_sums
+from tillmark.llm.batches import BEYOND_ASCII, Texts, map_texts, range_sums, ranges
 from tillmark.llm.columns import Carried
 from tillmark.llm.fitting import fit_logistic
 from tillmark.llm.ngrams import BackoffModel, Table, byte_ngrams, count_ngrams, last_bytes
@@ -35,6 +35,8 @@ _NEUTRAL_WORDS = 20
 # one word can say.
 _STEM_SHARES = (0.00002, 0.001)
 
+_SHORTEST_STEM = 4
+
 # The shared levels let each class half predict the other's words, which this makes up for.
 _SHARPNESS = 2.0
 
@@ -62,14 +64,17 @@ class ToxicityModel:
         return range_sums((toxic - ordinary)[words], offsets) / (np.diff(offsets) + _NEUTRAL_WORDS)
 
     def _stem_odds(self, spellings: Texts) -> np.ndarray:
-        """How much likelier each word is with a toxic stem, which may end at any of its bytes."""
+        """How much likelier each word is with a toxic stem, which may end at any later byte."""
         grams = pa.array(byte_ngrams(spellings, len(self.toxic.levels))).dictionary_encode()
         distinct, lengths = grams.dictionary.to_numpy(), np.diff(spellings.offsets)
         # In whole millionths of a bit, so that a word's sums do not depend on the words before it.
         gains = (1e6 * (self.ordinary.bits(distinct) - self.toxic.bits(distinct))).astype(np.int64)
         so_far = np.append(0, np.cumsum(gains[grams.indices.to_numpy()]))
         stems = (so_far[1:] - np.repeat(so_far[spellings.offsets[:-1]], lengths)) / 1e6
-        return (range_sums(np.exp2(stems.clip(-64, 64)), spellings.offsets) / lengths) ** _SHARPNESS
+        shortest = lengths.clip(max=_SHORTEST_STEM)
+        odds = np.exp2(stems.clip(-64, 64))
+        odds[ranges(spellings.offsets[:-1], spellings.offsets[:-1] + shortest - 1)] = 0
+        return (range_sums(odds, spellings.offsets) / (lengths - shortest + 1)) ** _SHARPNESS
 
 
 def fit_toxicity_model(
