@@ -19,6 +19,7 @@ from tillmark.llm.sharding import assign_shards, write_shards
 from tillmark.llm.simhash import SimHashSettings, drop_near_duplicates
 from tillmark.operators.staging import spread
 from tillmark.session import build_session, shared_folder
+from tillmark.sources.files import OwnFolder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each result is written as Parquet below the shared folder and read again, so a lost executor
-    costs only a part of one stage.
+    costs only a part of one stage. It is removed once the next result is complete.
     """
     home = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = load(spark, sf_dir, "documents")
+    docs, previous = load(spark, sf_dir, "documents"), None
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{home}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{home}/{name}")
+        result, folder = apply(spark, docs, sf_dir), OwnFolder(spark, f"{home}/{name}")
+        result.write.parquet(folder.path, mode="append")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
 
 

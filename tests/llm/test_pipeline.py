@@ -23,11 +23,15 @@ def _write_tables(spark, folder, rows):
 
 @pytest.fixture
 def inputs(monkeypatch):
-    """What each stage is given."""
+    """The columns and the ids that each stage is given."""
     given = {}
 
     def watched(name, stage):
-        return name, lambda spark, docs, folder: stage(spark, given.setdefault(name, docs), folder)
+        def apply(spark, docs, folder):
+            given[name] = docs.dtypes, Counter(row.doc_id for row in docs.collect())
+            return stage(spark, docs, folder)
+
+        return name, apply
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     return given
@@ -43,8 +47,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, inputs):
     folder = _write_tables(spark, tmp_path, rows)
     shards = corpus_pipeline.run(spark, folder).collect()
 
-    assert all(docs.dtypes == load(spark, folder, "documents").dtypes for docs in inputs.values())
-    ids = {name: Counter(row.doc_id for row in docs.collect()) for name, docs in inputs.items()}
+    assert all(columns == load(spark, folder, "documents").dtypes for columns, _ in inputs.values())
+    ids = {name: counted for name, (_, counted) in inputs.items()}
     assert ids["near_duplicates"] == Counter([*clean, *copies, *leaks, 5])
     assert ids["decontamination"] == Counter([*clean, *leaks])
     assert ids["mixing"] == Counter([*clean])

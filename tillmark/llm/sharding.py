@@ -84,7 +84,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     Each shard gets a folder ``shard=N``, whose files hold its rows in slot order when they are read
     in the order of their names. A large shard is written by many tasks.
     """
-    in_order = pin(assigned).repartitionByRange("shard", "slot")
+    in_order = assigned.repartitionByRange("shard", "slot")
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
