@@ -186,6 +186,10 @@ class _Trainer:
         self.shards = count_shards(examples.sparkSession, staged.metrics["entries"] or 0)
         sizes = staged.frame.groupBy("label").agg(F.sum("copies").alias("lines"))
         self.labels = stage(number_rows(sizes, [F.desc("lines"), "label"], "id", settings.buckets))
+        # Proposals are merged in as many groups as keep each group about the size of a shard.
+        from_each_shard = self.labels.rows if settings.loss == "softmax" else 0
+        proposals = (staged.metrics["entries"] or 0) + self.shards * from_each_shard
+        self.homes = count_shards(examples.sparkSession, proposals)
         numbered = lookup_join(staged.frame, self.labels, "label", key_counts=F.col("lines"))
         self.lines = numbered.withColumn("shard", shard_of(self.shards, "draw"))
         self.needs = pin(_needs(self.lines, "features"))
@@ -207,7 +211,7 @@ class _Trainer:
             proposals = self._pass(features, labels, epoch, rate, move_features)
             voices = proposals.unionByName(moving.withColumn("weight", F.lit(_INERTIA)))
             moved = stage(
-                merge_means(voices, settings.dim, self.shards),
+                merge_means(voices, settings.dim, self.homes),
                 loss=F.sum(F.when(F.col("id") == _LOSS_ID, F.col("weight"))),
             )
             losses.append((moved.metrics["loss"] or 0.0) / max(self.line_count, 1))
