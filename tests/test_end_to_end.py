@@ -57,6 +57,18 @@ def test_the_published_feed_teaches_its_own_lines(spark, tables):
     assert right >= 0.75 * published.total()
 
 
+@pytest.mark.parametrize("family", ["ngram_votes", "naive_bayes"])
+def test_a_saved_model_remembers_its_label_prefix(spark, odd_tables, workspace, tmp_path, family):
+    (tmp_path / "made_up.txt").write_text("@@Quill-Books QUILL __label__word\n")
+    settings = TrainerSettings(family, label_prefix="@@")
+    lines = classification.train_from_published_text(
+        spark, "unused", workspace, "marked", str(tmp_path), settings=settings
+    )
+    assert lines.collect() == [("@@Quill-Books", "QUILL __label__word", 1, "@@Quill-Books")]
+    named = classification.predict_merchants(spark, odd_tables.folder, workspace, "marked")
+    assert {row.predicted_merchant for row in named.collect()} == {"Quill Books"}
+
+
 def test_a_rerun_keeps_nothing_of_a_stopped_draw(spark, odd_tables, tmp_path, monkeypatch):
     place = (table_path(odd_tables.folder, "card_transactions"), "rerun", str(tmp_path), "first")
     finished = tmp_path / workflow.FINISHED_RUN

@@ -1,6 +1,6 @@
 """Multinomial naive Bayes with add-one smoothing, as aggregations and joins."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,7 @@ class NaiveBayes:
     """``label``, ``log_prior``, and ``log_unseen`` for known words that the label never had."""
     words: DataFrame
     """``label``, ``word``, ``word_count`` and ``log_likelihood``, with the label's columns."""
+    settings: TrainerSettings = TrainerSettings()
     shortlist: int = 16
     """Labels per word that a large model tries first. It changes scoring time, never results."""
 
@@ -58,15 +59,20 @@ class NaiveBayes:
     def fit(
         cls, examples: DataFrame, settings: TrainerSettings = TrainerSettings()
     ) -> "NaiveBayes":
-        """Learn from rows with ``label`` and ``words``, dropping what is too rare."""
+        """Learn from rows with ``label`` and ``words``, dropping what is too rare.
+
+        Single words are the only features, and the model's settings say so.
+        """
         counts = count_words(keep_frequent_labels(examples, settings.min_label_count))
         if settings.min_count > 1:
             rare = word_counts(examples).where(F.col("occurrences") < settings.min_count)
             counts = lookup_join(counts, rare, "word", "left_anti")
-        return cls.from_counts(pin(counts))
+        return cls.from_counts(pin(counts), settings)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> "NaiveBayes":
+    def from_counts(
+        cls, counts: DataFrame, settings: TrainerSettings = TrainerSettings()
+    ) -> "NaiveBayes":
         """Build the model from stored ``count_words``."""
         lines, vocabulary = counts.agg(
             F.sum(F.when(F.col("word").isNull(), F.col("count"))), F.count_distinct("word")
@@ -83,7 +89,7 @@ class NaiveBayes:
         words = word_rows(counts, labels).select(
             "label", "word", "word_count", "log_prior", likelihood, "log_unseen"
         )
-        return cls(labels.frame, words)
+        return cls(labels.frame, words, replace(settings, word_ngrams=1, max_char_ngram=0))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label`` and ``score`` to rows with ``words``. Every label competes."""
@@ -91,12 +97,14 @@ class NaiveBayes:
 
     def save(self, run: Run) -> None:
         """Store the model under a run."""
-        run.save_model(self.FAMILY, {}, labels=self.labels, words=self.words)
+        facts = {"settings": asdict(self.settings)}
+        run.save_model(self.FAMILY, facts, labels=self.labels, words=self.words)
 
     @classmethod
     def load(cls, run: Run) -> "NaiveBayes":
         """Open a stored model."""
-        return cls(**run.load_model(cls.FAMILY)[1])
+        facts, tables = run.load_model(cls.FAMILY)
+        return cls(**tables, settings=TrainerSettings(**facts.get("settings", {})))
 
     @cached_property
     def _scorer(self) -> BroadcastScorer | JoinScorer:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.cleaning import clean_narrative
 from tillmark.functions.labels import decode_label, encode_label, labeled_line
 from tillmark.operators.joins import lookup_join
+from tillmark.settings import LABEL_PREFIX
 
 CLEAN = "tr_description_clean"
 
@@ -15,10 +16,10 @@ def with_clean_narrative(payments: DataFrame) -> DataFrame:
     return payments.withColumn(CLEAN, clean_narrative(F.col("tr_description")))
 
 
-def with_labeled_line(payments: DataFrame) -> DataFrame:
+def with_labeled_line(payments: DataFrame, prefix: str = LABEL_PREFIX) -> DataFrame:
     """Add ``tr_description_clean`` and ``labeled_line``."""
     return with_clean_narrative(payments).withColumn(
-        "labeled_line", labeled_line(F.col("tr_merchant"), F.col(CLEAN))
+        "labeled_line", labeled_line(F.col("tr_merchant"), F.col(CLEAN), prefix)
     )
 
 

@@ -73,9 +73,13 @@ def sample_by_rates(
 ) -> DataFrame:
     """Keep each row with the ``sample_rate`` of its class, which is added as a column.
 
-    Rows of a class without a rate, the null class included, are all left out.
+    Rows of a class without a rate, the null class included, are all left out. Rates that come with
+    the class's ``row_count`` spare a large join the search for frequent classes.
     """
-    rated = lookup_join(rows, rates.select(class_col, "sample_rate"), class_col)
+    counted = [F.col("row_count").alias("_class_rows")] if "row_count" in rates.columns else []
+    lookup = rates.select(class_col, "sample_rate", *counted)
+    sizes = F.col("_class_rows") if counted else None
+    rated = lookup_join(rows, lookup, class_col, key_counts=sizes).drop("_class_rows")
     return rated.where(uniform("sample", seed, key) < F.col("sample_rate"))
 
 

@@ -28,7 +28,7 @@ from tillmark.operators.splitting import split_by_class, train_part, valid_part
 from tillmark.operators.staging import pin, spread
 from tillmark.plans import sql
 from tillmark.plans.inputs import model_run, publish_all_lines, run_to_serve, training_examples
-from tillmark.settings import LABEL_PREFIX, LabeledFolder, SamplingSettings, TrainerSettings
+from tillmark.settings import LabeledFolder, SamplingSettings, TrainerSettings
 from tillmark.sources.tables import (
     ROW_KEY,
     load,
@@ -70,7 +70,7 @@ def train_merchant_classifier(
 ) -> DataFrame:
     """Train and save a classifier; return what the reloaded model says of each line."""
     run = model_run(spark, workspace, run_id)
-    examples = training_examples(spark, data_dir)
+    examples = training_examples(spark, data_dir, settings)
     fit_classifier(examples, settings).save(run)
     return load_classifier(run).predict(examples).select("line_id", "label", "predicted_label")
 
@@ -81,21 +81,19 @@ def train_from_published_text(
     workspace: Workspace | None = None,
     run_id: str | None = None,
     path: str | None = None,
-    prefix: str = LABEL_PREFIX,
     source: LabeledFolder = LabeledFolder(),
     settings: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Train and save a classifier from published text alone; return its verdict on each line.
 
-    ``path`` is what an export job reported, and ``prefix`` marks its labels. Without a path, all
-    lines of ``source`` are published first; without that too, those of the labelled feed.
+    ``path`` is what an export job reported, and ``settings.label_prefix`` marks its labels. Without
+    a path, all lines of ``source`` are published first; without that too, the labelled feed's.
     """
     workspace = workspace or FreshWorkspace(spark)
     run = model_run(spark, workspace, run_id)
     path = path or publish_all_lines(spark, data_dir, workspace, source)
-    examples = usable_examples(read_text(spark, path), prefix)
+    examples = usable_examples(read_text(spark, path), settings.label_prefix)
     fit_classifier(examples, settings).save(run)
-    run.record("training_text", {"path": path, "prefix": prefix})
     lines = pin(examples.groupBy("label", "words").agg(F.count("*").alias("line_count")))
     narrative = F.array_join("words", " ").alias("narrative")
     predicted = load_classifier(run).predict(lines)
@@ -124,7 +122,7 @@ def evaluate_classifier(
 
     A prediction is right if its decoded label is the merchant, so hyphenated names score 0.
     """
-    examples = training_examples(spark, data_dir).dropna(subset="tr_merchant")
+    examples = training_examples(spark, data_dir, settings).dropna(subset="tr_merchant")
     split = pin(split_by_class(examples, "tr_merchant", "line_id"))
     model = fit_classifier(train_part(split), settings)
     summary = evaluate(model, valid_part(split), "tr_merchant")
@@ -135,7 +133,7 @@ def compare_classifiers(
     spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
 ) -> DataFrame:
     """Held-out accuracy of every classifier family on one split, to choose the one to run."""
-    split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
+    split = pin(split_by_class(training_examples(spark, data_dir, settings), "label", "line_id"))
     return accuracy_by_family(split, settings).withColumnRenamed("row_count", "valid_rows")
 
 
@@ -289,7 +287,6 @@ def evaluate_saved_model(
     run_id: str | None = None,
     source: LabeledFolder = LabeledFolder(text_col="tr_description"),
     clean: bool = True,
-    prefix: str = LABEL_PREFIX,
 ) -> DataFrame:
     """Score a saved classifier of any family on labelled rows, by default the feed's, as it is.
 
@@ -303,6 +300,7 @@ def evaluate_saved_model(
     labeled = stored.select(source.class_col, source.text_col).toDF("target", "text")
     words = tokens(clean_narrative(F.col("text")) if clean else F.col("text"))
     rows = spread(labeled.where(F.col("target").isNotNull())).select("target", words.alias("words"))
+    prefix = model.settings.label_prefix
     predicted = decode_label(F.col("predicted_label"), prefix)
     scores = pin(class_accuracy(model.predict(rows), "target", predicted))
     names = model.labels.select(decode_label(F.col("label"), prefix).alias("target"))
@@ -337,7 +335,7 @@ def embed_narratives(
 ) -> DataFrame:
     """Learn and save word vectors without labels, and give each line the mean of its words'."""
     run = model_run(spark, workspace, run_id)
-    lines = pin(training_examples(spark, data_dir).select("line_id", "words"))
+    lines = pin(training_examples(spark, data_dir, settings).select("line_id", "words"))
     WordVectors.fit(lines, settings).save(run)
     embedded = WordVectors.load(run).embed(lines)
     return embedded.select("line_id", F.size("words").alias("word_count"), "embedding")
@@ -355,7 +353,7 @@ def train_embedding_softmax(
     Saves the model and returns its prediction for every line, held out or not.
     """
     run = model_run(spark, workspace, run_id)
-    split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
+    split = pin(split_by_class(training_examples(spark, data_dir, settings), "label", "line_id"))
     vectors = WordVectors.fit(train_part(split), settings)
     SoftmaxClassifier.fit_on_vectors(train_part(split), vectors, settings).save(run)
     scored = load_classifier(run).predict(split)
@@ -370,7 +368,7 @@ def train_ngram_softmax(
     settings: TrainerSettings = TrainerSettings(),
 ) -> DataFrame:
     """Train n-gram vectors and a softmax together, save them, and return the loss by epoch."""
-    model = SoftmaxClassifier.fit(training_examples(spark, data_dir), settings)
+    model = SoftmaxClassifier.fit(training_examples(spark, data_dir, settings), settings)
     model.save(model_run(spark, workspace, run_id))
     counts = model.line_count, model.label_count
     return small_table(
@@ -393,7 +391,7 @@ def train_negative_sampling(
     best of all labels and its ``score`` for every line, held out or not.
     """
     run = model_run(spark, workspace, run_id)
-    split = pin(split_by_class(training_examples(spark, data_dir), "label", "line_id"))
+    split = pin(split_by_class(training_examples(spark, data_dir, settings), "label", "line_id"))
     SoftmaxClassifier.fit(train_part(split), settings).save(run)
     scored = load_classifier(run).predict(split).withColumnRenamed("probability", "score")
     return scored.select("line_id", "label", "split", "predicted_label", "score")

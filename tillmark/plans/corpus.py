@@ -70,7 +70,8 @@ def word_ngram_counts(
     spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
 ) -> DataFrame:
     """Counts of the words and runs of words under each label."""
-    return corpus.label_ngram_counts(training_examples(spark, data_dir), settings.word_ngrams)
+    examples = training_examples(spark, data_dir, settings)
+    return corpus.label_ngram_counts(examples, settings.word_ngrams)
 
 
 NGRAM_POSITIONS_SQL = f"""
@@ -89,7 +90,7 @@ def hashed_ngram_features(
     spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
 ) -> DataFrame:
     """Each line as sparse features: its n-grams with their counts and hash buckets."""
-    examples = training_examples(spark, data_dir)
+    examples = training_examples(spark, data_dir, settings)
     return corpus.hashed_features(examples, "line_id", settings.word_ngrams, settings.buckets)
 
 

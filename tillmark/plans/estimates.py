@@ -31,7 +31,7 @@ def approx_ngram_cardinality(
     spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
 ) -> DataFrame:
     """How many different n-grams of each length there are, to choose length and bucket count."""
-    examples = training_examples(spark, data_dir)
+    examples = training_examples(spark, data_dir, settings)
     return sketches.ngram_cardinality(examples, settings.word_ngrams, settings.buckets)
 
 

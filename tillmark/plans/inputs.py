@@ -63,9 +63,11 @@ def merchant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts(load_payments(spark, data_dir, "tr_merchant"), "tr_merchant")
 
 
-def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_examples(
+    spark: SparkSession, data_dir: str, settings: TrainerSettings = TrainerSettings()
+) -> DataFrame:
     """The usable training lines: ``line_id``, ``tr_merchant``, ``label`` and ``words``."""
-    return usable_examples(load(spark, data_dir, "training_lines"))
+    return usable_examples(load(spark, data_dir, "training_lines"), settings.label_prefix)
 
 
 def request_words(spark: SparkSession, data_dir: str) -> DataFrame:

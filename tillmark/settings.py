@@ -69,6 +69,8 @@ class TrainerSettings:
     """What the softmax family minimises: also ``negative_sampling``, for very many labels."""
     negatives: int = 5
     """Wrong labels that negative sampling sets each line against in each pass."""
+    label_prefix: str = LABEL_PREFIX
+    """What marks a label in training text. A saved model remembers it, to decode its labels."""
     seed: int = 0
 
     def __post_init__(self) -> None:

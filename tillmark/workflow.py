@@ -12,9 +12,9 @@ from tillmark.models.store import Run
 from tillmark.operators.corpus import usable_examples
 from tillmark.operators.evaluation import class_accuracy, summarize_accuracy
 from tillmark.operators.labeling import CLEAN, with_labeled_line
-from tillmark.operators.sampling import class_counts
+from tillmark.operators.sampling import capped_rates, class_counts
 from tillmark.operators.splitting import balance_and_split, train_part, valid_part
-from tillmark.operators.staging import spread
+from tillmark.operators.staging import pin, spread
 from tillmark.settings import SamplingSettings, TrainerSettings
 from tillmark.sources import files
 from tillmark.sources.schemas import PAYMENT_COLUMNS, declared
@@ -63,17 +63,19 @@ def run_all(
     workspace.check_table("transactions", payments.select(*PAYMENT_COLUMNS).schema)
     files.write_note(spark, workspace.path(FINISHED_RUN), "{}")
 
-    labeled = workspace.store(with_labeled_line(spread(payments)), "labeled_transactions")
+    lines = with_labeled_line(spread(payments), trainer.label_prefix)
+    labeled = workspace.store(lines, "labeled_transactions")
     workspace.register("labeled_transactions", labeled.drop(ROW_KEY).schema)
-    transactions = workspace.save_table(labeled.select(*PAYMENT_COLUMNS), "transactions")
-    drawn = balance_and_split(labeled, "tr_merchant", ROW_KEY, sampling)
+    workspace.save_table(labeled.select(*PAYMENT_COLUMNS), "transactions")
+    rates = pin(capped_rates(labeled, "tr_merchant", sampling))
+    drawn = balance_and_split(labeled, "tr_merchant", ROW_KEY, sampling, rates)
     split = workspace.store(drawn.drop(ROW_KEY), "splits", partition_by=["split"])
 
     text = publish_text(train_part(split), "labeled_line", workspace.path("training_text"), ".txt")
     fit_classifier(usable_examples(read_text(spark, text)), trainer).save(run)
     scored = name_merchants(load_classifier(run), valid_part(split), CLEAN)
 
-    per_merchant = write_table(_report(transactions, split, scored), f"{run.path}/accuracy")
+    per_merchant = write_table(_report(rates, split, scored), f"{run.path}/accuracy")
     scores = per_merchant.withColumnRenamed("valid_rows", "row_count")
     metrics = summarize_accuracy(scores.dropna(), "tr_merchant").first().asDict()
     run.record("metrics", metrics)
@@ -83,8 +85,8 @@ def run_all(
     return Outcome(run, text, per_merchant, metrics)
 
 
-def _report(transactions: DataFrame, split: DataFrame, scored: DataFrame) -> DataFrame:
-    source = class_counts(transactions, "tr_merchant").withColumnRenamed("row_count", "source_rows")
+def _report(rates: DataFrame, split: DataFrame, scored: DataFrame) -> DataFrame:
+    source = rates.withColumnRenamed("row_count", "source_rows")
     sampled = class_counts(split, "tr_merchant").withColumnRenamed("row_count", "sampled_rows")
     held_out = class_accuracy(scored, "tr_merchant", F.col("predicted_merchant"))
     return (
