@@ -72,10 +72,12 @@ def test_linear_time_patterns_equal_the_plain_ones():
         assert not list(pattern_spans(run * 500_000))
 
 
-def test_viterbi_finds_the_best_of_all_paths():
-    chance, offsets = np.random.default_rng(0), np.array([0, 3, 3, 4, 10, 15])
-    model = Crf(chance.normal(size=(9, 3)), chance.normal(size=(3, 3)))
-    features = chance.integers(9, size=(2, 15))
+@pytest.mark.parametrize("lead_of_outside", [0, 1, 2, 9])
+def test_viterbi_finds_the_best_of_all_paths(lead_of_outside):
+    chance = np.random.default_rng(lead_of_outside)
+    model = Crf(chance.normal(size=(30, 3)) + [lead_of_outside, 0, 0], chance.normal(size=(3, 3)))
+    offsets = np.cumsum([0, *chance.integers(7, size=60)])
+    features = chance.integers(30, size=(2, offsets[-1]))
     scores, tags = model.token_scores(features), model.decode(features, offsets)
     for start, end in pairwise(offsets):
 

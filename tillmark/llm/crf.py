@@ -49,7 +49,30 @@ class Crf:
         return scores
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The best tags of every sequence, by the Viterbi algorithm."""
+        """The best tags of every sequence, by the Viterbi algorithm.
+
+        Where the best path is sure to be outside, a sequence falls into parts that are decoded side
+        by side. The result is the same, and one long line does not hold up its batch.
+        """
+        undecided = self._may_be_inside(features)
+        undecided[1:] |= undecided[:-1].copy()
+        tokens = np.flatnonzero(undecided)
+        gaps = np.flatnonzero(np.diff(tokens) > 1) + 1
+        parts = np.union1d(gaps, np.searchsorted(tokens, offsets))
+        tags = np.full(features.shape[1], OUTSIDE)
+        tags[tokens] = self._viterbi(features.take(tokens, axis=1), parts)
+        return tags
+
+    def _may_be_inside(self, features: np.ndarray) -> np.ndarray:
+        """Whether a token lies in a stretch that could gain anything over being tagged outside."""
+        by_feature = self.emissions[:, OUTSIDE + 1 :].max(axis=1) - self.emissions[:, OUTSIDE]
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        gains = sum(by_feature.take(row) for row in features) + moves[:, OUTSIDE + 1 :].max()
+        so_far = np.append(0, np.cumsum(gains, dtype=np.float64))
+        best = np.maximum.accumulate(so_far[:0:-1])[::-1] - np.minimum.accumulate(so_far[:-1])
+        return best + moves[:, OUTSIDE].max() >= 0
+
+    def _viterbi(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         layout = Lockstep(offsets)
         best = np.ascontiguousarray(self.token_scores(features.take(layout.order, axis=1)).T)
         arrivals = self.transitions[OUTSIDE][:, None]
