@@ -10,6 +10,7 @@ from tests.llm.corpus import by_id, smallest_linked
 from tillmark.llm import jobs
 from tillmark.llm.cap_filters import CapFilters
 from tillmark.llm.embedding_dedup import embedding_groups
+from tillmark.llm.sign_sketches import first_alike, most_differing, signs
 from tillmark.sources.tables import small_table
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -38,6 +39,25 @@ def test_decoding_lists_all_directions_above_the_threshold(dim):
     assert filters.decode(units).T.tolist() == passed.tolist() != []
 
 
+def test_sketches_pass_close_pairs_and_stop_those_that_only_share_a_cap():
+    chance = np.random.default_rng(3)
+    units = _units(chance.normal(size=(40_000, 64)))
+    others = _turned(units, np.repeat([0.93, 0.3], 20_000)[:, None], chance)
+    differing = np.bitwise_count(signs(units, 0) ^ signs(others, 0)).sum(axis=1)
+    assert differing[:20_000].max() <= most_differing(0.93) < differing[20_000:].min()
+    assert (most_differing(1.0), most_differing(-1.0)) == (0, 256)
+
+
+def test_each_sketch_finds_the_first_alike_in_its_own_group():
+    sketches = np.random.default_rng(4).integers(0, 4, (60, 4)).astype(np.uint64)
+    offsets = np.array([0, 1, 3, 10, 60])
+    groups = np.repeat(np.arange(4), np.diff(offsets))
+    alike = np.bitwise_count(sketches[:, None] ^ sketches).sum(axis=2) <= 1
+    alike &= (groups[:, None] == groups) & ~np.eye(60, dtype=bool)
+    wanted = np.where(alike.any(axis=1), alike.argmax(axis=1), -1)
+    assert first_alike(sketches, offsets, 1).tolist() == wanted.tolist()
+
+
 def test_pairs_at_the_threshold_are_recalled_and_those_below_never_linked(spark):
     chance = np.random.default_rng(1)
     units = _units(chance.normal(size=(1000, 64)))

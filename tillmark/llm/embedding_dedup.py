@@ -1,7 +1,9 @@
 """Group vectors that point in nearly the same direction.
 
 Vectors meet in the buckets of the spherical-cap filters that they pass, where their cosines are
-checked. Three things keep large groups of copies cheap:
+checked. Most that meet in a large collection are unrelated, so a short sketch goes ahead, and the
+vector follows only to the buckets that hold a likely partner. Three things keep large groups of
+copies cheap:
 
 - Equal vectors are worked on once.
 - Each vector picks an anchor from its buckets. All that lie within half the linking angle of one
@@ -12,6 +14,7 @@ checked. Three things keep large groups of copies cheap:
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +26,9 @@ from tillmark.llm.batches import whole_groups
 from tillmark.llm.cap_filters import CapFilters, unit_rows
 from tillmark.llm.clusters import roots, smallest_reachable
 from tillmark.llm.columns import Carried
+from tillmark.llm.sign_sketches import as_words, first_alike, most_differing, sketch_of
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.staging import pin
+from tillmark.operators.staging import pin, stage
 
 _BUCKET = ["space", "filter"]
 _TILE = [*_BUCKET, "low", "high"]
@@ -45,12 +49,13 @@ def embedding_groups(
 
     They are the number of other rows linked directly, the smallest id that links lead to, and
     whether that is the row's own. A link always has a cosine of ``min_cosine`` or more in double
-    precision. A close pair is missed only if it shares no filter; see ``CapFilters``.
+    precision. A close pair is missed if it shares no filter (see ``CapFilters``), and less than
+    once in a million times for its sketches.
 
     Only vectors of equal length are compared and, with ``label_col``, only those of equal, non-null
     labels. A vector that is null, empty or zero, or has a null or non-finite entry, links with
     nothing. Repeated rows link with each other. A null id is never the smallest, and never kept.
-    ``block_rows`` is the side of a tile; it changes the plan, never the result.
+    ``block_rows`` bounds a task's work: the side of a tile, and a bucket screened by sketches.
     """
     label = F.col(label_col) if label_col else F.lit("")
     table = Carried(vectors, id=id_col, vector=vector_col, label=label.cast("string"))
@@ -61,10 +66,10 @@ def embedding_groups(
         rows.where(F.col("space").isNotNull())
         .groupBy("node", "space", "vector")
         .agg(F.min("id").alias("value"), F.count("*").alias("copies"))
-        .withColumn("filters", filters.of("vector"))
+        .withColumns({"filters": filters.of("vector"), "sketch": sketch_of("vector", filters.seed)})
     )
 
-    members = _with_cliques(nodes, min_cosine)
+    members = _with_cliques(nodes, _promising(nodes, min_cosine, block_rows), min_cosine)
     found = pin(_compare(_tiles(members, block_rows), min_cosine))
     links = found.select("node", "root").union(members.select("node", "clique")).toDF("a", "b")
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("clique_rows"))
@@ -90,8 +95,37 @@ def _has_direction(vector: str) -> Column:
     return finite & F.exists(vector, lambda entry: entry != 0)
 
 
-def _with_cliques(nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """The nodes that share a filter with another, with only those ``filters`` and a ``clique``."""
+def _promising(nodes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Each ``node`` and ``filter`` under which it may have a link, with the ``anchor`` met there.
+
+    A bucket that is too crowded to be screened in one task passes whole, and is left to the tiles.
+    """
+    max_bits = most_differing(min_cosine)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, _BUCKET):
+            partners = first_alike(as_words(rows["sketch"]), offsets, max_bits)
+            passed = np.flatnonzero(partners >= 0)
+            anchors = rows["node"].take(np.minimum(passed, partners[passed]))
+            yield rows.select(["node", "filter"]).take(passed).append_column("anchor", anchors)
+
+    postings = nodes.select("node", "space", "sketch", F.explode("filters").alias("filter"))
+    size = F.col("count")
+    shared = pin(postings.groupBy(_BUCKET).count().where(size > 1))
+    within = partial(lookup_join, postings, keys=_BUCKET, key_counts=size)
+
+    small = within(shared.where(size <= block_rows), how="left_semi")
+    in_order = small.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "node")
+    screened = in_order.mapInArrow(screen, "node binary, filter long, anchor binary")
+    crowded = stage(shared.where(size > block_rows))
+    if not crowded.rows:
+        return screened
+    anchors = within(crowded).groupBy(*_BUCKET, "count").agg(F.min("node").alias("anchor"))
+    return screened.unionByName(within(anchors).select(screened.columns))
+
+
+def _with_cliques(nodes: DataFrame, promising: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes that have promising filters, with only those ``filters`` and a ``clique``."""
 
     @F.arrow_udf("double")
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -101,11 +135,8 @@ def _with_cliques(nodes: DataFrame, min_cosine: float) -> DataFrame:
             cosines[alike] = np.vecdot(*(unit_rows(side.filter(alike)) for side in (left, right)))
         return pa.array(cosines)
 
-    postings = nodes.select("node", "space", F.explode("filters").alias("filter"))
-    buckets = postings.groupBy(_BUCKET).agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    shared = lookup_join(postings, buckets.where("n > 1"), _BUCKET, key_counts=F.col("n"))
     choices = pin(
-        shared.groupBy("node").agg(
+        promising.groupBy("node").agg(
             F.min("anchor").alias("anchor"), F.sort_array(F.collect_list("filter")).alias("filters")
         )
     )
