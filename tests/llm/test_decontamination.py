@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import limits, plan_of, supplied_folder, tuples
+from tests.helpers import limits, local, plan_of, supplied_folder, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillmark.llm import jobs
 from tillmark.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tillmark.llm.fm_index import FmIndex
+from tillmark.session import shared_folder
 from tillmark.sources.tables import small_table
 
 ITEMS = "item_id bigint, text string"
@@ -79,6 +80,18 @@ def test_overlapping_windows_in_odd_texts_equal_a_scan(spark, broadcast_bytes):
         assert sum(map(len, spanned)) == row.n_hit
 
 
+def test_a_benchmark_of_many_blocks_stores_findings_but_not_the_corpus(spark):
+    items = [(n, prose(100 + n, 200)) for n in range(4)]
+    texts = [prose(n, 5000) for n in range(20)] + [f"{items[3][1]} {items[0][1]} {items[2][1]}"] * 2
+    shared = local(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    with limits(spark, broadcast_bytes=1 << 14, slice_rows=1000):
+        rows = by_id(find_contamination(documents(spark, texts), small_table(spark, items, ITEMS)))
+    assert [row[2:5] for row in rows] == list(_scan(texts, items)) and len(rows[-1].spans) == 1
+    stored = sum(part.stat().st_size for part in set(shared.rglob("part-*")) - before)
+    assert stored < sum(map(len, texts)) / 10
+
+
 def test_spans_are_cut_or_their_documents_dropped_without_a_shuffle(spark):
     question = prose(1, 14)
     halves = [" ".join(question.split()[part]) for part in (slice(7), slice(7, None))]

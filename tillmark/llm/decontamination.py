@@ -2,20 +2,24 @@
 
 Each task cuts its documents into shards, builds an FM-index of each, and searches it for every
 window of benchmark words. The documents are not shuffled, so neither a passage that thousands of
-them share nor a hot source can crowd a task. Matching is exact; nothing is hashed.
+them share nor a hot source can crowd a task. Matching is exact; no window is hashed.
+
+A benchmark that is too large to send to every task is searched for block by block. Each block costs
+one reading of the documents, and only what it found is stored.
 """
 
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import (
+    BATCH_BYTES,
     BEYOND_ASCII,
     Texts,
     Words,
@@ -27,6 +31,7 @@ from tillmark.llm.batches import (
 )
 from tillmark.llm.columns import Carried
 from tillmark.llm.fm_index import SEPARATOR, FmIndex
+from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import with_running_totals
 from tillmark.operators.staging import pin, stage
 from tillmark.session import broadcast_bytes
@@ -38,6 +43,10 @@ _LETTERS = (string.ascii_lowercase + string.digits).encode() + BEYOND_ASCII
 # The windows of a benchmark take about this many times the memory of its text.
 _WINDOW_GROWTH = 16
 
+# Every shard is searched for every window, so more windows call for larger shards, within a limit.
+_SHARD_BYTES_PER_WINDOW = 8
+_LARGEST_SHARD = 4 * BATCH_BYTES
+
 _SPANS = "array<struct<start: long, end: long, first_word: long, end_word: long>>"
 _FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {_SPANS}>"
 
@@ -98,17 +107,38 @@ def _searched(
     docs: DataFrame, benchmark: DataFrame, window_words: int, text_col: str
 ) -> tuple[Carried, DataFrame]:
     table = Carried(docs, text=text_col)
-    rows = table.rows.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    )
-    for number, items in enumerate(_benchmark_blocks(benchmark)):
-        search = partial(_search_shard, _Windows(items, window_words))
-        rows = pin(rows) if number else rows
-        rows = rows.withColumn("found", map_texts(search, _FINDINGS, "text", F.col("spans")))
-        merged = {name: F.col("found")[name] for name in ("n_words", "n_hit", "spans")}
-        merged["item_ids"] = F.sort_array(F.array_union("item_ids", "found.item_ids"))
-        rows = rows.withColumns(merged).drop("found")
-    return table, rows
+    blocks = (_Windows(items, window_words) for items in _benchmark_blocks(benchmark))
+    first = next(blocks)
+    rows = _with_findings(table.rows, blocks).withColumn("found", _search(first, F.col("spans")))
+    merged = {name: F.col("found")[name] for name in ("n_words", "n_hit", "spans")}
+    merged["item_ids"] = F.sort_array(F.array_union("item_ids", "found.item_ids"))
+    return table, rows.withColumns(merged)
+
+
+def _with_findings(rows: DataFrame, blocks: Iterator["_Windows"]) -> DataFrame:
+    """Add the ``item_ids`` and ``spans`` that the blocks find, one after the other, unmerged."""
+    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
+    keyed = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+
+    def hits(windows: _Windows) -> DataFrame:
+        found = F.array(_search(windows, nothing["spans"]))
+        some = keyed.select("digest", F.inline(F.filter(found, lambda own: own.n_hit > 0)))
+        return pin(some.select("digest", *nothing).distinct())
+
+    passes = [hits(windows) for windows in blocks]
+    if not passes:
+        return rows.withColumns(nothing)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    by_text = reduce(DataFrame.unionByName, passes).groupBy("digest").agg(*gathered)
+    joined = lookup_join(keyed, by_text, "digest", "left")
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()})
+
+
+def _search(windows: "_Windows", earlier: Column) -> Column:
+    wanted = len(windows.phrases) * _SHARD_BYTES_PER_WINDOW
+    shard_bytes = min(max(wanted, BATCH_BYTES), _LARGEST_SHARD)
+    search = partial(_search_shard, windows)
+    return map_texts(search, _FINDINGS, "text", earlier, batch_bytes=shard_bytes)
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -139,7 +169,8 @@ class _Windows:
         ends = places[(places - firsts >= window_words - 1) | (places == lasts)]
         members = ends[:, None] + np.arange(1 - window_words, 1)
         windows = self.numbers(words)[members.clip(min=0)] * (members >= firsts[ends, None])
-        self.phrases, which = np.unique(windows, axis=0, return_inverse=True)
+        backwards, which = np.unique(windows[:, ::-1], axis=0, return_inverse=True)
+        self.phrases = np.asfortranarray(backwards[:, ::-1])
         self.lengths = np.count_nonzero(self.phrases, axis=1)
 
         which, self._items = _distinct_pairs(which, owners[ends])

@@ -59,6 +59,7 @@ class FmIndex:
         # The start of a passage is always sampled, so that locating never crosses a separator.
         sampled = (suffixes % sample_every == 0) | (preceding == SEPARATOR)
         self._length = len(text)
+        self._occurs = np.bincount(text, minlength=largest_symbol + 1) > 0
         self._transform = WaveletTree(preceding, largest_symbol)
         self._sampled, self._samples = BitVector(sampled), suffixes[sampled]
 
@@ -66,12 +67,19 @@ class FmIndex:
         """Every occurrence of the phrases: which one it is, and where in the text it starts.
 
         ``phrases`` has one row each. Shorter phrases are filled up with separators on the left.
+        Neighbours share the steps for a common ending, so it pays to sort them by their endings.
         """
-        bounds = np.array([[0], [self._length]]).repeat(len(phrases), axis=1)
         alive = np.arange(len(phrases))
+        for symbols in phrases.T:
+            alive = alive[self._occurs[symbols[alive]]]
+        bounds = np.zeros((2, len(phrases)), np.int64)
+        bounds[1, alive] = self._length
         for symbols in phrases.T[::-1]:
             alive = alive[(bounds[0, alive] < bounds[1, alive]) & (symbols[alive] != SEPARATOR)]
-            bounds[:, alive] = self._transform.descend(bounds[:, alive], symbols[alive])
+            steps = np.vstack([bounds[:, alive], symbols[alive]])
+            new = np.diff(steps, prepend=-1).any(axis=0)
+            narrowed = self._transform.descend(steps[:2, new], steps[2, new])
+            bounds[:, alive] = narrowed[:, np.cumsum(new) - 1]
         which = np.repeat(np.arange(len(phrases)), bounds[1] - bounds[0])
         return which, self._locate(ranges(*bounds))
 
