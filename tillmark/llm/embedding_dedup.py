@@ -111,17 +111,20 @@ def _promising(nodes: DataFrame, min_cosine: float, block_rows: int) -> DataFram
 
     postings = nodes.select("node", "space", "sketch", F.explode("filters").alias("filter"))
     size = F.col("count")
-    shared = pin(postings.groupBy(_BUCKET).count().where(size > 1))
-    within = partial(lookup_join, postings, keys=_BUCKET, key_counts=size)
-
-    small = within(shared.where(size <= block_rows), how="left_semi")
-    in_order = small.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "node")
+    shared = stage(postings.groupBy(_BUCKET).count().where(size > 1))
+    if shared.is_small:
+        # A node that is alone in its bucket fails the screen anyway. This saves sending it there.
+        postings = lookup_join(postings, shared, _BUCKET, "left_semi")
+    crowded = stage(shared.frame.where(size > block_rows))
+    matched = partial(lookup_join, postings, keys=_BUCKET, key_counts=size)
+
+    others = matched(crowded, how="left_anti") if crowded.rows else postings
+    in_order = others.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "node")
     screened = in_order.mapInArrow(screen, "node binary, filter long, anchor binary")
-    crowded = stage(shared.where(size > block_rows))
     if not crowded.rows:
         return screened
-    anchors = within(crowded).groupBy(*_BUCKET, "count").agg(F.min("node").alias("anchor"))
-    return screened.unionByName(within(anchors).select(screened.columns))
+    anchors = matched(crowded).groupBy(*_BUCKET, "count").agg(F.min("node").alias("anchor"))
+    return screened.unionByName(matched(anchors).select(screened.columns))
 
 
 def _with_cliques(nodes: DataFrame, promising: DataFrame, min_cosine: float) -> DataFrame:
