@@ -22,10 +22,10 @@ from tillmark.sources.tables import table_path
 class Tables:
     """A folder of input tables, which are also views in DuckDB."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, names: Iterable[str] = TABLES) -> None:
         self.folder = folder
         self._connection = duckdb.connect()
-        for table in TABLES:
+        for table in names:
             path = Path(table_path(folder, table))
             source = path / "*.parquet" if path.is_dir() else path
             self._connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
