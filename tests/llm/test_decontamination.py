@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import limits, local, plan_of, supplied_folder, tuples
+from tests.helpers import Tables, limits, local, plan_of, supplied_folder, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillmark.llm import jobs
 from tillmark.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
@@ -113,3 +113,15 @@ def test_the_report_on_supplied_tables_equals_a_scan(spark):
     ]
     assert [row[1:6] for row in by_id(jobs.report_contamination(spark, folder))] == wanted
     assert any(row[-1] for row in wanted)
+
+
+def test_the_report_matches_its_statement(spark, tmp_path):
+    question = prose(1, 14)
+    texts = [*ODD_TEXTS, f"Ünï 🛒 {question.upper()} 12 and {question}"]
+    items = [(10, question), (9, "12"), (None, "X"), (2, None), (3, "?!")]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, items, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    for folder in (str(tmp_path), supplied_folder("sf0.01")):
+        tables = Tables(folder, ["documents", "benchmark"])
+        report = jobs.report_contamination(spark, folder)
+        tables.assert_states(jobs.REPORT_CONTAMINATION_SQL, report)

@@ -5,6 +5,7 @@ Each returns one row per document or vector, with what was decided about it.
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# The characters of lower-cased ASCII that are neither letters nor digits.
+_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+
 
 def load(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The given columns, or all, of one table in the data folder."""
@@ -80,6 +84,49 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPORT_CONTAMINATION_SQL = rf"""
+WITH split AS (
+    SELECT *, list_transform(runs, lambda run: regexp_extract(run, '[^{_SEPARATORS}]+')) AS words
+    FROM (SELECT doc_id, item_id, regexp_extract_all(
+                     translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                     '[{_SEPARATORS}]*[^{_SEPARATORS}]+') AS runs
+          FROM (SELECT doc_id, text FROM documents
+                UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark))),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS width, unnest(list_transform(
+               range(greatest(len(words) - 9, 1)),
+               lambda skip: array_to_string(words[skip + 1:skip + 10], ' '))) AS phrase
+    FROM split WHERE doc_id IS NULL AND len(words) > 0),
+placed AS (
+    SELECT doc_id, place, word, sum(length(run)) OVER in_order AS stop,
+           list(word) OVER (in_order ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, generate_subscripts(runs, 1) AS place, unnest(runs) AS run,
+                 unnest(words) AS word
+          FROM split WHERE doc_id IS NOT NULL)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place
+    FROM (SELECT doc_id, place, width, array_to_string(ahead[:width], ' ') AS phrase
+          FROM placed JOIN (SELECT DISTINCT width FROM windows) ON width <= len(ahead))
+    JOIN windows USING (width, phrase)),
+spans AS (
+    SELECT doc_id, count(*) AS words, min(stop - length(word)) AS start, max(stop) AS stop
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS span
+          FROM placed SEMI JOIN hits USING (doc_id, place))
+    GROUP BY doc_id, span)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0)::BIGINT AS n_hit,
+       coalesce(items, 0) AS n_items, sha256(coalesce(ids, '')) AS items_sha256,
+       hit IS NOT NULL AS contaminated, coalesce(cuts, '') AS removal_spans
+FROM split
+LEFT JOIN (SELECT doc_id, sum(words) AS hit, string_agg(start || ':' || stop ORDER BY start) AS cuts
+           FROM spans GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(DISTINCT item_id) AS items,
+                  string_agg(DISTINCT item_id ORDER BY item_id) AS ids
+           FROM hits GROUP BY doc_id) USING (doc_id)
+WHERE doc_id IS NOT NULL
+"""
+
+
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by models learned from the labels that are not held out.
 
