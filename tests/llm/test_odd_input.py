@@ -1,6 +1,10 @@
-"""Every operator takes nulls, empty and long texts, repeats, clashing names and empty tables."""
+"""Every operator takes nulls, empty and long texts, repeats, clashing names and empty tables.
+
+It also gives the same result when its tasks fail and are run again.
+"""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import tuples
@@ -58,3 +62,18 @@ def test_odd_rows_extra_columns_and_empty_tables(spark, name):
 
     empty = OPERATORS[name](small_table(spark, [], COLUMNS))
     assert empty.dtypes == plain.dtypes and tuples(empty) == []
+
+
+@pytest.mark.parametrize("name", ["language", "simhash", "embeddings", "sharding", "mixing"])
+def test_tasks_that_fail_after_their_last_row_count_once(spark, name):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is made to fail")
+
+    rows = [
+        (n, prose(n % 25, 30), "ab"[n % 2], "stu"[n % 3], 0, [float(n % 7), 1.0]) for n in range(40)
+    ]
+    docs = small_table(spark, rows, COLUMNS).coalesce(2)
+    retried = OPERATORS[name](docs.mapInArrow(fail_once, docs.schema))
+    assert tuples(retried) == tuples(OPERATORS[name](docs))
