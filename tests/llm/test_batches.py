@@ -8,13 +8,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import smallest_linked
-from tillmark.llm.batches import Texts, batch_bounds, range_sums, whole_groups
+from tillmark.llm.batches import Texts, batch_bounds, range_sums, seen_before, whole_groups
 from tillmark.llm.clusters import roots
 from tillmark.llm.fitting import fit_logistic, sigmoid
 
 quickly = settings(deadline=None, database=None)
 
 
+@quickly
+@given(st.lists(st.integers(0, 9) | st.sampled_from([1 << 40, 1 << 63, (1 << 64) - 1])))
+def test_repeats_are_found_even_among_hashes_that_differ_only_in_low_bits(hashes):
+    repeated = [value in hashes[:place] for place, value in enumerate(hashes)]
+    assert seen_before(np.array(hashes, np.uint64)).tolist() == repeated
+
+
 @quickly
 @given(st.lists(st.none() | st.text("ab ,é", max_size=30), max_size=6))
 def test_words_never_span_texts(texts):

@@ -123,6 +123,24 @@ def hash_slots(bits: int, *parts: np.ndarray | int) -> np.ndarray:
     return (mix(*parts) >> np.uint64(64 - bits)).view(np.int64)
 
 
+def seen_before(hashes: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash has occurred earlier.
+
+    Each hash's place is packed into its low bits, because a plain sort is several times faster
+    than a stable one. The stable sort runs only if different hashes agree in all the other bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(packed) & low_bits).view(np.int64)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        order = np.argsort(hashes, kind="stable")
+        in_order = hashes[order]
+    seen = np.zeros(len(hashes), bool)
+    seen[order[1:]] = in_order[1:] == in_order[:-1]
+    return seen
+
+
 def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the values between each two neighbouring offsets, which cover all values."""
     sums = np.zeros(len(offsets) - 1, np.result_type(values, np.int64))

@@ -9,10 +9,10 @@ features, which also judges the documents on which the rules are silent or split
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from tillmark.llm.batches import (
     map_texts,
     mix,
     range_sums,
+    seen_before,
     struct_array,
 )
 from tillmark.llm.columns import Carried
@@ -49,35 +50,49 @@ _PENALTY = 0.01
 
 
 class WordTraits:
-    """What labellers and scorer see of a batch of texts: one value for each word."""
+    """What labellers and scorer see of a batch of texts: one value for each word.
+
+    Costly traits that only one of the two reads are worked out when they are first asked for.
+    """
 
     def __init__(self, texts: Texts) -> None:
         self.words = words = texts.words(all_bytes_but(WHITE_SPACE))
-        self._places = np.arange(len(words)) - np.repeat(words.offsets[:-1], words.counts())
+        self._openers = words.offsets[:-1][words.counts() > 0]
         kinds = np.frombuffer(texts.data.translate(_KINDS.tobytes()), np.uint8)
         self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
         self.last_byte = np.frombuffer(texts.data, np.uint8)[words.ends - 1]
         first, last = kinds[words.starts], kinds[words.ends - 1]
         before_last = kinds[words.ends - 2] * (words.ends - words.starts > 1)
-        self.shape = mix(self.kinds, first, before_last, last)
+        self._edge_kinds = first, before_last, last
 
         self.lettered = self.kinds & (SMALL | CAPITAL) > 0
         self.shouted = (self.kinds & (SMALL | CAPITAL) == CAPITAL) & (before_last > 0)
         self.with_symbol = self.kinds & SYMBOL > 0
         self.with_marks = np.minimum(before_last, last) >= PUNCTUATION
 
-        hashes = words.hashes()
+        self._hashes = hashes = words.hashes()
         previous = self.before(hashes)
         self.stuttered = hashes == previous
-        self.seen_word = _seen_before(mix(words.owners(), hashes))
-        self.seen_run = _seen_before(mix(words.owners(), hashes, previous, self.before(previous)))
+        self.seen_run = seen_before(mix(words.owners(), hashes, previous, self.before(previous)))
 
         plain = self.lettered & ~(self.shouted | self.with_symbol | self.with_marks)
         self.flowing = plain & ~self.before(~plain) & ~self.stuttered
 
+    @cached_property
+    def shape(self) -> np.ndarray:
+        """A hash of the kinds of bytes in each word and at its edges."""
+        return mix(self.kinds, *self._edge_kinds)
+
+    @cached_property
+    def seen_word(self) -> np.ndarray:
+        """Whether each word has occurred earlier in its text."""
+        return seen_before(mix(self.words.owners(), self._hashes))
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """For each word, the value of the word before it; zero for a text's first word."""
-        return np.roll(values, 1) * (self._places > 0)
+        shifted = np.roll(values, 1)
+        shifted[self._openers] = 0
+        return shifted
 
     def share(self, values: np.ndarray) -> np.ndarray:
         """The mean over each text's words; zero without words."""
@@ -238,12 +253,6 @@ def _scored(docs: DataFrame, model: QualityModel, text_col: str) -> tuple[Carrie
     return table, table.rows.withColumn("score", score)
 
 
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    """Whether each key has occurred earlier. Arrow numbers keys in the order it first sees them."""
-    numbers = pc.dictionary_encode(keys).indices.to_numpy()
-    return numbers <= np.maximum.accumulate(np.append(-1, numbers))[:-1]
-
-
 def _feature_shares(traits: WordTraits, bits: int) -> pa.Array:
     """For each text, the share of its words that has each hashed feature."""
     counts, owners = traits.words.counts(), traits.words.owners()
