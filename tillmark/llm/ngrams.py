@@ -51,10 +51,10 @@ class Table:
         keys = np.concatenate([nothing, *(table.keys for table in tables)])
         return cls.tally(keys, np.concatenate([nothing, *(table.values for table in tables)]))
 
-    def get(self, wanted: np.ndarray, default: np.ndarray | float = 0.0) -> np.ndarray:
+    def get(self, wanted: np.ndarray, default: float = 0.0) -> np.ndarray:
         """The value of each wanted key, or the default."""
         if not len(self.keys):
-            return np.broadcast_to(default, wanted.shape)
+            return np.full(wanted.shape, default)
         places = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
         return np.where(self.keys[places] == wanted, self.values[places], default)
 
@@ -75,12 +75,18 @@ class BackoffModel:
         return BackoffModel((*self.levels, level))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The code length of each n-gram's last byte, given the bytes before it."""
-        bits = np.full(len(grams), 8.0)
-        for length, (known, escapes) in enumerate(self.levels, 1):
-            suffixes = grams & last_bytes(length)
-            bits = known.get(suffixes, bits + escapes.get(suffixes >> 8))
-        return bits
+        """The code length of each n-gram's last byte, given the bytes before it.
+
+        Only what a level does not know is passed on to the shorter one, each suffix once.
+        """
+        if not self.levels:
+            return np.full(len(grams), 8.0)
+        (known, escapes), shorter = self.levels[-1], BackoffModel(self.levels[:-1])
+        suffixes, places = np.unique(grams & last_bytes(len(self.levels)), return_inverse=True)
+        bits = known.get(suffixes, np.nan)
+        escaped = np.isnan(bits)
+        bits[escaped] = shorter.bits(suffixes[escaped]) + escapes.get(suffixes[escaped] >> 8)
+        return bits[places]
 
 
 def byte_ngrams(texts: Texts, length: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import uniform
-from tillmark.llm.batches import BEYOND_ASCII, Texts, map_texts, range_sums, ranges
+from tillmark.llm.batches import BATCH_BYTES, BEYOND_ASCII, Texts, map_texts, range_sums, ranges
 from tillmark.llm.columns import Carried
 from tillmark.llm.fitting import fit_logistic
 from tillmark.llm.ngrams import BackoffModel, Table, byte_ngrams, count_ngrams, last_bytes
@@ -120,7 +120,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     that is null, empty or without letters has margin 0, which is no evidence either way.
     """
     table = Carried(docs, text=text_col)
-    margin = map_texts(lambda texts: pa.array(model.margins(texts)), "double", "text")
+    # A word is spelled once per batch, so larger batches save work.
+    margin = map_texts(
+        lambda texts: pa.array(model.margins(texts)), "double", "text", batch_bytes=4 * BATCH_BYTES
+    )
     rows = table.rows.withColumn("margin", margin)
     score = 1 / (1 + F.exp(-(_scaled_margin() * model.slope + model.intercept)))
     return table.restore(rows, "margin", score=score, predicted=(score >= 0.5).cast("int"))
@@ -157,7 +160,7 @@ def _spelled_words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
     folded = Texts.of([text.decode(errors="replace").lower().encode() for text in texts])
     words = folded.words(_LETTERS)
     coded = words.to_arrow().dictionary_encode()
-    spellings = Texts.of([word + b" " for word in coded.dictionary.to_pylist()])
+    spellings = Texts.of([word + b" " for word in coded.dictionary.to_numpy(zero_copy_only=False)])
     owners, numbers = words.owners(), coded.indices.to_numpy()
     new = np.diff(owners << 32 | numbers, prepend=-1) != 0
     return spellings, owners[new], numbers[new]
