@@ -2,7 +2,8 @@
 
 import io
 import os
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -75,6 +76,23 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in ids]
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return rows, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def local(path: str) -> Path:
     """A path that the library reported, on this machine's file system."""
     return Path(path.removeprefix("file:"))
