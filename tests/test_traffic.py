@@ -1,12 +1,16 @@
 """Large models and graphs move little data and give unchanged results. All rows are made up."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from tests.helpers import shuffled_by, write_tables
+from tests.helpers import limits, shuffled_by, write_tables
+from tillmark.models import bayes_scoring
+from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
+from tillmark.plans import classification
 from tillmark.sources.tables import small_table
 
 EXAMPLES = "label string, words array<string>"
@@ -48,3 +52,25 @@ def test_softmax_training_moves_means_and_not_the_vector_of_every_feature(spark)
     _, moved = shuffled_by(spark, lambda: SoftmaxClassifier.fit(examples))
     features = LINES * sum(WORDS - n for n in range(5))
     assert 0 < moved < 2 * features * VECTOR_BYTES
+
+
+def _assert_scores_without_pairing_words_and_labels(spark, shops, job, statement):
+    with limits(spark, broadcast_bytes=4000, slice_rows=100_000):
+        rows, _ = shuffled_by(
+            spark, lambda: shops.assert_states(statement, job(spark, shops.folder))
+        )
+    assert 0 < rows < 4 * LINES * WORDS
+
+
+def test_a_saved_model_with_a_large_vocabulary_is_evaluated_with_few_shuffled_rows(spark, shops):
+    _assert_scores_without_pairing_words_and_labels(
+        spark, shops, classification.evaluate_saved_model, classification.EVALUATE_SAVED_MODEL_SQL
+    )
+
+
+def test_shortlists_for_many_labels_give_the_stated_winners(spark, tables, monkeypatch):
+    monkeypatch.setattr(bayes_scoring, "_MOST_BROADCAST_LABELS", 0)
+    load = NaiveBayes.load
+    monkeypatch.setattr(NaiveBayes, "load", lambda run: replace(load(run), shortlist=1))
+    found = classification.predict_naive_bayes(spark, tables.folder)
+    tables.assert_states(classification.PREDICT_NAIVE_BAYES_SQL, found)
