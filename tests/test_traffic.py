@@ -10,7 +10,7 @@ from tests.helpers import limits, shuffled_by, write_tables
 from tillmark.models import bayes_scoring
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
-from tillmark.plans import classification
+from tillmark.plans import classification, streams
 from tillmark.sources.tables import small_table
 
 EXAMPLES = "label string, words array<string>"
@@ -74,3 +74,9 @@ def test_shortlists_for_many_labels_give_the_stated_winners(spark, tables, monke
     monkeypatch.setattr(NaiveBayes, "load", lambda run: replace(load(run), shortlist=1))
     found = classification.predict_naive_bayes(spark, tables.folder)
     tables.assert_states(classification.PREDICT_NAIVE_BAYES_SQL, found)
+
+
+def test_a_stream_is_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark, shops):
+    _assert_scores_without_pairing_words_and_labels(
+        spark, shops, streams.stream_predict_merchants, streams.STREAM_PREDICT_MERCHANTS_SQL
+    )
