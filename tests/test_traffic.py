@@ -80,3 +80,9 @@ def test_a_stream_is_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark,
     _assert_scores_without_pairing_words_and_labels(
         spark, shops, streams.stream_predict_merchants, streams.STREAM_PREDICT_MERCHANTS_SQL
     )
+
+
+def test_requests_are_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark, shops):
+    _assert_scores_without_pairing_words_and_labels(
+        spark, shops, classification.predict_naive_bayes, classification.PREDICT_NAIVE_BAYES_SQL
+    )
