@@ -11,6 +11,7 @@ from tillmark.models import bayes_scoring
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
 from tillmark.plans import classification, streams
+from tillmark.settings import TrainerSettings
 from tillmark.sources.tables import small_table
 
 EXAMPLES = "label string, words array<string>"
@@ -86,3 +87,13 @@ def test_requests_are_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark,
     _assert_scores_without_pairing_words_and_labels(
         spark, shops, classification.predict_naive_bayes, classification.PREDICT_NAIVE_BAYES_SQL
     )
+
+
+def test_softmax_prediction_does_not_copy_vectors_to_every_shard(spark):
+    examples = small_table(spark, _lines(1, vocabulary=4), EXAMPLES)
+    model, found = SoftmaxClassifier.fit(examples, TrainerSettings(epochs=1)), []
+    with limits(spark, broadcast_bytes=1 << 20, slice_rows=250):
+        _, moved = shuffled_by(spark, lambda: found.extend(model.predict(examples).collect()))
+    assert 0 < moved < 4 * model.features.count() * VECTOR_BYTES
+    for row, expected in zip(sorted(found), sorted(model.predict(examples).collect()), strict=True):
+        assert row[:3] == expected[:3] and row[3] == pytest.approx(expected[3], rel=1e-5)
