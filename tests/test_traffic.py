@@ -97,3 +97,11 @@ def test_softmax_prediction_does_not_copy_vectors_to_every_shard(spark):
     assert 0 < moved < 4 * model.features.count() * VECTOR_BYTES
     for row, expected in zip(sorted(found), sorted(model.predict(examples).collect()), strict=True):
         assert row[:3] == expected[:3] and row[3] == pytest.approx(expected[3], rel=1e-5)
+
+
+def test_negative_sampling_moves_means_and_not_the_vector_of_every_feature(spark):
+    examples = small_table(spark, _lines(1), EXAMPLES)
+    settings = TrainerSettings(loss="negative_sampling")
+    _, moved = shuffled_by(spark, lambda: SoftmaxClassifier.fit(examples, settings))
+    features = LINES * sum(WORDS - n for n in range(5))
+    assert 0 < moved < 2 * features * VECTOR_BYTES
