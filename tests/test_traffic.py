@@ -4,10 +4,11 @@ import random
 from dataclasses import replace
 from datetime import datetime
 
+import numpy as np
 import pytest
 
-from tests.helpers import limits, shuffled_by, write_tables
-from tillmark.models import bayes_scoring
+from tests.helpers import limits, shuffled_by, tuples, write_tables
+from tillmark.models import bands, bayes_scoring
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
 from tillmark.plans import classification, streams
@@ -105,3 +106,27 @@ def test_negative_sampling_moves_means_and_not_the_vector_of_every_feature(spark
     _, moved = shuffled_by(spark, lambda: SoftmaxClassifier.fit(examples, settings))
     features = LINES * sum(WORDS - n for n in range(5))
     assert 0 < moved < 2 * features * VECTOR_BYTES
+
+
+def test_several_groups_of_shards_learn_the_vectors_that_one_does(spark, monkeypatch):
+    examples = small_table(spark, [*_lines(1), ("shop0", [])], EXAMPLES)
+    settings = TrainerSettings(dim=20, epochs=3, buckets=5000)
+    in_one = SoftmaxClassifier.fit(examples, settings)
+    monkeypatch.setattr(bands, "_SHARDS_PER_GROUP", 3)
+    monkeypatch.setattr(bands, "_STEPS_PER_CHECKPOINT", 1)
+    with limits(spark, broadcast_bytes=1 << 20, slice_rows=1000):
+        in_many = SoftmaxClassifier.fit(examples, settings)
+        predicted = tuples(in_many.predict(examples).drop("probability"))
+    assert in_many.losses == pytest.approx(in_one.losses, rel=1e-4)
+    assert predicted == tuples(in_one.predict(examples).drop("probability"))
+    one, many = (sorted(model.features.collect()) for model in (in_one, in_many))
+    assert [row.id for row in one] == [row.id for row in many]
+    numbers = (np.frombuffer(b"".join(row.vector for row in rows), "<f4") for rows in (one, many))
+    assert np.allclose(*numbers, atol=1e-3)
+
+
+def test_softmax_learns_from_lines_without_any_word(spark):
+    examples = small_table(spark, [("a", []), ("a", []), ("b", [])], EXAMPLES)
+    model = SoftmaxClassifier.fit(examples, TrainerSettings(dim=4, epochs=2))
+    assert model.losses == pytest.approx([np.log(2)] * 3)
+    assert {row.predicted_label for row in model.predict(examples).collect()} == {"a"}
