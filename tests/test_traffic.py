@@ -6,11 +6,13 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import limits, shuffled_by, tuples, write_tables
 from tillmark.models import bands, bayes_scoring
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
+from tillmark.models.votes import VoteClassifier
 from tillmark.plans import classification, streams
 from tillmark.settings import TrainerSettings
 from tillmark.sources.tables import small_table
@@ -130,3 +132,13 @@ def test_softmax_learns_from_lines_without_any_word(spark):
     model = SoftmaxClassifier.fit(examples, TrainerSettings(dim=4, epochs=2))
     assert model.losses == pytest.approx([np.log(2)] * 3)
     assert {row.predicted_label for row in model.predict(examples).collect()} == {"a"}
+
+
+def test_many_votes_are_counted_without_shuffling_every_feature_of_every_text(spark):
+    model, found = VoteClassifier.fit(small_table(spark, _lines(1, vocabulary=3), EXAMPLES)), []
+    model = replace(model, votes=model.votes.withColumn("weight", F.col("weight") % 2).checkpoint())
+    asked = small_table(spark, [*_lines(2, vocabulary=3), ("", []), ("", ["??"])], EXAMPLES)
+    with limits(spark, broadcast_bytes=0, slice_rows=10_000):
+        rows, _ = shuffled_by(spark, lambda: found.extend(tuples(model.predict(asked))))
+    assert found == tuples(model.predict(asked))
+    assert 0 < rows < 2 * LINES * WORDS
