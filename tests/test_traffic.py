@@ -2,18 +2,19 @@
 
 import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import limits, shuffled_by, tuples, write_tables
+from tests.helpers import limits, plan_of, shuffled_by, tuples, write_tables
 from tillmark.models import bands, bayes_scoring
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.softmax import SoftmaxClassifier
 from tillmark.models.votes import VoteClassifier
-from tillmark.plans import classification, streams
+from tillmark.operators import covisits
+from tillmark.plans import classification, graph, streams
 from tillmark.settings import TrainerSettings
 from tillmark.sources.tables import small_table
 
@@ -142,3 +143,18 @@ def test_many_votes_are_counted_without_shuffling_every_feature_of_every_text(sp
         rows, _ = shuffled_by(spark, lambda: found.extend(tuples(model.predict(asked))))
     assert found == tuples(model.predict(asked))
     assert 0 < rows < 2 * LINES * WORDS
+
+
+def test_quiet_cards_are_paired_in_portions_without_a_row_per_pair(spark, tmp_path, monkeypatch):
+    chance = random.Random(7)
+    visits = [
+        (MOMENT + timedelta(hours=12 * chance.randrange(30)), f"shop {chance.randrange(9)}")
+        for _ in range(400)
+    ]
+    rows = [(n, *visit, None, 1.0, n % 40, MOMENT) for n, visit in enumerate(visits)]
+    lonely = (len(rows), MOMENT, "shop 0", None, 1.0, 99, MOMENT)
+    tables = write_tables(tmp_path, {"card_transactions": [*rows, *rows[:30], lonely]})
+    monkeypatch.setattr(covisits, "_PAIRS_AT_ONCE", 25, raising=False)
+    edges = covisits.graph_edges(spark.read.parquet(f"{tmp_path}/card_transactions.parquet"), 2)
+    assert "Generate" not in plan_of(edges)
+    tables.assert_states(graph.MERCHANT_EDGES_SQL, edges)

@@ -1,29 +1,36 @@
 """The merchant graph: merchants are linked when one card pays both within a few days.
 
-Nearly all cards are *quiet*: each payment has a bounded number of later partners, and a window
-over the card's history lists them. The pairs of a *busy* card are never listed. Its history is cut
-into cells of a few weeks and those into tiles of bounded size, which count pairs by running sums.
+Nearly all cards are *quiet*: each payment has a bounded number of later partners. They are dealt
+into groups of bounded size, which list and add up their pairs as numbers. The pairs of a *busy*
+card are never listed. Its history is cut into cells of a few weeks and those into tiles of bounded
+size, which count pairs by running sums.
 
-Two payments at the same moment are each the other's later partner. So pairs are counted in
-``halves``: such a pair is found twice for one half, any other pair once for two.
+In a tile, two payments at the same moment are each the other's later partner. So pairs are counted
+in ``halves``: such a pair is found twice for one half, any other pair once for two.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import MICROS_PER_DAY, epoch_micros
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.ranking import number_rows
 from tillmark.operators.staging import partition_for_fan_out, pin, stage
-from tillmark.session import slice_rows
+from tillmark.session import shuffle_partitions, slice_rows
 
 _VISIT = ("tr_id", "tr_merchant", "card_id", "tr_date")
 _CELL = ("card_id", "cell")
 _SPANS_PER_CELL = 16
 _BLOCK_MERCHANTS = 1000
+_SLICES_PER_GROUP = 4
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def graph_nodes(feed: DataFrame) -> DataFrame:
@@ -44,15 +51,16 @@ def graph_edges(feed: DataFrame, days: int) -> DataFrame:
     span = days * MICROS_PER_DAY
     visits = feed.select(*_VISIT).dropna()
     visits = visits.withColumn("at", epoch_micros(F.col("tr_date"))).drop("tr_date")
-    busy = stage(_busy_cards(visits, span))
+    cards = stage(_card_activity(visits, span), payments=F.sum("in_all"))
+    busy = stage(_busy_cards(cards.frame))
+    quiet = lookup_join(visits, busy, "card_id", "left_anti") if busy.rows else visits
+    parts = _quiet_edges(quiet, span, cards.metrics["payments"] or 0)
     if busy.rows:
-        listed = _list_pairs(lookup_join(visits, busy, "card_id", "left_anti"), span)
         counted = _count_pairs(lookup_join(visits, busy, "card_id", "left_semi"), span)
-        per_card = _per_card(listed).unionByName(_per_card(counted))
-    else:
-        per_card = _per_card(_list_pairs(visits, span))
-    return per_card.groupBy("merchant_a", "merchant_b").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("cards")
+        per_card = _per_card(counted).drop("card_id").withColumn("cards", F.lit(1))
+        parts = parts.unionByName(per_card)
+    return parts.groupBy("merchant_a", "merchant_b").agg(
+        F.sum("weight").alias("weight"), F.sum("cards").alias("cards")
     )
 
 
@@ -60,19 +68,23 @@ def _start_of(moment: Column, length: int) -> Column:
     return moment - F.pmod(moment, F.lit(length))
 
 
-def _busy_cards(visits: DataFrame, span: int) -> DataFrame:
-    """The cards with too many rows for one task, or too many in one span to pair one by one."""
-    limit = slice_rows(visits.sparkSession)
+def _card_activity(visits: DataFrame, span: int) -> DataFrame:
+    """Each card's rows ``in_all``, and the most that it has ``in_one_span``."""
     return (
         visits.groupBy("card_id", _start_of(F.col("at"), span))
         .count()
         .groupBy("card_id")
         .agg(F.sum("count").alias("in_all"), F.max("count").alias("in_one_span"))
-        .where((F.col("in_all") > limit) | (F.col("in_one_span") > limit**0.5 / 2))
-        .select("card_id")
     )
 
 
+def _busy_cards(activity: DataFrame) -> DataFrame:
+    """The cards with too many rows for one task, or too many in one span to pair one by one."""
+    limit = slice_rows(activity.sparkSession)
+    busy = (F.col("in_all") > limit) | (F.col("in_one_span") > limit**0.5 / 2)
+    return activity.where(busy).select("card_id")
+
+
 def _per_card(pairs: DataFrame) -> DataFrame:
     """The ``weight`` that each card gives to each two different merchants."""
     return (
@@ -86,19 +98,69 @@ def _per_card(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _list_pairs(visits: DataFrame, span: int) -> DataFrame:
-    """Each payment with each later one in reach. One shuffle by card serves ``_per_card`` too."""
-    in_reach = Window.partitionBy("card_id").orderBy("at").rangeBetween(Window.currentRow, span)
-    partner = F.struct(F.col("tr_merchant").alias("partner"), F.col("at").alias("partner_at"))
+def _quiet_edges(visits: DataFrame, span: int, payments: int) -> DataFrame:
+    """The edges within each group of whole cards. Only these sums leave a task, never the pairs."""
+    spark = visits.sparkSession
+    groups = max(math.ceil(payments / (_SLICES_PER_GROUP * slice_rows(spark))), 1)
+    at_once = _PAIRS_AT_ONCE
     return (
-        partition_for_fan_out(visits, "card_id")
-        .distinct()
-        .withColumn("partners", F.collect_list(partner).over(in_reach))
-        .select("card_id", "at", F.col("tr_merchant").alias("merchant"), F.inline("partners"))
-        .withColumn("halves", F.when(F.col("partner_at") == F.col("at"), 1).otherwise(2))
+        visits.withColumn("group", F.pmod(F.xxhash64("card_id"), F.lit(groups)).cast("int"))
+        .repartitionById(min(groups, shuffle_partitions(spark)), "group")
+        .groupBy("group")
+        .applyInArrow(
+            lambda rows: pa.concat_tables(_edges_of_cards(rows, span, at_once)),
+            "merchant_a string, merchant_b string, weight bigint, cards bigint",
+        )
     )
 
 
+def _edges_of_cards(rows: pa.Table, span: int, at_once: int) -> Iterator[pa.Table]:
+    """Add up the pairs of some cards, taking whole cards with about ``at_once`` pairs at a time."""
+    names = rows["tr_merchant"].unique().sort()
+    coded = rows.append_column("code", pc.index_in(rows["tr_merchant"], names))
+    visits = coded.group_by(["card_id", "at", "tr_id", "code"], use_threads=False).aggregate([])
+    visits = visits.sort_by([("card_id", "ascending"), ("at", "ascending")])
+    cards = visits["card_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    codes, partners = visits["code"].to_numpy(), _later_partners(cards, visits["at"], span)
+
+    before, card_starts = partners.cumsum() - partners, _run_starts(cards)
+    cuts = card_starts[_run_starts(before[card_starts] // at_once)]
+    shape = len(names), len(names), len(card_starts)
+    for start, end in pairwise([*cuts, len(cards)]):
+        first = np.repeat(np.arange(start, end), partners[start:end])
+        second = first + 1 + np.arange(len(first)) + before[start] - before[first]
+        a, b = np.minimum(codes[first], codes[second]), np.maximum(codes[first], codes[second])
+        keys = np.sort(np.ravel_multi_index((a, b, cards[first]), shape)[a != b])
+        pairs = keys // len(card_starts)
+        edges = _run_starts(pairs)
+        ends = np.append(edges, len(keys))
+        yield pa.table(
+            {
+                "merchant_a": names.take(pairs[edges] // len(names)),
+                "merchant_b": names.take(pairs[edges] % len(names)),
+                "weight": np.diff(ends),
+                "cards": np.diff(_run_starts(keys).searchsorted(ends)),
+            }
+        )
+
+
+def _later_partners(cards: np.ndarray, moments: pa.ChunkedArray, span: int) -> np.ndarray:
+    """For payments in order of card and time, how many of the next ones are in reach of each."""
+    at, partners = moments.to_numpy(), np.zeros(len(cards), np.int64)
+    reaching, step = np.arange(len(cards)), 1
+    while len(reaching := reaching[reaching + step < len(cards)]):
+        ahead = reaching + step
+        reaching = reaching[(cards[ahead] == cards[reaching]) & (at[ahead] - at[reaching] <= span)]
+        partners[reaching] = step
+        step += 1
+    return partners
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts. None of them is negative."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
 def _in_cells(visits: DataFrame, span: int) -> DataFrame:
     """Put each payment in its ``own`` cell, and in the one before if it is in reach of it."""
     at, length = F.col("at"), span * _SPANS_PER_CELL
