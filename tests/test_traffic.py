@@ -73,6 +73,31 @@ def test_a_saved_model_with_a_large_vocabulary_is_evaluated_with_few_shuffled_ro
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [500_000, 2_000_000])
+def test_a_large_model_of_many_labels_scores_with_few_shuffled_rows(
+    spark, tmp_path, broadcast_bytes
+):
+    chance, count = random.Random(3), 5100
+
+    def text(shop):
+        return " ".join([f"NAME{shop // 3}", *(f"w{chance.randrange(90)}" for _ in range(4))])
+
+    owners = [*range(count), *(int(count * chance.random() ** 3) for _ in range(2000))]
+    asked = [*map(text, owners[::40]), *(f"NAME{n}" for n in range(0, 1700, 40)), "w1 w1", None]
+    rows = {
+        "training_lines": [(n, "", f"__label__{o} {text(o)}") for n, o in enumerate(owners)],
+        "narrative_requests": [(n, MOMENT, request) for n, request in enumerate(asked)],
+    }
+    tables, statement = write_tables(tmp_path, rows), classification.PREDICT_NAIVE_BAYES_SQL
+
+    def predict():
+        tables.assert_states(statement, classification.predict_naive_bayes(spark, tables.folder))
+
+    with limits(spark, broadcast_bytes, slice_rows=100_000):
+        shuffled, _ = shuffled_by(spark, predict)
+    assert 0 < shuffled < 15 * len(owners)
+
+
 def test_shortlists_for_many_labels_give_the_stated_winners(spark, tables, monkeypatch):
     monkeypatch.setattr(bayes_scoring, "_MOST_BROADCAST_LABELS", 0)
     load = NaiveBayes.load

@@ -4,6 +4,7 @@ A label's score is its *base*, what it would get for as many words that it never
 *boost* of ln(count + 1) for each word that it did see. Both scorers give the same results.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -25,30 +26,40 @@ TIE_MARGIN = 1e-9
 
 _LABEL_COLUMNS = ("label", "log_prior", "log_unseen")
 
-# With more labels than this, scoring every one for every text costs more than the joins do.
+# With more labels than this, joins do the scoring, as long as they can broadcast the model.
 _MOST_BROADCAST_LABELS = 5000
 _SHORTLIST = 16
 _BLOCK_TEXTS = 128
 _BATCH_TEXTS = 5000
+_TIER_LABELS = 64
+_MOST_SCORES_AT_ONCE = 4_000_000
 
 # What a packed model takes for a word, besides its letters, and for each of the word's labels.
 _WORD_BYTES = 12
-_BOOST_BYTES = 10
+_BOOST_BYTES = 12
 
 
 def scorer_for(
     labels: DataFrame, words: DataFrame, shortlist: int | None
 ) -> "BroadcastScorer | JoinScorer":
-    """Choose the scorer that suits the number of labels, unless a shortlist is asked for."""
+    """Choose the scorer that suits the model's size, unless a shortlist is asked for.
+
+    Joins with a model that is too large to broadcast shuffle a row per text, word and candidate
+    label, so they are the last resort, for when not even the labels can be broadcast.
+    """
     boosts = words.select("word", *_LABEL_COLUMNS, F.log1p("word_count").alias("boost"))
     labels = stage(labels)
-    if shortlist is None and labels.is_small and 0 < labels.rows <= _MOST_BROADCAST_LABELS:
+    packable = shortlist is None and labels.is_small and labels.rows > 0
+    if packable and labels.rows <= _MOST_BROADCAST_LABELS:
+        return BroadcastScorer(labels, boosts)
+    staged = stage(boosts)
+    if packable and not staged.is_small:
         return BroadcastScorer(labels, boosts)
-    return JoinScorer(labels.frame, stage(boosts), _SHORTLIST if shortlist is None else shortlist)
+    return JoinScorer(labels.frame, staged, _SHORTLIST if shortlist is None else shortlist)
 
 
 class BroadcastScorer:
-    """Scores texts under every one of a few labels, with a vocabulary of any size.
+    """Scores texts within tasks, under labels that can be broadcast and a vocabulary of any size.
 
     Every executor gets the labels and, as far as the broadcast limit allows, the words that have
     the most labels. If those are all words, texts are scored where they lie. If not, distinct texts
@@ -57,12 +68,14 @@ class BroadcastScorer:
 
     def __init__(self, labels: Staged, boosts: DataFrame) -> None:
         spark = boosts.sparkSession
-        ordered = labels.frame.toArrow().sort_by("label").combine_chunks()
-        places = {"label": ordered["label"], "index": np.arange(len(ordered), dtype=np.int16)}
+        numbers = np.arange(labels.rows, dtype=np.int32)
+        ranked = labels.frame.toArrow().sort_by("label").append_column("rank", [numbers])
+        ordered = ranked.sort_by([("log_prior", "descending")]).combine_chunks()
+        places = {"label": ordered["label"], "index": numbers}
         by_word = pin(
             boosts.join(F.broadcast(spark.createDataFrame(pa.table(places))), "label")
             .groupBy("word")
-            .agg(F.collect_list(F.struct("index", "boost")).alias("entries"))
+            .agg(F.sort_array(F.collect_list(F.struct("index", "boost"))).alias("entries"))
             .select("word", "entries.index", "entries.boost")
             .toDF("word", "index_list", "boost_list")
         )
@@ -123,26 +136,79 @@ def _widest_left_out(by_word: DataFrame, room: int) -> int:
 
 def _best_of_batch(texts: pa.Array, labels: pa.Table, by_word: pa.Table) -> pa.StructArray:
     in_use = by_word.filter(pc.is_in(by_word["word"], texts.flatten())).combine_chunks()
-    blocks = (texts.slice(at, _BLOCK_TEXTS) for at in range(0, len(texts), _BLOCK_TEXTS))
-    return pa.concat_arrays([_best_of_all(block, labels, in_use) for block in blocks])
-
-
-def _best_of_all(texts: pa.Array, labels: pa.Table, by_word: pa.Table) -> pa.StructArray:
-    """Score a block of texts under every label."""
-    words = pc.index_in(texts.flatten(), by_word["word"])
+    words = pc.index_in(texts.flatten(), in_use["word"])
     owners = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
-    owners, known = owners[np.asarray(words.is_valid())], by_word.take(words.drop_null())
-    lengths = np.bincount(owners, minlength=len(texts))
-    scores = labels["log_prior"].to_numpy() + np.outer(lengths, labels["log_unseen"].to_numpy())
-    boosted = np.repeat(owners * len(labels), pc.list_value_length(known["index_list"]).to_numpy())
-    boosted += pc.list_flatten(known["index_list"]).to_numpy()
-    np.add.at(scores.reshape(-1), boosted, pc.list_flatten(known["boost_list"]).to_numpy())
-
-    winners = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
-    columns = [labels["label"].chunk(0).take(winners), scores[np.arange(len(texts)), winners]]
+    edges = owners[np.asarray(words.is_valid())].searchsorted(np.arange(len(texts) + 1))
+    known, tiers = words.drop_null().to_numpy().astype(np.int64), _Tiers(labels, in_use)
+    step = min(math.ceil(_MOST_SCORES_AT_ONCE / len(labels)), _BLOCK_TEXTS)
+    found = [tiers.best(known, edges[at : at + step + 1]) for at in range(0, len(texts), step)]
+    winners, scores = map(np.concatenate, zip(*found))
+    columns = [labels["label"].chunk(0).take(winners), scores]
     return pa.StructArray.from_arrays(columns, ["predicted_label", "score"])
 
 
+class _Tiers:
+    """The boosts of some words, with the labels in tiers of similar size.
+
+    No label scores more than its tier's best base plus each word's highest boost in the tier. A
+    text is scored only under the tiers that could win or tie by this bound (Ding and Suel, 2011).
+    """
+
+    def __init__(self, labels: pa.Table, by_word: pa.Table) -> None:
+        padding = np.full(-len(labels) % _TIER_LABELS, -np.inf)
+        priors = np.append(labels["log_prior"].to_numpy(), padding)
+        unseen = np.pad(labels["log_unseen"].to_numpy(), (0, len(padding)), "edge")
+        self.priors, self.unseen = (each.reshape(-1, _TIER_LABELS) for each in (priors, unseen))
+        self.count, self.ranks = len(self.priors), labels["rank"].to_numpy()
+
+        widths = pc.list_value_length(by_word["index_list"]).to_numpy()
+        tiers, self.places = divmod(pc.list_flatten(by_word["index_list"]).to_numpy(), _TIER_LABELS)
+        self.boosts = pc.list_flatten(by_word["boost_list"]).to_numpy()
+        # A run holds the boosts of one word in one tier, and its key counts tiers within words.
+        keys = np.repeat(np.arange(len(widths)) * self.count, widths) + tiers
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.keys, self.starts = keys[starts], np.append(starts, len(keys))
+        self.tops = np.maximum.reduceat(self.boosts, starts)
+
+    def best(self, words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The winner's index and score for each text, whose words lie between two ``edges``."""
+        starts, ends, texts = edges[:-1], edges[1:], np.arange(len(edges) - 1)
+        bounds = self.priors.max(axis=1) + np.outer(ends - starts, self.unseen.max(axis=1))
+        owners, at = _ranges(starts, ends)
+        first = words[at] * self.count
+        terms, runs = _ranges(*self.keys.searchsorted([first, first + self.count]))
+        cells = owners[terms] * self.count + self.keys[runs] - first[terms]
+        np.add.at(bounds.reshape(-1), cells, self.tops[runs])
+
+        reached = self.scores(words, starts, ends, bounds.argmax(axis=1)).max(axis=1)
+        hopeful, tiers = np.nonzero(bounds >= reached[:, None] - 2 * TIE_MARGIN)
+        scores = self.scores(words, starts[hopeful], ends[hopeful], tiers)
+        highest = np.maximum.reduceat(scores.max(axis=1), hopeful.searchsorted(texts))
+        rows, places = np.nonzero(scores >= highest[hopeful, None] - TIE_MARGIN)
+        tied = tiers[rows] * _TIER_LABELS + places
+        won = np.lexsort((self.ranks[tied], hopeful[rows]))[hopeful[rows].searchsorted(texts)]
+        return tied[won], scores[rows[won], places[won]]
+
+    def scores(
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, tiers: np.ndarray
+    ) -> np.ndarray:
+        """For each stretch of words, a row with its scores under the labels of one tier."""
+        scores = self.priors[tiers] + (ends - starts)[:, None] * self.unseen[tiers]
+        rows, at = _ranges(starts, ends)
+        keys = words[at] * self.count + tiers[rows]
+        terms, entries = _ranges(*self.starts[self.keys.searchsorted([keys, keys + 1])])
+        cells = rows[terms] * _TIER_LABELS + self.places[entries]
+        np.add.at(scores.reshape(-1), cells, self.boosts[entries])
+        return scores
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in some ranges: which range it is in, and the number."""
+    sizes = ends - starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (ends - sizes.cumsum())[owners]
+
+
 class JoinScorer:
     """Finds each text's best label exactly, without scoring every label.
 
