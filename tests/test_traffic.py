@@ -112,6 +112,17 @@ def test_a_stream_is_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark,
     )
 
 
+def test_a_small_batch_does_not_shuffle_the_whole_vocabulary(spark):
+    lines = [(f"shop{n % 20}", [f"w{n}-{k}" for k in range(WORDS)]) for n in range(LINES)]
+    batch, found = small_table(spark, lines[:5], EXAMPLES), []
+    with limits(spark, broadcast_bytes=8000, slice_rows=100_000):
+        model = NaiveBayes.fit(small_table(spark, lines, EXAMPLES))
+        model.predict(batch).collect()
+        rows, _ = shuffled_by(spark, lambda: found.extend(model.predict(batch).collect()))
+    assert len(found) == 5 and all(row.label == row.predicted_label for row in found)
+    assert 0 < rows < LINES
+
+
 def test_requests_are_scored_by_a_large_vocabulary_with_few_shuffled_rows(spark, shops):
     _assert_scores_without_pairing_words_and_labels(
         spark, shops, classification.predict_naive_bayes, classification.PREDICT_NAIVE_BAYES_SQL

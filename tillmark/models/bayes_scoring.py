@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.tokens import words_digest
 from tillmark.models.shards import by_shard, count_shards, shard_of
 from tillmark.models.texts import TEXT, score_each_text
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import UNIQUE, lookup_join
 from tillmark.operators.ranking import top_per_group
 from tillmark.operators.staging import Staged, partition_for_fan_out, pin, stage
 from tillmark.session import broadcast_bytes, run_together
@@ -102,7 +102,7 @@ class BroadcastScorer:
         shards = count_shards(texts.sparkSession, staged.metrics["entries"] or 0)
         placed = staged.frame.withColumn("shard", shard_of(shards, TEXT))
         needs = placed.select("shard", F.explode("words").alias("word")).distinct()
-        needed = needs.join(self.other_words.hint("merge"), "word")
+        needed = lookup_join(self.other_words, needs, "word", key_counts=UNIQUE)
 
         def best(texts: pa.Table, words: pa.Table) -> pa.Table:
             labels, common = model.value
