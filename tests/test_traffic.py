@@ -164,6 +164,23 @@ def test_several_groups_of_shards_learn_the_vectors_that_one_does(spark, monkeyp
     assert np.allclose(*numbers, atol=1e-3)
 
 
+def test_a_step_over_many_shards_moves_no_sum_per_feature(spark):
+    shards, dim, features = 80, 32, [-(1 << 63), *range(-500, 1500)]
+    rows = [(n, n, features) for n in range(shards)]
+    lines = small_table(spark, rows, "shard int, line int, features array<bigint>")
+    vectors = bands.BandedVectors(lines, shards, dim, 0)
+    before = sorted(vectors.means().collect())
+    ones = [(*row[:2], np.ones(len(row.block) // 4 + 1, "<f4").tobytes()) for row in before]
+    moves = small_table(spark, ones, "shard int, band int, block binary")
+    _, moved = shuffled_by(spark, lambda: vectors.move(moves, inertia=shards))
+    assert 0 < moved < len(features) * dim
+    old, new = (
+        np.frombuffer(b"".join(row.block for row in means), "<f4")
+        for means in (before, sorted(vectors.means().collect()))
+    )
+    assert len(new) == shards * dim and np.allclose(new - old, 0.5, atol=1e-4)
+
+
 def test_softmax_learns_from_lines_without_any_word(spark):
     examples = small_table(spark, [("a", []), ("a", []), ("b", [])], EXAMPLES)
     model = SoftmaxClassifier.fit(examples, TrainerSettings(dim=4, epochs=2))
