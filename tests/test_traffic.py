@@ -139,6 +139,17 @@ def test_softmax_prediction_does_not_copy_vectors_to_every_shard(spark):
         assert row[:3] == expected[:3] and row[3] == pytest.approx(expected[3], rel=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [100_000, 1 << 24])
+def test_prediction_shuffles_each_feature_vector_only_once(spark, broadcast_bytes):
+    examples, found = small_table(spark, _lines(1), EXAMPLES), []
+    model = SoftmaxClassifier.fit(examples, TrainerSettings(loss="negative_sampling", epochs=1))
+    asked = small_table(spark, [*_lines(1)[:400], *_lines(2)[:50]], EXAMPLES)
+    with limits(spark, broadcast_bytes, slice_rows=100_000):
+        _, moved = shuffled_by(spark, lambda: found.extend(tuples(model.predict(asked))))
+    assert 0 < moved < 1.5 * model.features.count() * VECTOR_BYTES
+    assert found == tuples(model.predict(asked))
+
+
 def test_negative_sampling_moves_means_and_not_the_vector_of_every_feature(spark):
     examples = small_table(spark, _lines(1), EXAMPLES)
     settings = TrainerSettings(loss="negative_sampling")

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.vectors import random_matrix, to_matrix
 from tillmark.models.shards import by_shard, group_means
-from tillmark.operators.staging import pin
+from tillmark.operators.joins import UNIQUE, lookup_join
+from tillmark.operators.staging import Staged, pin, stage
 
 _BAND_WIDTH = 16
 _SHARDS_AT_FULL_WIDTH = 64
@@ -124,7 +125,7 @@ class BandedVectors:
         needs = lines.select(group, F.explode("features").alias("id")).distinct()
         if isinstance(start, DataFrame):
             self._vectors = self._started(
-                needs.join(start.select("id", "vector").hint("merge"), "id"),
+                _for_groups(start.select("id", "vector"), stage(needs), groups),
                 lambda rows, band: to_matrix(rows["vector"], dim)[:, band],
                 lambda block, band: np.frombuffer(block, "<f4").reshape(-1, band.stop - band.start),
             )
@@ -242,6 +243,16 @@ class BandedVectors:
         return _per_key(keyed, self._tiles, gather, same_keys=True)
 
 
+def _for_groups(vectors: DataFrame, needs: Staged, groups: int) -> DataFrame:
+    """Each vector with every ``group`` that needs it, if possible without a shuffle of vectors.
+
+    A single group that needs about as many vectors as there are gets them all.
+    """
+    if groups == 1 and not needs.is_small and vectors.count() <= 2 * needs.rows:
+        return vectors.withColumn("group", F.lit(0))
+    return lookup_join(vectors, needs, "id", key_counts=UNIQUE)
+
+
 def whole_means(blocks: pa.Table, lines: int) -> np.ndarray:
     """One shard's rows of ``BandedVectors.means`` as a matrix with a row for each line."""
     in_order = blocks.sort_by("band")["block"].to_pylist()

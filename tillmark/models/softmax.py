@@ -159,14 +159,14 @@ class SoftmaxClassifier:
         )
         if self.settings.loss != "softmax":
             total_over_best = 1 + F.exp(-best["logit"])
-        return (
-            bests.groupBy(F.col("id").alias(TEXT))
-            .agg(F.collect_list(outcome).alias("blocks"))
-            .select(
-                TEXT,
-                best["label"].alias("predicted_label"),
-                (1 / total_over_best).alias("probability"),
-            )
+        if blocks == 1:
+            gathered = bests.withColumn("blocks", F.array(outcome))
+        else:
+            gathered = bests.groupBy("id").agg(F.collect_list(outcome).alias("blocks"))
+        return gathered.select(
+            F.col("id").alias(TEXT),
+            best["label"].alias("predicted_label"),
+            (1 / total_over_best).alias("probability"),
         )
 
 

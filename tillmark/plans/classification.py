@@ -394,7 +394,8 @@ def train_negative_sampling(
     best of all labels and its ``score`` for every line, held out or not.
     """
     run = model_run(spark, workspace, run_id)
-    split = pin(split_by_class(training_examples(spark, data_dir, settings), "label", "line_id"))
+    examples = training_examples(spark, data_dir, settings).drop("tr_merchant")
+    split = pin(split_by_class(examples, "label", "line_id"))
     SoftmaxClassifier.fit(train_part(split), settings).save(run)
     scored = load_classifier(run).predict(split).withColumnRenamed("probability", "score")
     return scored.select("line_id", "label", "split", "predicted_label", "score")
